@@ -13,6 +13,7 @@ date are separate *variants*: each has its own long rows, and wide tables add th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ from habitmill.operators.intervals import (
     with_span,
 )
 from habitmill.operators.ledger import counts_in_range, day_ledger
-from habitmill.operators.reshape import widen
+from habitmill.operators.reshape import pack, unpack
+from habitmill.operators.skew import by_date
+from habitmill.runtime import materialise
 
 
 @dataclass(frozen=True)
@@ -123,12 +126,20 @@ class Cohort:
         periods = self._period_totals(activity, None, self.horizon_days)
         return self._per_variant(periods, f"weeks_{self.label_suffix}", activity.weekly)
 
-    def table(self, activity: Activity, observed_periods: bool = False) -> DataFrame:
+    def table(
+        self, activity: Activity, observed_periods: bool = False, staged: bool = False
+    ) -> DataFrame:
         """One row per user and anchor date, in columns ``<period>_<measure>``, gaps being 0.
 
         Weeks stop at day H-1, so that H=28 gives four whole weeks. The columns are those of every
-        period from ``day0`` and ``week1`` on. With ``observed_periods`` they are those of the
-        labels found in the data instead, which takes a Spark job to find out.
+        period from ``day0`` and ``week1`` on.
+
+        Args:
+            observed_periods: Take the columns from the labels that occur instead. Implies
+                ``staged``.
+            staged: Compute the rows now, into the shared folder, in their sparse form and
+                clustered by anchor date. What remains is a projection, so a write makes few files
+                per date without shuffling rows that are mostly zeros.
         """
         require_at_least(1, horizon_days=self.horizon_days)
         measures = list({m.name: m for m in (*activity.daily, *activity.weekly)}.values())
@@ -142,11 +153,15 @@ class Cohort:
             .groupBy(USER, self.anchor, "period")
             .agg(*added_variants)
         )
+        packed = pack(cells, [USER, self.anchor], "period", M.names(measures))
+        if staged or observed_periods:
+            one_date = self.scanned is not None and len(self.scanned) == self.horizon_days + 1
+            packed = materialise(packed if one_date else by_date(packed, self.anchor), "cells")
         layout = {
             label: M.names(activity.daily if label.startswith("day") else activity.weekly)
-            for label in (_observed_labels(cells) if observed_periods else self._fixed_labels())
+            for label in (_observed_labels(packed) if observed_periods else self._fixed_labels())
         }
-        return widen(cells, [USER, self.anchor], "period", layout, fill_zero=True)
+        return unpack(packed, [USER, self.anchor], layout, fill_zero=True)
 
     def _fixed_labels(self) -> list[str]:
         days = [f"day{number}" for number in range(self.horizon_days + 1)]
@@ -182,7 +197,9 @@ class Cohort:
             .groupBy(*self._span_keys)
             .agg(F.count("*").alias("variants"), F.sum("copies").alias("copies"))
         )
-        rows = activity.rows.where(self.scanned.covers(activity.day)) if self.scanned else activity.rows
+        rows = activity.rows
+        if self.scanned:
+            rows = rows.where(self.scanned.covers(activity.day))
         covered = self.members.select(USER, FIRST_DAY, LAST_DAY).distinct()
         rows = join_spans(rows, covered, activity.day, self.horizon_days + 1, "left_semi")
 
@@ -233,7 +250,8 @@ def _anchored_on(
     return rows.where(one_of(anchor, dates)), DateRange(dates[0], dates[-1]) if dates else None
 
 
-def _observed_labels(cells: DataFrame) -> list[str]:
+def _observed_labels(packed: DataFrame) -> list[str]:
     """The labels that occur, days first, in numeric order. The calendar bounds their number."""
-    labels = [row.period for row in cells.select("period").distinct().collect()]
-    return sorted(labels, key=lambda text: (text[0], int(text.removeprefix("day").removeprefix("week"))))
+    found = packed.select(F.explode(F.map_keys("cells"))).distinct().collect()
+    labels = [label for (label,) in found]
+    return sorted(labels, key=lambda label: (label[0], int(label.lstrip(ascii_lowercase))))

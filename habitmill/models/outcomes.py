@@ -21,6 +21,7 @@ from habitmill.functions.vocabulary import (
     PAID_START,
     SIGNUP,
     SNAPSHOT,
+    TRIAL_END,
     TRIAL_START,
     USER,
 )
@@ -30,6 +31,9 @@ from habitmill.sources.logs import Logs
 
 DAYS_PER_YEAR = 365
 
+# Leap years can put an anniversary this many days later than whole years of 365 days.
+LEAP_DAYS = 2
+
 USAGE_SIGNALS = (
     S.PLAY_DAYS,
     S.PLAYBACK_MINUTES,
@@ -85,13 +89,22 @@ def _recency(lookback_days: int) -> list[Column]:
 def paying_users(subscriptions: DataFrame, snapshot_dates: Dates, outlook_days: int) -> DataFrame:
     """The users paying on each date, whether they no longer are ``outlook_days`` on, and tenure.
 
-    Tenure goes by the starts of payments that had begun; paid ends decide only who is in the
-    table, and the label.
+    Features come from the subscriptions whose payment had begun; paid ends decide only who is in
+    the table, and the label. The logs don't name a user's plan, but a long trial and a renewal on
+    the anniversary both point to a yearly one, which can only lapse when the next comes up.
     """
     today = F.col(SNAPSHOT)
     begun = F.col(PAID_START) <= today
     paid_days = F.when(begun, F.datediff(today, PAID_START))
-    into_year = F.min(paid_days) % DAYS_PER_YEAR
+    since_first, since_latest = F.max(paid_days), F.min(paid_days)
+    trial_days = F.max(F.when(begun, F.datediff(TRIAL_END, TRIAL_START)))
+    apart = since_first - since_latest
+    flags = {
+        "anniversary_ahead": since_latest % DAYS_PER_YEAR + outlook_days >= DAYS_PER_YEAR,
+        "renewed_on_anniversary": (apart >= DAYS_PER_YEAR) & (apart % DAYS_PER_YEAR <= LEAP_DAYS),
+        "had_trial": trial_days.isNotNull(),
+        "had_long_trial": trial_days > DAYS_PER_WEEK,
+    }
     return (
         subscriptions.where(has_user())
         .withColumn(SNAPSHOT, F.explode(F.lit(as_dates(snapshot_dates))))
@@ -99,10 +112,9 @@ def paying_users(subscriptions: DataFrame, snapshot_dates: Dates, outlook_days:
         .agg(
             F.bool_or(is_paid_on(today)).alias("paying"),
             (~F.bool_or(is_paid_on(today + outlook_days))).alias(CHURN.label),
-            F.max(paid_days).alias("days_since_first_payment"),
-            F.min(paid_days).alias("days_in_current_period"),
-            (into_year + outlook_days >= DAYS_PER_YEAR).cast("int").alias("anniversary_ahead"),
-            (F.count(F.when(begun, F.col(TRIAL_START))) > 0).cast("int").alias("came_from_trial"),
+            since_first.alias("days_since_first_payment"),
+            since_latest.alias("days_in_current_period"),
+            *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in flags.items()),
         )
         .where("paying")
         .drop("paying")

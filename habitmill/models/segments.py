@@ -35,12 +35,14 @@ def fit_centres(shares: DataFrame, segments: int = 5, seed: int = 0) -> DataFram
     There are fewer centres if users have fewer different shares, and one even split if there are
     no users. Centres are numbered in the order of their shares.
     """
-    centres = [[1 / len(SHARES)] * len(SHARES)]
-    if not shares.isEmpty():
+    centres = shares.select(*SHARES).distinct().take(segments + 1)
+    if len(centres) > segments:
         vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-        model = KMeans(k=segments, seed=seed, tol=1e-3).fit(vectors.select("features"))
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    rows = [{"segment": number, **dict(zip(SHARES, centre))} for number, centre in enumerate(centres)]
+        # One seeding step per segment finds enough different seeds even among many equal users.
+        kmeans = KMeans(k=segments, initSteps=segments, seed=seed, tol=1e-3)
+        centres = [c.tolist() for c in kmeans.fit(vectors.select("features")).clusterCenters()]
+    ordered = sorted(centres) or [[1 / len(SHARES)] * len(SHARES)]
+    rows = [{"segment": n, **dict(zip(SHARES, centre))} for n, centre in enumerate(ordered)]
     return constant_rows(shares.sparkSession, rows)
 
 

@@ -6,43 +6,49 @@ the work itself at this width. These versions move a row's cells as one map or a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitmill.functions.expressions import Scalar, literal, quoted
 
+Layout = Mapping[str, Sequence[str]]
 
-def widen(
-    rows: DataFrame,
-    keys: Sequence[str],
-    label: str,
-    layout: Mapping[str, Sequence[str]],
-    fill_zero: bool = False,
+
+def pack(rows: DataFrame, keys: Sequence[str], label: str, measures: Iterable[str]) -> DataFrame:
+    """One row per key, with a map ``cells`` from each of its labels to that row's ``measures``.
+
+    ``rows`` has at most one row per key and label, so a group is no larger than its output row.
+    """
+    entry = f"struct({label}, struct({', '.join(map(quoted, measures))}))"
+    return rows.groupBy(*keys).agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
+
+
+def unpack(
+    packed: DataFrame, keys: Sequence[str], layout: Layout, fill_zero: bool = False
 ) -> DataFrame:
-    """One row per key, with a column ``<label>_<measure>`` for everything in ``layout``.
+    """Spread the maps of ``pack`` into columns ``<label>_<measure>``.
 
     Args:
-        rows: At most one row per key and label, so a group is no larger than its output row.
-        keys: The columns that identify an output row.
-        label: The column that names each row's period.
-        layout: The measures to show for each label, in column order. Other labels get no
-            columns, but still give their key a row.
+        layout: The measures to show for each label, in column order. Other labels are left out.
         fill_zero: Whether missing and null cells become 0.
     """
-    measures = dict.fromkeys(name for names in layout.values() for name in names)
-    if not measures:
-        return rows.select(*keys).distinct()
-    entry = f"struct({label}, struct({', '.join(map(quoted, measures))}))"
-    gathered = rows.groupBy(*keys).agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
     template = "coalesce({}, 0) AS {}" if fill_zero else "{} AS {}"
     columns = (
-        template.format(f"cells[{literal(period)}].{quoted(name)}", quoted(f"{period}_{name}"))
-        for period, names in layout.items()
+        template.format(f"cells[{literal(label)}].{quoted(name)}", quoted(f"{label}_{name}"))
+        for label, names in layout.items()
         for name in names
     )
-    return gathered.selectExpr(*keys, *columns)
+    return packed.selectExpr(*keys, *columns)
+
+
+def widen(
+    rows: DataFrame, keys: Sequence[str], label: str, layout: Layout, fill_zero: bool = False
+) -> DataFrame:
+    """Long rows as one wide row per key: ``pack`` and ``unpack`` in one."""
+    measures = dict.fromkeys(name for names in layout.values() for name in names)
+    return unpack(pack(rows, keys, label, measures), keys, layout, fill_zero)
 
 
 def feature_names(table: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""Group totals on every row, for groups of any size."""
+"""Spreading groups of any size over tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitmill.functions.vocabulary import USER
+
 SHARDS = 1024
 
 Merge = Callable[[Column], Column]
@@ -33,3 +35,15 @@ def with_group_totals(
         {name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()}
     )
     return salted.join(per_shard, [key, "shard"]).drop("shard")
+
+
+def by_date(rows: DataFrame, day: str) -> DataFrame:
+    """Arrange per-user rows for a write that is partitioned by ``day``.
+
+    Tasks get equal ranges of date and user: a small date makes one file, and the date of a large
+    campaign is shared among many tasks.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, day, USER)

@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from habitmill.features import first_n, last_n, snapshot
+from habitmill.features import snapshot
+from habitmill.features.cohorts import Cohort, events, plays
 from habitmill.functions.dates import DateLike, shift
 from habitmill.functions.vocabulary import (
     MEMBER_PREFIX,
@@ -55,7 +56,8 @@ def first_n_engagement(horizon_days: int = 28) -> FeatureTable:
     """Playback after signup, due when the cohort is ``horizon_days`` old."""
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
-        return first_n.engagement_table(logs.playback, logs.subscriptions, horizon_days, dates)
+        cohort = Cohort.first_n(logs.subscriptions, horizon_days, dates)
+        return cohort.table(plays(logs.playback), staged=True)
 
     reads = ("playback", "subscriptions")
     return FeatureTable("engagement_first_n_days", SIGNUP, reads, build, horizon_days, evolves=True)
@@ -65,7 +67,8 @@ def first_n_events(horizon_days: int = 28) -> FeatureTable:
     """App events after signup, due when the cohort is ``horizon_days`` old."""
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
-        return first_n.events_table(logs.app_events, logs.subscriptions, horizon_days, dates)
+        cohort = Cohort.first_n(logs.subscriptions, horizon_days, dates)
+        return cohort.table(events(logs.app_events, by_arrival=True), staged=True)
 
     reads = ("app_events", "subscriptions")
     return FeatureTable("events_first_n_days", SIGNUP, reads, build, horizon_days, evolves=True)
@@ -75,7 +78,8 @@ def last_n_engagement(horizon_days: int = 56) -> FeatureTable:
     """Playback before a paid end, due the day after it."""
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
-        return last_n.engagement_table(logs.playback, logs.subscriptions, horizon_days, dates)
+        cohort = Cohort.last_n(logs.subscriptions, horizon_days, dates)
+        return cohort.table(plays(logs.playback), staged=True)
 
     reads = ("playback", "subscriptions")
     return FeatureTable("engagement_last_n_days", PAID_END, reads, build, lag_days=1, evolves=True)
@@ -85,7 +89,8 @@ def last_n_events(horizon_days: int = 56) -> FeatureTable:
     """App events before a paid end, due the day after it."""
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
-        return last_n.events_table(logs.app_events, logs.subscriptions, horizon_days, dates)
+        cohort = Cohort.last_n(logs.subscriptions, horizon_days, dates)
+        return cohort.table(events(logs.app_events), staged=True)
 
     reads = ("app_events", "subscriptions")
     return FeatureTable("events_last_n_days", PAID_END, reads, build, lag_days=1, evolves=True)

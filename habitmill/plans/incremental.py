@@ -90,4 +90,4 @@ class IncrementalSnapshot:
 
     @staticmethod
     def _runs(table: Table) -> set[date]:
-        return set(map(as_date, table.partitions(_RUN))) if table.exists() else set()
+        return set(map(as_date, table.partitions()))

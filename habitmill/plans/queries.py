@@ -22,6 +22,7 @@ from habitmill.functions.vocabulary import (
 )
 from habitmill.operators.asof import join_as_of
 from habitmill.operators.reshape import feature_names, melt
+from habitmill.operators.skew import by_date
 from habitmill.plans import corrections, runs
 from habitmill.plans import feature_tables as T
 from habitmill.plans.contents import run_report, stored_cells
@@ -177,14 +178,14 @@ def append_strict(spark: SparkSession, folder: str) -> DataFrame:
 def replace_anchor_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Store all signups' first week, then redo the first quarter of 2024 for converted trials."""
     logs, table = Logs.from_folder(spark, folder), Store.scratch(spark).table("first_week")
-    table.replace(early_playback(logs, 7).withColumn("revision", F.lit(1)), SIGNUP)
+    table.replace(by_date(early_playback(logs, 7), SIGNUP).withColumn("revision", F.lit(1)), SIGNUP)
 
     quarter = DateRange.between("2024-01-01", "2024-03-31")
     converted = logs.subscriptions.dropna(subset=[TRIAL_START, PAID_START])
     revised = early_playback(
         Logs.from_frames(playback=logs.playback, subscriptions=converted), 7, quarter
     )
-    table.replace(revised.withColumn("revision", F.lit(2)), SIGNUP, list(quarter))
+    table.replace(by_date(revised, SIGNUP).withColumn("revision", F.lit(2)), SIGNUP, list(quarter))
     return _keys_first(table.read(), USER, SIGNUP)
 
 
@@ -219,7 +220,7 @@ def advance_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly features, then give every paid end the newest that existed by then."""
     logs, history = Logs.from_folder(spark, folder), Store.scratch(spark).table("monthly_features")
-    history.replace(monthly_features(logs), SNAPSHOT)
+    history.replace(monthly_features(logs).hint("rebalance", SNAPSHOT), SNAPSHOT)
     ends = paid_ends(logs.subscriptions).select(USER, PAID_END)
     found = join_as_of(ends, _keys_first(history.read(), USER, SNAPSHOT), PAID_END, SNAPSHOT)
     return found.withColumn("age_days", F.datediff(PAID_END, SNAPSHOT))

@@ -45,7 +45,7 @@ class KeyedTable:
             batch_id: By default the next. A stream passes its own, so that a batch that is
                 replayed after a failure takes the place of its first attempt.
         """
-        stored = sorted(map(int, self.table.partitions(BATCH))) if self.exists() else []
+        stored = sorted(map(int, self.table.partitions()))
         if batch_id is None:
             batch_id = stored[-1] + 1 if stored else 0
         elif stored and batch_id < stored[-1]:

@@ -81,12 +81,12 @@ class Table:
                 and rows for any other are ignored. By default, the partitions that ``rows`` has.
             evolve: As for ``append``.
         """
-        stored = self._replaceable_partitions(partition_by) if self.exists() else set()
+        stored = set()
+        if self.exists():
+            self._require_replaceable(partition_by)
+            stored = self.partitions()
         if values is not None:
             rows = rows.where(one_of(quoted(partition_by), values))
-        if values is None or len(values) > 1:
-            # Few files per partition, while adaptive execution still splits the large ones.
-            rows = rows.hint("rebalance", partition_by)
         rows = self._fit(rows, partition_by, evolve)
 
         rewritten = [value for value in values or () if str(value) in stored]
@@ -116,26 +116,24 @@ class Table:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} TABLE {{rows}}", rows=nothing)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
-    def partitions(self, partition_by: str) -> set[str]:
-        """The values, as text, of the table's partitions."""
-        specs = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        lead = f"{partition_by}="
-        if any(not spec.startswith(lead) or "/" in spec for spec in specs):
+    def partitions(self) -> set[str]:
+        """The values of the table's partition column, as text; none if there is no table yet."""
+        if not self.exists():
+            return set()
+        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {spec.partition("=")[2] for (spec,) in specs}
+
+    def _require_replaceable(self, partition_by: str) -> None:
+        """Make certain that an overwrite would spare the rows of all other values."""
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        if described.get("partition_columns") != [partition_by]:
             raise TableSchemaError(f"{self.name} is not partitioned by {partition_by} alone")
-        return {spec.removeprefix(lead) for spec in specs}
-
-    def _replaceable_partitions(self, partition_by: str) -> set[str]:
-        """The stored partitions, once it is certain that an overwrite would spare the others."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
-        options = json.loads(described).get("storage_properties", {})
-        mode = {name.lower(): value for name, value in options.items()}.get(
-            _OVERWRITE_OPTION.lower(), self.spark.conf.get(_OVERWRITE_SETTING)
-        )
+        options = {k.lower(): v for k, v in described.get("storage_properties", {}).items()}
+        mode = options.get(_OVERWRITE_OPTION.lower(), self.spark.conf.get(_OVERWRITE_SETTING))
         if mode.lower() != "dynamic":
             raise TableSchemaError(
                 f"an overwrite would empty all of {self.name}; set {_OVERWRITE_SETTING} to dynamic"
             )
-        return self.partitions(partition_by)
 
     def _fit(self, rows: DataFrame, partition_by: str | None, evolve: bool) -> DataFrame:
         """Create or widen the table as needed, and give ``rows`` its columns in its order."""
@@ -149,6 +147,8 @@ class Table:
                 f"OPTIONS ({_OVERWRITE_OPTION} 'dynamic') {partitioning} {self._location()}"
             )
         columns = self.spark.table(self.name).schema
+        if columns.names == rows.columns:
+            return rows
         return rows.selectExpr(
             *(quoted(f.name) if f.name.lower() in offered else _null(f) for f in columns)
         )

@@ -76,7 +76,8 @@ def _write_kept(rows: DataFrame, log: LogSchema, store: Store) -> Callable[[], N
     table = store.table(log.name)
     if log is SUBSCRIPTIONS:
         return lambda: table.overwrite(kept)
-    return lambda: table.replace(kept, log.day_column)
+    # Few files per day, while adaptive execution still splits the large days.
+    return lambda: table.replace(kept.hint("rebalance", log.day_column), log.day_column)
 
 
 def _rejected_rows(delivered: DataFrame, log: LogSchema) -> DataFrame:

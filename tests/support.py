@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 from pathlib import Path
 
@@ -76,3 +78,9 @@ def by_key(rows: DataFrame, *keys: str) -> dict:
     keyed = {tuple(row[k] for k in keys) if len(keys) > 1 else row[keys[0]]: row for row in collected}
     assert len(keyed) == len(collected), f"{keys} is not a key"
     return keyed
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -106,7 +106,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     names = (args.engagement_table, args.events_table)
     tables = [table.named(name or table.name) for table, name in zip(_table_pair(args), names)]
     logs, store, dates = _logs(spark, args), _store(spark, args), DateRange(args.first, args.last)
-    runs.backfill(logs, store, tables, dates, args.run_id, args.dates_per_step)
+    runs.backfill(logs, store, tables, dates, args.run_id, args.dates_per_step, args.max_steps)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,7 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", type=as_date, required=True, help="the first anchor date")
     backfill.add_argument("--last", type=as_date, required=True, help="the last anchor date")
     backfill.add_argument("--run-id", help="names the run, so that it can be resumed")
-    backfill.add_argument("--dates-per-step", type=int)
+    backfill.add_argument("--dates-per-step", type=int, help="how many dates share a pass")
+    backfill.add_argument("--max-steps", type=int, help="stop after so many, to resume later")
 
     append = command("append", _append)
     _add_family_options(append, tables_required=True)

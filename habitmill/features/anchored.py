@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from habitmill.features import signals as S
 from habitmill.features.subscriptions import paid_ends, signups
-from habitmill.functions.columns import ratio_if_positive
 from habitmill.functions.dates import DAYS_PER_WEEK, DateRange
 from habitmill.functions.vocabulary import PAID_END, SIGNUP, SNAPSHOT, USER
-from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days, join_spans
 from habitmill.sources.logs import Logs
 
 POINT_IN_TIME_SIGNALS = (
@@ -69,52 +67,3 @@ def early_playback(
     daily = S.daily_signals(logs, [S.PLAYBACK_MS], scanned)
     days = S.days_around(anchors, SIGNUP, daily, 0, horizon_days, "inner")
     return days.groupBy(USER, SIGNUP).agg(*S.play_totals())
-
-
-def first_vs_last_weeks(logs: Logs, days: int = 28) -> DataFrame:
-    """How each paid subscription was used in its first ``days`` and in its last.
-
-    Both sides stay within signup and paid end, and overlap if these are close.
-    """
-    keys = [USER, SIGNUP, PAID_END]
-    sides = (
-        logs.subscriptions.where(f"{USER} IS NOT NULL AND dt <= {PAID_END}")
-        .select(USER, F.col("dt").alias(SIGNUP), PAID_END)
-        .distinct()
-        .selectExpr(*keys, "explode(array(true, false)) AS is_first")
-        .selectExpr(
-            "*",
-            f"if(is_first, {SIGNUP}, greatest({PAID_END} - {days - 1}, {SIGNUP})) AS {FIRST_DAY}",
-            f"if(is_first, least({SIGNUP} + {days - 1}, {PAID_END}), {PAID_END}) AS {LAST_DAY}",
-        )
-    )
-    daily = S.daily_signals(logs, [S.PLAY_DAYS, S.PLAYBACK_MINUTES])
-    usage = (
-        attach_days(sides, daily, S.DAY)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"{S.PLAY_DAYS.total('is_first')} AS first_play_days"),
-            F.expr(f"{S.PLAYBACK_MINUTES.total('is_first')} AS first_minutes"),
-            F.expr(f"{S.PLAY_DAYS.total('NOT is_first')} AS last_play_days"),
-            F.expr(f"{S.PLAYBACK_MINUTES.total('NOT is_first')} AS last_minutes"),
-        )
-    )
-    title_days = logs.playback.select(USER, "dt", "content_id").dropna().distinct()
-    titles = (
-        join_spans(title_days, sides, "dt", days)
-        .groupBy(*keys, "content_id")
-        .agg(F.expr("bool_or(is_first) AS early"), F.expr("bool_or(NOT is_first) AS late"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("count_if(early) AS first_titles"),
-            F.expr("count_if(late) AS last_titles"),
-            F.expr("count_if(early AND late) AS shared_titles"),
-        )
-    )
-    sided = [f"{side}_{name}" for side in ("first", "last") for name in ("play_days", "titles", "minutes")]
-    ratio = ratio_if_positive(F.col("last_minutes"), F.col("first_minutes"))
-    return (
-        usage.join(titles, keys, "left")
-        .fillna(0, ["first_titles", "last_titles", "shared_titles"])
-        .select(*keys, *sided, "shared_titles", ratio.alias("minutes_ratio"))
-    )

@@ -12,10 +12,11 @@ date are separate *variants*: each has its own long rows, and wide tables add th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from string import ascii_lowercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.functions import measures as M
@@ -39,9 +40,31 @@ from habitmill.operators.skew import by_date
 from habitmill.runtime import materialise
 
 
+@dataclass(frozen=True)
+class Grain:
+    """A length of period, and the number in the label of the period that holds the anchor."""
+
+    unit: str
+    days: int
+    first_number: int
+
+    def label(self, distance: str) -> Column:
+        """The label of the period that holds the SQL expression ``distance``."""
+        number = f"floor({distance} / {self.days}) + {self.first_number}"
+        return F.expr(f"concat('{self.unit}', {number})")
+
+    def labels(self, farthest: int) -> list[str]:
+        """The labels of the distances from 0 to ``farthest``."""
+        return [f"{self.unit}{self.first_number + n}" for n in range(farthest // self.days + 1)]
+
+
+DAY = Grain("day", 1, first_number=0)
+WEEK = Grain("week", DAYS_PER_WEEK, first_number=1)
+
+
 @dataclass(frozen=True)
 class Activity:
-    """A log, and what to measure in it per day and per week.
+    """A log, and what to measure in it per ``DAY`` and per ``WEEK``.
 
     ``day`` decides whether a row falls within a subscription's span. It also decides the row's
     period, unless ``label_day`` names another column for that.
@@ -49,14 +72,14 @@ class Activity:
 
     rows: DataFrame
     day: str
-    daily: Measures
-    weekly: Measures
+    measures: Mapping[Grain, Measures]
     label_day: str | None = None
 
 
 def plays(playback: DataFrame) -> Activity:
     """Playback, with the standard engagement measures."""
-    return Activity(playback, "dt", M.engagement_measures("daily"), M.variety_measures("weekly"))
+    measures = {DAY: M.engagement_measures("daily"), WEEK: M.variety_measures("weekly")}
+    return Activity(playback, "dt", measures)
 
 
 def events(app_events: DataFrame, by_arrival: bool = False) -> Activity:
@@ -66,8 +89,8 @@ def events(app_events: DataFrame, by_arrival: bool = False) -> Activity:
     horizon are then left out, so that a backfill sees what the daily run saw, and devices whose
     date is ahead can cause labels such as ``day-1`` and ``week0``.
     """
-    label_day = "dt" if by_arrival else None
-    return Activity(app_events, "client_dt", M.event_measures(), M.screen_measures(), label_day)
+    measures = {DAY: M.event_measures(), WEEK: M.screen_measures()}
+    return Activity(app_events, "client_dt", measures, "dt" if by_arrival else None)
 
 
 @dataclass(frozen=True)
@@ -80,7 +103,7 @@ class Cohort:
         direction: 1 if distances run forwards in time, -1 if backwards.
         label_suffix: Completes the names of the label columns, as in ``days_from_signup``.
         horizon_days: The greatest distance, H.
-        scanned: Days that hold every span, if known, so that the scan of a log can be pruned.
+        anchor_dates: The range of the anchors, if known, by which the scan of a log is pruned.
     """
 
     members: DataFrame
@@ -88,7 +111,10 @@ class Cohort:
     direction: int
     label_suffix: str
     horizon_days: int
-    scanned: DateRange | None
+    anchor_dates: DateRange | None
+
+    def __post_init__(self) -> None:
+        require_at_least(0, horizon_days=self.horizon_days)
 
     @classmethod
     def first_n(
@@ -98,9 +124,8 @@ class Cohort:
         rows = subscriptions.select(USER, F.col("dt").alias(SIGNUP), *SUBSCRIPTION_DATES)
         rows, anchors = _anchored_on(rows.where(access_end().isNotNull()), SIGNUP, signup_dates)
         last_day = F.least(F.date_add(SIGNUP, horizon_days), access_end())
-        scanned = anchors and anchors.padded(after=horizon_days)
         members = with_span(rows, F.col(SIGNUP), last_day).where(has_days())
-        return cls(members, SIGNUP, 1, "from_signup", horizon_days, scanned)
+        return cls(members, SIGNUP, 1, "from_signup", horizon_days, anchors)
 
     @classmethod
     def last_n(
@@ -109,22 +134,16 @@ class Cohort:
         """The paid periods that end on ``end_dates``, renewed or not; by default all."""
         rows = subscriptions.select(USER, *SUBSCRIPTION_DATES)
         rows, anchors = _anchored_on(rows, PAID_END, end_dates)
-        scanned = anchors and anchors.padded(before=horizon_days)
         members = with_span(rows, F.date_sub(PAID_END, horizon_days), F.col(PAID_END))
-        return cls(members, PAID_END, -1, "until_cancel", horizon_days, scanned)
-
-    def __post_init__(self) -> None:
-        require_at_least(0, horizon_days=self.horizon_days)
+        return cls(members, PAID_END, -1, "until_cancel", horizon_days, anchors)
 
     def daily(self, activity: Activity) -> DataFrame:
         """One row per subscription variant and day with activity."""
-        periods = self._period_totals(activity, self.horizon_days, None)
-        return self._per_variant(periods, f"days_{self.label_suffix}", activity.daily)
+        return self._per_variant(activity, DAY)
 
     def weekly(self, activity: Activity) -> DataFrame:
         """One row per subscription variant and week with activity."""
-        periods = self._period_totals(activity, None, self.horizon_days)
-        return self._per_variant(periods, f"weeks_{self.label_suffix}", activity.weekly)
+        return self._per_variant(activity, WEEK)
 
     def table(
         self, activity: Activity, observed_periods: bool = False, staged: bool = False
@@ -142,101 +161,104 @@ class Cohort:
                 per date without shuffling rows that are mostly zeros.
         """
         require_at_least(1, horizon_days=self.horizon_days)
-        measures = list({m.name: m for m in (*activity.daily, *activity.weekly)}.values())
-        periods = self._period_totals(activity, self.horizon_days, self.horizon_days - 1)
-        added_variants = (
-            F.expr(f"sum(({m.formula}) * {1 if m.additive else 'variants'}) AS {quoted(m.name)}")
-            for m in measures
-        )
-        cells = (
-            totals.repeat_rows(periods, "copies", measures)
-            .groupBy(USER, self.anchor, "period")
-            .agg(*added_variants)
-        )
-        packed = pack(cells, [USER, self.anchor], "period", M.names(measures))
+        reach = {DAY: self.horizon_days, WEEK: self.horizon_days - 1}
+        packed = self._per_anchor(activity, reach)
         if staged or observed_periods:
-            one_date = self.scanned is not None and len(self.scanned) == self.horizon_days + 1
+            one_date = self.anchor_dates is not None and len(self.anchor_dates) == 1
             packed = materialise(packed if one_date else by_date(packed, self.anchor), "cells")
-        layout = {
-            label: M.names(activity.daily if label.startswith("day") else activity.weekly)
-            for label in (_observed_labels(packed) if observed_periods else self._fixed_labels())
-        }
+        if observed_periods:
+            labels = _observed_labels(packed)
+        else:
+            labels = {grain: grain.labels(farthest) for grain, farthest in reach.items()}
+        layout = {label: M.names(activity.measures[g]) for g in reach for label in labels[g]}
         return unpack(packed, [USER, self.anchor], layout, fill_zero=True)
 
-    def _fixed_labels(self) -> list[str]:
-        days = [f"day{number}" for number in range(self.horizon_days + 1)]
-        week_starts = range(0, self.horizon_days, DAYS_PER_WEEK)
-        return days + [f"week{start // DAYS_PER_WEEK + 1}" for start in week_starts]
-
-    @property
-    def _span_keys(self) -> list[str]:
-        return [USER, self.anchor, FIRST_DAY, LAST_DAY]
-
-    def _variants(self) -> DataFrame:
-        return self.members.groupBy(*self.members.columns).agg(F.count("*").alias("copies"))
-
-    def _distance(self, day: str) -> str:
-        return f"({self.direction} * datediff({day}, {self.anchor}))"
-
-    def _per_variant(self, periods: DataFrame, label: str, measures: Measures) -> DataFrame:
+    def _per_variant(self, activity: Activity, grain: Grain) -> DataFrame:
+        measures = activity.measures[grain]
+        periods = self._period_totals(activity, measures, {grain: self.horizon_days})
         joined = periods.drop("variants", "copies").join(self._variants(), self._span_keys)
         keys = [name for name in self.members.columns if name not in (FIRST_DAY, LAST_DAY)]
-        repeated = totals.repeat_rows(joined, "copies", measures)
-        return totals.finish(repeated, [*keys, f"period AS {label}"], measures)
+        keys.append(f"period AS {grain.unit}s_{self.label_suffix}")
+        return totals.finish(totals.repeat_rows(joined, "copies", measures), keys, measures)
+
+    def _per_anchor(self, activity: Activity, reach: Mapping[Grain, int]) -> DataFrame:
+        """Each user and anchor date's periods, added up over variants and packed into one row."""
+        measures = list({m.name: m for grain in reach for m in activity.measures[grain]}.values())
+        over_variants = (
+            F.expr(f"sum(({m.formula}) * {1 if m.additive else 'variants'}) AS {quoted(m.name)}")
+            for m in measures
+        )
+        cells = (
+            totals.repeat_rows(self._period_totals(activity, measures, reach), "copies", measures)
+            .groupBy(USER, self.anchor, "period")
+            .agg(*over_variants)
+        )
+        return pack(cells, [USER, self.anchor], "period", M.names(measures))
 
     def _period_totals(
-        self, activity: Activity, days_to: int | None, weeks_to: int | None
+        self, activity: Activity, measures: Measures, reach: Mapping[Grain, int]
     ) -> DataFrame:
-        """Totals per span and ``period``, for the days and weeks up to the given distances.
+        """Totals per span and ``period``, for each grain up to the distance that ``reach`` gives.
 
         Log rows are first filtered by the spans, then reduced, and only then paired with them, so
         an account with thousands of subscription rows does not multiply its log rows.
         """
-        spans = (
-            self._variants()
-            .groupBy(*self._span_keys)
-            .agg(F.count("*").alias("variants"), F.sum("copies").alias("copies"))
-        )
-        rows = activity.rows
-        if self.scanned:
-            rows = rows.where(self.scanned.covers(activity.day))
-        covered = self.members.select(USER, FIRST_DAY, LAST_DAY).distinct()
-        rows = join_spans(rows, covered, activity.day, self.horizon_days + 1, "left_semi")
-
-        measures, labels = [], []
-        distance = self._distance(activity.label_day or activity.day)
-        reach = f"greatest({distance}, {self._distance(activity.day)})"
-        if days_to is not None:
-            measures += activity.daily
-            labels.append(F.expr(f"if({reach} <= {days_to}, concat('day', {distance}), NULL)"))
-        if weeks_to is not None:
-            measures += activity.weekly
-            in_week = F.expr(f"{reach} <= {weeks_to}")
-            if not activity.label_day:
-                in_week &= counts_in_range(F.expr(self._days_into_week(distance, weeks_to)))
-            week = f"concat('week', floor({distance} / {DAYS_PER_WEEK}) + 1)"
-            labels.append(F.when(in_week, F.expr(week)))
-
+        rows, spans = self._rows_in_any_span(activity), self._spans()
         if activity.label_day:
+            # The ledger knows one date per row; with two, values stay until their period is known.
             dated = [USER, activity.day, activity.label_day]
             parts = totals.condense(totals.contributions(rows, dated, measures), dated, measures)
             paired = join_spans(parts, spans, activity.day, self.horizon_days + 1)
             combine = totals.total
         else:
-            range_days = 1 if weeks_to is None else DAYS_PER_WEEK
-            ledger = day_ledger(rows, activity.day, measures, range_days)
+            ledger = day_ledger(rows, activity.day, measures, max(grain.days for grain in reach))
             paired = ledger.join(spans, USER).where(in_span(activity.day))
             combine = totals.add_up
-        labelled = paired.withColumn("period", F.explode(F.array(*labels)))
-        keys = [*self._span_keys, "variants", "copies", "period"]
-        return combine(labelled.where("period IS NOT NULL"), keys, measures)
+        periods = (self._period(activity, grain, farthest) for grain, farthest in reach.items())
+        labelled = paired.withColumn("period", F.explode(F.array(*periods)))
+        return combine(labelled.where("period IS NOT NULL"), [*spans.columns, "period"], measures)
+
+    def _period(self, activity: Activity, grain: Grain, farthest: int) -> Column:
+        """The label under which a paired row counts at this grain, or null if it does not."""
+        distance = self._distance(activity.day)
+        in_reach = F.expr(f"{distance} <= {farthest}")
+        if activity.label_day:
+            distance = self._distance(activity.label_day)
+            return F.when(in_reach & F.expr(f"{distance} <= {farthest}"), grain.label(distance))
+        days_into_period = f"{distance} % {grain.days}"
+        if self.direction < 0:
+            # Counted backwards, a period begins at its far end, or at the horizon if that cuts it.
+            to_far_end = f"{grain.days - 1} - {days_into_period}"
+            days_into_period = f"least({to_far_end}, {farthest} - {distance})"
+        return F.when(in_reach & counts_in_range(F.expr(days_into_period)), grain.label(distance))
+
+    def _distance(self, day: str) -> str:
+        return f"({self.direction} * datediff({day}, {self.anchor}))"
+
+    def _rows_in_any_span(self, activity: Activity) -> DataFrame:
+        rows = activity.rows
+        if self.anchor_dates is not None:
+            reach = self.direction * self.horizon_days
+            scanned = self.anchor_dates.padded(before=max(-reach, 0), after=max(reach, 0))
+            rows = rows.where(scanned.covers(activity.day))
+        covered = self.members.select(USER, FIRST_DAY, LAST_DAY).distinct()
+        return join_spans(rows, covered, activity.day, self.horizon_days + 1, "left_semi")
+
+    @property
+    def _span_keys(self) -> list[str]:
+        return [USER, self.anchor, FIRST_DAY, LAST_DAY]
+
+    def _variants(self) -> DataFrame:
+        """The different subscription rows, each with its number of ``copies``."""
+        return self.members.groupBy(*self.members.columns).agg(F.count("*").alias("copies"))
 
-    def _days_into_week(self, distance: str, weeks_to: int) -> str:
-        """SQL for how many days of its week lie before a day on the calendar."""
-        step = f"{distance} % {DAYS_PER_WEEK}"
-        if self.direction > 0:
-            return step
-        return f"least({DAYS_PER_WEEK - 1} - {step}, {weeks_to} - {distance})"
+    def _spans(self) -> DataFrame:
+        """The different spans, of which the calendar allows a user only so many."""
+        return (
+            self._variants()
+            .groupBy(*self._span_keys)
+            .agg(F.count("*").alias("variants"), F.sum("copies").alias("copies"))
+        )
 
 
 def _anchored_on(
@@ -250,8 +272,8 @@ def _anchored_on(
     return rows.where(one_of(anchor, dates)), DateRange(dates[0], dates[-1]) if dates else None
 
 
-def _observed_labels(packed: DataFrame) -> list[str]:
-    """The labels that occur, days first, in numeric order. The calendar bounds their number."""
+def _observed_labels(packed: DataFrame) -> dict[Grain, list[str]]:
+    """The labels that occur, in numeric order. The calendar bounds their number."""
     found = packed.select(F.explode(F.map_keys("cells"))).distinct().collect()
-    labels = [label for (label,) in found]
-    return sorted(labels, key=lambda label: (label[0], int(label.lstrip(ascii_lowercase))))
+    ordered = sorted((label for (label,) in found), key=lambda s: int(s.lstrip(ascii_lowercase)))
+    return {grain: [s for s in ordered if s.startswith(grain.unit)] for grain in (DAY, WEEK)}

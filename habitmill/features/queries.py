@@ -10,6 +10,7 @@ from habitmill.features import (
     first_n,
     habits,
     last_n,
+    lifecycle,
     linking,
     profiles,
     rolling,
@@ -175,7 +176,7 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_vs_last_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """The first four weeks of every paid subscription beside its last four."""
-    return anchored.first_vs_last_weeks(Logs.from_folder(spark, folder), 28)
+    return lifecycle.first_vs_last_weeks(Logs.from_folder(spark, folder), 28)
 
 
 def subscription_spells(spark: SparkSession, folder: str) -> DataFrame:

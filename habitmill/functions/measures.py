@@ -173,6 +173,7 @@ def _event_values(name: str, condition: str, value: str) -> Measure:
 
 EVENT_COUNT = row_count("event_count")
 APP_STARTS = row_count("app_starts", is_event(APP_EVENT_TYPES["app_starts"]))
+CLICKTHROUGHS = row_count("button_clickthroughs", is_event(APP_EVENT_TYPES["button_clickthroughs"]))
 ACTIVE_DAYS = _event_values(
     "active_days_app_start", is_event(APP_EVENT_TYPES["app_starts"]), "client_dt"
 )

@@ -14,17 +14,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.functions.dates import DateRange, Dates, as_dates
+from habitmill.functions.dates import DateLike, DateRange, Dates, as_dates
 from habitmill.functions.expressions import literal
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import SNAPSHOT, USER
 from habitmill.operators import totals
 
 HORIZON = "horizon_days"
+_BITS = "window_bits"
 
 # The bits of a non-negative 64-bit integer.
 WINDOWS_PER_PASS = 63
 
+# Snapshot dates, each with a number of days before it.
+Windows = Sequence[tuple[date, int]]
+
 
 def summarise_trailing(
     rows: DataFrame, day: str, snapshot_dates: Dates, horizons: Sequence[int], measures: Measures
@@ -35,62 +39,72 @@ def summarise_trailing(
     in which the user has a row.
     """
     parts = totals.contributions(rows, [USER, day], measures)
-    return summarise_parts(parts, parts, day, snapshot_dates, horizons, measures)
+
+    def one_pass(windows: Windows) -> DataFrame:
+        shares = seen = _with_window_bits(parts, day, windows)
+        if totals.value_totals(measures):
+            seen = totals.by_value(shares, [USER], measures).agg(F.bit_or(_BITS).alias(_BITS))
+        return _per_window(shares, seen, windows, measures)
+
+    return totals.stack(map(one_pass, _passes(snapshot_dates, horizons)))
 
 
-def summarise_parts(
-    sum_parts: DataFrame,
-    value_parts: DataFrame,
+def summarise_state(
+    day_sums: DataFrame,
+    last_seen: DataFrame,
     day: str,
-    snapshot_dates: Dates,
+    snapshot_date: DateLike,
     horizons: Sequence[int],
     measures: Measures,
 ) -> DataFrame:
-    """Like ``summarise_trailing``, from dated shares of the sums and dated values."""
+    """What ``summarise_trailing`` gives for one date, from two summaries of the rows.
+
+    Args:
+        day_sums: The summed totals per user and day.
+        last_seen: One row per user and value, with the last day before the date that showed it.
+    """
+
+    def one_pass(windows: Windows) -> DataFrame:
+        shares, seen = (_with_window_bits(rows, day, windows) for rows in (day_sums, last_seen))
+        return _per_window(shares, seen, windows, measures)
+
+    return totals.stack(map(one_pass, _passes(snapshot_date, horizons)))
+
+
+def _passes(snapshot_dates: Dates, horizons: Sequence[int]) -> list[Windows]:
     windows = [(end, days) for end in as_dates(snapshot_dates) for days in sorted(set(horizons))]
     if not windows:
         raise ValueError("at least one snapshot date and one horizon are needed")
-    passes = (
-        _one_pass(sum_parts, value_parts, day, windows[start : start + WINDOWS_PER_PASS], measures)
-        for start in range(0, len(windows), WINDOWS_PER_PASS)
-    )
-    return totals.finish(totals.stack(passes), [USER, SNAPSHOT, HORIZON], measures)
+    return [windows[i : i + WINDOWS_PER_PASS] for i in range(0, len(windows), WINDOWS_PER_PASS)]
 
 
-def _with_window_bits(parts: DataFrame, day: str, windows: Sequence[tuple[date, int]]) -> DataFrame:
+def _with_window_bits(parts: DataFrame, day: str, windows: Windows) -> DataFrame:
     ranges = [DateRange.before(end, days) for end, days in windows]
     scanned = DateRange(min(r.first for r in ranges), max(r.last for r in ranges))
     bits = " | ".join(
         f"if({day} BETWEEN {literal(r.first)} AND {literal(r.last)}, {1 << bit}L, 0L)"
         for bit, r in enumerate(ranges)
     )
-    return parts.where(scanned.covers(day)).withColumn("window_bits", F.expr(bits))
+    return parts.where(scanned.covers(day)).withColumn(_BITS, F.expr(bits))
 
 
-def _one_pass(
-    sum_parts: DataFrame,
-    value_parts: DataFrame,
-    day: str,
-    windows: Sequence[tuple[date, int]],
-    measures: Measures,
+def _per_window(
+    shares: DataFrame, seen: DataFrame, windows: Windows, measures: Measures
 ) -> DataFrame:
+    """The measures per user and window, from shares of the sums and from unrepeated values."""
     routes = []
     if sums := totals.sum_totals(measures):
-        shares = _with_window_bits(sum_parts, day, windows)
-        routes.append(shares.groupBy(USER, "window_bits").agg(*totals.added(sums)))
+        routes.append(shares.groupBy(USER, _BITS).agg(*totals.added(sums)))
     if values := totals.value_totals(measures):
-        sightings = _with_window_bits(value_parts, day, windows)
-        seen = totals.by_value(sightings, [USER], measures).agg(
-            F.bit_or("window_bits").alias("window_bits")
-        )
-        routes.append(seen.groupBy(USER, "window_bits").agg(*totals.counted(values)))
+        routes.append(seen.groupBy(USER, _BITS).agg(*totals.counted(values)))
     legend = ", ".join(
         f"struct({bit}, {literal(end)}, {days})" for bit, (end, days) in enumerate(windows)
     )
-    per_window = (
+    fanned_out = (
         totals.stack(routes)
         .repartition(USER)
         .selectExpr("*", f"inline(array({legend})) AS (window_bit, {SNAPSHOT}, {HORIZON})")
-        .where("getbit(window_bits, window_bit) = 1")
+        .where(f"getbit({_BITS}, window_bit) = 1")
     )
-    return totals.add_up(per_window, [USER, SNAPSHOT, HORIZON], measures)
+    keys = [USER, SNAPSHOT, HORIZON]
+    return totals.finish(totals.add_up(fanned_out, keys, measures), keys, measures)

@@ -37,12 +37,11 @@ def restate_event_snapshot(
     in_reach = app_events.where(
         DateRange.before(day, DAYS_PER_WEEK * horizon_weeks).covers("client_dt")
     )
-    late_users = (
-        in_reach.where(F.col("dt").isNull() | (F.col("dt") >= day))
-        .select(USER, "client_dt")
-        .distinct()
-    )
-    affected = in_reach.join(late_users.select(USER), USER, "left_semi")
+    late = in_reach.where(F.col("dt").isNull() | (F.col("dt") >= day))
+    # Made distinct by more than the join key: adaptive execution splits a busy user's events only
+    # if both sides of the join come straight from a shuffle.
+    late_users = late.select(USER, "client_dt").distinct().select(USER)
+    affected = in_reach.join(late_users, USER, "left_semi")
 
     keys, measures = [*KEYS, WINDOW], F.struct(*names(EVENT_MEASURES))
     stored = table.read().where(F.col(SNAPSHOT) == day)

@@ -33,7 +33,7 @@ class FeatureTable:
         build: Gives the rows for some anchor dates.
         lag_days: How long after an anchor date the daily run builds it.
         evolves: Whether a stored table may gain columns.
-        dates_per_step: How many dates a backfill builds at once; None for all.
+        dates_per_step: How many dates a backfill builds at once, unless it is told otherwise.
     """
 
     name: str
@@ -42,7 +42,7 @@ class FeatureTable:
     build: Callable[[Logs, Sequence[date]], DataFrame]
     lag_days: int
     evolves: bool
-    dates_per_step: int | None = None
+    dates_per_step: int = 1000
 
     def due_on(self, run_date: DateLike) -> date:
         """The anchor date that the daily run of ``run_date`` builds."""

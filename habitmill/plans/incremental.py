@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from habitmill.features.snapshot import ENGAGEMENT_MEASURES, KEYS, WINDOW, window_label
 from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, as_date, shift
+from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, as_date, as_dates, shift
 from habitmill.functions.measures import names
 from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS, USER
 from habitmill.operators import totals
-from habitmill.operators.trailing import HORIZON, summarise_parts
+from habitmill.operators.trailing import HORIZON, summarise_state
+from habitmill.plans.journal import Journal
 from habitmill.runtime import in_parallel
 from habitmill.sinks.tables import Store, Table
 
+# A daily run can be repeated until the snapshot has moved this many days beyond it.
+REPEATABLE_DAYS = 7
+
 _RUN = "run_date"
 _HORIZONS = [DAYS_PER_WEEK * weeks for weeks in SNAPSHOT_WEEKS]
 
@@ -28,6 +32,8 @@ class IncrementalSnapshot:
     enough to know the last day on which a user showed each value, since every window ends
     yesterday; each run writes this anew, without what has aged out. Both tables are partitioned by
     the run that wrote them, and a run reads no later run's, so it can be repeated.
+
+    Plays that arrive after their day has been read are not seen.
     """
 
     def __init__(self, store: Store, id_prefix: str | None = MEMBER_PREFIX):
@@ -36,20 +42,20 @@ class IncrementalSnapshot:
         self.day_sums = store.table("engagement_day_sums")
         self.last_seen = store.table("engagement_last_seen")
         self.snapshots = store.table("engagement_windows")
+        self._journal = Journal(store, "incremental snapshot")
 
     def start(self, playback: DataFrame, snapshot_date: DateLike) -> None:
         """Build the state as of ``snapshot_date`` from the year of plays before it."""
         day = as_date(snapshot_date)
-        if self._runs(self.last_seen) - {day}:
-            raise ValueError(f"{self.last_seen.name} has been started on another date")
+        if self._state_dates() - {day}:
+            raise ValueError("this store already has state for other dates")
         self._write_state(playback, DateRange.before(day, max(_HORIZONS)), day, earlier=None)
 
     def advance(self, playback: DataFrame, snapshot_date: DateLike) -> None:
         """Write the snapshot of this date from the state and the plays of the day before it."""
-        day = as_date(snapshot_date)
-        yesterday = shift(day, -1)
-        runs = self._runs(self.last_seen)
-        if not self.last_seen.exists() or (runs and yesterday not in runs):
+        day, yesterday = as_date(snapshot_date), shift(snapshot_date, -1)
+        known = self._state_dates()
+        if yesterday not in known or (max(known) - day).days >= REPEATABLE_DAYS:
             raise ValueError(f"there is no state as of {yesterday} to advance from")
         year = DateRange.before(day, max(_HORIZONS))
         earlier = self.last_seen.read().where((F.col(_RUN) == yesterday) & year.covers("dt"))
@@ -57,19 +63,23 @@ class IncrementalSnapshot:
 
         sums = self.day_sums.read().where(F.col(_RUN) <= day)
         values = self.last_seen.read().where(F.col(_RUN) == day)
-        long = summarise_parts(sums, values, "dt", day, _HORIZONS, ENGAGEMENT_MEASURES)
+        long = summarise_state(sums, values, "dt", day, _HORIZONS, ENGAGEMENT_MEASURES)
         labelled = long.withColumn(WINDOW, window_label(f"{HORIZON} div {DAYS_PER_WEEK}"))
         self.snapshots.replace(labelled.drop(HORIZON), SNAPSHOT, [day])
 
-        self.last_seen.clear(_RUN, [run for run in runs if run < shift(day, -DAYS_PER_WEEK)])
-        aged_out = shift(year.first, -DAYS_PER_WEEK)
-        self.day_sums.clear(_RUN, [run for run in self._runs(self.day_sums) if run < aged_out])
+        for table, needed_from in ((self.last_seen, day), (self.day_sums, year.first)):
+            kept_from = shift(needed_from, -REPEATABLE_DAYS)
+            table.clear(_RUN, [run for run in as_dates(table.partitions()) if run < kept_from])
 
     def read(self, snapshot_date: DateLike) -> DataFrame:
         """The stored snapshot of one date."""
         rows = self.snapshots.read().where(F.col(SNAPSHOT) == as_date(snapshot_date))
         return rows.select(*KEYS, WINDOW, *names(ENGAGEMENT_MEASURES))
 
+    def _state_dates(self) -> set[date]:
+        """The dates for which both parts of the state have been written."""
+        return {day for _, day in self._journal.finished()}
+
     def _write_state(
         self, playback: DataFrame, new_days: DateRange, run: date, earlier: DataFrame | None
     ) -> None:
@@ -87,7 +97,4 @@ class IncrementalSnapshot:
             table.replace(rows.withColumn(_RUN, F.lit(run)), _RUN, [run])
 
         in_parallel(self.spark, write, [(self.day_sums, sums), (self.last_seen, seen)])
-
-    @staticmethod
-    def _runs(table: Table) -> set[date]:
-        return set(map(as_date, table.partitions()))
+        self._journal.record("engagement_state", [run])

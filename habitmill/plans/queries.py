@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +143,8 @@ def backfill_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the daily run after half of its tables, start it again, and report on all eight."""
     logs, store = Logs.from_folder(spark, folder), Store.scratch(spark)
-    runs.run_daily(logs, store, RUN_DATE, T.DAILY_TABLES[:4])
+    with suppress(runs.RunStopped):
+        runs.run_daily(logs, store, RUN_DATE, max_steps=4)
     runs.run_daily(logs, store, RUN_DATE)
     return run_report(store, T.DAILY_TABLES, RUN_DATE)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from habitmill.functions.dates import DateLike, Dates, as_date, as_dates, require_at_least
 from habitmill.plans import feature_tables as T
@@ -16,6 +17,20 @@ from habitmill.sources.logs import Logs
 
 logger = logging.getLogger(__name__)
 
+# The anchor dates to build for each table.
+Work = Mapping[FeatureTable, Sequence[date]]
+
+
+class Step(NamedTuple):
+    """Dates of one table that are built, committed and recorded together."""
+
+    table: FeatureTable
+    dates: Sequence[date]
+
+
+class RunStopped(RuntimeError):
+    """A run reached its limit of steps before its work was done."""
+
 
 def append(logs: Logs, table: FeatureTable, anchor_dates: Dates, destination: Table) -> None:
     """Add the rows of these dates to ``destination``, whatever it holds already."""
@@ -23,18 +38,25 @@ def append(logs: Logs, table: FeatureTable, anchor_dates: Dates, destination: Ta
     destination.append(rows, table.anchor, evolve=table.evolves)
 
 
-def refresh(
+def refresh(logs: Logs, store: Store, tables: Sequence[FeatureTable], run_date: DateLike) -> None:
+    """Replace in each table the one anchor date that is due on ``run_date``."""
+    _replace_dates(logs, store, _due(tables, run_date))
+
+
+def run_daily(
     logs: Logs,
     store: Store,
-    tables: Sequence[FeatureTable],
     run_date: DateLike,
-    run_id: str | None = None,
+    tables: Sequence[FeatureTable] = T.DAILY_TABLES,
+    max_steps: int | None = None,
 ) -> None:
-    """Replace in each table the one anchor date that is due on ``run_date``.
+    """``refresh`` with a record: after a stop, call it again, and finished tables are left alone.
 
-    With a ``run_id``, finished tables are recorded, and running again does only the rest.
+    Raises:
+        RunStopped: after ``max_steps`` tables, if more are left.
     """
-    _replace_dates(logs, store, {table: [table.due_on(run_date)] for table in tables}, run_id)
+    run_id = f"daily {as_date(run_date)}"
+    _replace_dates(logs, store, _due(tables, run_date), run_id, max_steps=max_steps)
 
 
 def backfill(
@@ -44,21 +66,21 @@ def backfill(
     anchor_dates: Dates,
     run_id: str | None = None,
     dates_per_step: int | None = None,
+    max_steps: int | None = None,
 ) -> None:
-    """Replace many anchor dates in each table, with one pass over the logs per step.
+    """Replace many anchor dates in each table. The result equals that of a run per date.
+
+    Args:
+        run_id: Records the finished steps under this name, so that running again does the rest.
+        dates_per_step: A step builds some dates of one table in one pass over the logs. Smaller
+            steps need more passes, but lose less work to a stop.
+        max_steps: Stop after so many steps, to fit a long backfill into quiet hours.
 
-    The result equals that of a run per date. With a ``run_id``, finished steps are recorded, and
-    running again does only the rest; fewer ``dates_per_step`` then lose less work to a stop.
+    Raises:
+        RunStopped: if steps are left after ``max_steps``.
     """
     work = dict.fromkeys(tables, as_dates(anchor_dates))
-    _replace_dates(logs, store, work, run_id, dates_per_step)
-
-
-def run_daily(
-    logs: Logs, store: Store, run_date: DateLike, tables: Sequence[FeatureTable] = T.DAILY_TABLES
-) -> None:
-    """The whole day's work. After a stop, call it again: finished tables are left alone."""
-    refresh(logs, store, tables, run_date, run_id=f"daily {as_date(run_date)}")
+    _replace_dates(logs, store, work, run_id, dates_per_step, max_steps)
 
 
 def refresh_first_n(logs: Logs, store: Store, run_date: DateLike) -> None:
@@ -106,30 +128,45 @@ def backfill_snapshot(
     backfill(logs, store, tables, snapshot_dates, run_id)
 
 
+def _due(tables: Sequence[FeatureTable], run_date: DateLike) -> Work:
+    return {table: [table.due_on(run_date)] for table in tables}
+
+
+def _steps(work: Work, finished: set[tuple[str, date]], dates_per_step: int | None) -> list[Step]:
+    """The work that is left, cut into steps."""
+    if len({table.name for table in work}) < len(work):
+        raise ValueError("the tables of a run need different names")
+    steps = []
+    for table, requested in work.items():
+        dates = [day for day in requested if (table.name, day) not in finished]
+        size = table.dates_per_step if dates_per_step is None else dates_per_step
+        require_at_least(1, dates_per_step=size)
+        steps += [Step(table, dates[start : start + size]) for start in range(0, len(dates), size)]
+    return steps
+
+
 def _replace_dates(
     logs: Logs,
     store: Store,
-    work: Mapping[FeatureTable, Sequence[date]],
-    run_id: str | None,
+    work: Work,
+    run_id: str | None = None,
     dates_per_step: int | None = None,
+    max_steps: int | None = None,
 ) -> None:
-    if len({table.name for table in work}) < len(work):
-        raise ValueError("the tables of a run need different names")
-    if dates_per_step is not None:
-        require_at_least(1, dates_per_step=dates_per_step)
+    """Write the tables side by side, and each table's steps one after another."""
     logs.check(name for table in work for name in table.reads)
     journal = Journal(store, run_id) if run_id else None
-    finished = journal.finished() if journal else set()
+    left = _steps(work, journal.finished() if journal else set(), dates_per_step)
+    taken = left[:max_steps]
 
     def write(table: FeatureTable) -> None:
-        dates = [day for day in work[table] if (table.name, day) not in finished]
-        size = dates_per_step or table.dates_per_step or max(len(dates), 1)
-        for start in range(0, len(dates), size):
-            step = dates[start : start + size]
-            rows = table.build(logs, step)
-            store.table(table.name).replace(rows, table.anchor, step, evolve=table.evolves)
+        for dates in (step.dates for step in taken if step.table is table):
+            rows = table.build(logs, dates)
+            store.table(table.name).replace(rows, table.anchor, dates, evolve=table.evolves)
             if journal:
-                journal.record(table.name, step)
-            logger.info("%s: wrote %d dates, %s to %s", table.name, len(step), step[0], step[-1])
+                journal.record(table.name, dates)
+            logger.info("%s: finished %s to %s", table.name, dates[0], dates[-1])
 
     in_parallel(store.spark, write, list(work))
+    if len(taken) < len(left):
+        raise RunStopped(f"stopped with {len(left) - len(taken)} of {len(left)} steps to go")

@@ -30,6 +30,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.table.exists()
 
+    def batches(self) -> list[int]:
+        """The ids of the stored batches, oldest first. An empty batch leaves none."""
+        return sorted(map(int, self.table.partitions()))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._current(self.table.read())
@@ -45,7 +49,7 @@ class KeyedTable:
             batch_id: By default the next. A stream passes its own, so that a batch that is
                 replayed after a failure takes the place of its first attempt.
         """
-        stored = sorted(map(int, self.table.partitions()))
+        stored = self.batches()
         if batch_id is None:
             batch_id = stored[-1] + 1 if stored else 0
         elif stored and batch_id < stored[-1]:

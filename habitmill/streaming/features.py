@@ -1,4 +1,7 @@
-"""Streaming aggregations. In update mode each emits the whole current row of every changed key."""
+"""What the streaming jobs compute.
+
+The aggregations of a stream run in update mode, which emits the whole row of every changed key.
+"""
 
 from __future__ import annotations
 
@@ -21,10 +24,12 @@ from habitmill.functions.vocabulary import (
     USER,
 )
 from habitmill.operators import totals
-from habitmill.operators.intervals import join_spans, with_span
+from habitmill.operators.intervals import attach_days, with_span
 
 DAILY_ENGAGEMENT = (M.PLAYS, M.CONTENT_STARTS, M.TITLES, M.PLAYBACK_MINUTES, M.MEAN_CONSUMED)
 DAILY_EVENTS = (M.EVENT_COUNT, M.APP_STARTS, M.SCREENS)
+SIGNUP_COUNTS = (M.EVENT_COUNT, M.APP_STARTS, M.CLICKTHROUGHS)
+APP_START_DAYS = "app_start_day_bits"
 
 # An app event is trusted if it arrives this many days after its own date, or this many before it.
 MAX_DAYS_LATE = 7
@@ -83,9 +88,14 @@ def events_set_aside(app_events: DataFrame) -> DataFrame:
 
 
 def first_days_events(
-    app_events: DataFrame, subscriptions: DataFrame, horizon_days: int = 7
+    batch: DataFrame, subscriptions: DataFrame, horizon_days: int = 7
 ) -> DataFrame:
-    """App events per signup on days 0 to H, as far as access lasts. ``subscriptions`` is static."""
+    """What a batch of app events adds to each signup's days 0 to H, as far as access lasts.
+
+    Events are reduced to one row per user and day before they meet the signups. A join of the
+    stream itself would send all of a busy user's events to one task, and Spark does not split
+    skewed joins in streams.
+    """
     if not 0 <= horizon_days < 64:
         raise ValueError(f"the horizon takes 0 to 63 days, not {horizon_days}")
     spans = with_span(
@@ -93,18 +103,18 @@ def first_days_events(
         F.col(SIGNUP),
         F.least("access_end", F.date_add(SIGNUP, horizon_days)),
     )
-    is_start = M.is_event(APP_EVENT_TYPES["app_starts"])
-    is_click = M.is_event(APP_EVENT_TYPES["button_clickthroughs"])
-    start_days = f"bit_or(if({is_start}, shiftleft(1L, datediff(client_dt, {SIGNUP})), 0L))"
-    return (
-        join_spans(app_events, spans, "client_dt", horizon_days + 1)
-        .groupBy(USER, SIGNUP)
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr(f"count_if({is_start}) AS app_starts"),
-            F.expr(f"count_if({is_click}) AS button_clickthroughs"),
-            F.expr(f"bigint(bit_count({start_days})) AS active_days_app_start"),
-        )
+    days = totals.summarise(batch, [USER, "client_dt"], SIGNUP_COUNTS)
+    day_bit = f"if(app_starts > 0, shiftleft(1L, datediff(client_dt, {SIGNUP})), 0L)"
+    matched = attach_days(spans, days, "client_dt", "inner")
+    return add_signup_events(matched.withColumn(APP_START_DAYS, F.expr(day_bit)))
+
+
+def add_signup_events(parts: DataFrame) -> DataFrame:
+    """Add up partial counts per signup. Days with an app start are bits, so none counts twice."""
+    return parts.groupBy(USER, SIGNUP).agg(
+        *totals.added(M.names(SIGNUP_COUNTS)),
+        F.bit_count(F.bit_or(APP_START_DAYS)).cast("bigint").alias(M.ACTIVE_DAYS.name),
+        F.bit_or(APP_START_DAYS).alias(APP_START_DAYS),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitmill.functions.vocabulary import SIGNUP, USER
+from habitmill.runtime import cached
 from habitmill.sinks.keyed import BATCH, KeyedTable
 from habitmill.sinks.tables import Store
 from habitmill.streaming import features
@@ -72,9 +73,23 @@ class StreamJobs:
     def first_days_events(
         self, app_events: DataFrame, subscriptions: DataFrame, horizon_days: int = 7
     ) -> LiveTable:
-        """Each signup's app events on days 0 to H."""
-        updates = features.first_days_events(app_events, subscriptions, horizon_days)
-        return self._maintain(f"signup_events_{horizon_days}_days", [USER, SIGNUP], updates)
+        """Each signup's app events on days 0 to H. ``subscriptions`` is a table, not a stream.
+
+        The stored rows are the only state: each batch is added to those of its signups, once.
+        """
+        name = f"signup_events_{horizon_days}_days"
+        table = KeyedTable(self.store.table(name), [USER, SIGNUP])
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            if batch_id in table.batches():
+                return
+            with cached(features.first_days_events(batch, subscriptions, horizon_days)) as rows:
+                if table.exists():
+                    so_far = table.lookup(rows.select(*table.keys))
+                    rows = features.add_signup_events(rows.unionByName(so_far))
+                table.upsert(rows, batch_id)
+
+        return LiveTable(table, [self._start(name, app_events, add_batch)])
 
     def streaks(self, playback: DataFrame) -> LiveTable:
         """Each member's longest and latest streak."""
@@ -110,9 +125,10 @@ class StreamJobs:
         self, name: str, updates: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        checkpoint = self.store.path(f"_checkpoints/{self.store.prefix}{name}")
         return (
             updates.writeStream.outputMode("update")
-            .option("checkpointLocation", self.store.path(f"_checkpoints/{self.store.prefix}{name}"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(write)
             .start()

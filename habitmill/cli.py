@@ -55,6 +55,9 @@ def _logs(spark: SparkSession, args: argparse.Namespace) -> Logs:
     renames = dict(args.rename)
     if args.logs_folder:
         return Logs.from_folder(spark, args.logs_folder, renames)
+    if args.logs_database and not spark.catalog.databaseExists(args.logs_database):
+        # Without a metastore, what an earlier command has loaded is found in the warehouse.
+        return ingest.stored_logs(Store(spark, args.logs_database))
     return Logs.from_tables(spark, args.logs_database or dict(args.log_table), renames)
 
 
@@ -135,6 +138,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{query.__doc__}")
+
+
 def _pair(text: str) -> tuple[str, str]:
     left, equals, right = text.partition("=")
     if not (left and equals and right):
@@ -205,6 +214,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--logs-folder", required=True)
     query.add_argument("--output", help="a new folder for the result; without it, show some rows")
 
+    command("queries", _list_queries)
+
     for reader in (load, daily, refresh, backfill, append, stream):
         _add_source_options(reader, required=reader is not stream)
     for writer in (load, daily, refresh, backfill, stream):
@@ -217,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    if args.run is _list_queries:
+        _list_queries()
+        return
     if args.run is _backfill and args.last < args.first:
         parser.error("--last is before --first")
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -93,6 +93,11 @@ def events(app_events: DataFrame, by_arrival: bool = False) -> Activity:
     return Activity(app_events, "client_dt", measures, "dt" if by_arrival else None)
 
 
+def messages(message_events: DataFrame) -> Activity:
+    """Emails and push notifications, with the standard message measures."""
+    return Activity(message_events, "dt", dict.fromkeys((DAY, WEEK), M.message_measures()))
+
+
 @dataclass(frozen=True)
 class Cohort:
     """Subscriptions lined up on an anchor date. Made by ``first_n`` or ``last_n``.

@@ -68,12 +68,12 @@ def favourites(
         *value_scores(),
         *((F.grouping(column) == 0).alias(f"scores_{i}") for i, column in enumerate(columns)),
     )
-    winners = scores.groupBy(USER).agg(
-        *(rule.winner(column, f"scores_{i}") for i, column in enumerate(columns) for rule in rankings)
-    )
-    return winners.select(
-        USER, F.lit(as_date(snapshot_date)).alias(SNAPSHOT), *winners.columns[1:]
+    winners = (
+        ranking.winner(column, f"scores_{i}")
+        for i, column in enumerate(columns)
+        for ranking in rankings
     )
+    return scores.groupBy(USER).agg(F.lit(as_date(snapshot_date)).alias(SNAPSHOT), *winners)
 
 
 def most_recent_value(

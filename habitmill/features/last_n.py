@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from habitmill.features.cohorts import Cohort, events, plays
+from habitmill.features.cohorts import Cohort, events, messages, plays
 from habitmill.functions.dates import Dates
 
 
@@ -45,6 +45,16 @@ def weekly_events(
     return Cohort.last_n(subscriptions, horizon_days, end_dates).weekly(events(app_events))
 
 
+def weekly_messages(
+    message_events: DataFrame,
+    subscriptions: DataFrame,
+    horizon_days: int,
+    end_dates: Dates | None = None,
+) -> DataFrame:
+    """Emails and push notifications per ``weeks_until_cancel``."""
+    return Cohort.last_n(subscriptions, horizon_days, end_dates).weekly(messages(message_events))
+
+
 def engagement_table(
     playback: DataFrame,
     subscriptions: DataFrame,

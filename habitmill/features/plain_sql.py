@@ -204,6 +204,7 @@ LAST_N_DAILY_ENGAGEMENT = before_paid_end("playback", "dt", "day", 56, engagemen
 LAST_N_WEEKLY_ENGAGEMENT = before_paid_end("playback", "dt", "week", 55, variety("weekly_"))
 LAST_N_DAILY_EVENTS = before_paid_end("app_events", "client_dt", "day", 56, EVENTS)
 LAST_N_WEEKLY_EVENTS = before_paid_end("app_events", "client_dt", "week", 55, SCREENS)
+LAST_N_WEEKLY_MESSAGES = before_paid_end(MESSAGES, "dt", "week", 55, MESSAGE_COUNTS)
 
 _USAGE_BY_HORIZON = ", ".join(
     f"""count(DISTINCT dt) FILTER (age <= {days}) AS last{days}d_play_days,
@@ -230,6 +231,24 @@ ROLLING_FEATURE_HISTORY = f"""
     FROM (SELECT *, unnest(range(1, 8)) AS age FROM playback)
     WHERE user_id IS NOT NULL AND dt IS NOT NULL GROUP BY ALL"""
 
+ROLLING_SESSIONS = f"""
+    WITH starts AS (
+        SELECT *, content_start_time - lag(content_start_time) OVER timeline AS pause
+        FROM {recent("playback", 28)} WHERE content_start_time IS NOT NULL
+        WINDOW timeline AS (PARTITION BY user_id ORDER BY content_start_time)
+    ), numbered AS (
+        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (
+            PARTITION BY user_id ORDER BY content_start_time
+        ) AS number
+        FROM starts
+    )
+    SELECT user_id, {TODAY} AS snapshot_date, count(*) AS sessions, avg(plays) AS plays_per_session,
+        avg(minutes) AS minutes_per_session, max(minutes) AS longest_session_minutes
+    FROM (
+        SELECT user_id, count(*) AS plays, {MINUTES_OR_ZERO} AS minutes
+        FROM numbered GROUP BY user_id, number
+    ) GROUP BY user_id"""
+
 ROLLING_USER_PROFILE = f"""
     WITH activity AS (
         SELECT user_id, dt AS play_day, playback_ms FROM {recent("playback", 28)}

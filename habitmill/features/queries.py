@@ -14,6 +14,7 @@ from habitmill.features import (
     linking,
     profiles,
     rolling,
+    sessions,
     sketches,
     snapshot,
     subscriptions,
@@ -48,6 +49,11 @@ def rolling_user_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.user_profile(Logs.from_folder(spark, folder), RUN_DATE, 28)
 
 
+def rolling_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and size of each user's listening sessions in the last 28 days."""
+    return sessions.session_features(Logs.from_folder(spark, folder).playback, RUN_DATE, 28)
+
+
 def most_recent_value(spark: SparkSession, folder: str) -> DataFrame:
     """The content type each user played last in 28 days."""
     playback = Logs.from_folder(spark, folder).playback
@@ -164,6 +170,12 @@ def last_n_weekly_events(spark: SparkSession, folder: str) -> DataFrame:
     return last_n.weekly_events(logs.app_events, logs.subscriptions, 55)
 
 
+def last_n_weekly_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails and push notifications in the eight weeks up to every paid end."""
+    logs = Logs.from_folder(spark, folder)
+    return last_n.weekly_messages(logs.message_events, logs.subscriptions, 55)
+
+
 def dense_first_n_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free series of the 29 first days of every signup."""
     return anchored.dense_sequences(Logs.from_folder(spark, folder), 28)

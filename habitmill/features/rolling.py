@@ -34,7 +34,9 @@ def rolling_features(
     )
 
 
-def rolling_engagement(playback: DataFrame, snapshot_date: DateLike, horizon_days: int) -> DataFrame:
+def rolling_engagement(
+    playback: DataFrame, snapshot_date: DateLike, horizon_days: int
+) -> DataFrame:
     """How much, what and when each user played."""
     return rolling_features(playback, "dt", snapshot_date, horizon_days, M.engagement_measures())
 

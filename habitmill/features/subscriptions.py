@@ -35,6 +35,12 @@ def signups(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def first_days(subscriptions: DataFrame, horizon_days: int) -> DataFrame:
+    """The ``signups`` with an end of access, each with its span of days 0 to H, cut at that end."""
+    last_day = F.least("access_end", F.date_add(SIGNUP, horizon_days))
+    return with_span(signups(subscriptions).dropna(), F.col(SIGNUP), last_day)
+
+
 def trials(subscriptions: DataFrame) -> DataFrame:
     """One row per user and ``signup_date`` with a trial, and whether it ``converted`` to paid."""
     return (

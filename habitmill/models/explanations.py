@@ -21,7 +21,8 @@ def strongest_influences(
     ``typical_value`` is the feature's value in that mean row. A row that no feature moves is
     listed once, with a null feature.
     """
-    means = scored.selectExpr(*(f"coalesce(avg({log_scaled(f)}), 0D)" for f in model.features)).first()
+    averages = (f"coalesce(avg({log_scaled(name)}), 0D)" for name in model.features)
+    means = scored.selectExpr(*averages).first()
     effects = ", ".join(
         f"""struct(
             {literal(weight)} * ({log_scaled(name)} - {literal(mean)}) AS contribution,

@@ -22,7 +22,7 @@ _MEASURES = (M.PLAYS, M.PLAY_DAYS, M.PLAYBACK_MINUTES)
 
 
 def forecast_examples(playback: DataFrame, snapshot_dates: Dates, days: int = 28) -> DataFrame:
-    """The users who played in the ``days`` before each date, with what they played in as many after.
+    """The users who played in the ``days`` before each date, and their minutes in as many after.
 
     The features are rolling usage, streak and recency, all from before the date.
     """

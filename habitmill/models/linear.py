@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 RIDGE = 0.01
 

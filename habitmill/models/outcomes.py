@@ -129,7 +129,8 @@ def churn_examples(logs: Logs, snapshot_dates: Dates, outlook_days: int = 56) ->
     signals = (*USAGE_SIGNALS, *MESSAGE_SIGNALS)
     daily = S.daily_signals(logs, signals, DateRange.before(dates, lookback))
     users = paying_users(logs.subscriptions, dates, outlook_days)
-    return S.anchored_totals(users, SNAPSHOT, daily, signals, weeks_before(weeks), _recency(lookback))
+    windows = weeks_before(weeks)
+    return S.anchored_totals(users, SNAPSHOT, daily, signals, windows, _recency(lookback))
 
 
 def conversion_examples(logs: Logs, signup_dates: DateRange) -> DataFrame:
@@ -148,5 +149,5 @@ def renewal_examples(logs: Logs, end_dates: DateRange, horizon_days: int = 56) -
         "earlier_half_": (-horizon_days, -(horizon_days // 2) - 1),
     }
     daily = S.daily_signals(logs, USAGE_SIGNALS, end_dates.padded(before=horizon_days))
-    endings = paid_ends(logs.subscriptions).where(end_dates.covers(PAID_END))
-    return S.anchored_totals(endings, PAID_END, daily, USAGE_SIGNALS, windows, _recency(horizon_days))
+    ends = paid_ends(logs.subscriptions).where(end_dates.covers(PAID_END))
+    return S.anchored_totals(ends, PAID_END, daily, USAGE_SIGNALS, windows, _recency(horizon_days))

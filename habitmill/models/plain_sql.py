@@ -1,6 +1,6 @@
 """Whom each model scores and what really happened to them, stated in DuckDB's SQL.
 
-The scores themselves can't be stated this way; the tests judge them by their held-out accuracy.
+The scores themselves can't be stated this way; the tests measure their held-out accuracy.
 """
 
 from habitmill.features.plain_sql import MINUTES_OR_ZERO, SIGNUPS, TODAY, recent

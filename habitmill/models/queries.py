@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from habitmill.functions.dates import DateRange, as_date, shift
 from habitmill.functions.vocabulary import SNAPSHOT, USER
 from habitmill.models import forecast, outcomes, segments, shapes
+from habitmill.models.evaluation import score_bands
 from habitmill.models.explanations import strongest_influences
 from habitmill.models.linear import LinearModel
 from habitmill.models.outcomes import CHURN, CONVERSION, RENEWAL, Outcome
@@ -36,8 +37,8 @@ def _learn_and_score(outcome: Outcome, examples: DataFrame) -> DataFrame:
 
 
 def _churn_model_and_users(spark: SparkSession, folder: str) -> tuple[LinearModel, DataFrame]:
-    logs = Logs.from_folder(spark, folder)
-    examples = materialise(outcomes.churn_examples(logs, [CHURN_LEARNING_DATE, RUN_DATE]), "examples")
+    logs, dates = Logs.from_folder(spark, folder), [CHURN_LEARNING_DATE, RUN_DATE]
+    examples = materialise(outcomes.churn_examples(logs, dates), "examples")
     fitted = CHURN.fit(examples.where(F.col(SNAPSHOT) == CHURN_LEARNING_DATE))
     return _saved_and_loaded(spark, fitted), examples.where(F.col(SNAPSHOT) == RUN_DATE)
 
@@ -48,12 +49,17 @@ def churn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_influences(spark: SparkSession, folder: str) -> DataFrame:
-    """The three features that raise each paying user's churn score most, and three that lower it."""
+    """The features that raise and that lower each paying user's churn score most, three each."""
     model, users = _churn_model_and_users(spark, folder)
     scored = model.predict(users, CHURN.probability)
     return strongest_influences(model, scored, [USER, SNAPSHOT, CHURN.probability])
 
 
+def churn_score_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and observed churn in each tenth of the scores."""
+    return score_bands(churn_model(spark, folder), CHURN)
+
+
 def trial_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each recent trial is to become paid, going by its first week."""
     signup_dates = DateRange(LEARNING_DATES.first, SCORED_DATES.last)
@@ -71,7 +77,8 @@ def renewal_model(spark: SparkSession, folder: str) -> DataFrame:
 def minutes_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each active user's expected minutes in the next 28 days."""
     playback, learning_date = Logs.from_folder(spark, folder).playback, shift(RUN_DATE, -28)
-    examples = materialise(forecast.forecast_examples(playback, [learning_date, RUN_DATE]), "examples")
+    examples = forecast.forecast_examples(playback, [learning_date, RUN_DATE])
+    examples = materialise(examples, "examples")
     fitted = forecast.fit_forecast(examples.where(F.col(SNAPSHOT) == learning_date))
     model = _saved_and_loaded(spark, fitted)
     return forecast.forecast_minutes(model, examples.where(F.col(SNAPSHOT) == RUN_DATE))

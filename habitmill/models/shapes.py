@@ -31,7 +31,7 @@ def playback_curves(logs: Logs, horizon_days: int = 28) -> DataFrame:
 
 
 def fit_components(curves: DataFrame, horizon_days: int = 28, components: int = 3) -> DataFrame:
-    """One row per ``component`` and ``day``: the day's ``mean`` and ``weight``, and ``variance_share``.
+    """One row per ``component`` and ``day``, with ``mean``, ``weight`` and ``variance_share``.
 
     Each component's weight of largest magnitude is positive. Fewer than two curves have no
     variance to explain; their components are simply the first days.

@@ -17,7 +17,7 @@ from habitmill.sinks.tables import Store
 
 
 def stored_cells(store: Store, tables: Sequence[FeatureTable]) -> DataFrame:
-    """Every feature cell as ``table_name``, ``user_id``, ``anchor_date``, ``feature``, ``value``."""
+    """One row per feature cell: its table, user, anchor date, ``feature`` and ``value``."""
     return stack(
         melt(store.table(table.name).read(), [USER, table.anchor]).selectExpr(
             f"{literal(table.name)} AS table_name",

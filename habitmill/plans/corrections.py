@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.features.snapshot import EVENT_MEASURES, KEYS, WINDOW, snapshot_events
-from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, as_date
+from habitmill.functions.dates import DateLike, as_date
 from habitmill.functions.measures import names
-from habitmill.functions.vocabulary import SNAPSHOT, USER
+from habitmill.functions.vocabulary import SNAPSHOT
 from habitmill.sinks.keyed import KeyedTable
 from habitmill.sinks.tables import Table
 
@@ -29,24 +29,17 @@ def restate_event_snapshot(
 ) -> None:
     """Correct a stored event snapshot with the events that arrived on or after its date.
 
-    Distinct counts can't be topped up, so the users with late events are measured again from all
-    their events; nobody else is. ``change_kind`` tells how a row compares with the first version:
-    'inserted', 'updated' or 'unchanged'. Correcting again without new events changes nothing.
+    Distinct counts can't be topped up, and the users with late events are the busiest ones, so
+    picking out their events would shuffle as much as measuring everyone again. The new measures
+    are merged into the stored rows, none of which is lost. ``change_kind`` tells how a row compares
+    with the first version: 'inserted', 'updated' or 'unchanged'. Correcting again without new
+    events changes nothing.
     """
     day = as_date(snapshot_date)
-    in_reach = app_events.where(
-        DateRange.before(day, DAYS_PER_WEEK * horizon_weeks).covers("client_dt")
-    )
-    late = in_reach.where(F.col("dt").isNull() | (F.col("dt") >= day))
-    # Made distinct by more than the join key: adaptive execution splits a busy user's events only
-    # if both sides of the join come straight from a shuffle.
-    late_users = late.select(USER, "client_dt").distinct().select(USER)
-    affected = in_reach.join(late_users, USER, "left_semi")
-
     keys, measures = [*KEYS, WINDOW], F.struct(*names(EVENT_MEASURES))
     stored = table.read().where(F.col(SNAPSHOT) == day)
     both = stored.select(*keys, measures.alias("old"), CHANGE_KIND).join(
-        snapshot_events(affected, day, horizon_weeks).select(*keys, measures.alias("new")),
+        snapshot_events(app_events, day, horizon_weeks).select(*keys, measures.alias("new")),
         keys,
         "full",
     )

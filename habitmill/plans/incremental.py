@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from habitmill.features.snapshot import ENGAGEMENT_MEASURES, KEYS, WINDOW, window_label
 from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, as_date, as_dates, shift
+from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, as_date, shift
 from habitmill.functions.measures import names
 from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS, USER
 from habitmill.operators import totals
@@ -18,9 +18,6 @@ from habitmill.plans.journal import Journal
 from habitmill.runtime import in_parallel
 from habitmill.sinks.tables import Store, Table
 
-# A daily run can be repeated until the snapshot has moved this many days beyond it.
-REPEATABLE_DAYS = 7
-
 _RUN = "run_date"
 _HORIZONS = [DAYS_PER_WEEK * weeks for weeks in SNAPSHOT_WEEKS]
 
@@ -54,23 +51,18 @@ class IncrementalSnapshot:
     def advance(self, playback: DataFrame, snapshot_date: DateLike) -> None:
         """Write the snapshot of this date from the state and the plays of the day before it."""
         day, yesterday = as_date(snapshot_date), shift(snapshot_date, -1)
-        known = self._state_dates()
-        if yesterday not in known or (max(known) - day).days >= REPEATABLE_DAYS:
+        if yesterday not in self._state_dates():
             raise ValueError(f"there is no state as of {yesterday} to advance from")
         year = DateRange.before(day, max(_HORIZONS))
         earlier = self.last_seen.read().where((F.col(_RUN) == yesterday) & year.covers("dt"))
         self._write_state(playback, DateRange.before(day, 1), day, earlier.drop(_RUN))
 
-        sums = self.day_sums.read().where(F.col(_RUN) <= day)
+        sums = self.day_sums.read().where(F.col(_RUN).between(year.first, day))
         values = self.last_seen.read().where(F.col(_RUN) == day)
         long = summarise_state(sums, values, "dt", day, _HORIZONS, ENGAGEMENT_MEASURES)
         labelled = long.withColumn(WINDOW, window_label(f"{HORIZON} div {DAYS_PER_WEEK}"))
         self.snapshots.replace(labelled.drop(HORIZON), SNAPSHOT, [day])
 
-        for table, needed_from in ((self.last_seen, day), (self.day_sums, year.first)):
-            kept_from = shift(needed_from, -REPEATABLE_DAYS)
-            table.clear(_RUN, [run for run in as_dates(table.partitions()) if run < kept_from])
-
     def read(self, snapshot_date: DateLike) -> DataFrame:
         """The stored snapshot of one date."""
         rows = self.snapshots.read().where(F.col(SNAPSHOT) == as_date(snapshot_date))

@@ -28,7 +28,7 @@ def _cells(long: str, anchor: str, label: str, aggregates: Aggregates) -> str:
 
 
 def cohort_cells(side: str, kind: str, horizon: int, anchors: str, observed: bool = False) -> str:
-    """The cells of a wide cohort table, for the anchor dates that meet the condition ``anchors``."""
+    """The cells of a wide cohort table, for the dates that meet the condition ``anchors``."""
     log, day, daily, weekly = _KINDS[kind]
     long, anchor, suffix = _SIDES[side]
     days = _cells(long(log, day, "day", horizon, daily), anchor, f"days_{suffix}", daily)
@@ -133,11 +133,9 @@ BACKFILL_FIRST_N = _many_tables(
     {f"{k}_first_n_days": cohort_cells("first", k, 28, f"<= {TODAY} - 28") for k in _KINDS},
     "value <> 0",
 )
+_IN_2023 = "BETWEEN '2023-01-01' AND '2023-12-31'"
 BACKFILL_LAST_N = _many_tables(
-    {
-        f"{kind}_last_n_days": cohort_cells("last", kind, 56, "BETWEEN '2023-01-01' AND '2023-12-31'")
-        for kind in _KINDS
-    },
+    {f"{k}_last_n_days": cohort_cells("last", k, 56, _IN_2023) for k in _KINDS},
     "value <> 0",
 )
 BACKFILL_SNAPSHOT = " UNION ALL ".join(
@@ -249,4 +247,5 @@ SNAPSHOT_AS_OF_LOOKUP = f"""
         SELECT user_id, last_day(dt) + 1 AS snapshot_date, count(DISTINCT dt) AS play_days,
             {MINUTES} AS playback_minutes
         FROM playback WHERE dt IS NOT NULL GROUP BY ALL
-    ) AS history ON ends.user_id = history.user_id AND paid_subscription_end_date >= snapshot_date"""
+    ) AS history
+        ON ends.user_id = history.user_id AND paid_subscription_end_date >= snapshot_date"""

@@ -33,13 +33,14 @@ def feature_summary(table: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("max(value) AS max_value"),
         F.expr("sum(value * count) / sum(if(value IS NULL, NULL, count)) AS mean_value"),
     )
-    centres = basics.selectExpr("feature", "least(greatest(mean_value, min_value), max_value) AS mean")
+    # Held within the range, so that a constant column has a deviation of exactly 0.
+    mean = "least(greatest(mean_value, min_value), max_value) AS mean"
     middle = value_at("(group_count + 1) div 2") + value_at("group_count div 2 + 1")
     variance = "try_divide(sum(count * pow(value - mean, 2)), sum(count) - 1)"
     spread = (
         rank_values(values, ["feature"])
         # One row per column of the table.
-        .join(F.broadcast(centres), "feature")
+        .join(F.broadcast(basics.selectExpr("feature", mean)), "feature")
         .groupBy("feature")
         .agg(F.expr(f"sqrt({variance}) AS stddev_value"), (middle / 2).alias("median_value"))
     )
@@ -69,16 +70,14 @@ def population_stability(history: DataFrame, baseline_date: DateLike, bins: int
         .agg(F.array_distinct(F.array(*quantiles)).alias("edges"))
     )
     in_bins = ", ".join(f"sum(if(bin = {number}, count, 0))" for number in range(bins))
+    smoothed = "(n + 0.5D) / (user_count + 0.5D * bins)"
     shares = (
         # One row per feature.
         counts.join(F.broadcast(edges), "feature")
         .withColumn("bin", F.expr("size(filter(edges, edge -> edge < value))"))
         .groupBy(SNAPSHOT, "feature", F.expr("size(edges) + 1 AS bins"))
         .agg(F.expr("sum(count) AS user_count"), F.expr(f"array({in_bins}) AS users"))
-        .withColumn(
-            "shares",
-            F.expr("transform(slice(users, 1, bins), n -> (n + 0.5D) / (user_count + 0.5D * bins))"),
-        )
+        .selectExpr("*", f"transform(slice(users, 1, bins), n -> {smoothed}) AS shares")
     )
     baseline = F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("feature"))
     terms = "zip_with(shares, baseline, (now, base) -> (now - base) * ln(now / base))"

@@ -4,6 +4,7 @@ from habitmill.features.plain_sql import (
     ACCESS_END,
     IS_MEMBER,
     MESSAGES,
+    SIGNUPS,
     TODAY,
     USAGE,
     WINDOW_ENGAGEMENT,
@@ -73,6 +74,17 @@ EVENT_LATENESS = f"""
     FROM (SELECT client_dt, CAST(dt - client_dt AS INT) AS delay FROM app_events)
     WHERE delay IS NOT NULL GROUP BY client_dt"""
 
+ARRIVAL_DAY_SHIFT = f"""
+    SELECT happened AS days_from_signup, count(*) AS event_count,
+        count(*) FILTER (arrived = happened) AS same_day,
+        count(*) FILTER (arrived < happened) AS moved_earlier,
+        count(*) FILTER (arrived BETWEEN happened + 1 AND 28) AS moved_later,
+        event_count - same_day - moved_earlier - moved_later AS left_out
+    FROM (
+        SELECT CAST(client_dt - signup_date AS INT) AS happened, dt - signup_date AS arrived
+        FROM {SIGNUPS} JOIN app_events USING (user_id) WHERE client_dt <= access_end
+    ) WHERE happened BETWEEN 0 AND 28 GROUP BY happened"""
+
 SNAPSHOT_COVERAGE = f"""
     WITH sightings AS (
         SELECT user_id, 'access' AS seen_in FROM subscriptions

@@ -26,6 +26,11 @@ def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return sources.event_lateness(Logs.from_folder(spark, folder).app_events)
 
 
+def arrival_day_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events of each of the first 28 days are counted on another day, or on none."""
+    return subscriptions.arrival_day_shift(Logs.from_folder(spark, folder), 28)
+
+
 def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which members the snapshot tables cover and which they miss."""
     return sources.snapshot_coverage(Logs.from_folder(spark, folder), RUN_DATE)

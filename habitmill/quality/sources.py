@@ -67,7 +67,7 @@ def _flag_counts(rows: DataFrame, source: str, rules: Mapping[str, str]) -> Data
 def event_lateness(
     app_events: DataFrame, waits: Sequence[int] = (0, 1, 7, 28), percentile: int = 99
 ) -> DataFrame:
-    """How complete each day's app events were after waiting so many days, and the longest delays."""
+    """How complete each day's app events were after so many days, and the longest delays."""
     day = Window.partitionBy("client_dt")
     delays = (
         app_events.dropna(subset=["client_dt", "dt"])
@@ -76,11 +76,12 @@ def event_lateness(
         .withColumn("arrived", F.sum("count").over(day.orderBy("delay")))
         .withColumn("expected", F.sum("count").over(day))
     )
+    enough_arrived = f"100 * arrived >= {percentile} * expected"
     columns = [
         "sum(count) AS event_count",
         "sum(if(delay < 0, count, 0)) AS early_events",
         *(f"sum(if(delay <= {n}, count, 0)) / sum(count) AS share_by_day{n}" for n in waits),
-        f"min(if(100 * arrived >= {percentile} * expected, delay, NULL)) AS p{percentile}_delay_days",
+        f"min(if({enough_arrived}, delay, NULL)) AS p{percentile}_delay_days",
         "max(delay) AS max_delay_days",
     ]
     return delays.groupBy("client_dt").agg(*map(F.expr, columns))

@@ -1,4 +1,4 @@
-"""Subscription rows that make the cohort tables count plays more than once."""
+"""Where the cohort tables count activity twice, on another day, or not at all."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.features import signals as S
+from habitmill.features.subscriptions import first_days
 from habitmill.functions.columns import access_end
-from habitmill.functions.vocabulary import PAID_END, SUBSCRIPTION_DATES, USER
-from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days
+from habitmill.functions.vocabulary import PAID_END, SIGNUP, SUBSCRIPTION_DATES, USER
+from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days, join_spans
 from habitmill.sources.logs import Logs
 
 
@@ -56,3 +57,25 @@ def subscription_conflicts(logs: Logs, first_days: int = 28, last_days: int = 56
             F.expr("max(plays) AS actual_plays"),
         )
     )
+
+
+def arrival_day_shift(logs: Logs, horizon_days: int = 28) -> DataFrame:
+    """What labelling first-N app events by arrival does to each day after signup.
+
+    Of the events that happened on a day, it counts those that keep its label, that get an earlier
+    or a later one, and that are left out because they arrive after day H or on no known day.
+    """
+    delays = logs.app_events.groupBy(USER, "client_dt", "dt").count()
+    spans = first_days(logs.subscriptions, horizon_days)
+    paired = join_spans(delays, spans, "client_dt", horizon_days + 1)
+    in_time = f"dt <= {SIGNUP} + {horizon_days}"
+    fates = {
+        "event_count": "true",
+        "same_day": "dt = client_dt",
+        "moved_earlier": "dt < client_dt",
+        "moved_later": f"dt > client_dt AND {in_time}",
+        "left_out": f"dt IS NULL OR NOT {in_time}",
+    }
+    return paired.groupBy(F.datediff("client_dt", SIGNUP).alias("days_from_signup")).agg(
+        *(F.expr(f"sum(if({rule}, count, 0)) AS {name}") for name, rule in fates.items())
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.features.subscriptions import access_spells, paid_spells
@@ -99,18 +99,17 @@ def weekly_moves(playback: DataFrame, snapshot_date: DateLike, weeks: int = 52)
     """
     span = DateRange.before(snapshot_date, DAYS_PER_WEEK * weeks)
     first_active_week = f"int((instr({calendars.CALENDAR}, '1') - 1) div {DAYS_PER_WEEK})"
-    this_week, next_week = (
-        calendars.active_days(
-            calendars.excerpt(span, f"{literal(span.first)} + {DAYS_PER_WEEK} * {week}", DAYS_PER_WEEK)
-        )
-        for week in ("week", "(week + 1)")
-    )
+
+    def state(week: str) -> Column:
+        first_day = f"{literal(span.first)} + {DAYS_PER_WEEK} * ({week})"
+        return calendars.active_days(calendars.excerpt(span, first_day, DAYS_PER_WEEK))
+
     return (
         calendars.activity_calendars(playback.where(has_user()), "dt", span)
         .selectExpr("*", f"explode(sequence({first_active_week}, {weeks - 1})) AS week")
         .groupBy(
-            this_week.alias("state"),
-            F.when(F.col("week") < weeks - 1, next_week).alias("next_state"),
+            state("week").alias("state"),
+            F.when(F.col("week") < weeks - 1, state("week + 1")).alias("next_state"),
         )
         .count()
     )
@@ -133,6 +132,8 @@ def activity_state_projection(
         return f"aggregate({states}, 0D, (total, s) -> total + {term})"
 
     step = f"transform({states}, b -> {summed('element_at(path, -1)[s] * chances[s][b]')})"
+    weeks = f"array_repeat(0, {weeks_ahead})"
+    path = f"aggregate({weeks}, array(today), (path, _) -> array_append(path, {step}))"
     entry = "struct(array(state, coalesce(next_state, -1)), count)"
     return (
         weekly_moves(playback, snapshot_date, weeks_back)
@@ -143,10 +144,6 @@ def activity_state_projection(
                 try_divide({moved('a', 'b')}, {summed(moved('a', 's'))}), if(a = b, 1D, 0D)
             ))) AS chances""",
         )
-        .selectExpr(
-            f"""posexplode(aggregate(
-                array_repeat(0, {weeks_ahead}), array(today), (path, _) -> array_append(path, {step})
-            )) AS (weeks_ahead, users)"""
-        )
+        .selectExpr(f"posexplode({path}) AS (weeks_ahead, users)")
         .selectExpr("weeks_ahead", "posexplode(users) AS (play_days, expected_users)")
     )

@@ -156,8 +156,10 @@ MESSAGE_RESPONSE = f"""
         WHERE user_id IS NOT NULL AND dt IS NOT NULL
     ), responses AS (
         SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, channel,
-            EXISTS (FROM playback WHERE user_id = recipient AND day - dt BETWEEN 1 AND 28) was_active,
-            EXISTS (FROM playback WHERE user_id = recipient AND dt - day BETWEEN 0 AND 2) did_play,
+            EXISTS (FROM playback WHERE user_id = recipient AND day - dt BETWEEN 1 AND 28)
+                AS was_active,
+            EXISTS (FROM playback WHERE user_id = recipient AND dt - day BETWEEN 0 AND 2)
+                AS did_play,
             EXISTS (
                 FROM {MESSAGES}
                 WHERE user_id = recipient AND event_name = opening AND dt - day BETWEEN 0 AND 2

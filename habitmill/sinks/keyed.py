@@ -7,25 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmill.functions.dates import require_at_least
 from habitmill.sinks.tables import Table
 
 BATCH = "batch_id"
 
+# One batch in this many holds all current rows. Readers rely on it, so it is part of the layout.
+FULL_BATCH_EVERY = 16
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+
+def _is_full(batch_id: int) -> bool:
+    return batch_id % FULL_BATCH_EVERY == 0
+
 
 class KeyedTable:
     """A table with one current row per key.
 
     Each upsert stores its rows as one new partition, which appears whole or not at all, and a
-    key's row in the highest batch is the current one. Every ``compact_every`` batches, all current
-    rows are stored instead and the older partitions are cleared, which bounds the cost of reading.
+    key's row in the highest batch is the current one. Now and then a batch holds all current rows,
+    and reading starts there, so it stays cheap. Earlier batches remain as history.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_every: int = 16):
-        require_at_least(1, compact_every=compact_every)
+    def __init__(self, table: Table, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        self.compact_every = compact_every
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -36,11 +44,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self.table.read())
+        return self._newest(self._versions(self.batches()))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some of the keys."""
-        return self._current(self.table.read().join(wanted, wanted.columns, "left_semi"))
+        versions = self._versions(self.batches())
+        return self._newest(versions.join(wanted, wanted.columns, "left_semi"))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update the rows of ``changes``, which has at most one per key.
@@ -50,27 +59,29 @@ class KeyedTable:
                 replayed after a failure takes the place of its first attempt.
         """
         stored = self.batches()
+        latest = max(stored, default=-1)
         if batch_id is None:
-            batch_id = stored[-1] + 1 if stored else 0
-        elif stored and batch_id < stored[-1]:
+            batch_id = latest + 1
+        elif batch_id < latest:
             raise ValueError(
-                f"{self.table.name} is at batch {stored[-1]} and can't go back to {batch_id}; "
+                f"{self.table.name} is at batch {latest} and can't go back to {batch_id}; "
                 "a stream that starts afresh needs a new table"
             )
-        older = [batch for batch in stored if batch < batch_id]
-        rows = changes.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        compacting = bool(stored) and (batch_id + 1) % self.compact_every == 0
-        if compacting:
-            merged = self._current(rows.unionByName(self.table.read()))
-            rows = merged.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        self.table.replace(rows, BATCH, [batch_id])
-        if compacting:
-            self.table.clear(BATCH, older)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
+        earlier = [number for number in stored if number < batch_id]
+        if earlier and _is_full(batch_id):
+            versions = with_batch_id(changes, batch_id).unionByName(self._versions(earlier))
+            changes = self._newest(versions)
+        self.table.replace(with_batch_id(changes, batch_id), BATCH, [batch_id])
+
+    def _versions(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of ``batches``, from the last full one on."""
+        first, last = max(filter(_is_full, batches), default=0), max(batches, default=-1)
+        return self.table.read().where(F.col(BATCH).between(first, last))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
         return (
-            rows.withColumn("recency_rank", F.row_number().over(newest_first))
+            versions.withColumn("recency_rank", F.row_number().over(newest_first))
             .where("recency_rank = 1")
             .drop("recency_rank", BATCH)
         )

@@ -52,7 +52,9 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame, partition_by: str | None = None, evolve: bool = False) -> None:
+    def append(
+        self, rows: DataFrame, partition_by: str | None = None, evolve: bool = False
+    ) -> None:
         """Add ``rows``, matching columns by name. Nothing is removed, so a rerun adds them again.
 
         Args:
@@ -96,13 +98,20 @@ class Table:
         written = Observation()
         observed = rows.observe(written, F.collect_set(partition_by).alias("partitions"))
         observed.write.insertInto(self.name, overwrite=True)
-        self.clear(partition_by, set(rewritten) - set(written.get["partitions"]))
+        self._clear(partition_by, set(rewritten) - set(written.get["partitions"]))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows of a table that has no partitions."""
         self._fit(rows, None, evolve=False).write.insertInto(self.name, overwrite=True)
 
-    def clear(self, partition_by: str, values: Iterable[PartitionValue]) -> None:
+    def partitions(self) -> set[str]:
+        """The values of the table's partition column, as text; none if there is no table yet."""
+        if not self.exists():
+            return set()
+        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {spec.partition("=")[2] for (spec,) in specs}
+
+    def _clear(self, partition_by: str, values: Iterable[PartitionValue]) -> None:
         """Empty the partitions with these values."""
         specs = [f"PARTITION ({quoted(partition_by)} = {literal(value)})" for value in values]
         if not specs:
@@ -116,13 +125,6 @@ class Table:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} TABLE {{rows}}", rows=nothing)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
-    def partitions(self) -> set[str]:
-        """The values of the table's partition column, as text; none if there is no table yet."""
-        if not self.exists():
-            return set()
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {spec.partition("=")[2] for (spec,) in specs}
-
     def _require_replaceable(self, partition_by: str) -> None:
         """Make certain that an overwrite would spare the rows of all other values."""
         described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
@@ -156,6 +158,7 @@ class Table:
     def _reconcile(self, offered: dict[str, StructField], evolve: bool) -> None:
         stored = _by_name(self.spark.table(self.name).schema)
         new = [field for name, field in offered.items() if name not in stored]
+        absent = [field for name, field in stored.items() if name not in offered]
         problems = [
             f"{field.name} is {_type(offered[name])} instead of {_type(field)}"
             for name, field in stored.items()
@@ -163,7 +166,7 @@ class Table:
         ]
         if not evolve:
             problems += [f"{field.name} is not in the table" for field in new]
-            problems += [f"{f.name} is missing" for name, f in stored.items() if name not in offered]
+            problems += [f"{field.name} is missing" for field in absent]
         if problems:
             raise TableSchemaError(f"the batch does not fit {self.name}: " + "; ".join(problems))
         if new:

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.features.favourites import MOST_PLAYED, MOST_RECENT, value_scores
-from habitmill.features.subscriptions import signups
+from habitmill.features.subscriptions import first_days
 from habitmill.functions import measures as M
 from habitmill.functions.columns import has_user, is_long_play
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import (
-    APP_EVENT_TYPES,
     MEMBER_PREFIX,
     MESSAGE_EVENT_NAMES,
     MS_PER_MINUTE,
@@ -24,7 +23,7 @@ from habitmill.functions.vocabulary import (
     USER,
 )
 from habitmill.operators import totals
-from habitmill.operators.intervals import attach_days, with_span
+from habitmill.operators.intervals import attach_days
 
 DAILY_ENGAGEMENT = (M.PLAYS, M.CONTENT_STARTS, M.TITLES, M.PLAYBACK_MINUTES, M.MEAN_CONSUMED)
 DAILY_EVENTS = (M.EVENT_COUNT, M.APP_STARTS, M.SCREENS)
@@ -98,14 +97,9 @@ def first_days_events(
     """
     if not 0 <= horizon_days < 64:
         raise ValueError(f"the horizon takes 0 to 63 days, not {horizon_days}")
-    spans = with_span(
-        signups(subscriptions).where("access_end IS NOT NULL"),
-        F.col(SIGNUP),
-        F.least("access_end", F.date_add(SIGNUP, horizon_days)),
-    )
     days = totals.summarise(batch, [USER, "client_dt"], SIGNUP_COUNTS)
     day_bit = f"if(app_starts > 0, shiftleft(1L, datediff(client_dt, {SIGNUP})), 0L)"
-    matched = attach_days(spans, days, "client_dt", "inner")
+    matched = attach_days(first_days(subscriptions, horizon_days), days, "client_dt", "inner")
     return add_signup_events(matched.withColumn(APP_START_DAYS, F.expr(day_bit)))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from habitmill.functions.vocabulary import SIGNUP, USER
 from habitmill.runtime import cached
-from habitmill.sinks.keyed import BATCH, KeyedTable
+from habitmill.sinks.keyed import BATCH, KeyedTable, with_batch_id
 from habitmill.sinks.tables import Store
 from habitmill.streaming import features
 
@@ -63,7 +63,7 @@ class StreamJobs:
         aside = self.store.table(SET_ASIDE_TABLE)
 
         def set_aside(rows: DataFrame, batch_id: int) -> None:
-            aside.replace(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), BATCH, [batch_id])
+            aside.replace(with_batch_id(rows, batch_id), BATCH, [batch_id])
 
         counts = features.daily_events(app_events)
         live = self._maintain("daily_events", [USER, "client_dt"], counts)

@@ -10,7 +10,7 @@ from habitmill.sources.schemas import LOG_SCHEMAS, conform
 def read_log_stream(
     spark: SparkSession, log: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, read with the log's declared schema."""
+    """The rows of the Parquet files that land in ``folder``, in the log's declared schema."""
     schema = LOG_SCHEMAS[log]
     reader = spark.readStream.schema(schema.struct)
     if files_per_batch is not None:

@@ -96,9 +96,18 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     edges = [0, -1, -7, -8, -14, -21, -28, -29, -56, -57, -91, -182, -183, -364, -365, -366]
     event_types = [
         *APP_EVENT_TYPES.values(),
-        *("App Start", "app start ", "app start failed", "", "screenviewed", "tab viewed screenview"),
-        *("viewed home tab screenview", "Viewed Home Tab Screenview", "viewedscreenview"),
-        *("viewed help\ncentre screenview", "reviewed 睡眠 table screenviews", "viewed screenview tab"),
+        "App Start",
+        "app start ",
+        "app start failed",
+        "",
+        "screenviewed",
+        "viewedscreenview",
+        "viewed home tab screenview",
+        "Viewed Home Tab Screenview",
+        "tab viewed screenview",
+        "viewed screenview tab",
+        "viewed help\ncentre screenview",
+        "reviewed 睡眠 table screenviews",
     ]
 
     def user() -> str:

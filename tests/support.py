@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -75,7 +76,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def by_key(rows: DataFrame, *keys: str) -> dict:
     """The rows by the value of their key, or by the tuple of their keys, which must be unique."""
     collected = rows.collect()
-    keyed = {tuple(row[k] for k in keys) if len(keys) > 1 else row[keys[0]]: row for row in collected}
+    keyed = {itemgetter(*keys)(row): row for row in collected}
     assert len(keyed) == len(collected), f"{keys} is not a key"
     return keyed
 

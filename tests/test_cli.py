@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from habitmill import KeyedTable
-from habitmill.cli import main
+from habitmill.cli import main, ready_made_queries
 from tests.rows import ANA, GUEST, TODAY, arrow_rows, day, event, play, subscription, write_logs
 from tests.support import by_key
 
@@ -51,6 +51,13 @@ def test_query_writes_its_result(spark, folder, tmp_path):
     assert tuple(spark.read.parquet(f"{tmp_path}/out").first()) == (ANA, TODAY, 2)
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(ready_made_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

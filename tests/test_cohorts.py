@@ -37,7 +37,8 @@ def first_week(spark):
 
 
 def test_only_the_cohort_members_with_plays_get_a_row(first_week):
-    assert set(first_week) == {"last day only", "short trial", "paid end wins", "repeated", "amended"}
+    expected = {"last day only", "short trial", "paid end wins", "repeated", "amended"}
+    assert set(first_week) == expected
 
 
 def test_the_last_day_is_in_no_week(first_week):
@@ -118,7 +119,8 @@ def test_last_days_count_backwards_even_before_signup(spark):
         subscriptions=[subscription(-3, paid=(-3, 0)), subscription(-50, trial=(-50, 0))],
         playback=[play(on, content_id=f"c{on}") for on in (1, 0, -6, -7, -9, -10)],
     )
-    weeks = by_key(last_n.weekly_engagement(logs.playback, logs.subscriptions, 9), "weeks_until_cancel")
+    long = last_n.weekly_engagement(logs.playback, logs.subscriptions, 9)
+    weeks = by_key(long, "weeks_until_cancel")
     assert {week: row.distinct_weekly_content_titles for week, row in weeks.items()} == {
         "week1": 2,
         "week2": 2,
@@ -135,11 +137,13 @@ def test_last_days_count_backwards_even_before_signup(spark):
         (last_n.events_table, "last", "events", 17),
     ],
 )
-def test_tables_of_all_cohorts_at_uneven_horizons(spark, awkward_folder, build, side, kind, horizon):
+def test_all_cohorts_at_uneven_horizons(spark, awkward_folder, build, side, kind, horizon):
     logs = Logs.from_folder(spark, awkward_folder)
-    table = build(logs.playback if kind == "engagement" else logs.app_events, logs.subscriptions, horizon)
+    activity = logs.playback if kind == "engagement" else logs.app_events
+    table = build(activity, logs.subscriptions, horizon)
     cells = melt(table, table.columns[:2]).withColumnRenamed(table.columns[1], "anchor_date")
-    assert_same_rows(cells, run_sql(cohort_cells(side, kind, horizon, "IS NOT NULL"), awkward_folder))
+    expected = cohort_cells(side, kind, horizon, "IS NOT NULL")
+    assert_same_rows(cells, run_sql(expected, awkward_folder))
 
 
 def test_weeks_of_a_long_horizon(spark, awkward_folder):

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from habitmill import DateRange, Logs
 from habitmill.models import forecast, outcomes, plain_sql, queries, segments
+from habitmill.models.evaluation import score_bands
 from habitmill.models.explanations import strongest_influences
 from habitmill.models.linear import LinearModel
 from tests.rows import ANA, BO, TODAY, day, frame, play, subscription, write_logs
@@ -36,8 +38,9 @@ def test_outcomes_are_ranked_well_on_later_dates(spark, query, labels, least_are
 
 
 def test_forecast_beats_the_best_constant(spark):
-    scored = queries.minutes_forecast(spark, data_folder("sf0.01")).toArrow()
-    assert_same_rows(scored.select(range(3)), run_sql(plain_sql.MINUTES_AHEAD, data_folder("sf0.01")))
+    folder = data_folder("sf0.01")
+    scored = queries.minutes_forecast(spark, folder).toArrow()
+    assert_same_rows(scored.select(range(3)), run_sql(plain_sql.MINUTES_AHEAD, folder))
     actual, predicted = np.log1p(scored["actual_minutes"]), np.log1p(scored["predicted_minutes"])
     assert (predicted >= 0).all()
     assert np.sqrt(np.mean((actual - predicted) ** 2)) <= 0.9 * actual.std()
@@ -83,8 +86,9 @@ def test_tenure_ignores_paid_ends_and_payments_yet_to_start(spark):
 
 def test_a_single_outcome_and_a_constant_feature_still_fit(spark, tmp_path):
     examples = spark.range(20).selectExpr("id - 5 AS plays", "3 AS constant", "true AS churned")
-    LinearModel.fit(examples, ["plays", "constant"], F.col("churned"), "binomial").save(f"{tmp_path}/m")
-    scores = LinearModel.load(f"{tmp_path}/m").predict(examples, "p").collect()
+    model = LinearModel.fit(examples, ["plays", "constant"], F.col("churned"), "binomial")
+    model.save(f"{tmp_path}/model")
+    scores = LinearModel.load(f"{tmp_path}/model").predict(examples, "p").collect()
     assert all(0.5 < row.p < 1 for row in scores)
 
 
@@ -94,7 +98,8 @@ def test_influences_add_up_to_the_distance_from_the_mean_score(spark):
     )
     model = LinearModel.fit(examples, ["idle_days", "plays"], F.col("churned"), "binomial")
     assert model.weights["idle_days"] > 0 > model.weights["plays"]
-    rows = strongest_influences(model, model.predict(examples, "p"), ["id", "p"]).toArrow().to_pandas()
+    influences = strongest_influences(model, model.predict(examples, "p"), ["id", "p"])
+    rows = influences.toArrow().to_pandas()
 
     users = rows.groupby("id").agg({"p": "first", "contribution": "sum"})
     mean_row = examples.selectExpr(*(f"expm1(avg(log1p({f}))) AS {f}" for f in model.features))
@@ -113,6 +118,19 @@ def test_every_paying_user_is_explained(spark, awkward_folder):
     assert {rank for _, _, rank in rows} == {1, 2, 3}
 
 
+def test_score_bands_count_down_from_the_highest_and_keep_ties_together(spark):
+    scores = [0.9, 0.8, 0.5, 0.5, 0.5, 0.3, 0.2, 0.1]
+    churned = [True, True, True, False, False, False, True, False]
+    rows = {"snapshot_date": [TODAY] * 8, "churned": churned, "churn_probability": scores}
+    bands = by_key(score_bands(spark.createDataFrame(pa.table(rows)), outcomes.CHURN, 4), "band")
+    assert {band: row[2:] for band, row in bands.items()} == {
+        1: pytest.approx((2, 2, 0.8, 0.85, 1, 2, 0.5)),
+        2: pytest.approx((3, 1, 0.5, 0.5, 1 / 3, 2 / 3, 0.75)),
+        3: pytest.approx((1, 0, 0.3, 0.3, 0, 0, 0.75)),
+        4: pytest.approx((2, 1, 0.1, 0.15, 0.5, 1, 1)),
+    }
+
+
 def test_segments_explain_much_of_the_variation(spark):
     result = queries.listening_segments(spark, data_folder("sf0.01")).toArrow()
     exact = run_sql(plain_sql.LISTENING_SHARES, data_folder("sf0.01"))

@@ -74,7 +74,7 @@ def test_span_join_finds_each_pair_once_on_both_sides_of_1970(spark):
         "dt",
         span_days=7,
     )
-    expected = [(ANA, d, first, last) for first, last in spans[:29] for d in days if first <= d <= last]
+    expected = [(ANA, dt, a, b) for a, b in spans[:29] for dt in days if a <= dt <= b]
     assert Counter(map(tuple, pairs.collect())) == Counter(expected)
 
 
@@ -108,15 +108,16 @@ def test_as_of_takes_the_whole_newest_row_up_to_the_day(spark):
 
 def test_ranks_follow_the_order_of_values_of_any_size(spark):
     rng = random.Random(2)
-    values = sorted({0.0, 1e300, -1e300, 1e-300, *(rng.gauss(0, 10 ** rng.randint(-4, 4)) for _ in range(500))})
+    drawn = [rng.gauss(0, 10 ** rng.randint(-4, 4)) for _ in range(500)]
+    values = sorted({0.0, 1e300, -1e300, 1e-300, *drawn})
     counts = [rng.choice([1, 1, 2, 1000]) for _ in values]
     rows = table(spark, key=["k"] * len(values), value=values, count=counts)
     ranked = by_key(rank_values(rows, ["key"]), "value")
     below = 0
     for value, count in zip(values, counts):
-        row = ranked[value]
-        assert (row.first_rank, row.last_rank, row.group_count) == (below + 1, below + count, sum(counts))
+        assert (ranked[value].first_rank, ranked[value].last_rank) == (below + 1, below + count)
         below += count
+    assert {row.group_count for row in ranked.values()} == {below}
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
@@ -131,7 +132,8 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 
 def test_group_totals_reach_every_row_of_a_huge_group(spark):
     rows = spark.range(9000).selectExpr("id", "if(id < 3000, -1, id div 2) AS key")
-    result = with_group_totals(rows, "key", "id", {"size": (F.sum, F.lit(1)), "low": (F.min, F.col("id"))})
+    wanted = {"size": (F.sum, F.lit(1)), "low": (F.min, F.col("id"))}
+    result = with_group_totals(rows, "key", "id", wanted)
     expected = [(n, 3000, 0) if n < 3000 else (n, 2, n - n % 2) for n in range(9000)]
     assert sorted(map(tuple, result.select("id", "size", "low").collect())) == expected
 

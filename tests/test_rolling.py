@@ -108,9 +108,10 @@ def test_history_counts_a_returning_title_once_per_window(spark):
 
 
 def test_favourites_break_ties_by_value_and_let_null_win(spark):
+    # The full-width letters come before the emoji by code point, but after it in UTF-16.
     rows = [
         play(-1, "tied", content_type="🌙"),
-        play(-1, "tied", content_type="￿"),
+        play(-1, "tied", content_type="ｚｅｎ"),
         play(-1, "tied", content_type=None),
         play(-1, "untyped", content_type=None),
         play(-1, "untyped", content_type=None),
@@ -126,7 +127,7 @@ def test_favourites_break_ties_by_value_and_let_null_win(spark):
     playback = frame(spark, "playback", rows)
     result = favourites.favourites(playback, TODAY, 28, ["content_type"])
     assert {user: row[2:] for user, row in by_key(result, "user_id").items()} == {
-        "tied": ("￿",) * 3,
+        "tied": ("ｚｅｎ",) * 3,
         "untyped": (None,) * 3,
         "brief": (None, "b", None),
         "varied": ("latest", "longest", "usual"),

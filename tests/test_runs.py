@@ -120,7 +120,7 @@ def test_late_events_are_merged_once(spark, store):
     for _ in range(2):
         corrections.restate_event_snapshot(events, table, TODAY, horizon_weeks=8)
         stored = by_key(table.read(), "snapshot_date", "user_id", "weeks_before_snapshot")
-        changed = {key[1:]: r.change_kind for key, r in stored.items() if r.change_kind != "unchanged"}
+        changed = {k[1:]: r.change_kind for k, r in stored.items() if r.change_kind != "unchanged"}
         assert changed == {(ANA, "last_1w"): "inserted", (BO, "last_8w"): "updated"}
         assert stored[TODAY, ANA, "last_4w"].distinct_screens_viewed == 1
         assert stored[TODAY, BO, "last_8w"].app_starts == 2

@@ -40,7 +40,9 @@ def test_active_users_from_daily_sketches(spark, folder):
 
 def test_a_sketch_of_a_crowd_stays_small_and_accurate(spark):
     crowd = spark.range(300_000).selectExpr(
-        "string(id) AS user_id", f"DATE '{TODAY}' - int(1 + id % 2 * 10) AS dt", "'x' AS content_type"
+        "string(id) AS user_id",
+        f"DATE '{TODAY}' - int(1 + id % 2 * 10) AS dt",
+        "'course' AS content_type",
     )
     daily = sketches.daily_user_sketches(crowd)
     assert all(len(row.users) < 17_000 for row in daily.collect())
@@ -53,7 +55,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
     estimates = queries.approx_feature_quantiles(spark, folder).collect()
     assert len(estimates) == 5 * 3 * 7
     for row in estimates:
-        values = np.sort(usage[usage.weeks_before_snapshot == row.weeks_before_snapshot][row.feature])
+        window = usage[usage.weeks_before_snapshot == row.weeks_before_snapshot]
+        values = np.sort(window[row.feature])
         count, share = len(values), row.percentile / 100
         lowest = max(math.floor((share - 0.005) * count), 1)
         highest = min(math.ceil((share + 0.005) * count), count)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -75,7 +74,8 @@ def test_daily_engagement_survives_a_crash_between_write_and_commit(landing, sto
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         patch.setattr(KeyedTable, "upsert", crash_after_writing)
         StreamJobs(store).daily_engagement(landing.stream("playback")).wait()
-    found = caught_up(StreamJobs(store).daily_engagement(landing.stream("playback")), "user_id", "dt")
+    restarted = StreamJobs(store).daily_engagement(landing.stream("playback"))
+    found = caught_up(restarted, "user_id", "dt")
 
     days = defaultdict(list)
     for row in rows:
@@ -100,8 +100,8 @@ def test_daily_events_sets_aside_by_the_rows_own_dates(landing, store):
     landing.deliver("app_events", [event(50, "x", BO), event(0, screen), event(0, screen, late=8)])
     StreamJobs(store).daily_events(landing.stream("app_events")).wait()
     accepted = [event(0, screen, late=7), event(0, "App Start", late=-1), event(0, screen.upper())]
-    refused = [event(0, "x", late=-2), event(0, "x", None), event(None, "x"), event(0, "x", late=None)]
-    landing.deliver("app_events", accepted + refused)
+    incomplete = [event(0, "x", None), event(None, "x"), event(0, "x", late=None)]
+    landing.deliver("app_events", [*accepted, *incomplete, event(0, "x", late=-2)])
     live = StreamJobs(store).daily_events(landing.stream("app_events"))
     assert caught_up(live, "user_id", "client_dt") == {
         (ANA, day(0)): (4, 1, 2),
@@ -122,7 +122,7 @@ def test_first_days_events_match_every_signup_with_access(spark, landing, store)
     def run():
         static = frame(spark, "subscriptions", signups)
         live = StreamJobs(store).first_days_events(landing.stream("app_events"), static)
-        return caught_up(live, "user_id", "signup_date")
+        return {key: row[:4] for key, row in caught_up(live, "user_id", "signup_date").items()}
 
     landing.deliver("app_events", [event(3, "app start"), event(10, "x"), event(0, "x", BO)])
     assert run() == {(ANA, day(0)): (1, 1, 0, 1), (ANA, day(2)): (1, 1, 0, 1)}
@@ -135,7 +135,7 @@ def test_a_late_play_joins_two_streaks(landing, store):
     def run():
         return caught_up(StreamJobs(store).streaks(landing.stream("playback")), "user_id")
 
-    landing.deliver("playback", [*(play(on) for on in (0, 1, 2, 4, 4)), play(0, BO), play(0, GUEST)])
+    landing.deliver("playback", [*map(play, (0, 1, 2, 4, 4)), play(0, BO), play(0, GUEST)])
     assert run() == {ANA: (4, day(4), 3, 1), BO: (1, day(0), 1, 1)}
     landing.deliver("playback", [play(3), play(None), play(-9000)])
     assert run() == {ANA: (6, day(4), 5, 5), BO: (1, day(0), 1, 1)}
@@ -145,8 +145,8 @@ def test_a_correction_can_unseat_the_favourite(landing, store):
     def run():
         return caught_up(StreamJobs(store).favourites(landing.stream("playback")), "user_id")
 
-    first = [play(5, playback_ms=3 * MINUTE), play(1, content_type=None), play(0, BO, playback_ms=None)]
-    landing.deliver("playback", first)
+    rivals = [play(5, playback_ms=3 * MINUTE), play(1, content_type=None)]
+    landing.deliver("playback", [*rivals, play(0, BO, playback_ms=None)])
     assert run() == {ANA: ("course", 3, "course"), BO: ("course", None, None)}
     landing.deliver("playback", [play(9, playback_ms=-3 * MINUTE)])
     landing.deliver("playback", [play(2, content_type="workout", playback_ms=20_000)])

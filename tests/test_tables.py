@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from habitmill import KeyedTable, Store, Table, TableSchemaError
 from habitmill.plans.corrections import keep_newest
 from habitmill.runtime import unique_name
+from habitmill.sinks.keyed import FULL_BATCH_EVERY
 from tests.rows import day
+from tests.support import physical_plan
 
 
 def batch(spark, *rows, columns="user_id, n"):
@@ -62,8 +64,9 @@ def test_a_strict_table_names_the_differences_and_stays_usable(spark, store):
 def test_replace_rewrites_clears_and_keeps_dates(spark, store, reopen):
     store.table("history").replace(batch(spark, *((on, "'a', 1") for on in range(3))), "anchor")
     table = (reopened(store) if reopen else store).table("history")
+    revised = batch(spark, (1, "'a', 2"), (0, "'a', 9"))
     for _ in range(2):
-        table.replace(batch(spark, (1, "'a', 2"), (0, "'a', 9")), "anchor", [day(1), day(2), day(3)])
+        table.replace(revised, "anchor", [day(1), day(2), day(3)])
         assert contents(table) == [(day(0), 1), (day(1), 2)]
     assert contents(reopened(store).table("history")) == [(day(0), 1), (day(1), 2)]
 
@@ -111,13 +114,14 @@ def test_a_table_with_other_partitions_is_refused(spark, store, partition_by):
 
 
 def test_upserts_replays_and_compaction_keep_one_row_per_key(spark, store):
-    table = KeyedTable(store.table("current"), ["user_id"], compact_every=3)
+    table = KeyedTable(store.table("current"), ["user_id"])
     changes = [["'a', 0", "'b', 0"], ["'a', 1", "NULL, 1"], ["'c', 2", "NULL, 2"], ["'c', 3"]]
-    for batch_id, rows in enumerate(changes):
+    for batch_id, rows in enumerate(changes, start=FULL_BATCH_EVERY - 2):
         for _ in range(2):
             table.upsert(batch(spark, *((0, row) for row in rows)), batch_id)
     assert contents(table, "user_id", "n") == [("a", 1), ("b", 0), ("c", 3), (None, 2)]
-    assert table.table.partitions() == {"2", "3"}
+    assert table.table.read().where(f"batch_id = {FULL_BATCH_EVERY}").count() == 4
+    assert f">= {FULL_BATCH_EVERY})" in physical_plan(table.read())
     with pytest.raises(ValueError, match="can't go back"):
         table.upsert(batch(spark, (0, "'a', 9")), 0)
 

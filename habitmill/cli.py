@@ -19,9 +19,10 @@ from habitmill.plans import runs
 from habitmill.plans.contents import run_report
 from habitmill.quality import queries as quality_queries
 from habitmill.reports import queries as report_queries
-from habitmill.sinks.tables import Store, Table
+from habitmill.sinks.tables import Store, Table, TableSchemaError
 from habitmill.sources import ingest
 from habitmill.sources.logs import Logs
+from habitmill.sources.schemas import SourceSchemaError
 from habitmill.streaming.jobs import StreamJobs
 from habitmill.streaming.sources import read_log_stream
 
@@ -235,4 +236,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--last is before --first")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("habitmill").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName("habitmill").getOrCreate(), args)
+    try:
+        args.run(SparkSession.builder.appName("habitmill").getOrCreate(), args)
+    except (SourceSchemaError, TableSchemaError, runs.RunStopped) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

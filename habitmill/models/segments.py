@@ -35,6 +35,7 @@ def fit_centres(shares: DataFrame, segments: int = 5, seed: int = 0) -> DataFram
     There are fewer centres if users have fewer different shares, and one even split if there are
     no users. Centres are numbered in the order of their shares.
     """
+    # With no more different shares than segments, these are the centres, and k-means would fail.
     centres = shares.select(*SHARES).distinct().take(segments + 1)
     if len(centres) > segments:
         vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)

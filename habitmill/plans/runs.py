@@ -154,10 +154,10 @@ def _replace_dates(
     max_steps: int | None = None,
 ) -> None:
     """Write the tables side by side, and each table's steps one after another."""
-    logs.check(name for table in work for name in table.reads)
     journal = Journal(store, run_id) if run_id else None
     left = _steps(work, journal.finished() if journal else set(), dates_per_step)
     taken = left[:max_steps]
+    logs.check(name for step in left for name in step.table.reads)
 
     def write(table: FeatureTable) -> None:
         for dates in (step.dates for step in taken if step.table is table):

@@ -76,8 +76,19 @@ def _write_kept(rows: DataFrame, log: LogSchema, store: Store) -> Callable[[], N
     table = store.table(log.name)
     if log is SUBSCRIPTIONS:
         return lambda: table.overwrite(kept)
-    # Few files per day, while adaptive execution still splits the large days.
-    return lambda: table.replace(kept.hint("rebalance", log.day_column), log.day_column)
+    return lambda: table.replace(_gather_days(kept, log.day_column), log.day_column)
+
+
+def _gather_days(rows: DataFrame, day: str) -> DataFrame:
+    """Bring each day's rows together, so that a day makes few files, without sampling the log.
+
+    Adaptive execution splits the large days. It would also leave all the days of a small delivery
+    to a single task, so one with fewer input splits than there are cores is spread by hand.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, day)
+    return rows.hint("rebalance", day)
 
 
 def _rejected_rows(delivered: DataFrame, log: LogSchema) -> DataFrame:

@@ -51,6 +51,16 @@ def test_query_writes_its_result(spark, folder, tmp_path):
     assert tuple(spark.read.parquet(f"{tmp_path}/out").first()) == (ANA, TODAY, 2)
 
 
+def test_a_backfill_that_stops_early_says_what_is_left(store, folder, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(
+            f"backfill last-n --first {day(0)} --last {day(2)} --dates-per-step 2 --max-steps 0 "
+            f"--logs-folder {folder} --target {store.database}".split()
+        )
+    assert stop.value.code == 1
+    assert "4 of 4 steps to go" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

@@ -19,7 +19,7 @@ from habitmill.plans import runs
 from habitmill.plans.contents import run_report
 from habitmill.quality import queries as quality_queries
 from habitmill.reports import queries as report_queries
-from habitmill.sinks.tables import Store, Table, TableSchemaError
+from habitmill.sinks.tables import Store, TableSchemaError, catalog_table
 from habitmill.sources import ingest
 from habitmill.sources.logs import Logs
 from habitmill.sources.schemas import SourceSchemaError
@@ -117,7 +117,7 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one anchor date to two catalog tables of your choice."""
     logs = _logs(spark, args)
     for table, name in zip(_table_pair(args), (args.engagement_table, args.events_table)):
-        runs.append(logs, table, args.date, Table(spark, name))
+        runs.append(logs, table, args.date, catalog_table(spark, name))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -21,7 +21,7 @@ POINT_IN_TIME_SIGNALS = (
 )
 
 
-def weeks_before(weeks: Sequence[int]) -> dict[str, tuple[int, int]]:
+def weeks_before(weeks: Sequence[int]) -> S.Windows:
     """Cumulative windows ``last_<w>w_`` that end the day before the anchor."""
     return {f"last_{length}w_": (-DAYS_PER_WEEK * length, -1) for length in weeks}
 

@@ -10,14 +10,18 @@ from habitmill.functions.dates import DateLike, DateRange
 from habitmill.functions.vocabulary import MEMBER_PREFIX, MS_PER_MINUTE, USER
 from habitmill.operators.components import connected_components
 from habitmill.operators.skew import with_group_totals
+from habitmill.runtime import materialise
 
 
-def device_links(playback: DataFrame) -> DataFrame:
-    """Edges that connect the users of each device: each to the first, rather than all pairs."""
-    uses = playback.where(f"{USER} != '' AND device_id != ''").select(USER, "device_id").distinct()
+def device_links(uses: DataFrame) -> DataFrame:
+    """Edges that connect the users of each device: each to the first, rather than all pairs.
+
+    ``uses`` has one row per user and ``device_id``.
+    """
+    totals = {"users": (F.sum, F.lit(1)), "first_user": (F.min, F.col(USER))}
     return (
-        with_group_totals(uses, "device_id", USER, {"first_user": (F.min, F.col(USER))})
-        .where(f"{USER} != first_user")
+        with_group_totals(uses.where("device_id != ''"), "device_id", USER, totals)
+        .where(f"users > 1 AND {USER} != first_user")
         .selectExpr("first_user AS a", f"{USER} AS b")
     )
 
@@ -34,12 +38,14 @@ def linked_account_features(
     their minutes played 1 to H days before the date. Empty ids identify nobody and are ignored.
     """
     recent = DateRange.before(snapshot_date, horizon_days).covers("dt")
-    users = (
+    uses = materialise(
         playback.where(f"{USER} != ''")
-        .groupBy(USER)
-        .agg(F.sum(F.when(recent, F.col("playback_ms"))).alias("recent_ms"))
+        .groupBy(USER, "device_id")
+        .agg(F.sum(F.when(recent, F.col("playback_ms"))).alias("recent_ms")),
+        "device_uses",
     )
-    components = connected_components(device_links(playback)).withColumnRenamed("node", USER)
+    users = uses.groupBy(USER).agg(F.sum("recent_ms").alias("recent_ms"))
+    components = connected_components(device_links(uses)).withColumnRenamed("node", USER)
     grouped = users.join(components, USER, "left").withColumn(
         "component", F.coalesce("component", USER)
     )

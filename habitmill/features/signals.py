@@ -29,6 +29,9 @@ from habitmill.sources.schemas import LOG_SCHEMAS
 DAY = "day"
 OFFSET = "offset"
 
+# For each column prefix, a first and a last day as offsets from an anchor.
+Windows = Mapping[str, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -103,29 +106,31 @@ def days_around(
     return attach_days(spans, daily, DAY, how).withColumn(OFFSET, F.datediff(DAY, anchor))
 
 
+def window_totals(signals: Sequence[Signal], windows: Windows) -> list[Column]:
+    """Aggregates over days with an ``offset``: a column ``<prefix><signal>`` for each window."""
+    return [
+        F.expr(signal.total(f"{OFFSET} BETWEEN {start} AND {end}")).alias(prefix + signal.name)
+        for prefix, (start, end) in windows.items()
+        for signal in signals
+    ]
+
+
 def anchored_totals(
     anchors: DataFrame,
     anchor: str,
     daily: DataFrame,
     signals: Sequence[Signal],
-    windows: Mapping[str, tuple[int, int]],
+    windows: Windows,
     extras: Sequence[Column] = (),
 ) -> DataFrame:
     """Add to each row of ``anchors`` the totals of ``signals`` in windows around its own date.
 
-    Args:
-        windows: For each column prefix, the first and last day as offsets from the anchor.
-        extras: Further aggregates over the days of all windows.
+    ``extras`` are further aggregates over the days of all windows.
     """
     first = min(start for start, _ in windows.values())
     last = max(end for _, end in windows.values())
-    columns = (
-        F.expr(f"{signal.total(f'{OFFSET} BETWEEN {start} AND {end}')} AS {prefix}{signal.name}")
-        for prefix, (start, end) in windows.items()
-        for signal in signals
-    )
     paired = days_around(anchors, anchor, daily, first, last)
-    return paired.groupBy(*anchors.columns).agg(*columns, *extras)
+    return paired.groupBy(*anchors.columns).agg(*window_totals(signals, windows), *extras)
 
 
 def daily_series(signal: Signal, horizon_days: int, among: str = "true") -> Column:

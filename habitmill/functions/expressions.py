@@ -26,6 +26,11 @@ def literal(value: Scalar) -> str:
     return f"{float(value)!r}D" if isinstance(value, float) else str(int(value))
 
 
+def literal_array(values: Iterable[Scalar]) -> str:
+    """``values`` as a constant array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def one_of(expression: str, values: Iterable[Scalar]) -> str:
     """True where ``expression`` equals any of ``values``; false everywhere without values."""
     constants = ", ".join(map(literal, values))

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.functions.expressions import literal
+from habitmill.functions.expressions import literal_array
 from habitmill.models.linear import LinearModel, log_scaled
+from habitmill.operators.reshape import cell_array
 
 
 def strongest_influences(
@@ -22,16 +23,14 @@ def strongest_influences(
     listed once, with a null feature.
     """
     averages = (f"coalesce(avg({log_scaled(name)}), 0D)" for name in model.features)
-    means = scored.selectExpr(*averages).first()
-    effects = ", ".join(
-        f"""struct(
-            {literal(weight)} * ({log_scaled(name)} - {literal(mean)}) AS contribution,
-            {literal(name)} AS feature,
-            double({name}) AS feature_value,
-            expm1({literal(mean)}) AS typical_value
-        )"""
-        for (name, weight), mean in zip(model.weights.items(), means)
-    )
+    means = literal_array(scored.selectExpr(*averages).first())
+    weights = literal_array(model.weights.values())
+    effects = f"""transform(cells, (cell, i) -> struct(
+        {weights}[i] * ({log_scaled("cell")} - {means}[i]) AS contribution,
+        {literal_array(model.features)}[i] AS feature,
+        cell AS feature_value,
+        expm1({means}[i]) AS typical_value
+    ))"""
 
     def ranked(direction: str, sign: str, ascending: bool) -> str:
         ordered = f"sort_array(filter(effects, e -> e.contribution {sign} 0), {ascending})"
@@ -43,7 +42,8 @@ def strongest_influences(
     both = f"concat({ranked('raises', '>', False)}, {ranked('lowers', '<', True)})"
     details = ("feature", "feature_value", "typical_value", "contribution")
     return (
-        scored.withColumn("effects", F.expr(f"array({effects})"))
+        scored.select(*keep, cell_array(model.features).alias("cells"))
+        .withColumn("effects", F.expr(effects))
         .selectExpr(*keep, f"inline_outer({both})")
         .select(*keep, "direction", "rank", *(f"effect.{name}" for name in details))
     )

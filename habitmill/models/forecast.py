@@ -5,48 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitmill.features import signals as S
+from habitmill.features.anchored import weeks_before
 from habitmill.features.habits import RECENCY, play_habits
-from habitmill.functions import measures as M
-from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DAYS_PER_WEEK, Dates, as_dates, shift
+from habitmill.functions.dates import DAYS_PER_WEEK, DateRange, Dates, as_dates
 from habitmill.functions.vocabulary import SNAPSHOT, USER
 from habitmill.models.linear import LinearModel
-from habitmill.operators.reshape import feature_names, widen
-from habitmill.operators.trailing import HORIZON, summarise_trailing
+from habitmill.operators.reshape import feature_names
+from habitmill.sources.logs import Logs
 
 KEYS = [USER, SNAPSHOT]
 TARGET = "actual_minutes"
 
-_LOOKBACKS = (7, 14, 28, 84)
-_MEASURES = (M.PLAYS, M.PLAY_DAYS, M.PLAYBACK_MINUTES)
+_WEEKS = (1, 2, 4, 12)
+_SIGNALS = (S.PLAYS, S.PLAY_DAYS, S.PLAYBACK_MINUTES)
 
 
-def forecast_examples(playback: DataFrame, snapshot_dates: Dates, days: int = 28) -> DataFrame:
+def forecast_examples(logs: Logs, snapshot_dates: Dates, days: int = 28) -> DataFrame:
     """The users who played in the ``days`` before each date, and their minutes in as many after.
 
     The features are rolling usage, streak and recency, all from before the date.
     """
     dates = as_dates(snapshot_dates)
-    plays = playback.where(has_user())
-    habit_weeks = max(*_LOOKBACKS, days + DAYS_PER_WEEK) // DAYS_PER_WEEK
-    active = play_habits(plays, dates, habit_weeks, id_prefix=None).where(F.col(RECENCY) <= days)
-    usage = widen(
-        summarise_trailing(plays, "dt", dates, _LOOKBACKS, _MEASURES).withColumn(
-            "lookback", F.expr(f"concat('last', {HORIZON}, 'd')")
-        ),
-        KEYS,
-        "lookback",
-        {f"last{lookback}d": M.names(_MEASURES) for lookback in _LOOKBACKS},
-        fill_zero=True,
-    )
-    ahead = summarise_trailing(
-        plays, "dt", [shift(day, days) for day in dates], [days], [M.PLAYBACK_MINUTES]
-    ).selectExpr(USER, f"{SNAPSHOT} - {days} AS {SNAPSHOT}", f"playback_minutes AS {TARGET}")
-    return (
-        active.join(usage, KEYS, "left")
-        .join(ahead, KEYS, "left")
-        .withColumn(TARGET, F.greatest(TARGET, F.lit(0.0)))
+    weeks = max(*_WEEKS, days // DAYS_PER_WEEK + 1)
+    scanned = DateRange.before(dates, DAYS_PER_WEEK * weeks).padded(after=days)
+    minutes_ahead = S.PLAYBACK_MINUTES.total(f"{S.OFFSET} BETWEEN 0 AND {days - 1}")
+    usage = (
+        S.daily_signals(logs, _SIGNALS, scanned)
+        .withColumn(SNAPSHOT, F.explode(F.lit(dates)))
+        .withColumn(S.OFFSET, F.datediff(S.DAY, SNAPSHOT))
+        .groupBy(*KEYS)
+        .agg(
+            *S.window_totals(_SIGNALS, weeks_before(_WEEKS)),
+            F.expr(f"greatest({minutes_ahead}, 0) AS {TARGET}"),
+        )
     )
+    habits = play_habits(logs.playback, dates, weeks, id_prefix=None)
+    return usage.join(habits.where(F.col(RECENCY) <= days), KEYS)
 
 
 def fit_forecast(examples: DataFrame) -> LinearModel:

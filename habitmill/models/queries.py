@@ -76,9 +76,8 @@ def renewal_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def minutes_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each active user's expected minutes in the next 28 days."""
-    playback, learning_date = Logs.from_folder(spark, folder).playback, shift(RUN_DATE, -28)
-    examples = forecast.forecast_examples(playback, [learning_date, RUN_DATE])
-    examples = materialise(examples, "examples")
+    logs, learning_date = Logs.from_folder(spark, folder), shift(RUN_DATE, -28)
+    examples = materialise(forecast.forecast_examples(logs, [learning_date, RUN_DATE]), "examples")
     fitted = forecast.fit_forecast(examples.where(F.col(SNAPSHOT) == learning_date))
     model = _saved_and_loaded(spark, fitted)
     return forecast.forecast_minutes(model, examples.where(F.col(SNAPSHOT) == RUN_DATE))

@@ -54,7 +54,8 @@ def active_days(calendar: Column) -> Column:
 
 def longest_run(calendar: Column) -> Column:
     """The length of the longest run of active days."""
-    return F.length(F.array_max(F.split(calendar, "0+")))
+    runs = F.regexp_extract_all(calendar, F.lit("1+"), 0)
+    return F.coalesce(F.length(F.array_max(runs)), F.lit(0))
 
 
 def days_since_active(calendar: Column) -> Column:

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = leaders.join(above, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
-    return components
+    return materialise(components, "components")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

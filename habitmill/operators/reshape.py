@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitmill.functions.expressions import Scalar, literal, quoted
+from habitmill.functions.expressions import Scalar, literal, literal_array, quoted
 
 Layout = Mapping[str, Sequence[str]]
 
@@ -58,7 +58,7 @@ def feature_names(table: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def name_array(names: Sequence[str]) -> Column:
     """A constant array of column names."""
-    return F.expr(f"CAST(array({', '.join(map(literal, names))}) AS array<string>)")
+    return F.expr(f"CAST({literal_array(names)} AS array<string>)")
 
 
 def cell_array(names: Sequence[str], value_type: str = "double") -> Column:

@@ -43,12 +43,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/habitmill/{unique_name(label)}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them from there.
 

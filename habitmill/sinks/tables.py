@@ -1,26 +1,26 @@
 """Catalog tables, with the rules for adding to them and for replacing parts of them.
 
-All changes are Spark table operations, committed by Spark; nothing here touches a file.
+Replacing never deletes a file. The new rows go to a new *revision* folder, and once they are all
+there, the catalog is pointed at it. A failed write therefore changes nothing, and a job that is
+reading the old rows can finish, even if it has to retry tasks.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from habitmill.functions.expressions import literal, one_of, quoted
-from habitmill.runtime import path_exists, scratch_path
+from habitmill.runtime import scratch_path
+from habitmill.sinks.folders import entries, make_folder
 
-PartitionValue = date | int
-
-_OVERWRITE_OPTION = "partitionOverwriteMode"
-_OVERWRITE_SETTING = f"spark.sql.sources.{_OVERWRITE_OPTION}"
+_REVISION = "revision-"
 
 
 class TableSchemaError(ValueError):
@@ -30,15 +30,15 @@ class TableSchemaError(ValueError):
 class Table:
     """A table in the session's catalog, which is created by the first write.
 
-    A table takes one writer at a time.
+    It may be partitioned by one date or number, and takes one writer at a time.
 
     Args:
         name: The table's name, with its database.
-        folder: Where its files are, if known. A catalog that lasts only for one session learns
-            of the table again from there.
+        folder: Where its files go. A catalog that lasts only for one session learns of the table
+            again from there.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, folder: str):
         self.spark = spark
         self.name = name
         self.folder = folder
@@ -52,10 +52,17 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def partitions(self) -> set[str]:
+        """The values of the table's partition column, as text; none if there is no table yet."""
+        if not self.exists():
+            return set()
+        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {spec.partition("=")[2] for (spec,) in specs}
+
     def append(
         self, rows: DataFrame, partition_by: str | None = None, evolve: bool = False
     ) -> None:
-        """Add ``rows``, matching columns by name. Nothing is removed, so a rerun adds them again.
+        """Add ``rows``, matching columns by name. A rerun adds them again.
 
         Args:
             partition_by: The partition column, should the table have to be created.
@@ -65,98 +72,68 @@ class Table:
         Raises:
             TableSchemaError: if the columns differ and may not, or a column's type differs.
         """
-        self._fit(rows, partition_by, evolve).write.insertInto(self.name)
+        self._admit(rows.schema, partition_by, evolve)
+        offered, columns = _by_name(rows.schema), self.spark.table(self.name).schema
+        in_order = (quoted(f.name) if f.name.lower() in offered else _null(f) for f in columns)
+        rows.selectExpr(*in_order).write.insertInto(self.name)
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: str,
-        values: Sequence[PartitionValue] | None = None,
+        values: Sequence[date | int] | None = None,
         evolve: bool = False,
     ) -> None:
         """Replace some partitions and keep all others. Repeating this changes nothing.
 
-        The old rows stay until the new ones have all been written.
-
         Args:
             values: The partitions to replace. Those for which ``rows`` has nothing end up empty,
                 and rows for any other are ignored. By default, the partitions that ``rows`` has.
             evolve: As for ``append``.
         """
-        stored = set()
-        if self.exists():
-            self._require_replaceable(partition_by)
-            stored = self.partitions()
+        self._require_partitioning([partition_by])
+        stored = self.partitions()
+        self._admit(rows.schema, partition_by, evolve)
         if values is not None:
             rows = rows.where(one_of(quoted(partition_by), values))
-        rows = self._fit(rows, partition_by, evolve)
-
-        rewritten = [value for value in values or () if str(value) in stored]
-        if not rewritten:
-            rows.write.insertInto(self.name, overwrite=True)
-            return
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(partition_by).alias("partitions"))
-        observed.write.insertInto(self.name, overwrite=True)
-        self._clear(partition_by, set(rewritten) - set(written.get["partitions"]))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows of a table that has no partitions."""
-        self._fit(rows, None, evolve=False).write.insertInto(self.name, overwrite=True)
-
-    def partitions(self) -> set[str]:
-        """The values of the table's partition column, as text; none if there is no table yet."""
+        revision = self._next_revision()
+        rows.write.partitionBy(partition_by).parquet(revision)
+        for value in stored.intersection(map(str, values or ())):
+            make_folder(self.spark, f"{revision}/{partition_by}={value}")
+        self._point_at(self._partition_folders([revision]), stored)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the rows of a table that has no partitions."""
+        self._require_partitioning([])
+        self._admit(rows.schema, None, evolve=False)
+        revision = self._next_revision()
+        rows.write.parquet(revision)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(revision)}")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows have since been replaced, for a retention job to expire."""
+        revisions = self._finished_revisions()
+        roots = [self.folder, *revisions]
+        current = self._partition_folders(roots)
+        if not current:
+            return revisions[:-1]
+        written = {path for root in roots for path in self._partition_folders([root]).values()}
+        return sorted(written - set(current.values()))
+
+    def _require_partitioning(self, columns: list[str]) -> None:
         if not self.exists():
-            return set()
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {spec.partition("=")[2] for (spec,) in specs}
-
-    def _clear(self, partition_by: str, values: Iterable[PartitionValue]) -> None:
-        """Empty the partitions with these values."""
-        specs = [f"PARTITION ({quoted(partition_by)} = {literal(value)})" for value in values]
-        if not specs:
             return
-        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
-            # Dropping would only hide the rows of an external table, until it is next repaired.
-            nothing = self.spark.range(0).selectExpr(
-                *(_null(f) for f in self.spark.table(self.name).schema if f.name != partition_by)
-            )
-            for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} TABLE {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
-
-    def _require_replaceable(self, partition_by: str) -> None:
-        """Make certain that an overwrite would spare the rows of all other values."""
         described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        if described.get("partition_columns") != [partition_by]:
-            raise TableSchemaError(f"{self.name} is not partitioned by {partition_by} alone")
-        options = {k.lower(): v for k, v in described.get("storage_properties", {}).items()}
-        mode = options.get(_OVERWRITE_OPTION.lower(), self.spark.conf.get(_OVERWRITE_SETTING))
-        if mode.lower() != "dynamic":
-            raise TableSchemaError(
-                f"an overwrite would empty all of {self.name}; set {_OVERWRITE_SETTING} to dynamic"
-            )
-
-    def _fit(self, rows: DataFrame, partition_by: str | None, evolve: bool) -> DataFrame:
-        """Create or widen the table as needed, and give ``rows`` its columns in its order."""
-        offered = _by_name(rows.schema)
-        if self.exists():
-            self._reconcile(offered, evolve)
-        else:
-            partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({_ddl(offered.values())}) USING parquet "
-                f"OPTIONS ({_OVERWRITE_OPTION} 'dynamic') {partitioning} {self._location()}"
-            )
-        columns = self.spark.table(self.name).schema
-        if columns.names == rows.columns:
-            return rows
-        return rows.selectExpr(
-            *(quoted(f.name) if f.name.lower() in offered else _null(f) for f in columns)
-        )
+        found = described.get("partition_columns", [])
+        if found != columns:
+            raise TableSchemaError(f"{self.name} is partitioned by {found}, not by {columns}")
 
-    def _reconcile(self, offered: dict[str, StructField], evolve: bool) -> None:
-        stored = _by_name(self.spark.table(self.name).schema)
+    def _admit(self, schema: StructType, partition_by: str | None, evolve: bool) -> None:
+        """Create or widen the table for a batch with this schema, or refuse the batch."""
+        if not self.exists():
+            self._create(schema, partition_by, self.folder)
+            return
+        offered, stored = _by_name(schema), _by_name(self.spark.table(self.name).schema)
         new = [field for name, field in offered.items() if name not in stored]
         absent = [field for name, field in stored.items() if name not in offered]
         problems = [
@@ -172,25 +149,66 @@ class Table:
         if new:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(new)})")
 
-    def _location(self) -> str:
-        """A folder that a stopped first write left without rows has to be named to be reused."""
-        return f"LOCATION {literal(self.folder)}" if self._has_folder() else ""
+    def _create(self, schema: StructType, partition_by: str | None, location: str) -> None:
+        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({_ddl(schema)}) USING parquet {partitioning} "
+            f"LOCATION {literal(location)}"
+        )
 
-    def _has_folder(self) -> bool:
-        return self.folder is not None and path_exists(self.spark, self.folder)
+    def _point_at(self, folders: Mapping[tuple[str, str], str], stored: set[str]) -> None:
+        """Make each partition read from its folder, adding those that are not ``stored`` yet."""
+        additions = []
+        for (column, value), folder in folders.items():
+            partition = f"PARTITION ({quoted(column)} = {literal(value)})"
+            location = f"LOCATION {literal(folder)}"
+            if value in stored:
+                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
+            else:
+                additions.append(f"{partition} {location}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
+
+    def _revisions(self) -> list[str]:
+        return [name for name in entries(self.spark, self.folder) if name.startswith(_REVISION)]
+
+    def _next_revision(self) -> str:
+        latest = max((int(name.removeprefix(_REVISION)) for name in self._revisions()), default=0)
+        return f"{self.folder}/{_REVISION}{latest + 1:08}"
+
+    def _finished_revisions(self) -> list[str]:
+        paths = (f"{self.folder}/{name}" for name in self._revisions())
+        return [path for path in paths if "_SUCCESS" in entries(self.spark, path)]
+
+    def _partition_folders(self, roots: Sequence[str]) -> dict[tuple[str, str], str]:
+        """Each partition's folder by column and value, from the last of ``roots`` that has one."""
+        return {
+            tuple(name.split("=", 1)): f"{root}/{name}"
+            for root in roots
+            for name in entries(self.spark, root)
+            if "=" in name
+        }
 
     def _register_folder(self) -> bool:
-        if not self._has_folder():
+        """Declare the table that an earlier session left in the folder, if it ever had rows."""
+        if not entries(self.spark, self.folder):
             return False
-        options = {"mergeSchema": "true", _OVERWRITE_OPTION: "dynamic"}
+        roots = [self.folder, *self._finished_revisions()]
+        folders = self._partition_folders(roots)
         try:
-            self.spark.catalog.createTable(self.name, self.folder, "parquet", **options)
+            reader = self.spark.read.option("mergeSchema", True)
+            schema = reader.parquet(*(folders.values() or roots[-1:])).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
-            self.spark.catalog.recoverPartitions(self.name)
+        if not folders:
+            self._create(schema, None, roots[-1])
+            return True
+        column, value = min(folders)
+        partition_type = "bigint" if re.fullmatch(r"-?\d+", value) else "date"
+        self._create(schema.add(column, partition_type), column, self.folder)
+        self._point_at(folders, stored=set())
         return True
 
 
@@ -209,8 +227,8 @@ class Store:
         self.database = database
         self.prefix = prefix
         placement = f"LOCATION {literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}")
-        self.location = spark.catalog.getDatabase(quoted(database)).locationUri
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {placement}")
+        self.location = spark.catalog.getDatabase(database).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -220,13 +238,19 @@ class Store:
 
     def table(self, name: str) -> Table:
         name = (self.prefix + name).lower()
-        return Table(self.spark, f"{quoted(self.database)}.{quoted(name)}", self.path(name))
+        return Table(self.spark, f"{self.database}.{quoted(name)}", self.path(name))
 
     def path(self, name: str) -> str:
-        """A place in the store's folder, for what is not a table: checkpoints and models."""
+        """A place in the store's folder, for a table, a checkpoint or a model."""
         return f"{self.location}/{name}"
 
 
+def catalog_table(spark: SparkSession, name: str) -> Table:
+    """The table that ``name``, with or without a database, stands for."""
+    database, _, table = name.rpartition(".")
+    return Store(spark, database or spark.catalog.currentDatabase()).table(table)
+
+
 def _by_name(schema: StructType) -> dict[str, StructField]:
     return {field.name.lower(): field for field in schema}
 

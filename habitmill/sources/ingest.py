@@ -41,7 +41,7 @@ def load_sources(logs: Logs, store: Store) -> Logs:
     logs.check(LOG_SCHEMAS)
     rejected = stack(_rejected_rows(logs.delivered(name), log) for name, log in LOG_SCHEMAS.items())
     writes = [_write_kept(logs[name], log, store) for name, log in LOG_SCHEMAS.items()]
-    writes.append(lambda: store.table(REJECTED_TABLE).overwrite(rejected))
+    writes.append(lambda: store.table(REJECTED_TABLE).replace_all(rejected))
     in_parallel(store.spark, lambda write: write(), writes)
     return stored_logs(store)
 
@@ -75,7 +75,7 @@ def _write_kept(rows: DataFrame, log: LogSchema, store: Store) -> Callable[[], N
     kept = rows.where(rejection_reason(log).isNull())
     table = store.table(log.name)
     if log is SUBSCRIPTIONS:
-        return lambda: table.overwrite(kept)
+        return lambda: table.replace_all(kept)
     return lambda: table.replace(_gather_days(kept, log.day_column), log.day_column)
 
 

@@ -32,8 +32,9 @@ class LiveTable:
     def wait(self) -> None:
         """Block until the queries end. If one has failed, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = list(self.queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
 
@@ -81,7 +82,7 @@ class StreamJobs:
         table = KeyedTable(self.store.table(name), [USER, SIGNUP])
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id in table.batches():
+            if batch_id == max(table.batches(), default=None):
                 return
             with cached(features.first_days_events(batch, subscriptions, horizon_days)) as rows:
                 if table.exists():

@@ -8,8 +8,10 @@ import pytest
 from habitmill import Logs
 from habitmill.cli import ready_made_queries
 from habitmill.features import first_n, last_n, snapshot
+from habitmill.features.cohorts import DAY, Activity, Cohort
+from habitmill.functions.measures import TITLES
 from habitmill.runtime import in_parallel, materialise, shared_folder
-from tests.rows import TODAY, day
+from tests.rows import ANA, TODAY, day, frame, subscription
 from tests.support import data_folder, physical_plan
 
 QUERIES = ready_made_queries()
@@ -69,6 +71,24 @@ def test_streaks_read_two_columns_and_shuffle_once(spark):
     assert physical_plan(streaks).count(") Exchange") == 1
 
 
+def test_a_busy_users_side_of_the_cohort_join_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    playback = session.range(30_000, numPartitions=8).selectExpr(
+        f"if(id % 3 = 0, '{ANA}', string(id)) AS user_id",
+        f"DATE '{TODAY}' + int(id % 2) AS dt",
+        "md5(string(id)) AS content_id",
+    )
+    subscriptions = frame(session, "subscriptions", [subscription(0, trial=(0, 7))])
+    titles = Activity(playback, "dt", {DAY: [TITLES]})
+    result = Cohort.first_n(subscriptions, 7).daily(titles)
+    assert [row.distinct_content_titles for row in result.collect()] == [5_000, 5_000]
+    assert "skew=true" in physical_plan(result)
+
+
 def test_building_a_wide_table_runs_no_job(spark):
     logs = Logs.from_folder(spark, data_folder("sf0.001"))
     logs.check(["playback", "subscriptions"])

@@ -62,7 +62,7 @@ def known_before(logs: Logs, date) -> Logs:
         (lambda logs: outcomes.churn_examples(logs, day(-10)), -10),
         (lambda logs: outcomes.conversion_examples(logs, DateRange(day(-28), day(-28))), -21),
         (lambda logs: outcomes.renewal_examples(logs, DateRange(day(-1), day(-1))), 0),
-        (lambda logs: forecast.forecast_examples(logs.playback, day(-9)).drop(forecast.TARGET), -9),
+        (lambda logs: forecast.forecast_examples(logs, day(-9)).drop(forecast.TARGET), -9),
     ],
     ids=["churn", "conversion", "renewal", "forecast"],
 )

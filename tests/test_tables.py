@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from habitmill import KeyedTable, Store, Table, TableSchemaError
+from habitmill import KeyedTable, Store, TableSchemaError
 from habitmill.plans.corrections import keep_newest
 from habitmill.runtime import unique_name
 from habitmill.sinks.keyed import FULL_BATCH_EVERY
+from habitmill.sinks.tables import catalog_table
 from tests.rows import day
 from tests.support import physical_plan
 
@@ -85,7 +86,7 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, store):
     table.replace(batch(spark, (0, "'a', 1")), "anchor")
     with pytest.raises(PySparkException, match="made-up failure"):
         table.replace(failing(batch(spark, (0, "'a', 2"))), "anchor", [day(0)])
-    assert contents(table) == [(day(0), 1)]
+    assert contents(table) == contents(reopened(store).table("history")) == [(day(0), 1)]
 
 
 def test_a_folder_left_by_a_failed_first_write_is_reused(spark, store):
@@ -97,19 +98,42 @@ def test_a_folder_left_by_a_failed_first_write_is_reused(spark, store):
     assert contents(table) == [(day(0), 2)]
 
 
-def test_a_table_that_an_overwrite_would_wipe_is_refused(spark, store):
+def test_replacing_removes_no_file_and_lists_what_is_superseded(spark, store, tmp_path):
     name = f"{store.database}.made_elsewhere"
-    batch(spark, (0, "'a', 1")).write.partitionBy("anchor").saveAsTable(name)
-    with pytest.raises(TableSchemaError, match="partitionOverwriteMode"):
-        Table(spark, name).replace(batch(spark, (1, "'a', 2")), "anchor", [day(1)])
-    assert contents(Table(spark, name)) == [(day(0), 1)]
+    batch(spark, *((on, "'a', 1") for on in range(3))).write.partitionBy("anchor").saveAsTable(name)
+    files = set(tmp_path.rglob("*"))
+
+    table = catalog_table(spark, name)
+    table.replace(batch(spark, (1, "'a', 2")), "anchor", [day(1), day(2)])
+    assert contents(table) == [(day(0), 1), (day(1), 2)]
+    assert files and files < set(tmp_path.rglob("*"))
+    assert table.superseded_folders() == [f"{table.folder}/anchor={day(on)}" for on in (1, 2)]
+
+
+def test_appends_and_replacements_mix(spark, store):
+    table = store.table("history")
+    table.append(batch(spark, (0, "'a', 1"), (1, "'a', 1")), "anchor")
+    table.replace(batch(spark, (0, "'a', 2")), "anchor", [day(0), day(1)])
+    table.append(batch(spark, *((on, "'b', 3") for on in range(3))))
+    expected = [(day(0), 2), (day(0), 3), (day(1), 3), (day(2), 3)]
+    assert contents(table) == contents(reopened(store).table("history")) == expected
+
+
+def test_a_table_without_partitions_is_replaced_whole(spark, store):
+    table = store.table("current")
+    table.replace_all(batch(spark, (0, "'a', 1"), (1, "'a', 1")))
+    table.replace_all(batch(spark, (2, "'a', 2")))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        table.replace_all(failing(batch(spark, (3, "'a', 3"))))
+    assert contents(table) == contents(reopened(store).table("current")) == [(day(2), 2)]
+    assert len(table.superseded_folders()) == 1
 
 
 @pytest.mark.parametrize("partition_by", [None, "user_id"])
 def test_a_table_with_other_partitions_is_refused(spark, store, partition_by):
     table = store.table("history")
     table.append(batch(spark, (0, "'a', 1")), partition_by)
-    with pytest.raises(TableSchemaError, match="not partitioned by anchor"):
+    with pytest.raises(TableSchemaError, match="is partitioned by"):
         table.replace(batch(spark, (1, "'a', 2")), "anchor", [day(1)])
 
 

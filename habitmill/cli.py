@@ -19,6 +19,7 @@ from habitmill.plans import runs
 from habitmill.plans.contents import run_report
 from habitmill.quality import queries as quality_queries
 from habitmill.reports import queries as report_queries
+from habitmill.sinks.keyed import KeyedTable
 from habitmill.sinks.tables import Store, TableSchemaError, catalog_table
 from habitmill.sources import ingest
 from habitmill.sources.logs import Logs
@@ -56,8 +57,9 @@ def _logs(spark: SparkSession, args: argparse.Namespace) -> Logs:
     renames = dict(args.rename)
     if args.logs_folder:
         return Logs.from_folder(spark, args.logs_folder, renames)
-    if args.logs_database and not spark.catalog.databaseExists(args.logs_database):
-        # Without a metastore, what an earlier command has loaded is found in the warehouse.
+    no_metastore = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if args.logs_database and no_metastore and not renames:
+        # What an earlier command has loaded is found again in the warehouse folder.
         return ingest.stored_logs(Store(spark, args.logs_database))
     return Logs.from_tables(spark, args.logs_database or dict(args.log_table), renames)
 
@@ -130,6 +132,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(StreamJobs(_store(spark, args), args.interval), *inputs).wait()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the batches of a streamed table into one, so that it stays cheap to read."""
+    KeyedTable(_store(spark, args), args.table, args.keys).compact()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of logs."""
     result = ready_made_queries()[args.name](spark, args.logs_folder)
@@ -210,6 +217,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
 
+    compact = command("compact", _compact)
+    compact.add_argument("table")
+    compact.add_argument("keys", nargs="+", help="the columns that identify a row")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("--logs-folder", required=True)
@@ -219,7 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for reader in (load, daily, refresh, backfill, append, stream):
         _add_source_options(reader, required=reader is not stream)
-    for writer in (load, daily, refresh, backfill, stream):
+    for writer in (load, daily, refresh, backfill, stream, compact):
         _add_target_options(writer)
     for builder in (daily, refresh, backfill, append):
         builder.add_argument("--id-prefix", default=MEMBER_PREFIX, help="of the ids in snapshots")

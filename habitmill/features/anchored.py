@@ -61,7 +61,7 @@ def early_playback(
     """Play days and minutes on days 0 to H, with or without access, per signup that has plays."""
     anchors = signups(logs.subscriptions).select(USER, SIGNUP)
     scanned = None
-    if signup_dates:
+    if signup_dates is not None:
         anchors = anchors.where(signup_dates.covers(SIGNUP))
         scanned = signup_dates.padded(after=horizon_days)
     daily = S.daily_signals(logs, [S.PLAYBACK_MS], scanned)

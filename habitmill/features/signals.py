@@ -85,7 +85,7 @@ def daily_signals(
     for log in dict.fromkeys(signal.log for signal in signals):
         own = [signal for signal in signals if signal.log == log]
         day = LOG_SCHEMAS[log].day_column
-        dated = within.covers(day) if within else F.col(day).isNotNull()
+        dated = F.col(day).isNotNull() if within is None else within.covers(day)
         wanted = F.expr(" OR ".join(f"({signal.condition})" for signal in own))
         amounts = (f"if({s.condition}, {s.amount}, NULL) AS {s.name}" for s in own)
         rows = logs[log].where(has_user() & dated & wanted)

@@ -203,7 +203,7 @@ def restate_late_events(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_current_features(spark: SparkSession, folder: str) -> DataFrame:
     """Merge weekly batches, out of order and one of them twice, into one row per user."""
     playback = Logs.from_folder(spark, folder).playback
-    table = KeyedTable(Store.scratch(spark).table("current_features"), [USER])
+    table = KeyedTable(Store.scratch(spark), "current_features", [USER])
     for days_back in (14, 0, 7, 0):
         corrections.keep_newest(table, weekly_features(playback, shift(RUN_DATE, -days_back)))
     return table.read()

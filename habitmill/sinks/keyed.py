@@ -7,49 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmill.sinks.tables import Table
+from habitmill.sinks.tables import Store
 
 BATCH = "batch_id"
 
-# One batch in this many holds all current rows. Readers rely on it, so it is part of the layout.
-FULL_BATCH_EVERY = 16
-
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
 
-def _is_full(batch_id: int) -> bool:
-    return batch_id % FULL_BATCH_EVERY == 0
-
-
 class KeyedTable:
     """A table with one current row per key.
 
     Each upsert stores its rows as one new partition, which appears whole or not at all, and a
-    key's row in the highest batch is the current one. Now and then a batch holds all current rows,
-    and reading starts there, so it stays cheap. Earlier batches remain as history.
+    key's row in the highest batch is the current one. ``compact`` keeps reading cheap.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]):
-        self.table = table
+    def __init__(self, store: Store, name: str, keys: Sequence[str]):
         self.keys = list(keys)
+        self._changes = store.table(name)
+        self._compacted = store.table(f"{name}_compacted")
 
     def exists(self) -> bool:
-        return self.table.exists()
+        return self._changes.exists()
 
-    def batches(self) -> list[int]:
-        """The ids of the stored batches, oldest first. An empty batch leaves none."""
-        return sorted(map(int, self.table.partitions()))
+    def latest_batch(self) -> int:
+        """The id of the last batch that had rows, or -1."""
+        return max(map(int, self._changes.partitions()), default=-1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._versions(self.batches()))
+        return self._newest(self._versions())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some of the keys."""
-        versions = self._versions(self.batches())
-        return self._newest(versions.join(wanted, wanted.columns, "left_semi"))
+        return self._newest(self._versions().join(wanted, wanted.columns, "left_semi"))
+
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that one batch inserted or updated."""
+        return self._changes.read().where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update the rows of ``changes``, which has at most one per key.
@@ -58,25 +54,37 @@ class KeyedTable:
             batch_id: By default the next. A stream passes its own, so that a batch that is
                 replayed after a failure takes the place of its first attempt.
         """
-        stored = self.batches()
-        latest = max(stored, default=-1)
+        latest = self.latest_batch()
         if batch_id is None:
             batch_id = latest + 1
         elif batch_id < latest:
             raise ValueError(
-                f"{self.table.name} is at batch {latest} and can't go back to {batch_id}; "
+                f"{self._changes.name} is at batch {latest} and can't go back to {batch_id}; "
                 "a stream that starts afresh needs a new table"
             )
-        earlier = [number for number in stored if number < batch_id]
-        if earlier and _is_full(batch_id):
-            versions = with_batch_id(changes, batch_id).unionByName(self._versions(earlier))
-            changes = self._newest(versions)
-        self.table.replace(with_batch_id(changes, batch_id), BATCH, [batch_id])
-
-    def _versions(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of ``batches``, from the last full one on."""
-        first, last = max(filter(_is_full, batches), default=0), max(batches, default=-1)
-        return self.table.read().where(F.col(BATCH).between(first, last))
+        self._changes.replace(with_batch_id(changes, batch_id), BATCH, [batch_id])
+
+    def compact(self) -> None:
+        """Store the outcome of the batches so far, so that reading need not go through them again.
+
+        This writes every key, so run it on a schedule that suits the table's size. It can run
+        beside a stream: the latest batch, which might still be replayed, is left out.
+        """
+        settled = self.latest_batch() - 1
+        if settled > self._compacted_batch():
+            current = self._newest(self._versions().where(F.col(BATCH) <= settled))
+            self._compacted.replace(with_batch_id(current, settled), BATCH, [settled])
+
+    def _compacted_batch(self) -> int:
+        return max(map(int, self._compacted.partitions()), default=-1)
+
+    def _versions(self) -> DataFrame:
+        """The last compacted rows, and those of all later batches."""
+        base = self._compacted_batch()
+        later = self._changes.read().where(F.col(BATCH) > base)
+        if base < 0:
+            return later
+        return later.unionByName(self._compacted.read().where(F.col(BATCH) == base))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))

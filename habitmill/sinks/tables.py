@@ -114,11 +114,14 @@ class Table:
         """The folders whose rows have since been replaced, for a retention job to expire."""
         revisions = self._finished_revisions()
         roots = [self.folder, *revisions]
-        current = self._partition_folders(roots)
-        if not current:
-            return revisions[:-1]
+        newest = set(self._partition_folders(roots).values())
         written = {path for root in roots for path in self._partition_folders([root]).values()}
-        return sorted(written - set(current.values()))
+        replaced = written - newest if written else set(revisions[:-1])
+        if not replaced or not self.exists():
+            return []
+        # After a stop between a write and its announcement, the catalog still reads the old rows.
+        in_use = {_tail(file.rpartition("/")[0]) for file in self.read().inputFiles()}
+        return sorted(folder for folder in replaced if _tail(folder) not in in_use)
 
     def _require_partitioning(self, columns: list[str]) -> None:
         if not self.exists():
@@ -251,6 +254,11 @@ def catalog_table(spark: SparkSession, name: str) -> Table:
     return Store(spark, database or spark.catalog.currentDatabase()).table(table)
 
 
+def _tail(folder: str) -> tuple[str, ...]:
+    """What tells a table's folders apart, however their scheme is spelt."""
+    return tuple(folder.split("/")[-2:])
+
+
 def _by_name(schema: StructType) -> dict[str, StructField]:
     return {field.name.lower(): field for field in schema}
 

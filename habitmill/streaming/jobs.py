@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitmill.functions.vocabulary import SIGNUP, USER
@@ -79,10 +78,10 @@ class StreamJobs:
         The stored rows are the only state: each batch is added to those of its signups, once.
         """
         name = f"signup_events_{horizon_days}_days"
-        table = KeyedTable(self.store.table(name), [USER, SIGNUP])
+        table = KeyedTable(self.store, name, [USER, SIGNUP])
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id == max(table.batches(), default=None):
+            if batch_id == table.latest_batch():
                 return
             with cached(features.first_days_events(batch, subscriptions, horizon_days)) as rows:
                 if table.exists():
@@ -107,19 +106,19 @@ class StreamJobs:
         A correction can lower the leader's total, so all types' scores are stored as well, and
         the users in a batch are ranked again from these.
         """
-        scores = KeyedTable(self.store.table("content_type_scores"), [USER, "content_type"])
-        favourites = KeyedTable(self.store.table("favourites"), [USER])
+        scores = KeyedTable(self.store, "content_type_scores", [USER, "content_type"])
+        favourites = KeyedTable(self.store, "favourites", [USER])
 
         def rank_again(changed: DataFrame, batch_id: int) -> None:
             scores.upsert(changed, batch_id)
-            users = scores.table.read().where(F.col(BATCH) == batch_id).select(USER)
+            users = scores.changed_in(batch_id).select(USER)
             favourites.upsert(features.favourite_content_types(scores.lookup(users)), batch_id)
 
         query = self._start("favourites", features.content_type_scores(playback), rank_again)
         return LiveTable(favourites, [query])
 
     def _maintain(self, name: str, keys: Sequence[str], updates: DataFrame) -> LiveTable:
-        table = KeyedTable(self.store.table(name), keys)
+        table = KeyedTable(self.store, name, keys)
         return LiveTable(table, [self._start(name, updates, table.upsert)])
 
     def _start(

@@ -43,7 +43,7 @@ def test_stream_catches_up_and_ends(store, tmp_path):
     (tmp_path / "playback").mkdir()
     pq.write_table(arrow_rows("playback", [play(0), play(1)]), tmp_path / "playback" / "0.parquet")
     main(f"stream streaks --landing {tmp_path} --target {store.database}".split())
-    assert KeyedTable(store.table("streaks"), ["user_id"]).read().first().longest_streak == 2
+    assert KeyedTable(store, "streaks", ["user_id"]).read().first().longest_streak == 2
 
 
 def test_query_writes_its_result(spark, folder, tmp_path):

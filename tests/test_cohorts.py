@@ -106,9 +106,11 @@ def test_observed_periods_become_the_columns(arrivals):
     assert table.first()["day-1_survey_starts"] == 1
 
 
-def test_an_empty_cohort_has_all_columns_or_only_its_keys(arrivals):
+def test_an_empty_cohort_has_all_columns_or_only_its_keys(arrivals, store):
     fixed = first_n.events_table(*arrivals, 7, day(5))
-    observed = first_n.events_table(*arrivals, 7, day(5), observed_periods=True)
+    table = store.table("observed")
+    table.append(first_n.events_table(*arrivals, 7, day(5), observed_periods=True), "signup_date")
+    observed = table.read()
     assert (fixed.count(), len(fixed.columns)) == (0, 76)
     assert (observed.count(), observed.columns) == (0, ["user_id", "signup_date"])
 

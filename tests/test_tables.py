@@ -1,5 +1,7 @@
 """Appending to, replacing in and upserting into stored tables."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +9,6 @@ from pyspark.sql import functions as F
 from habitmill import KeyedTable, Store, TableSchemaError
 from habitmill.plans.corrections import keep_newest
 from habitmill.runtime import unique_name
-from habitmill.sinks.keyed import FULL_BATCH_EVERY
 from habitmill.sinks.tables import catalog_table
 from tests.rows import day
 from tests.support import physical_plan
@@ -110,6 +111,17 @@ def test_replacing_removes_no_file_and_lists_what_is_superseded(spark, store, tm
     assert table.superseded_folders() == [f"{table.folder}/anchor={day(on)}" for on in (1, 2)]
 
 
+def test_rows_that_are_still_read_are_not_listed_as_superseded(spark, store, monkeypatch):
+    table = store.table("history")
+    table.replace(batch(spark, (0, "'a', 1")), "anchor")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "_point_at", lambda *_: None)
+        table.replace(batch(spark, (0, "'a', 2")), "anchor")
+    assert (contents(table), table.superseded_folders()) == ([(day(0), 1)], [])
+    table.replace(batch(spark, (0, "'a', 2")), "anchor")
+    assert (contents(table), len(table.superseded_folders())) == ([(day(0), 2)], 2)
+
+
 def test_appends_and_replacements_mix(spark, store):
     table = store.table("history")
     table.append(batch(spark, (0, "'a', 1"), (1, "'a', 1")), "anchor")
@@ -138,20 +150,21 @@ def test_a_table_with_other_partitions_is_refused(spark, store, partition_by):
 
 
 def test_upserts_replays_and_compaction_keep_one_row_per_key(spark, store):
-    table = KeyedTable(store.table("current"), ["user_id"])
+    table = KeyedTable(store, "current", ["user_id"])
     changes = [["'a', 0", "'b', 0"], ["'a', 1", "NULL, 1"], ["'c', 2", "NULL, 2"], ["'c', 3"]]
-    for batch_id, rows in enumerate(changes, start=FULL_BATCH_EVERY - 2):
+    for batch_id, rows in enumerate(changes):
         for _ in range(2):
             table.upsert(batch(spark, *((0, row) for row in rows)), batch_id)
+            table.compact()
     assert contents(table, "user_id", "n") == [("a", 1), ("b", 0), ("c", 3), (None, 2)]
-    assert table.table.read().where(f"batch_id = {FULL_BATCH_EVERY}").count() == 4
-    assert f">= {FULL_BATCH_EVERY})" in physical_plan(table.read())
+    assert store.table("current_compacted").read().where("batch_id = 2").count() == 4
+    assert re.search(r"PartitionFilters.*batch_id\S* > 2", physical_plan(table.read()))
     with pytest.raises(ValueError, match="can't go back"):
         table.upsert(batch(spark, (0, "'a', 9")), 0)
 
 
 def test_the_newest_version_wins_and_a_stopped_merge_changes_nothing(spark, store):
-    table = KeyedTable(store.table("current"), ["user_id"])
+    table = KeyedTable(store, "current", ["user_id"])
     keep_newest(table, batch(spark, (7, "'a', 1"), (7, "'b', 1")), "anchor")
     keep_newest(table, batch(spark, (0, "'a', 2"), (7, "'b', 2"), (0, "'c', 2")), "anchor")
     with pytest.raises(PySparkException, match="made-up failure"):

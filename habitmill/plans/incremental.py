@@ -30,7 +30,8 @@ class IncrementalSnapshot:
     yesterday; each run writes this anew, without what has aged out. Both tables are partitioned by
     the run that wrote them, and a run reads no later run's, so it can be repeated.
 
-    Plays that arrive after their day has been read are not seen.
+    A run needs the last year of sums and yesterday's last-seen days; older partitions can be
+    expired. Plays that arrive after their day has been read are not seen.
     """
 
     def __init__(self, store: Store, id_prefix: str | None = MEMBER_PREFIX):

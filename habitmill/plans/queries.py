@@ -120,9 +120,10 @@ def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_first_n(spark: SparkSession, folder: str) -> DataFrame:
     """Build every signup cohort that is 28 days old or more, and list the cells that aren't 0."""
     logs, store = Logs.from_folder(spark, folder), Store.scratch(spark)
-    old_enough = logs.subscriptions.where(F.col("dt") <= shift(RUN_DATE, -28))
-    dates = [row.dt for row in old_enough.select("dt").distinct().collect()]
-    runs.backfill_first_n(logs, store, [*dates, shift(RUN_DATE, -28)], 28)
+    latest = shift(RUN_DATE, -28)
+    earlier = logs.subscriptions.where(F.col("dt") < latest).select("dt").distinct()
+    # One row per day of the calendar, at most.
+    runs.backfill_first_n(logs, store, [latest, *(row.dt for row in earlier.collect())], 28)
     return stored_cells(store, [T.first_n_engagement(), T.first_n_events()]).where("value != 0")
 
 

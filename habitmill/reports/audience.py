@@ -1,18 +1,16 @@
-"""How many users there are, day by day, and where their activity is heading."""
+"""How many users there are, day by day."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.features.subscriptions import access_spells, paid_spells
-from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange
+from habitmill.functions.dates import DateRange
 from habitmill.functions.expressions import literal
 from habitmill.functions.vocabulary import SNAPSHOT, USER
-from habitmill.operators import calendars
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days
 from habitmill.operators.totals import stack
 
@@ -54,10 +52,8 @@ def _users_per_day(spells: DataFrame, days: DateRange, name: str) -> DataFrame:
     """
     first, last = literal(days.first), literal(days.last)
     return (
-        spells.selectExpr(
-            f"inline(array(struct({FIRST_DAY}, 1), struct({LAST_DAY} + 1 AS {FIRST_DAY}, -1)))"
-            " AS (day, step)"
-        )
+        spells.selectExpr("*", "explode(array(1, -1)) AS step")
+        .withColumn("day", F.expr(f"if(step = 1, {FIRST_DAY}, {LAST_DAY} + 1)"))
         .where(f"day <= {last}")
         .groupBy(F.expr(f"greatest(day, {first}) AS day"))
         .agg(F.sum("step").alias(name))
@@ -90,60 +86,3 @@ def active_user_counts(playback: DataFrame, horizons: Sequence[int] = (1, 7, 28)
         .groupBy(F.expr(f"date_add(dt, age) AS {SNAPSHOT}"))
         .agg(*(F.expr(f"sum(if({rule}, count, 0)) AS {name}") for name, rule in groups.items()))
     )
-
-
-def weekly_moves(playback: DataFrame, snapshot_date: DateLike, weeks: int = 52) -> DataFrame:
-    """How often users went from ``state`` play days in a week to ``next_state`` in the next.
-
-    A user is followed from their first active week. The last week has a null ``next_state``.
-    """
-    span = DateRange.before(snapshot_date, DAYS_PER_WEEK * weeks)
-    first_active_week = f"int((instr({calendars.CALENDAR}, '1') - 1) div {DAYS_PER_WEEK})"
-
-    def state(week: str) -> Column:
-        first_day = f"{literal(span.first)} + {DAYS_PER_WEEK} * ({week})"
-        return calendars.active_days(calendars.excerpt(span, first_day, DAYS_PER_WEEK))
-
-    return (
-        calendars.activity_calendars(playback.where(has_user()), "dt", span)
-        .selectExpr("*", f"explode(sequence({first_active_week}, {weeks - 1})) AS week")
-        .groupBy(
-            state("week").alias("state"),
-            F.when(F.col("week") < weeks - 1, state("week + 1")).alias("next_state"),
-        )
-        .count()
-    )
-
-
-def activity_state_projection(
-    playback: DataFrame, snapshot_date: DateLike, weeks_back: int = 52, weeks_ahead: int = 26
-) -> DataFrame:
-    """Expected users per number of weekly play days in the weeks ahead, as a Markov chain.
-
-    The chances are the shares of ``weekly_moves``; a state that nobody has left stays put. The
-    chain has eight states, so it is stepped within one row.
-    """
-    states = f"sequence(0, {DAYS_PER_WEEK})"
-
-    def moved(source: str, target: str) -> str:
-        return f"double(coalesce(moves[array({source}, {target})], 0))"
-
-    def summed(term: str) -> str:
-        return f"aggregate({states}, 0D, (total, s) -> total + {term})"
-
-    step = f"transform({states}, b -> {summed('element_at(path, -1)[s] * chances[s][b]')})"
-    weeks = f"array_repeat(0, {weeks_ahead})"
-    path = f"aggregate({weeks}, array(today), (path, _) -> array_append(path, {step}))"
-    entry = "struct(array(state, coalesce(next_state, -1)), count)"
-    return (
-        weekly_moves(playback, snapshot_date, weeks_back)
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS moves"))
-        .selectExpr(
-            f"transform({states}, a -> {moved('a', '-1')}) AS today",
-            f"""transform({states}, a -> transform({states}, b -> coalesce(
-                try_divide({moved('a', 'b')}, {summed(moved('a', 's'))}), if(a = b, 1D, 0D)
-            ))) AS chances""",
-        )
-        .selectExpr(f"posexplode({path}) AS (weeks_ahead, users)")
-        .selectExpr("weeks_ahead", "posexplode(users) AS (play_days, expected_users)")
-    )

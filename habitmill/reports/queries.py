@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitmill.functions.dates import DateRange
 from habitmill.presets import LOGGED_DAYS, RUN_DATE
-from habitmill.reports import audience, messaging, retention
+from habitmill.reports import audience, messaging, projection, retention
 from habitmill.sources.logs import Logs
 
 # Trials that began on these days are logged from their start, and are over.
@@ -26,7 +26,7 @@ def active_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_state_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Where today's users will be in each of the next 26 weeks."""
-    return audience.activity_state_projection(Logs.from_folder(spark, folder).playback, RUN_DATE)
+    return projection.activity_state_projection(Logs.from_folder(spark, folder).playback, RUN_DATE)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.sinks.tables import Store
+from habitmill.functions.expressions import quoted
+from habitmill.sinks.tables import Store, Table
 
 BATCH = "batch_id"
 
@@ -19,13 +20,16 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 class KeyedTable:
     """A table with one current row per key.
 
-    Each upsert stores its rows as one new partition, which appears whole or not at all, and a
-    key's row in the highest batch is the current one. ``compact`` keeps reading cheap.
+    Each upsert stores its rows as one new partition of ``<name>_changes``, which appears whole or
+    not at all. A key's row in the highest batch is the current one, and the view ``<name>`` shows
+    just those. ``compact`` keeps reading cheap.
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str]):
+        self.spark = store.spark
+        self.name = store.table(name).name
         self.keys = list(keys)
-        self._changes = store.table(name)
+        self._changes = store.table(f"{name}_changes")
         self._compacted = store.table(f"{name}_compacted")
 
     def exists(self) -> bool:
@@ -33,15 +37,15 @@ class KeyedTable:
 
     def latest_batch(self) -> int:
         """The id of the last batch that had rows, or -1."""
-        return max(map(int, self._changes.partitions()), default=-1)
+        return _last_batch(self._changes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._versions())
+        return self.spark.sql(self._current_rows())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some of the keys."""
-        return self._newest(self._versions().join(wanted, wanted.columns, "left_semi"))
+        return self.read().join(wanted, wanted.columns, "left_semi")
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
@@ -59,10 +63,12 @@ class KeyedTable:
             batch_id = latest + 1
         elif batch_id < latest:
             raise ValueError(
-                f"{self._changes.name} is at batch {latest} and can't go back to {batch_id}; "
+                f"{self.name} is at batch {latest} and can't go back to {batch_id}; "
                 "a stream that starts afresh needs a new table"
             )
         self._changes.replace(with_batch_id(changes, batch_id), BATCH, [batch_id])
+        if not self.spark.catalog.tableExists(self.name):
+            self._declare_view()
 
     def compact(self) -> None:
         """Store the outcome of the batches so far, so that reading need not go through them again.
@@ -71,25 +77,26 @@ class KeyedTable:
         beside a stream: the latest batch, which might still be replayed, is left out.
         """
         settled = self.latest_batch() - 1
-        if settled > self._compacted_batch():
-            current = self._newest(self._versions().where(F.col(BATCH) <= settled))
+        if settled > _last_batch(self._compacted):
+            current = self.spark.sql(self._current_rows(among=f"{BATCH} <= {settled}"))
             self._compacted.replace(with_batch_id(current, settled), BATCH, [settled])
-
-    def _compacted_batch(self) -> int:
-        return max(map(int, self._compacted.partitions()), default=-1)
-
-    def _versions(self) -> DataFrame:
-        """The last compacted rows, and those of all later batches."""
-        base = self._compacted_batch()
-        later = self._changes.read().where(F.col(BATCH) > base)
-        if base < 0:
-            return later
-        return later.unionByName(self._compacted.read().where(F.col(BATCH) == base))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-        return (
-            versions.withColumn("recency_rank", F.row_number().over(newest_first))
-            .where("recency_rank = 1")
-            .drop("recency_rank", BATCH)
-        )
+            self._declare_view()
+
+    def _declare_view(self) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows()}")
+
+    def _current_rows(self, among: str = "true") -> str:
+        """SQL for each key's newest row, from the last compaction and the batches after it."""
+        base = _last_batch(self._compacted)
+        versions = f"SELECT * FROM {self._changes.name} WHERE {BATCH} > {base} AND {among}"
+        if base >= 0:
+            versions += f" UNION ALL SELECT * FROM {self._compacted.name} WHERE {BATCH} = {base}"
+        newest_first = f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {BATCH} DESC"
+        return f"""
+            SELECT * EXCEPT ({BATCH}, recency_rank)
+            FROM (SELECT *, row_number() OVER ({newest_first}) AS recency_rank FROM ({versions}))
+            WHERE recency_rank = 1"""
+
+
+def _last_batch(table: Table) -> int:
+    return max(map(int, table.partitions()), default=-1)

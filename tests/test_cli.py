@@ -3,7 +3,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from habitmill import KeyedTable
 from habitmill.cli import main, ready_made_queries
 from tests.rows import ANA, GUEST, TODAY, arrow_rows, day, event, play, subscription, write_logs
 from tests.support import by_key
@@ -43,7 +42,7 @@ def test_stream_catches_up_and_ends(store, tmp_path):
     (tmp_path / "playback").mkdir()
     pq.write_table(arrow_rows("playback", [play(0), play(1)]), tmp_path / "playback" / "0.parquet")
     main(f"stream streaks --landing {tmp_path} --target {store.database}".split())
-    assert KeyedTable(store, "streaks", ["user_id"]).read().first().longest_streak == 2
+    assert store.table("streaks").read().first().longest_streak == 2
 
 
 def test_query_writes_its_result(spark, folder, tmp_path):

@@ -41,6 +41,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        if not self.exists():
+            raise LookupError(f"nothing has been written to {self.name} yet")
         return self.spark.sql(self._current_rows())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:

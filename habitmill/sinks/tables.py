@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from habitmill.functions.expressions import literal, one_of, quoted
 from habitmill.runtime import scratch_path
@@ -154,6 +154,7 @@ class Table:
 
     def _create(self, schema: StructType, partition_by: str | None, location: str) -> None:
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({_ddl(schema)}) USING parquet {partitioning} "
             f"LOCATION {literal(location)}"
@@ -209,7 +210,7 @@ class Table:
             self._create(schema, None, roots[-1])
             return True
         column, value = min(folders)
-        partition_type = "bigint" if re.fullmatch(r"-?\d+", value) else "date"
+        partition_type = LongType() if re.fullmatch(r"-?\d+", value) else DateType()
         self._create(schema.add(column, partition_type), column, self.folder)
         self._point_at(folders, stored=set())
         return True

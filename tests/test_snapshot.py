@@ -1,9 +1,12 @@
 """Cumulative windows, streaks and the wide snapshot tables."""
 
+from itertools import pairwise
+
 import pytest
 
 from habitmill import Logs
-from habitmill.features import habits, snapshot
+from habitmill.features import habits, rolling, snapshot
+from habitmill.functions.vocabulary import SNAPSHOT_WEEKS
 from habitmill.operators.totals import stack
 from tests.rows import ANA, BO, GUEST, TODAY, day, event, frame, logs_of, message, play
 from tests.support import assert_same_rows, by_key
@@ -68,6 +71,23 @@ def test_many_dates_at_once_equal_one_date_at_a_time(spark, awkward_folder):
     assert_same_rows(together, apart)
 
 
+def test_the_last_week_agrees_with_the_rolling_seven_days(spark, awkward_folder):
+    playback = Logs.from_folder(spark, awkward_folder).playback
+    week = snapshot.snapshot_engagement(playback, TODAY, horizon_weeks=1, id_prefix=None)
+    days = rolling.rolling_engagement(playback, TODAY, 7).drop("last7d_content_percentage_consumed")
+    assert_same_rows(week.drop(snapshot.WINDOW).toDF(*days.columns), days)
+
+
+def test_no_event_measure_falls_as_the_window_grows(spark, awkward_folder):
+    long = snapshot.snapshot_events(Logs.from_folder(spark, awkward_folder).app_events, TODAY)
+    rows = by_key(long, "user_id", snapshot.WINDOW)
+    longer = dict(pairwise(f"last_{weeks}w" for weeks in SNAPSHOT_WEEKS))
+    for (user, window), row in rows.items():
+        assert row.distinct_tabs_viewed <= row.distinct_screens_viewed
+        wider = rows[user, longer.get(window, window)]
+        assert all(small <= large for small, large in zip(row[3:], wider[3:]))
+
+
 def test_a_horizon_without_any_window_is_refused(spark):
     with pytest.raises(ValueError, match="no window"):
         snapshot.snapshot_engagement_table(frame(spark, "playback", []), TODAY, horizon_weeks=0)

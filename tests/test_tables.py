@@ -158,6 +158,8 @@ def test_upserts_replays_and_compaction_keep_one_row_per_key(spark, store):
             table.compact()
     assert contents(table, "user_id", "n") == [("a", 1), ("b", 0), ("c", 3), (None, 2)]
     assert contents(store.table("current"), "user_id", "n") == contents(table, "user_id", "n")
+    found_again = KeyedTable(reopened(store), "current", ["user_id"])
+    assert contents(found_again, "user_id", "n") == contents(table, "user_id", "n")
     assert store.table("current_compacted").read().where("batch_id = 2").count() == 4
     assert re.search(r"PartitionFilters.*batch_id\S* > 2", physical_plan(table.read()))
     with pytest.raises(ValueError, match="can't go back"):

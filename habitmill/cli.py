@@ -8,15 +8,17 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitmill.features import queries as feature_queries
-from habitmill.functions.dates import DateRange, as_date
-from habitmill.functions.vocabulary import MEMBER_PREFIX
+from habitmill.functions.dates import DateRange, as_date, shift
+from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT
 from habitmill.models import queries as model_queries
+from habitmill.plans import corrections, runs
 from habitmill.plans import feature_tables as T
 from habitmill.plans import queries as plan_queries
-from habitmill.plans import runs
 from habitmill.plans.contents import run_report
+from habitmill.plans.incremental import IncrementalSnapshot
 from habitmill.quality import queries as quality_queries
 from habitmill.reports import queries as report_queries
 from habitmill.sinks.keyed import KeyedTable
@@ -122,6 +124,24 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
         runs.append(logs, table, args.date, catalog_table(spark, name))
 
 
+def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the long engagement snapshot on to a date, reading only the day of plays before it."""
+    snapshot = IncrementalSnapshot(_store(spark, args), args.id_prefix)
+    playback = _logs(spark, args).playback
+    if args.first_run:
+        snapshot.start(playback, shift(args.run_date, -1))
+    snapshot.advance(playback, args.run_date)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct a date's long event snapshot with the events that have arrived since."""
+    events, table = _logs(spark, args).app_events, _store(spark, args).table("event_windows")
+    if str(args.date) not in table.partitions():
+        corrections.store_event_snapshot(events, table, args.date)
+    corrections.restate_event_snapshot(events, table, args.date)
+    table.read().where(F.col(SNAPSHOT) == args.date).groupBy(corrections.CHANGE_KIND).count().show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in <landing>/<log>."""
     start, streamed, static = STREAMS[args.job]
@@ -211,6 +231,13 @@ def build_parser() -> argparse.ArgumentParser:
     _add_family_options(append, tables_required=True)
     append.add_argument("--date", type=as_date, required=True, help="the anchor date")
 
+    advance = command("advance", _advance)
+    advance.add_argument("--run-date", type=as_date, required=True)
+    advance.add_argument("--first-run", action="store_true", help="build the state first")
+
+    restate = command("restate", _restate)
+    restate.add_argument("--date", type=as_date, required=True, help="the snapshot date")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True)
@@ -228,11 +255,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("queries", _list_queries)
 
-    for reader in (load, daily, refresh, backfill, append, stream):
+    for reader in (load, daily, refresh, backfill, append, advance, restate, stream):
         _add_source_options(reader, required=reader is not stream)
-    for writer in (load, daily, refresh, backfill, stream, compact):
+    for writer in (load, daily, refresh, backfill, advance, restate, stream, compact):
         _add_target_options(writer)
-    for builder in (daily, refresh, backfill, append):
+    for builder in (daily, refresh, backfill, append, advance):
         builder.add_argument("--id-prefix", default=MEMBER_PREFIX, help="of the ids in snapshots")
     return parser
 

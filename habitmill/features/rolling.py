@@ -70,7 +70,10 @@ def multi_horizon_trend(
 def rolling_history(
     playback: DataFrame, horizon_days: int = 7, measures: Measures = HISTORY_MEASURES
 ) -> DataFrame:
-    """Play days and ``measures`` over H days, for every user and every date that has any."""
+    """Play days and ``measures`` over H days, for every user and every date that has any.
+
+    H is at most 32. For longer horizons, give ``summarise_trailing`` the dates that are needed.
+    """
     prefix = f"last{horizon_days}d_"
     # A day's totals count in each window where the day's position is below their gap.
     placed = (

@@ -38,6 +38,18 @@ def test_append_to_named_tables(spark, store, folder):
     assert spark.table(events).first().day0_app_starts == 1
 
 
+def test_a_first_advance_builds_its_own_state(store, folder):
+    target = f"--logs-folder {folder} --target {store.database}"
+    main(f"advance --run-date {day(-1)} --first-run {target}".split())
+    windows = by_key(store.table("engagement_windows").read(), "weeks_before_snapshot")
+    assert [row.playback_minutes for row in windows.values()] == [1] * 5
+
+
+def test_restate_reports_what_changed(store, folder, capsys):
+    main(f"restate --date {TODAY} --logs-folder {folder} --target {store.database}".split())
+    assert "|unchanged|5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_stream_catches_up_and_ends(store, tmp_path):
     (tmp_path / "playback").mkdir()
     pq.write_table(arrow_rows("playback", [play(0), play(1)]), tmp_path / "playback" / "0.parquet")

@@ -95,6 +95,16 @@ def test_a_restart_leaves_finished_tables_alone_and_redoes_the_rest(spark, store
     assert report["empty"][1:] == (day(-5), 3, 0, 0, 0, 0.0)
 
 
+def test_a_run_with_a_limit_of_steps_stops_and_goes_on(spark, store):
+    logs, built = logs_of(spark, playback=[play(-1)]), []
+    tables = [plays_per_day("first", built), plays_per_day("second", built)]
+    with pytest.raises(runs.RunStopped, match="1 of 2"):
+        runs.run_daily(logs, store, TODAY, tables, max_steps=1)
+    assert not store.table("second").exists()
+    runs.run_daily(logs, store, TODAY, tables, max_steps=1)
+    assert [name for name, _ in built] == ["first", "second"]
+
+
 def test_a_named_backfill_resumes_at_the_step_that_failed(spark, store):
     logs, built = logs_of(spark, playback=[play(on) for on in range(5)]), []
     dates = [day(on) for on in range(5)]

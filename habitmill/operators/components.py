@@ -5,6 +5,9 @@ hash. Edges are redrawn between leaders, and those inside a leader's group vanis
 pass shrinks any graph, long chains included, by a constant share in expectation, so the passes are
 logarithmic in number and their total work is linear. See Bögeholz, Brand and Todor, "In-database
 connected component analysis", ICDE 2020.
+
+That alone would only halve a hub's spokes in each pass. So in every other pass a node with a single
+neighbour follows it whatever the hashes say, which folds a star of any size at once.
 """
 
 from __future__ import annotations
@@ -40,16 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialise(components, "components")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
     def ticket(node: str) -> str:
-        return f"named_struct('draw', xxhash64({seed}, {node}), 'node', {node})"
+        return f"named_struct('draw', xxhash64({pass_number}, {node}), 'node', {node})"
 
+    best_neighbour = f"min({ticket('neighbour')})"
+    choice = f"least({best_neighbour}, {ticket('node')})"
+    if pass_number % 2:
+        choice = f"if(count(*) = 1, {best_neighbour}, {choice})"
     return (
-        edges.selectExpr(
-            "explode(array(a, b)) AS node", f"least({ticket('a')}, {ticket('b')}) AS ticket"
-        )
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr("min(ticket).node AS leader"))
+        .agg(F.expr(f"{choice}.node AS leader"))
     )
 
 

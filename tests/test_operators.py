@@ -19,6 +19,7 @@ from habitmill.operators.ranks import rank_values
 from habitmill.operators.reshape import melt, widen
 from habitmill.operators.skew import by_date, with_group_totals
 from habitmill.operators.trailing import summarise_trailing
+from habitmill.runtime import materialise
 from tests.rows import ANA, BO, awkward_rows, day, frame, play
 from tests.support import by_key
 
@@ -130,6 +131,19 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert len({row.component for row in found.values()}) == 4
 
 
+def test_a_star_of_any_size_takes_three_passes(spark, monkeypatch):
+    labels = []
+
+    def noted(rows, label):
+        labels.append(label)
+        return materialise(rows, label)
+
+    monkeypatch.setattr("habitmill.operators.components.materialise", noted)
+    found = connected_components(spark.range(1, 50_000).selectExpr("0L AS a", "id AS b"))
+    assert [size for _, size in found.groupBy("component").count().collect()] == [50_000]
+    assert labels.count("leaders") <= 3
+
+
 def test_group_totals_reach_every_row_of_a_huge_group(spark):
     rows = spark.range(9000).selectExpr("id", "if(id < 3000, -1, id div 2) AS key")
     wanted = {"size": (F.sum, F.lit(1)), "low": (F.min, F.col("id"))}

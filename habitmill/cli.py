@@ -119,8 +119,9 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one anchor date to two catalog tables of your choice."""
-    logs = _logs(spark, args)
-    for table, name in zip(_table_pair(args), (args.engagement_table, args.events_table)):
+    logs, tables = _logs(spark, args), _table_pair(args)
+    logs.check(name for table in tables for name in table.reads)
+    for table, name in zip(tables, (args.engagement_table, args.events_table)):
         runs.append(logs, table, args.date, catalog_table(spark, name))
 
 

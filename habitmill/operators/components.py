@@ -12,22 +12,31 @@ neighbour follows it whatever the hashes say, which folds a star of any size at
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.runtime import materialise
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, choose_leaders: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """``node`` and ``component`` for both ends of all ``edges``, which has columns ``a``, ``b``.
 
     A component is named after one of its nodes. Each pass is written to the shared folder, so a
     lost executor costs at most that pass, and adaptive execution can split the joins of a hub.
+
+    Args:
+        choose_leaders: Another way to pick leaders. It gets the remaining edges and the number of
+            the pass, and returns each ``node`` once, with a ``leader`` from its component.
     """
+    choose_leaders = choose_leaders or _choose_leaders
     remaining = materialise(edges.select("a", "b"), "edges")
     levels = []
     while True:
-        leaders = materialise(_choose_leaders(remaining, len(levels)), "leaders")
+        leaders = materialise(choose_leaders(remaining, len(levels)), "leaders")
         levels.append(leaders)
         remaining = materialise(_contract(remaining, leaders), "edges")
         if remaining.isEmpty():

@@ -19,12 +19,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from habitmill.llm.arrays import list_sizes, offsets, owners, run_edges
 from habitmill.llm.batches import Batches, slices, utf8
 from habitmill.llm.documents import Documents
-from habitmill.llm.parcels import ADDRESS, bucket_count, by_document, pack, ship, unpack
+from habitmill.llm.parcels import (
+    ADDRESS,
+    Delivery,
+    bucket_count,
+    by_document,
+    pack,
+    ship,
+    to_documents,
+    unpack,
+)
 from habitmill.llm.repeats import WINDOW_PARCELS, candidate_parcels, places, remove_later_windows
 from habitmill.llm.staging import stage
 from habitmill.llm.words import Words
@@ -55,18 +63,19 @@ def remove_repeated_windows(
         for part in slices(batches, "text"):
             yield from _blocks_and_probes(part, block_words, buckets)
 
+    def probe_index(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for bucket in unpack(batches):
+            yield from (to_documents(hits, buckets) for hits in _hits(bucket))
+
     def extend_hits(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             yield from _extensions(part, block_words, window_words, buckets)
 
-    hits = (
-        ship(texts.mapInArrow(list_anchors, ANCHOR_PARCELS))
-        .mapInArrow(_probe_index, "key long, anchor array<int>")
-        .groupBy("key")
-        .agg(F.flatten(F.collect_set("anchor")).alias("hits"))
-    )
-    extended = texts.join(stage(hits, "hits"), "key").mapInArrow(extend_hits, WINDOW_PARCELS)
-    return remove_later_windows(documents, extended, window_words)
+    anchors = ship(texts.mapInArrow(list_anchors, ANCHOR_PARCELS))
+    replies = anchors.mapInArrow(probe_index, ANCHOR_PARCELS)
+    hits = stage(by_document(replies).toDF("key", "hits"), "hits")
+    extended = texts.join(hits, "key").mapInArrow(extend_hits, WINDOW_PARCELS)
+    return remove_later_windows(documents, extended, window_words, buckets)
 
 
 def _blocks_and_probes(
@@ -82,31 +91,30 @@ def _blocks_and_probes(
     hashes = words.rolling_hashes(start, block_words)
     entries = pa.record_batch({"key": part["key"].take(row), "anchor": hashes.astype(np.int32)})
 
-    spokesman, recurs = _equal_values(hashes)
+    delegate, recurs = _equal_values(hashes)
     indexed = np.zeros(len(hashes), bool)
-    indexed[spokesman[(start - words.first[row]) % block_words == 0]] = True
-    probing = (spokesman == np.arange(len(hashes))) & ~indexed
+    indexed[delegate[(start - words.first[row]) % block_words == 0]] = True
+    probing = (delegate == np.arange(len(hashes))) & ~indexed
     yield pack(entries.filter(indexed), hashes[indexed], buckets, BLOCK)
     yield pack(entries.filter(probing), hashes[probing], buckets, PROBE)
-    yield pack(entries.filter(recurs), entries["key"].to_numpy()[recurs], buckets, HIT)
+    yield to_documents(entries.filter(recurs), buckets, HIT)
 
 
-def _probe_index(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _hits(bucket: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
     """Hold one bucket's distinct blocks, and stream its probes past them."""
-    for bucket in unpack(batches):
-        index = None
-        for _, role, entries in bucket:
-            if role == BLOCK:
-                blocks = entries if index is None else pa.concat_batches([index, entries])
-                spokesman, recurs = _equal_values(blocks["anchor"].to_numpy())
-                index = blocks.filter(spokesman == np.arange(len(spokesman)))
-                yield by_document(blocks.filter(recurs), "anchor")
-            elif role == HIT:
-                yield by_document(entries, "anchor")
-            elif index is not None:
-                found = pc.index_in(entries["anchor"], index["anchor"])
-                sides = [entries.filter(found.is_valid()), index.take(found.drop_null().unique())]
-                yield by_document(pa.concat_batches(sides), "anchor")
+    index = None
+    for _, role, entries in bucket:
+        if role == BLOCK:
+            blocks = entries if index is None else pa.concat_batches([index, entries])
+            delegate, recurs = _equal_values(blocks["anchor"].to_numpy())
+            index = blocks.filter(delegate == np.arange(len(delegate)))
+            yield blocks.filter(recurs)
+        elif role == HIT:
+            yield entries
+        elif index is not None:
+            found = pc.index_in(entries["anchor"], index["anchor"])
+            sides = [entries.filter(found.is_valid()), index.take(found.drop_null().unique())]
+            yield pa.concat_batches(sides)
 
 
 def _extensions(
@@ -133,7 +141,7 @@ def _equal_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(values)
     edges = run_edges(values[order])
     sizes = np.diff(edges)
-    spokesman, recurs = np.empty(len(values), np.int64), np.empty(len(values), bool)
-    spokesman[order] = np.repeat(order[edges[:-1]], sizes)
+    delegate, recurs = np.empty(len(values), np.int64), np.empty(len(values), bool)
+    delegate[order] = np.repeat(order[edges[:-1]], sizes)
     recurs[order] = np.repeat(sizes > 1, sizes)
-    return spokesman, recurs
+    return delegate, recurs

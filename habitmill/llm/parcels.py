@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from habitmill.llm.arrays import as_lists, run_edges
 from habitmill.llm.batches import Batches, columns, slices
@@ -69,9 +70,33 @@ def unpack(batches: Batches) -> Iterator[Iterator[Delivery]]:
     return (group for _, group in groupby(deliveries(), key=lambda delivery: delivery.bucket))
 
 
-def by_document(entries: pa.RecordBatch, value: str) -> pa.RecordBatch:
-    """One row for each ``key`` of the entries, with its values in a list."""
-    ordered = entries.take(np.argsort(entries["key"].to_numpy()))
-    edges = run_edges(ordered["key"].to_numpy())
-    documents = ordered.drop_columns([value]).take(edges[:-1])
-    return documents.append_column(value, as_lists(ordered[value], edges))
+def to_documents(entries: pa.RecordBatch, buckets: int, role: int = 0) -> pa.RecordBatch:
+    """Parcels that are addressed by the ``key`` of each entry's document, not by its content."""
+    return pack(entries, entries["key"].to_numpy(), buckets, role)
+
+
+def by_document(replies: DataFrame) -> DataFrame:
+    """One row per document for parcels from ``to_documents``.
+
+    The entries' last column becomes a sorted list without repeats; the others name the document.
+    """
+    *naming, listed = replies.schema.fields[2:]
+    schema = [*(StructField(field.name, field.dataType.elementType) for field in naming), listed]
+
+    def gather_replies(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for bucket in unpack(batches):
+            held = []
+            for delivery in bucket:
+                held = [_distinct(pa.concat_batches([*held, delivery.entries]))]
+            documents = held[0].drop_columns([listed.name])
+            edges = run_edges(*columns(documents, *documents.column_names))
+            lists = as_lists(held[0][listed.name], edges)
+            yield documents.take(edges[:-1]).append_column(listed.name, lists)
+
+    return ship(replies).mapInArrow(gather_replies, StructType(schema))
+
+
+def _distinct(entries: pa.RecordBatch) -> pa.RecordBatch:
+    values = columns(entries, *entries.column_names)
+    order = np.lexsort(values[::-1])
+    return entries.take(order[run_edges(*(column[order] for column in values))[:-1]])

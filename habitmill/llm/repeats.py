@@ -24,16 +24,14 @@ from pyspark.sql import functions as F
 from habitmill.llm.arrays import run_edges, run_minimum
 from habitmill.llm.batches import Batches, columns, utf8, with_computed
 from habitmill.llm.documents import Documents
-from habitmill.llm.parcels import ADDRESS, by_document, pack, ship, unpack
+from habitmill.llm.parcels import ADDRESS, by_document, pack, ship, to_documents, unpack
 from habitmill.llm.staging import stage
 from habitmill.llm.words import Words, word_starts
 from habitmill.runtime import unique_name
 
 UNDECIDED, LATER = range(2)
-WINDOW_PARCELS = (
-    f"{ADDRESS}, rank array<long>, key array<long>, start array<int>, "
-    "high array<long>, low array<long>"
-)
+PLACE_PARCELS = f"{ADDRESS}, rank array<long>, key array<long>, start array<int>"
+WINDOW_PARCELS = f"{PLACE_PARCELS}, high array<long>, low array<long>"
 SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
 
 
@@ -59,7 +57,7 @@ def later_parcels(windows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """Parcels of windows that are known to be later. They spread by document, not by content."""
     unused = pa.array(np.zeros(windows.num_rows, np.int64))
     entries = windows.append_column("high", unused).append_column("low", unused)
-    return pack(entries, windows["key"].to_numpy(), buckets, LATER)
+    return to_documents(entries, buckets, LATER)
 
 
 def candidate_parcels(
@@ -77,16 +75,23 @@ def candidate_parcels(
     yield pack(earliest, earliest["high"].to_numpy(), buckets, UNDECIDED)
 
 
-def remove_later_windows(documents: Documents, parcels: DataFrame, length: int) -> DataFrame:
+def remove_later_windows(
+    documents: Documents, parcels: DataFrame, length: int, buckets: int
+) -> DataFrame:
     """Decide the candidates among ``parcels``, and cut all later windows out of the documents."""
+
+    def decide_windows(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for bucket in unpack(batches):
+            held = []
+            for _, role, windows in bucket:
+                if role == UNDECIDED:
+                    earliest, windows = _sort_out(pa.concat_batches([*held, windows]))
+                    held = [earliest]
+                yield to_documents(windows.select(["rank", "key", "start"]), buckets)
+
     rank, key, starts = map(unique_name, ("rank", "key", "starts"))
-    later = (
-        ship(parcels)
-        .mapInArrow(_decide_windows, "rank long, key long, start array<int>")
-        .groupBy("rank", "key")
-        .agg(F.sort_array(F.flatten(F.collect_set("start"))))
-        .toDF(rank, key, starts)
-    )
+    decided = ship(parcels).mapInArrow(decide_windows, PLACE_PARCELS)
+    later = by_document(decided).toDF(rank, key, starts)
     same_document = (documents.rank == F.col(rank)) & (documents.key == F.col(key))
     marked = documents.rows.join(stage(later, "later_windows"), same_document, "left")
     return with_computed(
@@ -107,16 +112,6 @@ def _sort_out(windows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     return earliest.take(np.sort(once)), windows.select(["rank", "key", "start"]).filter(later)
 
 
-def _decide_windows(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for bucket in unpack(batches):
-        held = []
-        for _, role, windows in bucket:
-            if role == UNDECIDED:
-                earliest, windows = _sort_out(pa.concat_batches([*held, windows]))
-                held = [earliest]
-            yield by_document(windows.select(["rank", "key", "start"]), "start")
-
-
 def _cut(texts: pa.Array, later_starts: pa.ListArray, length: int) -> list[pa.Array]:
     kept, counts, spans = [], [], []
     for text, starts in zip(utf8(texts), later_starts):

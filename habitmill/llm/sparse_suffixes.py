@@ -82,7 +82,7 @@ def remove_repeated_passages(
         .sortWithinPartitions("block", "suffix")
         .mapInArrow(compare_neighbours, WINDOW_PARCELS)
     )
-    return remove_later_windows(documents, matches, min_words)
+    return remove_later_windows(documents, matches, min_words, buckets)
 
 
 def _minimisers(part: pa.RecordBatch, window_words: int, opening_words: int) -> pa.RecordBatch:

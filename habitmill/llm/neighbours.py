@@ -137,18 +137,19 @@ def build_graph(
     strangers = _random_meetings(nodes, degree).selectExpr(
         "*", "true AS fresh", "float('inf') AS worst"
     )
-    edges = stage(_nearest(_offers(strangers, degree), degree), "edges")
+    graph = stage(_nearest(nodes, _offers(strangers, degree), degree), "graph")
     # The best of the random edges are long ones, and let a search leave a tight cluster.
-    shortcuts = edges.where(F.col("place") <= SHORTCUTS).select("node", "neighbour")
+    shortcuts = graph.select("node", F.explode(F.slice("edges.neighbour", 1, SHORTCUTS)))
 
     for _ in range(max_passes):
+        edges = _edges(graph)
         if (edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) <= settled_share:
             break
-        offers = _offers(_meetings(edges, nodes, degree), OFFERS_PER_MEETING)
-        known = edges.select("node", "neighbour", "apart", F.lit(False))
-        edges = stage(_nearest(offers.union(known), degree), "edges")
+        offers = _offers(_meetings(graph, degree), OFFERS_PER_MEETING)
+        known = edges.withColumn("fresh", F.lit(False))
+        graph = stage(_nearest(nodes, offers.unionByName(known), degree), "graph")
 
-    links = _both_ways(edges, 2 * degree).select("node", "neighbour").union(shortcuts)
+    links = _both_ways(graph, 2 * degree).select("node", "neighbour").union(shortcuts)
     links = links.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
     return NeighbourGraph(nodes, rows.select("node", "id").distinct(), stage(links, "links"))
 
@@ -178,21 +179,22 @@ def _random_meetings(nodes: DataFrame, degree: int) -> DataFrame:
     return dealt.select(F.explode(F.array(*deals)).alias("meeting"), "node", "vector")
 
 
-def _both_ways(edges: DataFrame, most_inward: int) -> DataFrame:
-    """Each node's edges, and the shortest of those that point to it, turned round."""
-    outward = edges.select("node", "neighbour", "apart", "fresh")
-    inward = outward.toDF("neighbour", "node", "apart", "fresh")
-    return outward.unionByName(
+def _edges(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.inline("edges")).select("node", "neighbour", "apart", "fresh")
+
+
+def _both_ways(graph: DataFrame, most_inward: int) -> DataFrame:
+    """Each node's edges, and the shortest of those that point to it, turned about."""
+    inward = _edges(graph).toDF("neighbour", "node", "apart", "fresh")
+    return _edges(graph).unionByName(
         _best(inward, ["node"], ["apart", "neighbour"], most_inward).drop("place")
     )
 
 
-def _meetings(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+def _meetings(graph: DataFrame, degree: int) -> DataFrame:
     """Each node's neighbours with their vectors, and the distance that each would like to beat."""
-    full = F.when(F.max("place") >= degree, F.max("apart")).otherwise(float("inf"))
-    worst = edges.groupBy("node").agg(full.cast("float").alias("worst"))
-    guests = _both_ways(edges, degree).selectExpr("node AS meeting", "neighbour AS node", "fresh")
-    return guests.join(stage(nodes.join(worst, "node"), "standards"), "node")
+    guests = _both_ways(graph, degree).selectExpr("node AS meeting", "neighbour AS node", "fresh")
+    return guests.join(graph.drop("edges"), "node")
 
 
 def _offers(meetings: DataFrame, count: int) -> DataFrame:
@@ -239,8 +241,18 @@ def _introduce(guests: pa.RecordBatch, count: int) -> pa.RecordBatch:
     )
 
 
-def _nearest(offers: DataFrame, degree: int) -> DataFrame:
-    """Each node's ``degree`` best edges. One that was known before is not ``fresh``."""
-    best = _best(offers, ["node"], ["apart", "neighbour"], degree, F.dense_rank())
-    smallest = (F.min(name).alias(name) for name in ("apart", "fresh", "place"))
-    return best.groupBy("node", "neighbour").agg(*smallest)
+def _nearest(nodes: DataFrame, offers: DataFrame, degree: int) -> DataFrame:
+    """The nodes with their ``degree`` best ``edges``, and the length of the ``worst`` of them.
+
+    An edge that was known before is not ``fresh``, however often it is offered again.
+    """
+    edges = F.sort_array(F.collect_list(F.struct("apart", "neighbour", "fresh")))
+    worst = F.when(F.count("*") >= degree, F.max("apart")).otherwise(float("inf"))
+    return (
+        _best(offers, ["node"], ["apart", "neighbour"], degree, F.dense_rank())
+        .groupBy("node", "neighbour")
+        .agg(F.min("apart").alias("apart"), F.min("fresh").alias("fresh"))
+        .groupBy("node")
+        .agg(edges.alias("edges"), worst.cast("float").alias("worst"))
+        .join(nodes, "node")
+    )

@@ -21,3 +21,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _open(spark, folder)
     file_system.mkdirs(location)
+
+
+def partition_folders(spark: SparkSession, root: str, levels: int) -> list[str]:
+    """The folders ``column=value`` under ``root``, ``levels`` deep, as paths from ``root``."""
+    found = [""]
+    for _ in range(levels):
+        found = [f"{p}/{name}" for p in found for name in entries(spark, root + p) if "=" in name]
+    return [path.lstrip("/") for path in found]

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.functions.expressions import quoted
-from habitmill.sinks.tables import Store, Table
+from habitmill.functions.expressions import one_of, quoted
+from habitmill.sinks.tables import Store, Table, partition_values
 
 BATCH = "batch_id"
+MAX_OPEN_BATCHES = 64
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("int"))
 
 
 class KeyedTable:
@@ -22,13 +23,20 @@ class KeyedTable:
 
     Each upsert stores its rows as one new partition of ``<name>_changes``, which appears whole or
     not at all. A key's row in the highest batch is the current one, and the view ``<name>`` shows
-    just those. ``compact`` keeps reading cheap.
+    just those, without the writer's own columns, whose names begin with an underscore. Every
+    ``MAX_OPEN_BATCHES`` upserts the batches are folded into ``<name>_compacted``, so neither
+    reading nor writing goes through more of them than that. It takes one writer at a time.
+
+    Args:
+        sorted_by: One of the keys, never null and with few values, such as a day. Files are sorted
+            by it, so that a lookup can skip all but the values it asks for.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str]):
+    def __init__(self, store: Store, name: str, keys: Sequence[str], sorted_by: str | None = None):
         self.spark = store.spark
         self.name = store.table(name).name
         self.keys = list(keys)
+        self.sorted_by = sorted_by
         self._changes = store.table(f"{name}_changes")
         self._compacted = store.table(f"{name}_compacted")
 
@@ -37,20 +45,28 @@ class KeyedTable:
 
     def latest_batch(self) -> int:
         """The id of the last batch that had rows, or -1."""
-        return _last_batch(self._changes)
+        return max(_batches(self._changes), default=-1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         if not self.exists():
             raise LookupError(f"nothing has been written to {self.name} yet")
-        return self.spark.sql(self._current_rows())
+        return self.spark.sql(self._shown_rows())
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The whole current rows that match ``wanted``, whose columns are some of the keys.
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some of the keys."""
-        return self.read().join(wanted, wanted.columns, "left_semi")
+        Args:
+            before: Look at the table as this batch found it, so that a replay sees the same.
+        """
+        among = "true" if before is None else f"{BATCH} < {before}"
+        if self.sorted_by in wanted.columns:
+            values = [value for (value,) in wanted.select(self.sorted_by).distinct().collect()]
+            among += f" AND {one_of(quoted(self.sorted_by), values)}"
+        return self.spark.sql(self._current_rows(among)).join(wanted, wanted.columns, "left_semi")
 
     def changed_in(self, batch_id: int) -> DataFrame:
-        """The rows that one batch inserted or updated."""
+        """The rows that a batch inserted or updated, until it is compacted."""
         return self._changes.read().where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -60,7 +76,8 @@ class KeyedTable:
             batch_id: By default the next. A stream passes its own, so that a batch that is
                 replayed after a failure takes the place of its first attempt.
         """
-        latest = self.latest_batch()
+        open_batches = _batches(self._changes)
+        latest = max(open_batches, default=-1)
         if batch_id is None:
             batch_id = latest + 1
         elif batch_id < latest:
@@ -68,31 +85,50 @@ class KeyedTable:
                 f"{self.name} is at batch {latest} and can't go back to {batch_id}; "
                 "a stream that starts afresh needs a new table"
             )
+        if self.sorted_by:
+            changes = changes.sortWithinPartitions(self.sorted_by)
         self._changes.replace(with_batch_id(changes, batch_id), BATCH, [batch_id])
-        if not self.spark.catalog.tableExists(self.name):
+        if len(open_batches) >= MAX_OPEN_BATCHES:
+            self.compact()
+        elif not self.spark.catalog.tableExists(self.name):
             self._declare_view()
 
     def compact(self) -> None:
-        """Store the outcome of the batches so far, so that reading need not go through them again.
+        """Fold the batches so far into one, and take them out of the catalog.
 
-        This writes every key, so run it on a schedule that suits the table's size. It can run
-        beside a stream: the latest batch, which might still be replayed, is left out.
+        This writes every key. The latest batch, which might still be replayed, is left out.
         """
         settled = self.latest_batch() - 1
-        if settled > _last_batch(self._compacted):
+        if settled > max(_batches(self._compacted), default=-1):
             current = self.spark.sql(self._current_rows(among=f"{BATCH} <= {settled}"))
+            if self.sorted_by:
+                gathered = current.hint("rebalance", self.sorted_by)
+                current = gathered.sortWithinPartitions(self.sorted_by)
             self._compacted.replace(with_batch_id(current, settled), BATCH, [settled])
             self._declare_view()
+        for table, last in ((self._changes, settled), (self._compacted, settled - 1)):
+            table.retire(name for batch, name in _batches(table).items() if batch <= last)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replayed and of compacted batches, for a retention job to expire."""
+        return [*self._changes.superseded_folders(), *self._compacted.superseded_folders()]
 
     def _declare_view(self) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows()}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._shown_rows()}")
+
+    def _shown_rows(self) -> str:
+        columns = self.spark.table(self._changes.name).drop(BATCH).columns
+        shown = ", ".join(quoted(name) for name in columns if not name.startswith("_"))
+        return f"SELECT {shown} FROM ({self._current_rows()})"
 
     def _current_rows(self, among: str = "true") -> str:
-        """SQL for each key's newest row, from the last compaction and the batches after it."""
-        base = _last_batch(self._compacted)
-        versions = f"SELECT * FROM {self._changes.name} WHERE {BATCH} > {base} AND {among}"
-        if base >= 0:
-            versions += f" UNION ALL SELECT * FROM {self._compacted.name} WHERE {BATCH} = {base}"
+        """SQL for each key's newest row. It stays right if another compaction comes in between."""
+        if not self._compacted.exists():
+            self._compacted.create(self.spark.table(self._changes.name).schema, BATCH)
+        base = max(_batches(self._compacted), default=-1)
+        versions = f"""
+            SELECT * FROM {self._changes.name} WHERE {BATCH} > {base} AND {among}
+            UNION ALL SELECT * FROM {self._compacted.name} WHERE {BATCH} >= {base} AND {among}"""
         newest_first = f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {BATCH} DESC"
         return f"""
             SELECT * EXCEPT ({BATCH}, recency_rank)
@@ -100,5 +136,5 @@ class KeyedTable:
             WHERE recency_rank = 1"""
 
 
-def _last_batch(table: Table) -> int:
-    return max(map(int, table.partitions()), default=-1)
+def _batches(table: Table) -> dict[int, str]:
+    return {int(partition_values(name)[BATCH]): name for name in table.partitions()}

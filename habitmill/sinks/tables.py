@@ -9,18 +9,26 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import count
+from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from habitmill.functions.expressions import literal, one_of, quoted
-from habitmill.runtime import scratch_path
-from habitmill.sinks.folders import entries, make_folder
+from habitmill.runtime import materialise, scratch_path, unique_name
+from habitmill.sinks.folders import entries, make_folder, partition_folders
 
-_REVISION = "revision-"
+REVISION = "revision-"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The formats whose files say what columns they hold, so that old and new files can be mixed.
+REPLACEABLE_FORMATS = ("parquet", "orc")
+
+Columns = str | Sequence[str] | None
 
 
 class TableSchemaError(ValueError):
@@ -28,23 +36,23 @@ class TableSchemaError(ValueError):
 
 
 class Table:
-    """A table in the session's catalog, which is created by the first write.
+    """A table in the session's catalog, which is created by the first write if it is not there.
 
-    It may be partitioned by one date or number, and takes one writer at a time.
+    It takes one writer at a time.
 
     Args:
         name: The table's name, with its database.
-        folder: Where its files go. A catalog that lasts only for one session learns of the table
-            again from there.
+        home: Where a new table's files go. If a dropped table has left files there, it gets a
+            numbered folder beside that one.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    def __init__(self, spark: SparkSession, name: str, home: str):
         self.spark = spark
         self.name = name
-        self.folder = folder
+        self.home = home
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name) or self._register_folder()
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
         """The table's rows as of now, including what other sessions have written."""
@@ -52,27 +60,53 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def partitions(self) -> set[str]:
-        """The values of the table's partition column, as text; none if there is no table yet."""
+    def beside(self, suffix: str) -> Table:
+        """The table of the same database whose name has this suffix."""
+        name = f"{self.name[:-1]}{suffix}`" if self.name.endswith("`") else self.name + suffix
+        return Table(self.spark, name, self.home + suffix)
+
+    @property
+    def folder(self) -> str:
+        """The folder that holds the table's files and revisions."""
+        return re.sub(rf"/{REVISION}[^/]*$", "", self._described()["location"])
+
+    def partition_columns(self) -> list[str]:
+        return self._described().get("partition_columns", [])
+
+    def partitions(self, **fixed: date | int | str) -> set[str]:
+        """The partitions with these values, named like their folders; none without a table."""
         if not self.exists():
             return set()
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {spec.partition("=")[2] for (spec,) in specs}
+        among = _spec((name, str(value)) for name, value in fixed.items()) if fixed else ""
+        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {among}").collect()}
+
+    def create(self, schema: StructType, partition_by: Columns, folder: str | None = None) -> None:
+        """Declare a Parquet table, by default an empty one in a folder that no table has used."""
+        folder, columns = folder or self._new_folder(), _listed(partition_by)
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, columns))})" if columns else ""
+        make_folder(self.spark, folder)
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({_ddl(schema)}) USING parquet {partitioning} "
+            f"LOCATION {literal(folder)}"
+        )
 
-    def append(
-        self, rows: DataFrame, partition_by: str | None = None, evolve: bool = False
-    ) -> None:
+    def append(self, rows: DataFrame, partition_by: Columns = None, evolve: bool = False) -> None:
         """Add ``rows``, matching columns by name. A rerun adds them again.
 
         Args:
-            partition_by: The partition column, should the table have to be created.
+            partition_by: The partition columns, should the table have to be created.
             evolve: Whether the table gains the columns it lacks, and takes null for those that
                 the batch lacks. Otherwise both must have the same columns.
 
         Raises:
             TableSchemaError: if the columns differ and may not, or a column's type differs.
         """
-        self._admit(rows.schema, partition_by, evolve)
+        if not self.exists():
+            self.create(rows.schema, partition_by)
+        if new := self._new_columns(rows.schema, evolve):
+            # The batch is computed first, so that a job that fails leaves no columns behind.
+            rows = materialise(rows, "wider_batch")
+            self._add_columns(new)
         offered, columns = _by_name(rows.schema), self.spark.table(self.name).schema
         in_order = (quoted(f.name) if f.name.lower() in offered else _null(f) for f in columns)
         rows.selectExpr(*in_order).write.insertInto(self.name)
@@ -80,62 +114,133 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
-        partition_by: str,
+        partition_by: Columns,
         values: Sequence[date | int] | None = None,
         evolve: bool = False,
     ) -> None:
         """Replace some partitions and keep all others. Repeating this changes nothing.
 
         Args:
-            values: The partitions to replace. Those for which ``rows`` has nothing end up empty,
-                and rows for any other are ignored. By default, the partitions that ``rows`` has.
+            values: With one partition column, the partitions to replace. Those for which ``rows``
+                has nothing end up empty, and rows for any other are ignored. By default, the
+                partitions that ``rows`` has.
             evolve: As for ``append``.
+
+        Raises:
+            TableSchemaError: as for ``append``, and if the table has other partition columns, has
+                buckets, or is neither Parquet nor ORC.
         """
-        self._require_partitioning([partition_by])
-        stored = self.partitions()
-        self._admit(rows.schema, partition_by, evolve)
+        columns = _listed(partition_by)
         if values is not None:
-            rows = rows.where(one_of(quoted(partition_by), values))
-        revision = self._next_revision()
-        rows.write.partitionBy(partition_by).parquet(revision)
-        for value in stored.intersection(map(str, values or ())):
-            make_folder(self.spark, f"{revision}/{partition_by}={value}")
-        self._point_at(self._partition_folders([revision]), stored)
-
-    def replace_all(self, rows: DataFrame) -> None:
+            [column] = columns
+            rows = rows.where(one_of(quoted(column), values))
+        revision = self._write_revision(rows, columns, evolve)
+        stored = self.partitions(**dict(zip(columns, values)) if len(values or ()) == 1 else {})
+        for emptied in stored.intersection(f"{columns[0]}={value}" for value in values or ()):
+            make_folder(self.spark, f"{revision}/{emptied}")
+        self.point_at(revision, partition_folders(self.spark, revision, len(columns)), stored)
+
+    def replace_all(self, rows: DataFrame, evolve: bool = False) -> None:
         """Replace the rows of a table that has no partitions."""
-        self._require_partitioning([])
-        self._admit(rows.schema, None, evolve=False)
-        revision = self._next_revision()
-        rows.write.parquet(revision)
+        revision = self._write_revision(rows, [], evolve)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(revision)}")
 
-    def superseded_folders(self) -> list[str]:
-        """The folders whose rows have since been replaced, for a retention job to expire."""
-        revisions = self._finished_revisions()
-        roots = [self.folder, *revisions]
-        newest = set(self._partition_folders(roots).values())
-        written = {path for root in roots for path in self._partition_folders([root]).values()}
-        replaced = written - newest if written else set(revisions[:-1])
-        if not replaced or not self.exists():
-            return []
-        # After a stop between a write and its announcement, the catalog still reads the old rows.
-        in_use = {_tail(file.rpartition("/")[0]) for file in self.read().inputFiles()}
-        return sorted(folder for folder in replaced if _tail(folder) not in in_use)
-
-    def _require_partitioning(self, columns: list[str]) -> None:
-        if not self.exists():
+    def replace_dates(
+        self, rows: DataFrame, day: str, dates: Sequence[date], evolve: bool = False
+    ) -> None:
+        """``replace`` by ``day``. An existing table without partitions is rewritten instead."""
+        if not self.exists() or self.partition_columns():
+            self.replace(rows, day, dates, evolve)
             return
-        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        found = described.get("partition_columns", [])
-        if found != columns:
-            raise TableSchemaError(f"{self.name} is partitioned by {found}, not by {columns}")
+        self._new_columns(rows.schema, evolve)
+        due = one_of(quoted(day), dates)
+        others = self.read().where(f"({due}) IS NOT TRUE")
+        self.replace_all(others.unionByName(rows.where(due), allowMissingColumns=True), evolve)
 
-    def _admit(self, schema: StructType, partition_by: str | None, evolve: bool) -> None:
-        """Create or widen the table for a batch with this schema, or refuse the batch."""
-        if not self.exists():
-            self._create(schema, partition_by, self.folder)
+    def point_at(self, root: str, partitions: Iterable[str], stored: set[str]) -> None:
+        """Make partitions read from their folders under ``root``, adding those not ``stored``."""
+        additions = []
+        for partition in partitions:
+            location = f"LOCATION {literal(f'{root}/{partition}')}"
+            if partition in stored:
+                self.spark.sql(f"ALTER TABLE {self.name} {_spec_of(partition)} SET {location}")
+            else:
+                additions.append(f"{_spec_of(partition)} {location}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
+
+    def retire(self, partitions: Iterable[str]) -> None:
+        """Take the rows of these partitions out of the table, and leave their files."""
+        if not (partitions := set(partitions)):
             return
+        if self._described()["type"] != "EXTERNAL":
+            # The catalog deletes the folder of a partition that it manages, so it gets an empty one.
+            empty = scratch_path(self.spark, "retired")
+            for partition in partitions:
+                make_folder(self.spark, f"{empty}/{partition}")
+            self.point_at(empty, partitions, stored=partitions)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(_spec_of, partitions))}")
+
+    def superseded_files(self, writer_idle: bool = False) -> list[str]:
+        """The files in the table's folder that it no longer reads.
+
+        The newest revision may be about to be announced, and is left out unless ``writer_idle``.
+        """
+        if not self.exists():
+            return []
+        folder = self.folder
+        pending = [] if writer_idle else revisions(self.spark, folder)[-1:]
+        stored = self.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        in_use = {urlsplit(file).path for file in self.read().inputFiles()}
+        return sorted(
+            unquote(file)
+            for file in stored.inputFiles()
+            if urlsplit(file).path not in in_use and not any(name in file for name in pending)
+        )
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows have all been replaced, for a retention job to expire."""
+        if not (files := self.superseded_files()):
+            return []
+        folder = self.folder
+        inside = (urlsplit(file).path.removeprefix(urlsplit(folder).path) for file in files)
+        return sorted({folder + path.rpartition("/")[0] for path in inside} - {folder})
+
+    def candidate_folders(self) -> Iterator[str]:
+        """The folders that successive tables of this name use."""
+        return (self.home if number == 1 else f"{self.home}-{number}" for number in count(1))
+
+    def _new_folder(self) -> str:
+        return next(path for path in self.candidate_folders() if not entries(self.spark, path))
+
+    def _described(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+
+    def _write_revision(self, rows: DataFrame, partition_by: list[str], evolve: bool) -> str:
+        """Write the files, and only then create or widen the table for them."""
+        exists = self.exists()
+        file_format = self._replaceable_format(partition_by) if exists else "parquet"
+        new = self._new_columns(rows.schema, evolve) if exists else []
+        folder = self.folder if exists else self._new_folder()
+        revision = f"{folder}/{unique_name(f'{REVISION}{time.time_ns()}')}"
+        rows.write.format(file_format).partitionBy(*partition_by).save(revision)
+        if not exists:
+            self.create(rows.schema, partition_by, folder if partition_by else revision)
+        elif new:
+            self._add_columns(new)
+        return revision
+
+    def _replaceable_format(self, partition_by: list[str]) -> str:
+        described = self._described()
+        found, file_format = described.get("partition_columns", []), described.get("provider", "")
+        if found != partition_by:
+            raise TableSchemaError(f"{self.name} is partitioned by {found}, not by {partition_by}")
+        if file_format.lower() not in REPLACEABLE_FORMATS or described.get("num_buckets"):
+            raise TableSchemaError(f"{self.name} has to be Parquet or ORC, without buckets")
+        return file_format
+
+    def _new_columns(self, schema: StructType, evolve: bool) -> list[StructField]:
+        """The columns that the table needs for a batch with this schema, unless it refuses it."""
         offered, stored = _by_name(schema), _by_name(self.spark.table(self.name).schema)
         new = [field for name, field in offered.items() if name not in stored]
         absent = [field for name, field in stored.items() if name not in offered]
@@ -149,71 +254,10 @@ class Table:
             problems += [f"{field.name} is missing" for field in absent]
         if problems:
             raise TableSchemaError(f"the batch does not fit {self.name}: " + "; ".join(problems))
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(new)})")
+        return new
 
-    def _create(self, schema: StructType, partition_by: str | None, location: str) -> None:
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        make_folder(self.spark, location)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({_ddl(schema)}) USING parquet {partitioning} "
-            f"LOCATION {literal(location)}"
-        )
-
-    def _point_at(self, folders: Mapping[tuple[str, str], str], stored: set[str]) -> None:
-        """Make each partition read from its folder, adding those that are not ``stored`` yet."""
-        additions = []
-        for (column, value), folder in folders.items():
-            partition = f"PARTITION ({quoted(column)} = {literal(value)})"
-            location = f"LOCATION {literal(folder)}"
-            if value in stored:
-                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
-            else:
-                additions.append(f"{partition} {location}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
-
-    def _revisions(self) -> list[str]:
-        return [name for name in entries(self.spark, self.folder) if name.startswith(_REVISION)]
-
-    def _next_revision(self) -> str:
-        latest = max((int(name.removeprefix(_REVISION)) for name in self._revisions()), default=0)
-        return f"{self.folder}/{_REVISION}{latest + 1:08}"
-
-    def _finished_revisions(self) -> list[str]:
-        paths = (f"{self.folder}/{name}" for name in self._revisions())
-        return [path for path in paths if "_SUCCESS" in entries(self.spark, path)]
-
-    def _partition_folders(self, roots: Sequence[str]) -> dict[tuple[str, str], str]:
-        """Each partition's folder by column and value, from the last of ``roots`` that has one."""
-        return {
-            tuple(name.split("=", 1)): f"{root}/{name}"
-            for root in roots
-            for name in entries(self.spark, root)
-            if "=" in name
-        }
-
-    def _register_folder(self) -> bool:
-        """Declare the table that an earlier session left in the folder, if it ever had rows."""
-        if not entries(self.spark, self.folder):
-            return False
-        roots = [self.folder, *self._finished_revisions()]
-        folders = self._partition_folders(roots)
-        try:
-            reader = self.spark.read.option("mergeSchema", True)
-            schema = reader.parquet(*(folders.values() or roots[-1:])).schema
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        if not folders:
-            self._create(schema, None, roots[-1])
-            return True
-        column, value = min(folders)
-        partition_type = LongType() if re.fullmatch(r"-?\d+", value) else DateType()
-        self._create(schema.add(column, partition_type), column, self.folder)
-        self._point_at(folders, stored=set())
-        return True
+    def _add_columns(self, fields: Sequence[StructField]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(fields)})")
 
 
 class Store:
@@ -241,6 +285,9 @@ class Store:
         return cls(spark, location.rpartition("/")[2], location)
 
     def table(self, name: str) -> Table:
+        """A table of this store or, if the name has a database in it, exactly that table."""
+        if "." in name:
+            return catalog_table(self.spark, name)
         name = (self.prefix + name).lower()
         return Table(self.spark, f"{self.database}.{quoted(name)}", self.path(name))
 
@@ -255,9 +302,28 @@ def catalog_table(spark: SparkSession, name: str) -> Table:
     return Store(spark, database or spark.catalog.currentDatabase()).table(table)
 
 
-def _tail(folder: str) -> tuple[str, ...]:
-    """What tells a table's folders apart, however their scheme is spelt."""
-    return tuple(folder.split("/")[-2:])
+def revisions(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a table's revisions, oldest first."""
+    return [name for name in entries(spark, folder) if name.startswith(REVISION)]
+
+
+def partition_values(partition: str) -> dict[str, str | None]:
+    """The values in a partition's name, by column."""
+    levels = (map(unquote, level.split("=")) for level in partition.split("/"))
+    return {name: None if value == NULL_PARTITION else value for name, value in levels}
+
+
+def _spec_of(partition: str) -> str:
+    return _spec(partition_values(partition).items())
+
+
+def _spec(values: Iterable[tuple[str, str | None]]) -> str:
+    pairs = (f"{quoted(name)} = {'NULL' if v is None else literal(v)}" for name, v in values)
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _listed(columns: Columns) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns or ())
 
 
 def _by_name(schema: StructType) -> dict[str, StructField]:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from habitmill import KeyedTable, Store, TableSchemaError
 from habitmill.plans.corrections import keep_newest
 from habitmill.runtime import unique_name
+from habitmill.sinks import keyed
+from habitmill.sinks.recovery import recover_tables
 from habitmill.sinks.tables import catalog_table
 from tests.rows import day
 from tests.support import physical_plan
@@ -30,8 +32,8 @@ def contents(table, *columns):
 
 
 def reopened(store: Store) -> Store:
-    """The store as a new session with an empty catalog would find it."""
-    return Store(store.spark, unique_name("reopened"), store.location)
+    """The store as a new session with an empty catalog would recover it."""
+    return recover_tables(Store(store.spark, unique_name("reopened"), store.location))
 
 
 def test_an_evolving_table_gains_columns_and_pads_batches(spark, store):
@@ -115,7 +117,7 @@ def test_rows_that_are_still_read_are_not_listed_as_superseded(spark, store, mon
     table = store.table("history")
     table.replace(batch(spark, (0, "'a', 1")), "anchor")
     with monkeypatch.context() as stopped:
-        stopped.setattr(table, "_point_at", lambda *_: None)
+        stopped.setattr(table, "point_at", lambda *_: None)
         table.replace(batch(spark, (0, "'a', 2")), "anchor")
     assert (contents(table), table.superseded_folders()) == ([(day(0), 1)], [])
     table.replace(batch(spark, (0, "'a', 2")), "anchor")
@@ -174,3 +176,68 @@ def test_the_newest_version_wins_and_a_stopped_merge_changes_nothing(spark, stor
         keep_newest(table, failing(batch(spark, (14, "'a', 3"))), "anchor")
     keep_newest(table, batch(spark, (14, "'c', 4")), "anchor")
     assert contents(table, "user_id", "n") == [("a", 1), ("b", 1), ("c", 4)]
+
+
+def test_a_dropped_table_stays_dropped(spark, store):
+    table = store.table("history")
+    table.append(batch(spark, (0, "'a', 1")), "anchor")
+    spark.sql(f"DROP TABLE {table.name}")
+    assert not table.exists()
+    table.append(batch(spark, (0, "'b', 'x'"), columns="user_id, other"), "anchor")
+    assert contents(table, "user_id", "other") == [("b", "x")]
+    assert contents(reopened(store).table("history"), "user_id", "other") == [("b", "x")]
+
+
+@pytest.mark.parametrize("partition_by", [["anchor"], []])
+def test_an_orc_table_made_elsewhere_keeps_its_format_and_history(spark, store, partition_by):
+    name = f"{store.database}.history"
+    old = batch(spark, (0, "'a', 1"), (1, "'a', 1"))
+    old.write.format("orc").partitionBy(*partition_by).saveAsTable(name)
+    wider = batch(spark, (1, "'a', 2, 5"), (2, "'a', 2, 5"), columns="user_id, n, extra")
+    for _ in range(2):
+        catalog_table(spark, name).replace_dates(wider, "anchor", [day(1), day(2)], evolve=True)
+    rows = spark.table(name).select("anchor", "n", "extra")
+    assert sorted(rows.collect()) == [(day(0), 1, None), (day(1), 2, 5), (day(2), 2, 5)]
+    assert all(file.endswith(".orc") for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("layout", ["csv", "parquet CLUSTERED BY (user_id) INTO 2 BUCKETS"])
+def test_a_table_that_can_not_take_new_files_is_refused_first(spark, store, layout):
+    table = store.table("history")
+    columns = "user_id string, n int, anchor date"
+    spark.sql(f"CREATE TABLE {table.name} ({columns}) USING {layout} PARTITIONED BY (anchor)")
+    table.append(batch(spark, (0, "'a', 1")))
+    with pytest.raises(TableSchemaError, match="Parquet or ORC"):
+        table.replace(batch(spark, (0, "'a', 2")), "anchor", [day(0)])
+    assert contents(table) == [(day(0), 1)]
+
+
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_a_failed_widening_write_leaves_no_columns_behind(spark, store, write):
+    table = store.table("history")
+    table.append(batch(spark, (0, "'a', 1")), "anchor")
+    wider = failing(batch(spark, (0, "'a', 2, 5"), columns="user_id, n, extra"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        getattr(table, write)(wider, "anchor", evolve=True)
+    assert table.read().collect() == [("a", 1, day(0))]
+
+
+def test_retiring_a_managed_partition_deletes_no_file(spark, store, tmp_path):
+    table = store.table("managed")
+    batch(spark, (0, "'a', 1"), (1, "'a', 1")).write.partitionBy("anchor").saveAsTable(table.name)
+    files = set(tmp_path.rglob("*.parquet"))
+    table.retire(table.partitions(anchor=day(0)))
+    assert contents(table) == [(day(1), 1)] and files == set(tmp_path.rglob("*.parquet"))
+
+
+def test_many_batches_leave_only_a_few_to_read_or_list(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_OPEN_BATCHES", 3)
+    table, changes = KeyedTable(store, "current", ["user_id"]), store.table("current_changes")
+    table.upsert(batch(spark, (0, "'first', 0")))
+    planned_early = table.read()
+    for number in range(1, 10):
+        table.upsert(batch(spark, (0, f"'user {number % 2}', {number}")))
+        assert len(changes.partitions()) <= 3 and len(table.read().inputFiles()) <= 4
+    expected = [(day(0), "first", 0), (day(0), "user 0", 8), (day(0), "user 1", 9)]
+    assert sorted(table.read().collect()) == sorted(planned_early.collect()) == expected
+    assert len(table.superseded_folders()) == 9 + 2

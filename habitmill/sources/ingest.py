@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.functions.vocabulary import USER
+from habitmill.operators.reshape import constant_rows
 from habitmill.operators.totals import stack
 from habitmill.runtime import in_parallel
-from habitmill.sinks.tables import Store
+from habitmill.sinks.tables import Store, Table, partition_values
 from habitmill.sources.logs import Logs
 from habitmill.sources.schemas import LOG_SCHEMAS, SUBSCRIPTIONS, LogSchema, conform
 
 REJECTED_TABLE = "rejected_rows"
+LOADED_TABLE = "loaded_deliveries"
+DELIVERY = "delivery"
 
 
 def rejection_reason(log: LogSchema) -> Column:
@@ -28,26 +32,43 @@ def rejection_reason(log: LogSchema) -> Column:
     return reason.when(F.col(log.day_column).isNull(), "missing_day")
 
 
-def load_sources(logs: Logs, store: Store) -> Logs:
-    """Store the usable rows of all four logs, and the others in ``rejected_rows``.
+def load_sources(
+    logs: Logs,
+    store: Store,
+    delivery: int,
+    names: Collection[str] = tuple(LOG_SCHEMAS),
+    replace: Collection[str] = (),
+) -> Logs:
+    """Add one delivery's usable rows to the stored logs, and the others to ``rejected_rows``.
 
     All schemas are checked before anything is written. Activity logs are partitioned by the day
-    that features filter on, and a delivery replaces the days it has rows for, so it must hold
-    whole days. Subscriptions and rejected rows are replaced altogether; a rejected row is kept as
-    JSON, as it was delivered.
+    that features filter on and then by delivery, so late rows join their day and displace nothing.
+    A delivery that is offered again changes nothing, and one that was stopped midway is completed.
+    A rejected row is kept as JSON, as it was delivered.
+
+    Args:
+        delivery: A number that no other delivery of these logs has.
+        names: The logs that the delivery holds.
+        replace: Logs of which it holds whole days, or for subscriptions the whole table. What
+            other deliveries have stored for these is taken out.
 
     Returns the stored logs.
     """
-    logs.check(LOG_SCHEMAS)
-    rejected = stack(_rejected_rows(logs.delivered(name), log) for name, log in LOG_SCHEMAS.items())
-    writes = [_write_kept(logs[name], log, store) for name, log in LOG_SCHEMAS.items()]
-    writes.append(lambda: store.table(REJECTED_TABLE).replace_all(rejected))
-    in_parallel(store.spark, lambda write: write(), writes)
+    logs.check(names)
+    loaded = store.table(LOADED_TABLE)
+    finished = loaded.read().where(F.col(DELIVERY) == delivery).collect() if loaded.exists() else []
+    due = [LOG_SCHEMAS[name] for name in names if name not in {row.source for row in finished}]
+    if due:
+        writes = [partial(_write_kept, logs, log, store, delivery, replace) for log in due]
+        writes.append(partial(_write_rejected, logs, due, store, delivery))
+        in_parallel(store.spark, lambda write: write(), writes)
+        receipts = [{"source": log.name, DELIVERY: delivery} for log in due]
+        loaded.append(constant_rows(store.spark, receipts))
     return stored_logs(store)
 
 
 def stored_logs(store: Store) -> Logs:
-    """The logs that ``load_sources`` has put into ``store``."""
+    """The logs that ``load_sources`` has put into ``store``, each row with its ``delivery``."""
     return Logs(lambda name: store.table(name).read())
 
 
@@ -58,6 +79,7 @@ def load_report(store: Store) -> DataFrame:
         .read()
         .select(F.lit(name).alias("source"), F.col(log.day_column).alias("log_date"), USER)
         for name, log in LOG_SCHEMAS.items()
+        if store.table(name).exists()
     )
     rejected = store.table(REJECTED_TABLE).read().select("source", "log_date", "reason")
     return (
@@ -71,24 +93,30 @@ def load_report(store: Store) -> DataFrame:
     )
 
 
-def _write_kept(rows: DataFrame, log: LogSchema, store: Store) -> Callable[[], None]:
-    kept = rows.where(rejection_reason(log).isNull())
-    table = store.table(log.name)
-    if log is SUBSCRIPTIONS:
-        return lambda: table.replace_all(kept)
-    return lambda: table.replace(_gather_days(kept, log.day_column), log.day_column)
+def _write_kept(
+    logs: Logs, log: LogSchema, store: Store, delivery: int, replace: Collection[str]
+) -> None:
+    table, day = store.table(log.name), [] if log is SUBSCRIPTIONS else [log.day_column]
+    kept = logs[log.name].where(rejection_reason(log).isNull())
+    # Each day's rows come together and make few files. Adaptive execution splits the large days.
+    gathered = kept.hint("rebalance", *day).withColumn(DELIVERY, F.lit(delivery))
+    table.replace(gathered, [*day, DELIVERY])
+    if log.name in replace:
+        _retire_other_deliveries(table, log, delivery)
 
 
-def _gather_days(rows: DataFrame, day: str) -> DataFrame:
-    """Bring each day's rows together, so that a day makes few files, without sampling the log.
+def _retire_other_deliveries(table: Table, log: LogSchema, delivery: int) -> None:
+    """Take out what else is stored for the days that ``delivery`` has rows for."""
+    own = table.partitions(**{DELIVERY: delivery})
+    day_of = {name: partition_values(name).get(log.day_column) for name in table.partitions()}
+    delivered = {day_of[name] for name in own}
+    table.retire(name for name, day in day_of.items() if day in delivered and name not in own)
 
-    Adaptive execution splits the large days. It would also leave all the days of a small delivery
-    to a single task, so one with fewer input splits than there are cores is spread by hand.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, day)
-    return rows.hint("rebalance", day)
+
+def _write_rejected(logs: Logs, due: Collection[LogSchema], store: Store, delivery: int) -> None:
+    rejected = stack(_rejected_rows(logs.delivered(log.name), log) for log in due)
+    numbered = rejected.withColumn(DELIVERY, F.lit(delivery))
+    store.table(REJECTED_TABLE).replace(numbered, ["source", DELIVERY])
 
 
 def _rejected_rows(delivered: DataFrame, log: LogSchema) -> DataFrame:

@@ -9,7 +9,7 @@ from habitmill import Logs, SourceSchemaError
 from habitmill.features.rolling import rolling_engagement
 from habitmill.sources import ingest
 from habitmill.sources.schemas import MESSAGE_EVENTS, PLAYBACK, conform
-from tests.rows import ANA, TODAY, day, event, frame, message, play, subscription
+from tests.rows import ANA, TODAY, day, event, frame, logs_of, message, play, subscription
 from tests.support import by_key, physical_plan
 
 
@@ -48,7 +48,7 @@ def test_loading_keeps_usable_rows_and_explains_the_others(spark, store):
         message_events=frame(spark, "message_events", [message(-1, "email_open")]),
     )
     for _ in range(2):
-        stored = ingest.load_sources(logs, store)
+        stored = ingest.load_sources(logs, store, delivery=1)
     report = by_key(ingest.load_report(store), "source", "log_date")
     assert {key: row[2:] for key, row in report.items()} == {
         ("playback", day(-1)): (2, 1, 1),
@@ -67,3 +67,22 @@ def test_loading_keeps_usable_rows_and_explains_the_others(spark, store):
     plan = physical_plan(rolling_engagement(stored.playback, TODAY, 7))
     pruning = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert pruning and all("2024-01-22" in line and "2024-01-28" in line for line in pruning)
+
+
+def test_late_rows_join_their_day_and_a_repeated_delivery_changes_nothing(spark, store):
+    def load(delivery, *events, **options):
+        logs = logs_of(spark, app_events=events, subscriptions=[subscription(delivery)])
+        ingest.load_sources(logs, store, delivery, ["app_events", "subscriptions"], **options)
+        return sorted(row.event_type for row in store.table("app_events").read().collect())
+
+    load(1, event(0, "a"), event(0, "a"), event(0, "no user", None))
+    for _ in range(2):
+        stored = load(2, event(1, "b"), event(0, "late", late=1), event(None, "no day"))
+        assert stored == ["a", "a", "b", "late"]
+    rejected = by_key(store.table(ingest.REJECTED_TABLE).read(), "delivery", "reason")
+    assert set(rejected) == {(1, "missing_user"), (2, "missing_day")}
+    assert store.table("subscriptions").read().count() == 2
+
+    whole = load(3, event(0, "whole day"), replace=["app_events", "subscriptions"])
+    assert whole == ["b", "whole day"]
+    assert [row.dt for row in store.table("subscriptions").read().collect()] == [day(3)]

@@ -26,16 +26,9 @@ from habitmill.functions.expressions import one_of, quoted
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import PAID_END, SIGNUP, SUBSCRIPTION_DATES, USER
 from habitmill.operators import totals
-from habitmill.operators.intervals import (
-    FIRST_DAY,
-    LAST_DAY,
-    has_days,
-    in_span,
-    join_spans,
-    with_span,
-)
+from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, has_days, join_spans, with_span
 from habitmill.operators.ledger import counts_in_range, day_ledger
-from habitmill.operators.reshape import pack, unpack
+from habitmill.operators.reshape import Layout, melt, pack, unpack
 from habitmill.operators.skew import by_date
 from habitmill.runtime import materialise
 
@@ -75,6 +68,15 @@ class Activity:
     measures: Mapping[Grain, Measures]
     label_day: str | None = None
 
+    @property
+    def all_measures(self) -> Measures:
+        """The measures of both grains, each once."""
+        return list({m.name: m for measures in self.measures.values() for m in measures}.values())
+
+    def layout(self, labels: Mapping[Grain, list[str]]) -> Layout:
+        """The measures that a wide table shows for each of these periods."""
+        return {label: M.names(self.measures[grain]) for grain in labels for label in labels[grain]}
+
 
 def plays(playback: DataFrame) -> Activity:
     """Playback, with the standard engagement measures."""
@@ -165,18 +167,35 @@ class Cohort:
                 clustered by anchor date. What remains is a projection, so a write makes few files
                 per date without shuffling rows that are mostly zeros.
         """
-        require_at_least(1, horizon_days=self.horizon_days)
-        reach = {DAY: self.horizon_days, WEEK: self.horizon_days - 1}
-        packed = self._per_anchor(activity, reach)
+        keys = [USER, self.anchor]
+        packed = pack(self._per_anchor(activity), keys, "period", M.names(activity.all_measures))
         if staged or observed_periods:
-            one_date = self.anchor_dates is not None and len(self.anchor_dates) == 1
-            packed = materialise(packed if one_date else by_date(packed, self.anchor), "cells")
-        if observed_periods:
-            labels = _observed_labels(packed)
-        else:
-            labels = {grain: grain.labels(farthest) for grain, farthest in reach.items()}
-        layout = {label: M.names(activity.measures[g]) for g in reach for label in labels[g]}
-        return unpack(packed, [USER, self.anchor], layout, fill_zero=True)
+            packed = materialise(packed, "cells")
+            if self.anchor_dates is None or len(self.anchor_dates) > 1:
+                packed = materialise(by_date(packed, self.anchor), "cells_by_date")
+        labels = _observed_labels(packed) if observed_periods else self._labels
+        return unpack(packed, keys, activity.layout(labels), fill_zero=True)
+
+    def feature_names(self, activity: Activity) -> list[str]:
+        """The columns of ``table`` that are not keys."""
+        layout = activity.layout(self._labels)
+        return [f"{label}_{name}" for label, names in layout.items() for name in names]
+
+    def nonzero_cells(self, activity: Activity) -> DataFrame:
+        """The cells of ``table`` that are not 0, as ``feature`` and ``value``, never widened."""
+        cells = melt(self._per_anchor(activity), [USER, self.anchor, "period"]).where("value != 0")
+        named = cells.withColumn("feature", F.concat_ws("_", "period", "feature")).drop("period")
+        return named.where(one_of("feature", self.feature_names(activity)))
+
+    @property
+    def _reach(self) -> dict[Grain, int]:
+        """The greatest distance that each grain has in a wide table."""
+        require_at_least(1, horizon_days=self.horizon_days)
+        return {DAY: self.horizon_days, WEEK: self.horizon_days - 1}
+
+    @property
+    def _labels(self) -> dict[Grain, list[str]]:
+        return {grain: grain.labels(farthest) for grain, farthest in self._reach.items()}
 
     def _per_variant(self, activity: Activity, grain: Grain) -> DataFrame:
         measures = activity.measures[grain]
@@ -186,42 +205,46 @@ class Cohort:
         keys.append(f"period AS {grain.unit}s_{self.label_suffix}")
         return totals.finish(totals.repeat_rows(joined, "copies", measures), keys, measures)
 
-    def _per_anchor(self, activity: Activity, reach: Mapping[Grain, int]) -> DataFrame:
-        """Each user and anchor date's periods, added up over variants and packed into one row."""
-        measures = list({m.name: m for grain in reach for m in activity.measures[grain]}.values())
+    def _per_anchor(self, activity: Activity) -> DataFrame:
+        """Each user and anchor date's periods, added up over variants."""
+        measures = activity.all_measures
         over_variants = (
             F.expr(f"sum(({m.formula}) * {1 if m.additive else 'variants'}) AS {quoted(m.name)}")
             for m in measures
         )
-        cells = (
-            totals.repeat_rows(self._period_totals(activity, measures, reach), "copies", measures)
+        periods = self._period_totals(activity, measures, self._reach)
+        return (
+            totals.repeat_rows(periods, "copies", measures)
             .groupBy(USER, self.anchor, "period")
             .agg(*over_variants)
         )
-        return pack(cells, [USER, self.anchor], "period", M.names(measures))
 
     def _period_totals(
         self, activity: Activity, measures: Measures, reach: Mapping[Grain, int]
     ) -> DataFrame:
         """Totals per span and ``period``, for each grain up to the distance that ``reach`` gives.
 
-        Log rows are first filtered by the spans, then reduced, and only then paired with them, so
+        Log rows are filtered by the spans once, then reduced, and only then paired with them, so
         an account with thousands of subscription rows does not multiply its log rows.
         """
         rows, spans = self._rows_in_any_span(activity), self._spans()
+        keys, longest = [*spans.columns, "period"], max(grain.days for grain in reach)
+        periods = [self._period(activity, grain, farthest) for grain, farthest in reach.items()]
+
+        def labelled(reduced: DataFrame) -> DataFrame:
+            paired = join_spans(reduced, spans, activity.day, self.horizon_days + 1)
+            return paired.withColumn("period", F.explode(F.array(*periods))).dropna(subset="period")
+
         if activity.label_day:
             # The ledger knows one date per row; with two, values stay until their period is known.
             dated = [USER, activity.day, activity.label_day]
             parts = totals.condense(totals.contributions(rows, dated, measures), dated, measures)
-            paired = join_spans(parts, spans, activity.day, self.horizon_days + 1)
-            combine = totals.total
-        else:
-            ledger = day_ledger(rows, activity.day, measures, max(grain.days for grain in reach))
-            paired = ledger.join(spans, USER).where(in_span(activity.day))
-            combine = totals.add_up
-        periods = (self._period(activity, grain, farthest) for grain, farthest in reach.items())
-        labelled = paired.withColumn("period", F.explode(F.array(*periods)))
-        return combine(labelled.where("period IS NOT NULL"), [*spans.columns, "period"], measures)
+            return totals.total(labelled(parts), keys, measures)
+        days = labelled(day_ledger(rows, activity.day, measures, longest))
+        if longest == 1:
+            return days
+        # One shuffle serves this sum and those of a wide table. The horizon bounds its groups.
+        return totals.add_up(days.repartition(USER, self.anchor), keys, measures)
 
     def _period(self, activity: Activity, grain: Grain, farthest: int) -> Column:
         """The label under which a paired row counts at this grain, or null if it does not."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.functions.columns import has_user, total_minutes
@@ -18,6 +18,22 @@ def streak_column(horizon_weeks: int) -> str:
     return f"longest_streak_last{horizon_weeks}weeks"
 
 
+def habit_days(horizon_weeks: int) -> int:
+    """How far streak and recency look back: one day more than whole weeks, so 52 make a year."""
+    require_at_least(1, horizon_weeks=horizon_weeks)
+    return DAYS_PER_WEEK * horizon_weeks + 1
+
+
+def habit_columns(span: DateRange, horizon_weeks: int) -> dict[str, Column]:
+    """Streak and recency at ``snapshot_date``, from a calendar over ``span``; null without plays."""
+    days = habit_days(horizon_weeks)
+    seen = calendars.excerpt(span, f"{SNAPSHOT} - {days}", days)
+    return {
+        streak_column(horizon_weeks): F.nullifzero(calendars.longest_run(seen).cast("bigint")),
+        RECENCY: F.nullifzero(calendars.days_since_active(seen)),
+    }
+
+
 def play_habits(
     playback: DataFrame,
     snapshot_dates: Dates,
@@ -29,21 +45,14 @@ def play_habits(
     Both look back ``horizon_weeks`` weeks and one day, so 52 weeks make a full year. Streaks are
     cut at the edges of that range, and users without a play in it have no row.
     """
-    require_at_least(1, horizon_weeks=horizon_weeks)
     dates = as_dates(snapshot_dates)
-    days = DAYS_PER_WEEK * horizon_weeks + 1
-    span = DateRange.before(dates, days)
-    seen = calendars.excerpt(span, f"{SNAPSHOT} - {days}", days)
+    span = DateRange.before(dates, habit_days(horizon_weeks))
     return (
         calendars.activity_calendars(playback.where(has_user(id_prefix)), "dt", span)
         .withColumn(SNAPSHOT, F.explode(F.lit(dates)))
-        .where(calendars.is_active(seen))
-        .select(
-            USER,
-            SNAPSHOT,
-            calendars.longest_run(seen).cast("bigint").alias(streak_column(horizon_weeks)),
-            calendars.days_since_active(seen).alias(RECENCY),
-        )
+        .withColumns(habit_columns(span, horizon_weeks))
+        .dropna(subset=RECENCY)
+        .drop(calendars.CALENDAR)
     )
 
 

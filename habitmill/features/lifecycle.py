@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from habitmill.features import signals as S
 from habitmill.functions.columns import ratio_if_positive
 from habitmill.functions.vocabulary import PAID_END, SIGNUP, USER
-from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days, join_spans
+from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, join_spans
+from habitmill.operators.totals import stack
 from habitmill.sources.logs import Logs
 
 KEYS = [USER, SIGNUP, PAID_END]
@@ -34,9 +35,12 @@ def first_vs_last_weeks(logs: Logs, days: int = 28) -> DataFrame:
         for name, signal in signals.items()
     )
     daily = S.daily_signals(logs, list(signals.values()))
-    usage = attach_days(sides, daily, S.DAY).groupBy(*KEYS).agg(*per_side)
+    # The sides themselves are added, so that a subscription without plays keeps its row.
+    usage = stack([join_spans(daily, sides, S.DAY, days), sides]).groupBy(*KEYS).agg(*per_side)
+    covered = sides.select(USER, FIRST_DAY, LAST_DAY).distinct()
+    plays = join_spans(logs.playback, covered, "dt", days, "left_semi")
     titles = (
-        join_spans(_title_bitmaps(logs.playback), sides, "dt", days)
+        join_spans(_title_bitmaps(plays), sides, "dt", days)
         .groupBy(*KEYS, "word")
         .agg(*(F.expr(f"bit_or(if({rule}, bits, 0L)) AS {s}_bits") for s, rule in _SIDES.items()))
         .groupBy(*KEYS)

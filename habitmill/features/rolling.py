@@ -70,19 +70,18 @@ def multi_horizon_trend(
 def rolling_history(
     playback: DataFrame, horizon_days: int = 7, measures: Measures = HISTORY_MEASURES
 ) -> DataFrame:
-    """Play days and ``measures`` over H days, for every user and every date that has any.
-
-    H is at most 32. For longer horizons, give ``summarise_trailing`` the dates that are needed.
-    """
+    """Play days and ``measures`` over H days, for every user and every date that has any."""
     prefix = f"last{horizon_days}d_"
-    # A day's totals count in each window where the day's position is below their gap.
+    # A day's totals count in each window where the day's position is below their gap. Each play
+    # day has exactly one row with the full gap. A user's rows are bounded by the calendar.
     placed = (
         day_ledger(playback.where(has_user()), "dt", measures, horizon_days)
+        .repartition(USER)
         .selectExpr("*", f"explode(sequence(0, {GAP} - 1)) AS position")
         .withColumn(SNAPSHOT, F.expr(f"date_add(dt, {horizon_days} - position)"))
     )
     windows = placed.groupBy(USER, SNAPSHOT).agg(
-        F.expr(f"bigint(bit_count(bit_or(shiftleft(1L, position)))) AS {prefix}play_days"),
+        F.expr(f"count_if({GAP} = {horizon_days}) AS {prefix}play_days"),
         *totals.added([*totals.sum_totals(measures), *totals.value_totals(measures)]),
     )
     return totals.finish(

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.features.habits import play_habits
+from habitmill.features.habits import habit_columns, habit_days
 from habitmill.functions import measures as M
 from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, Dates, as_date, shift
+from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, Dates, as_date, as_dates
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS, USER
+from habitmill.operators import calendars, totals
 from habitmill.operators.reshape import widen
 from habitmill.operators.trailing import HORIZON, summarise_trailing
 
@@ -43,6 +44,16 @@ def week_number(snapshot_date: DateLike, day: str) -> Column:
     return F.ceil(age / DAYS_PER_WEEK).cast("int")
 
 
+def window_days(horizon_weeks: int, windows: Sequence[int] = SNAPSHOT_WEEKS) -> list[int]:
+    """The lengths in days of those ``windows`` that fit into the horizon, shortest first."""
+    return [DAYS_PER_WEEK * weeks for weeks in sorted(set(windows)) if weeks <= horizon_weeks]
+
+
+def label_windows(long: DataFrame, measures: Measures) -> DataFrame:
+    """Rows per user, date and ``horizon_days`` as the long rows of a snapshot."""
+    return long.select(*KEYS, window_label(f"{HORIZON} div {DAYS_PER_WEEK}"), *M.names(measures))
+
+
 def snapshot_features(
     rows: DataFrame,
     day: str,
@@ -53,10 +64,10 @@ def snapshot_features(
     windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """``measures`` of any log per user, snapshot date and ``weeks_before_snapshot``."""
-    horizons = [DAYS_PER_WEEK * weeks for weeks in windows if weeks <= horizon_weeks]
+    horizons = window_days(horizon_weeks, windows)
     members = rows.where(has_user(id_prefix) if horizons else F.lit(False))
     long = summarise_trailing(members, day, snapshot_dates, horizons or [1], measures)
-    return long.select(*KEYS, window_label(f"{HORIZON} div {DAYS_PER_WEEK}"), *M.names(measures))
+    return label_windows(long, measures)
 
 
 def snapshot_engagement(
@@ -64,10 +75,11 @@ def snapshot_engagement(
     snapshot_dates: Dates,
     horizon_weeks: int = 52,
     id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """How much, what and when each member played. ``distinct_daily_*`` cover the whole window."""
     return snapshot_features(
-        playback, "dt", ENGAGEMENT_MEASURES, snapshot_dates, horizon_weeks, id_prefix
+        playback, "dt", ENGAGEMENT_MEASURES, snapshot_dates, horizon_weeks, id_prefix, windows
     )
 
 
@@ -76,10 +88,11 @@ def snapshot_events(
     snapshot_dates: Dates,
     horizon_weeks: int = 52,
     id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """What each member did in the app, going by the device's date."""
     return snapshot_features(
-        app_events, "client_dt", EVENT_MEASURES, snapshot_dates, horizon_weeks, id_prefix
+        app_events, "client_dt", EVENT_MEASURES, snapshot_dates, horizon_weeks, id_prefix, windows
     )
 
 
@@ -88,10 +101,11 @@ def snapshot_messages(
     snapshot_dates: Dates,
     horizon_weeks: int = 52,
     id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """Each member's emails and push notifications."""
     return snapshot_features(
-        message_events, "dt", MESSAGE_MEASURES, snapshot_dates, horizon_weeks, id_prefix
+        message_events, "dt", MESSAGE_MEASURES, snapshot_dates, horizon_weeks, id_prefix, windows
     )
 
 
@@ -126,10 +140,14 @@ def widen_windows(
 ) -> DataFrame:
     """Long snapshot rows as columns ``last_<w>w_<measure>``, null for windows without rows."""
     measures = [name for name in long.columns if name not in (*KEYS, WINDOW)]
-    layout = {f"last_{weeks}w": measures for weeks in windows if weeks <= horizon_weeks}
-    if not layout:
+    return widen(long, KEYS, WINDOW, _window_layout(measures, horizon_weeks, windows))
+
+
+def _window_layout(names: list[str], horizon_weeks: int, windows: Sequence[int]) -> dict:
+    horizons = window_days(horizon_weeks, windows)
+    if not horizons:
         raise ValueError(f"no window fits into a horizon of {horizon_weeks} weeks")
-    return widen(long, KEYS, WINDOW, layout)
+    return {f"last_{days // DAYS_PER_WEEK}w": names for days in horizons}
 
 
 def snapshot_engagement_table(
@@ -138,14 +156,31 @@ def snapshot_engagement_table(
     horizon_weeks: int = 52,
     id_prefix: str | None = MEMBER_PREFIX,
     habit_weeks: int = 52,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """One wide row per member and date: playback per window, longest streak and recency.
 
-    Streak and recency look back ``habit_weeks``, whatever the horizon of the windows is.
+    Streak and recency look back ``habit_weeks``, whatever the horizon of the windows is. Their
+    range is one more window, whose play days are gathered along with the sums.
     """
-    long = snapshot_engagement(playback, snapshot_dates, horizon_weeks, id_prefix)
-    habits = play_habits(playback, snapshot_dates, habit_weeks, id_prefix)
-    return widen_windows(long, horizon_weeks).join(habits, list(KEYS), "left")
+    layout = _window_layout(M.names(ENGAGEMENT_MEASURES), horizon_weeks, windows)
+    dates, days = as_dates(snapshot_dates), habit_days(habit_weeks)
+    span = DateRange.before(dates, days)
+    words, habits = calendars.day_words("dt", span), habit_columns(span, habit_weeks)
+    members = playback.where(has_user(id_prefix))
+    horizons, for_habits = [*window_days(horizon_weeks, windows), days], F.col(HORIZON) == days
+    label = F.when(for_habits, "habits").otherwise(window_label(f"{HORIZON} div {DAYS_PER_WEEK}"))
+    long = (
+        summarise_trailing(members, "dt", dates, horizons, ENGAGEMENT_MEASURES, words)
+        .withColumns({WINDOW: label, calendars.CALENDAR: calendars.from_words(words, span)})
+        .withColumns({name: F.when(for_habits, value) for name, value in habits.items()})
+    )
+    # A count is null only where its window has no rows, and the longest window holds the others.
+    return (
+        widen(long, KEYS, WINDOW, layout | {"habits": list(habits)})
+        .withColumnsRenamed({f"habits_{name}": name for name in habits})
+        .dropna(subset=f"{list(layout)[-1]}_{M.CONTENT_STARTS.name}")
+    )
 
 
 def snapshot_events_table(
@@ -154,12 +189,13 @@ def snapshot_events_table(
     snapshot_dates: Dates,
     horizon_weeks: int = 52,
     id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """One wide row per date and member with app events: their events and messages per window."""
-    events = snapshot_events(app_events, snapshot_dates, horizon_weeks, id_prefix)
-    messages = snapshot_messages(message_events, snapshot_dates, horizon_weeks, id_prefix)
-    return widen_windows(events, horizon_weeks).join(
-        widen_windows(messages, horizon_weeks), list(KEYS), "left"
+    events = snapshot_events(app_events, snapshot_dates, horizon_weeks, id_prefix, windows)
+    messages = snapshot_messages(message_events, snapshot_dates, horizon_weeks, id_prefix, windows)
+    return widen_windows(events, horizon_weeks, windows).join(
+        widen_windows(messages, horizon_weeks, windows), list(KEYS), "left"
     )
 
 
@@ -177,10 +213,11 @@ def weekly_buckets(
     year = DateRange.before(snapshot_date, DAYS_PER_WEEK * horizon_weeks)
     plays = playback.where(has_user(id_prefix) & year.covers("dt"))
     measures = [*M.variety_measures("weekly"), M.PLAY_DAYS, M.PLAYBACK_MINUTES]
-    week_ends = [shift(snapshot_date, -DAYS_PER_WEEK * back) for back in range(horizon_weeks)]
-    weeks = summarise_trailing(plays, "dt", week_ends, [DAYS_PER_WEEK], measures).withColumn(
-        "week_number", week_number(snapshot_date, SNAPSHOT) + 1
+    keys = [USER, "week_number"]
+    parts = totals.contributions(
+        plays.withColumn("week_number", week_number(snapshot_date, "dt")), keys, measures
     )
+    weeks = totals.finish(totals.total_in_one_pass(parts, keys, measures), keys, measures)
     discoveries = (
         plays.where(F.col("content_id").isNotNull())
         .groupBy(USER, "content_id")
@@ -188,7 +225,7 @@ def weekly_buckets(
         .groupBy(USER, week_number(snapshot_date, "dt").alias("week_number"))
         .count()
     )
-    return weeks.join(discoveries, [USER, "week_number"], "left").select(
+    return weeks.join(discoveries, keys, "left").select(
         USER,
         F.lit(as_date(snapshot_date)).alias(SNAPSHOT),
         "week_number",

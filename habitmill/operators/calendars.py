@@ -6,6 +6,8 @@ and no sort, however many rows a user has.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,26 @@ CALENDAR = "calendar"
 _WORD_DAYS = 63
 
 
+def day_words(day: str, span: DateRange) -> dict[str, str]:
+    """For each integer of a calendar over ``span``, its name and SQL for the bit that a row sets."""
+    offset = f"datediff({day}, {literal(span.first)})"
+    bit = f"shiftleft(1L, {_WORD_DAYS - 1} - {offset} % {_WORD_DAYS})"
+    return {
+        f"day_word{word}": f"if({offset} BETWEEN {start} AND {start + _WORD_DAYS - 1}, {bit}, 0L)"
+        for word, start in enumerate(range(0, len(span), _WORD_DAYS))
+    }
+
+
+def from_words(words: Iterable[str], span: DateRange) -> Column:
+    """The calendar that the OR-ed ``day_words`` stand for."""
+    digits = ", ".join(f"lpad(bin({word}), {_WORD_DAYS}, '0')" for word in words)
+    return F.expr(f"left(concat({digits}), {len(span)}) AS {CALENDAR}")
+
+
 def activity_calendars(rows: DataFrame, day: str, span: DateRange) -> DataFrame:
     """``user_id`` and ``calendar`` for every user with a row in ``span``."""
-    offset = f"datediff({day}, {literal(span.first)})"
-    placed = rows.where(span.covers(day)).selectExpr(
-        USER,
-        f"{offset} div {_WORD_DAYS} AS word",
-        f"shiftleft(1L, {_WORD_DAYS - 1} - {offset} % {_WORD_DAYS}) AS day_bit",
-    )
-    words = ", ".join(
-        f"lpad(bin(bit_or(if(word = {start // _WORD_DAYS}, day_bit, 0L))), {_WORD_DAYS}, '0')"
-        for start in range(0, len(span), _WORD_DAYS)
-    )
-    return placed.groupBy(USER).agg(F.expr(f"left(concat({words}), {len(span)}) AS {CALENDAR}"))
+    words = (f"bit_or({bit})" for bit in day_words(day, span).values())
+    return rows.where(span.covers(day)).groupBy(USER).agg(from_words(words, span))
 
 
 def excerpt(span: DateRange, first_day: str, days: int) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from habitmill.functions.dates import require_at_least
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import USER
 from habitmill.operators import totals
@@ -19,27 +20,24 @@ from habitmill.operators import totals
 GAP = "gap"
 
 # A value's days are kept as the bits of one integer per page of the calendar.
-_PAGE_BITS = 63
-MAX_RANGE_DAYS = 32
+_PAGE_DAYS = 63
 
 
 def day_ledger(rows: DataFrame, day: str, measures: Measures, range_days: int) -> DataFrame:
     """Partial totals per user, ``day`` and ``gap``, good for ranges of up to ``range_days``.
 
     Gaps are capped at ``range_days``, so a user has at most ``range_days + 1`` rows a day. To
-    measure a range, keep its days' rows that pass ``counts_in_range`` and add them up.
+    measure a range, keep its days' rows that pass ``counts_in_range`` and add them up. The rows
+    are read once.
     """
-    if not 1 <= range_days <= MAX_RANGE_DAYS:
-        raise ValueError(f"a range takes 1 to {MAX_RANGE_DAYS} days, not {range_days}")
+    require_at_least(1, range_days=range_days)
     parts = totals.contributions(rows.where(F.col(day).isNotNull()), [USER, day], measures)
-    routes = []
-    if sums := totals.sum_totals(measures):
-        per_day = parts.groupBy(USER, day).agg(*totals.added(sums))
-        routes.append(per_day.withColumn(GAP, F.lit(range_days)))
-    if values := totals.value_totals(measures):
-        sightings = _sightings(parts, day, measures, range_days)
-        routes.append(sightings.groupBy(USER, day, GAP).agg(*totals.counted(values)))
-    return totals.stack(routes).repartition(USER)
+    sums, values = totals.sum_totals(measures), totals.value_totals(measures)
+    if range_days == 1 or not values:
+        per_day = totals.total_in_one_pass(parts, [USER, day], measures)
+        return per_day.withColumn(GAP, F.lit(range_days))
+    sightings = _sightings(totals.routed(parts, [USER, day], measures), day, measures, range_days)
+    return sightings.groupBy(USER, day, GAP).agg(*totals.added(sums), *totals.counted(values))
 
 
 def counts_in_range(days_since_range_start: Column) -> Column:
@@ -47,32 +45,37 @@ def counts_in_range(days_since_range_start: Column) -> Column:
     return F.col(GAP) > days_since_range_start
 
 
-def _sightings(parts: DataFrame, day: str, measures: Measures, range_days: int) -> DataFrame:
-    """One row per user, value and day on which it was seen, with its gap."""
-    # A page starts with a copy of the last days of the page before, so every gap is found on
-    # one page, without sorting.
-    overlap = range_days - 1
-    stride = _PAGE_BITS - overlap
-    paged = (
-        parts.selectExpr("*", f"explode(sequence(0, {min(overlap, 1)})) AS pages_ahead")
+def _sightings(routed: DataFrame, day: str, measures: Measures, range_days: int) -> DataFrame:
+    """One row per user, value and day on which it was seen, with its gap; and each day's sums."""
+    sums, values = totals.sum_totals(measures), totals.value_totals(measures)
+    # A value is also shown to the later pages that its range reaches, at a slot below zero. So
+    # every gap is found within one page, without sorting. Sums stay apart by day, and have no gap.
+    is_sum, slot = f"{totals.ROUTE} = 0", f"pmod(unix_date({day}), {_PAGE_DAYS})"
+    pages_reached = f"if({is_sum}, 0, int(({slot} + {range_days - 1}) div {_PAGE_DAYS}))"
+    pages = (
+        routed.selectExpr("*", f"explode(sequence(0, {pages_reached})) AS ahead")
         .selectExpr(
             "*",
-            f"int(floor(unix_date({day}) / {stride})) + pages_ahead AS page",
-            f"pmod(unix_date({day}), {stride}) + {overlap} - {stride} * pages_ahead AS slot",
+            f"unix_date({day}) - {slot} + {_PAGE_DAYS} * ahead AS page_start",
+            f"{slot} - {_PAGE_DAYS} * ahead AS slot",
+            f"if({is_sum}, {day}, NULL) AS summed_day",
         )
-        .where("slot >= 0")
-    )
-    pages = totals.by_value(paged, [USER, "page"], measures).agg(
-        F.expr("bit_or(shiftleft(1L, slot)) AS seen")
-    )
-    gaps = [f"if(getbit(seen, slot - {gap}) = 1, {gap}, NULL)" for gap in range(1, range_days)]
-    return (
-        pages.selectExpr("*", f"explode(sequence({overlap}, {_PAGE_BITS - 1})) AS slot")
-        .where("getbit(seen, slot) = 1")
-        .selectExpr(
-            USER,
-            f"date_from_unix_date(page * {stride} + slot - {overlap}) AS {day}",
-            f"coalesce({', '.join([*gaps, str(range_days)])}) AS {GAP}",
-            *totals.value_totals(measures),
+        .groupBy(USER, "page_start", "summed_day", *values)
+        .agg(
+            F.expr("bit_or(if(slot < 0, 0L, shiftleft(1L, slot))) AS seen"),
+            F.expr("max(if(slot < 0, slot, NULL)) AS before_page"),
+            F.expr("min(if(slot < 0, NULL, slot)) AS first_slot"),
+            F.expr("max(slot) AS last_slot"),
+            *totals.added(sums),
         )
     )
+    slots_seen = "filter(sequence(first_slot, last_slot), slot -> getbit(seen, slot) = 1)"
+    earlier = "seen & (shiftleft(1L, slot) - 1)"
+    previous = f"if(slot = first_slot, before_page, length(bin({earlier})) - 1)"
+    return pages.selectExpr("*", f"explode({slots_seen}) AS slot").selectExpr(
+        USER,
+        f"date_from_unix_date(page_start + slot) AS {day}",
+        f"least(slot - {previous}, {range_days}) AS {GAP}",
+        *sums,
+        *values,
+    )

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from habitmill.functions.expressions import quoted
 from habitmill.functions.measures import Measures
 
+ROUTE = "route"
+
 
 def _merged(definitions: Iterable[tuple[str, str]]) -> dict[str, str]:
     merged: dict[str, str] = {}
@@ -57,16 +59,51 @@ def contributions(rows: DataFrame, keep: Sequence[str], measures: Measures) -> D
     return rows.selectExpr(*keep, *(f"{sql} AS {total}" for total, sql in totals.items()))
 
 
-def by_value(parts: DataFrame, keys: Sequence[str], measures: Measures) -> GroupedData:
-    """Group contributions by ``keys`` and one family's values at a time, the others being null."""
+def _families(measures: Measures) -> list[list[str]]:
+    """The distinct counts that are found in one grouping, for each such grouping."""
     families = defaultdict(dict)
     for measure in measures:
         if measure.values:
             families[measure.family or measure.name].update(measure.values)
-    columns = [*keys, *value_totals(measures)]
+    return [list(values) for values in families.values()]
+
+
+def by_value(parts: DataFrame, keys: Sequence[str], measures: Measures) -> GroupedData:
+    """Group contributions by ``keys`` and one family's values at a time, the others being null."""
+    families, columns = _families(measures), [*keys, *value_totals(measures)]
     if len(families) == 1:
         return parts.groupBy(*columns)
-    return parts.groupingSets([[*keys, *values] for values in families.values()], *columns)
+    return parts.groupingSets([[*keys, *values] for values in families], *columns)
+
+
+def routed(parts: DataFrame, keep: Sequence[str], measures: Measures) -> DataFrame:
+    """Split each contribution into a row with its sums and a row for each family's value.
+
+    Sums and values then share one pass over ``parts``, for when those are costly to compute twice.
+    The row with the sums has ``route`` 0.
+    """
+    families = dict(enumerate(_families(measures), start=1))
+    route_of = dict.fromkeys(sum_totals(measures), 0)
+    route_of |= {name: route for route, names in families.items() for name in names}
+    shown = (f"{name} IS NOT NULL" for name in value_totals(measures))
+    return (
+        parts.selectExpr("*", f"explode(sequence(0, {len(families)})) AS {ROUTE}")
+        .selectExpr(
+            *keep, ROUTE, *(f"if({ROUTE} = {n}, {t}, NULL) AS {t}" for t, n in route_of.items())
+        )
+        .where(" OR ".join([f"{ROUTE} = 0", *shown]))
+    )
+
+
+def routed_totals(parts: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """For each key, one row with its sums and one for each of its distinct values."""
+    return condense(routed(parts, keys, measures), keys, measures)
+
+
+def total_in_one_pass(parts: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """What ``total`` gives, reading ``parts`` only once."""
+    per_key = routed_totals(parts, keys, measures).groupBy(*keys)
+    return per_key.agg(*added(sum_totals(measures)), *counted(value_totals(measures)))
 
 
 def condense(parts: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
@@ -85,7 +122,7 @@ def total(parts: DataFrame, keys: Sequence[str], measures: Measures) -> DataFram
     sums, values = sum_totals(measures), value_totals(measures)
     if not values:
         return add_up(parts, keys, measures)
-    if len({measure.family or measure.name for measure in measures if measure.values}) == 1:
+    if len(_families(measures)) == 1:
         return condense(parts, keys, measures).groupBy(*keys).agg(*added(sums), *counted(values))
     ones = (f"if({name} IS NULL, 0, 1) AS {name}" for name in values)
     routes = [by_value(parts, keys, measures).count().selectExpr(*keys, *ones)]

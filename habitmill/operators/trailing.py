@@ -8,10 +8,10 @@ counters are fanned out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.functions.dates import DateLike, DateRange, Dates, as_dates
@@ -31,46 +31,58 @@ Windows = Sequence[tuple[date, int]]
 
 
 def summarise_trailing(
-    rows: DataFrame, day: str, snapshot_dates: Dates, horizons: Sequence[int], measures: Measures
+    rows: DataFrame,
+    day: str,
+    snapshot_dates: Dates,
+    horizons: Sequence[int],
+    measures: Measures,
+    marks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Measure each user's rows dated 1 to H days before each snapshot date, for each horizon H.
 
     Returns ``user_id``, ``snapshot_date``, ``horizon_days`` and the measures, for every window
     in which the user has a row.
+
+    Args:
+        marks: More columns, each with SQL for bits that are OR-ed over a window's rows. They
+            travel with the sums, and cost no scan of their own.
     """
-    parts = totals.contributions(rows, [USER, day], measures)
+    marks = marks or {}
+    marked = (f"{bits} AS {name}" for name, bits in marks.items())
+    parts = totals.contributions(rows, [USER, day, *marked], measures)
 
     def one_pass(windows: Windows) -> DataFrame:
-        shares = seen = _with_window_bits(parts, day, windows)
-        if totals.value_totals(measures):
-            seen = totals.by_value(shares, [USER], measures).agg(F.bit_or(_BITS).alias(_BITS))
-        return _per_window(shares, seen, windows, measures)
+        shares, routes = _with_window_bits(parts, day, windows), []
+        if merged := [*totals.added(totals.sum_totals(measures)), *_ored(marks)]:
+            routes.append(shares.groupBy(USER, _BITS).agg(*merged))
+        if values := totals.value_totals(measures):
+            seen = totals.by_value(shares, [USER], measures).agg(*_ored([_BITS]))
+            routes.append(seen.groupBy(USER, _BITS).agg(*totals.counted(values)))
+        return _per_window(totals.stack(routes), windows, measures, list(marks))
 
     return totals.stack(map(one_pass, _passes(snapshot_dates, horizons)))
 
 
-def summarise_state(
-    day_sums: DataFrame,
-    last_seen: DataFrame,
+def summarise_day_totals(
+    day_totals: DataFrame,
     day: str,
     snapshot_date: DateLike,
     horizons: Sequence[int],
     measures: Measures,
 ) -> DataFrame:
-    """What ``summarise_trailing`` gives for one date, from two summaries of the rows.
-
-    Args:
-        day_sums: The summed totals per user and day.
-        last_seen: One row per user and value, with the last day before the date that showed it.
-    """
+    """What ``summarise_trailing`` gives for one date, from the day totals of ``sightings``."""
 
     def one_pass(windows: Windows) -> DataFrame:
-        shares, seen = (_with_window_bits(rows, day, windows) for rows in (day_sums, last_seen))
-        return _per_window(shares, seen, windows, measures)
+        shares = _with_window_bits(day_totals, day, windows)
+        return _per_window(totals.add_up(shares, [USER, _BITS], measures), windows, measures)
 
     return totals.stack(map(one_pass, _passes(snapshot_date, horizons)))
 
 
+def _ored(names: Iterable[str]) -> list[Column]:
+    return [F.bit_or(name).alias(name) for name in names]
+
+
 def _passes(snapshot_dates: Dates, horizons: Sequence[int]) -> list[Windows]:
     windows = [(end, days) for end in as_dates(snapshot_dates) for days in sorted(set(horizons))]
     if not windows:
@@ -89,22 +101,19 @@ def _with_window_bits(parts: DataFrame, day: str, windows: Windows) -> DataFrame
 
 
 def _per_window(
-    shares: DataFrame, seen: DataFrame, windows: Windows, measures: Measures
+    partial: DataFrame, windows: Windows, measures: Measures, marks: Sequence[str] = ()
 ) -> DataFrame:
-    """The measures per user and window, from shares of the sums and from unrepeated values."""
-    routes = []
-    if sums := totals.sum_totals(measures):
-        routes.append(shares.groupBy(USER, _BITS).agg(*totals.added(sums)))
-    if values := totals.value_totals(measures):
-        routes.append(seen.groupBy(USER, _BITS).agg(*totals.counted(values)))
+    """The measures per user and window, from partial totals per user and set of windows."""
     legend = ", ".join(
         f"struct({bit}, {literal(end)}, {days})" for bit, (end, days) in enumerate(windows)
     )
-    fanned_out = (
-        totals.stack(routes)
-        .repartition(USER)
+    keys = [USER, SNAPSHOT, HORIZON]
+    added = totals.added([*totals.sum_totals(measures), *totals.value_totals(measures)])
+    per_window = (
+        partial.repartition(USER)
         .selectExpr("*", f"inline(array({legend})) AS (window_bit, {SNAPSHOT}, {HORIZON})")
         .where(f"getbit({_BITS}, window_bit) = 1")
+        .groupBy(*keys)
+        .agg(*added, *_ored(marks))
     )
-    keys = [USER, SNAPSHOT, HORIZON]
-    return totals.finish(totals.add_up(fanned_out, keys, measures), keys, measures)
+    return totals.finish(per_window, [*keys, *marks], measures)

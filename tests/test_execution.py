@@ -21,6 +21,7 @@ STORING = {
     "feature_drift",
     "feature_summary",
     "linked_account_features",
+    "renewal_feature_screening",
 }
 PURE_PLANS = [
     name
@@ -122,3 +123,33 @@ def test_one_failing_action_does_not_cut_the_others_short(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda n: finished.append(spark.range(6 // n).count()), [0, 1, 2])
     assert sorted(finished) == [3, 6]
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        first_n.daily_engagement,
+        last_n.daily_engagement,
+        first_n.engagement_table,
+        last_n.engagement_table,
+    ],
+)
+def test_cohort_features_scan_and_shuffle_the_log_once(spark, large_tables, build):
+    logs = Logs.from_folder(spark, data_folder("sf0.001"))
+    rows = build(logs.playback, logs.subscriptions, 7)
+    plan = physical_plan(rows)
+    assert len(scans(rows, "playback")) == plan.count("Join type: LeftSemi") == 1
+    assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)
+    assert ("slot" in plan) == build.__name__.endswith("_table")
+
+
+@pytest.mark.parametrize("build", [snapshot.snapshot_engagement_table, snapshot.weekly_buckets])
+def test_a_year_of_plays_is_scanned_at_most_twice(spark, large_tables, build):
+    playback = Logs.from_folder(spark, data_folder("sf0.001")).playback
+    assert len(scans(build(playback, TODAY), "playback")) == 2
+
+
+def test_titles_are_numbered_only_within_the_spans(spark, large_tables):
+    tree = physical_plan(QUERIES["first_vs_last_weeks"](spark, data_folder("sf0.001")))
+    below_window = tree[tree.index("- Window") :]
+    assert "LeftSemi" in below_window[: below_window.index("Scan parquet")]

@@ -49,7 +49,7 @@ def test_trailing_windows_beyond_one_pass(spark):
     assert {window: row[3:] for window, row in found.items()} == expected
 
 
-@pytest.mark.parametrize("range_days", [1, 7, 32])
+@pytest.mark.parametrize("range_days", [1, 7, 32, 64, 130])
 def test_ledger_gives_the_distinct_count_of_every_range(spark, range_days):
     rng = random.Random(range_days)
     days = range(EPOCH - 80, EPOCH + 80)

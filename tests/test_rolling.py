@@ -1,5 +1,7 @@
 """Measures, rolling windows and favourites on rows small enough to work out by hand."""
 
+import random
+
 import pytest
 
 from habitmill.features import favourites, rolling
@@ -107,6 +109,19 @@ def test_history_counts_a_returning_title_once_per_window(spark):
     assert [history[day(n)].last7d_play_days for n in (6, 7, 8)] == [1, 2, 1]
 
 
+@pytest.mark.parametrize("horizon", [1, 56, 364])
+def test_history_of_any_horizon_equals_brute_force(spark, horizon):
+    rng = random.Random(horizon)
+    plays = [play(rng.randrange(900), content_id=f"c{rng.randrange(25)}") for _ in range(120)]
+    expected = {}
+    for date in map(day, range(1300)):
+        if inside := [row for row in plays if 1 <= (date - row["dt"]).days <= horizon]:
+            days, titles = (len({row[name] for row in inside}) for name in ("dt", "content_id"))
+            expected[date] = (days, days, titles, 1, len(inside))
+    history = rolling.rolling_history(frame(spark, "playback", plays), horizon)
+    assert {row.snapshot_date: row[2:] for row in history.collect()} == expected
+
+
 def test_favourites_break_ties_by_value_and_let_null_win(spark):
     # The full-width letters come before the emoji by code point, but after it in UTF-16.
     rows = [

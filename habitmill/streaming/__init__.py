@@ -1,6 +1,7 @@
 """Features kept current from streams of log rows.
 
-Rows can be months late and still count, so there are no watermarks: state grows like the table
-that it feeds. Run these jobs with the RocksDB state store. Their results do not depend on the order
-of rows, on how they fall into batches, or on restarts.
+Rows can be months late and still count, so there are no watermarks. Jobs with exact distinct counts
+add each batch to stored tables. The others keep a small entry per key in the state store, which
+should be RocksDB. Results do not depend on the order of rows, on how they fall into batches, or on
+restarts.
 """

@@ -1,6 +1,7 @@
 """What the streaming jobs compute.
 
-The aggregations of a stream run in update mode, which emits the whole row of every changed key.
+Some functions aggregate a whole stream, in update mode, which emits the row of every changed key.
+Others reduce one batch to what it adds to stored rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.features.favourites import MOST_PLAYED, MOST_RECENT, value_scores
-from habitmill.features.subscriptions import first_days
 from habitmill.functions import measures as M
 from habitmill.functions.columns import has_user, is_long_play
 from habitmill.functions.measures import Measures
@@ -23,45 +23,42 @@ from habitmill.functions.vocabulary import (
     USER,
 )
 from habitmill.operators import totals
-from habitmill.operators.intervals import attach_days
+from habitmill.operators.intervals import join_spans
 
 DAILY_ENGAGEMENT = (M.PLAYS, M.CONTENT_STARTS, M.TITLES, M.PLAYBACK_MINUTES, M.MEAN_CONSUMED)
 DAILY_EVENTS = (M.EVENT_COUNT, M.APP_STARTS, M.SCREENS)
 SIGNUP_COUNTS = (M.EVENT_COUNT, M.APP_STARTS, M.CLICKTHROUGHS)
-APP_START_DAYS = "app_start_day_bits"
+APP_START_DAYS = "_app_start_days"
 
 # An app event is trusted if it arrives this many days after its own date, or this many before it.
 MAX_DAYS_LATE = 7
 MAX_DAYS_EARLY = 1
 
 
-def running_measures(stream: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """``measures`` per key over everything the stream has delivered, with exact distinct counts.
+def unseen_values(reduced: DataFrame, seen: DataFrame | None, measures: Measures) -> DataFrame:
+    """The rows of ``totals.routed_totals`` that show a value which is not among those ``seen``."""
+    shown = " OR ".join(f"{name} IS NOT NULL" for name in totals.value_totals(measures))
+    values = reduced.where(shown).drop(*map(F.col, totals.sum_totals(measures)))
+    return values if seen is None else values.subtract(seen.select(values.columns))
 
-    Each value is its own small entry in the state store and adds 1 when first seen. No entry holds
-    a set, so none grows with a busy key.
-    """
-    parts = totals.contributions(stream, keys, measures)
-    sums, values = totals.sum_totals(measures), totals.value_totals(measures)
-    routes = [parts.selectExpr(*keys, *sums, *(f"0 AS {name}" for name in values))]
-    if values:
-        one_each = ", ".join(
-            "struct(" + ", ".join(f"if({v == kept}, {v}, NULL) AS {v}" for v in values) + ")"
-            for kept in values
-        )
-        first_sightings = (
-            parts.selectExpr(*keys, f"inline(array({one_each}))")
-            .where(" OR ".join(f"{name} IS NOT NULL" for name in values))
-            .dropDuplicates()
-        )
-        ones = (f"if({name} IS NULL, 0, 1) AS {name}" for name in values)
-        routes.append(first_sightings.selectExpr(*keys, *ones))
-    return totals.finish(totals.add_up(totals.stack(routes), keys, measures), keys, measures)
 
-
-def daily_engagement(playback: DataFrame) -> DataFrame:
-    """Playback per user and day."""
-    return running_measures(playback.dropna(subset=[USER, "dt"]), [USER, "dt"], DAILY_ENGAGEMENT)
+def running_measures(
+    reduced: DataFrame,
+    unseen: DataFrame,
+    so_far: DataFrame | None,
+    keys: Sequence[str],
+    measures: Measures,
+) -> DataFrame:
+    """The rows ``so_far`` plus a batch's sums and its ``unseen`` values, with their totals."""
+    sums, values = totals.sum_totals(measures), totals.value_totals(measures)
+    routes = [
+        reduced.selectExpr(*keys, *sums, *(f"0 AS {name}" for name in values)),
+        unseen.selectExpr(*keys, *(f"if({name} IS NULL, 0, 1) AS {name}" for name in values)),
+    ]
+    if so_far is not None:
+        routes.append(so_far.select(*keys, *sums, *values))
+    added = totals.add_up(totals.stack(routes), keys, measures)
+    return totals.finish(added, [*keys, *sums, *values], measures)
 
 
 def set_aside_reason() -> Column:
@@ -75,40 +72,36 @@ def set_aside_reason() -> Column:
     )
 
 
-def daily_events(app_events: DataFrame) -> DataFrame:
-    """The app events that arrived in time, per user and device date."""
-    accepted = app_events.where(set_aside_reason().isNull())
-    return running_measures(accepted, [USER, "client_dt"], DAILY_EVENTS)
+def events_in_time(app_events: DataFrame) -> DataFrame:
+    """The app events that count towards their device date."""
+    return app_events.where(set_aside_reason().isNull())
 
 
 def events_set_aside(app_events: DataFrame) -> DataFrame:
-    """The app events that ``daily_events`` leaves out, with the ``reason``."""
+    """The app events that ``events_in_time`` leaves out, with the ``reason``."""
     return app_events.withColumn("reason", set_aside_reason()).where("reason IS NOT NULL")
 
 
-def first_days_events(
-    batch: DataFrame, subscriptions: DataFrame, horizon_days: int = 7
-) -> DataFrame:
-    """What a batch of app events adds to each signup's days 0 to H, as far as access lasts.
+def first_days_events(batch: DataFrame, signups: DataFrame, horizon_days: int) -> DataFrame:
+    """What a batch of app events adds to the ``signups``, which are spans from ``first_days``.
 
     Events are reduced to one row per user and day before they meet the signups. A join of the
     stream itself would send all of a busy user's events to one task, and Spark does not split
     skewed joins in streams.
     """
-    if not 0 <= horizon_days < 64:
-        raise ValueError(f"the horizon takes 0 to 63 days, not {horizon_days}")
     days = totals.summarise(batch, [USER, "client_dt"], SIGNUP_COUNTS)
-    day_bit = f"if(app_starts > 0, shiftleft(1L, datediff(client_dt, {SIGNUP})), 0L)"
-    matched = attach_days(first_days(subscriptions, horizon_days), days, "client_dt", "inner")
-    return add_signup_events(matched.withColumn(APP_START_DAYS, F.expr(day_bit)))
+    matched = join_spans(days, signups, "client_dt", horizon_days + 1)
+    start_day = F.when(F.col("app_starts") > 0, F.array("client_dt"))
+    return add_signup_events(matched.withColumn(APP_START_DAYS, start_day))
 
 
 def add_signup_events(parts: DataFrame) -> DataFrame:
-    """Add up partial counts per signup. Days with an app start are bits, so none counts twice."""
+    """Add up partial counts per signup. Days with an app start are a set, so none counts twice."""
+    days = F.array_distinct(F.flatten(F.collect_list(APP_START_DAYS)))
     return parts.groupBy(USER, SIGNUP).agg(
         *totals.added(M.names(SIGNUP_COUNTS)),
-        F.bit_count(F.bit_or(APP_START_DAYS)).cast("bigint").alias(M.ACTIVE_DAYS.name),
-        F.bit_or(APP_START_DAYS).alias(APP_START_DAYS),
+        F.size(days).cast("bigint").alias(M.ACTIVE_DAYS.name),
+        days.alias(APP_START_DAYS),
     )
 
 

@@ -10,15 +10,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from habitmill.features.subscriptions import first_days
+from habitmill.functions.dates import require_at_least
+from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import SIGNUP, USER
-from habitmill.runtime import cached
+from habitmill.operators import totals
+from habitmill.runtime import cached, materialise
 from habitmill.sinks.keyed import BATCH, KeyedTable, with_batch_id
 from habitmill.sinks.tables import Store
 from habitmill.streaming import features
 
 SET_ASIDE_TABLE = "events_set_aside"
+USER_GROUP = "_user_group"
+USER_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,8 @@ class StreamJobs:
 
     def daily_engagement(self, playback: DataFrame) -> LiveTable:
         """Playback per user and day."""
-        return self._maintain("daily_engagement", [USER, "dt"], features.daily_engagement(playback))
+        plays = playback.dropna(subset=[USER, "dt"])
+        return self._count_days("daily_engagement", plays, "dt", features.DAILY_ENGAGEMENT)
 
     def daily_events(self, app_events: DataFrame) -> LiveTable:
         """App events per user and day; those that don't count go to ``events_set_aside``."""
@@ -65,8 +73,8 @@ class StreamJobs:
         def set_aside(rows: DataFrame, batch_id: int) -> None:
             aside.replace(with_batch_id(rows, batch_id), BATCH, [batch_id])
 
-        counts = features.daily_events(app_events)
-        live = self._maintain("daily_events", [USER, "client_dt"], counts)
+        accepted = features.events_in_time(app_events)
+        live = self._count_days("daily_events", accepted, "client_dt", features.DAILY_EVENTS)
         rejects = self._start(SET_ASIDE_TABLE, features.events_set_aside(app_events), set_aside)
         return LiveTable(live.table, [*live.queries, rejects])
 
@@ -75,17 +83,17 @@ class StreamJobs:
     ) -> LiveTable:
         """Each signup's app events on days 0 to H. ``subscriptions`` is a table, not a stream.
 
-        The stored rows are the only state: each batch is added to those of its signups, once.
+        The signups are worked out once per start. The stored rows are the only state: each batch
+        is added to those of its signups, once.
         """
+        require_at_least(0, horizon_days=horizon_days)
         name = f"signup_events_{horizon_days}_days"
-        table = KeyedTable(self.store, name, [USER, SIGNUP])
+        table = KeyedTable(self.store, name, [USER, SIGNUP], sorted_by=SIGNUP)
+        signups = materialise(first_days(subscriptions, horizon_days), "signups")
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id == table.latest_batch():
-                return
-            with cached(features.first_days_events(batch, subscriptions, horizon_days)) as rows:
-                if table.exists():
-                    so_far = table.lookup(rows.select(*table.keys))
+            with cached(features.first_days_events(batch, signups, horizon_days)) as rows:
+                if so_far := _earlier_rows(table, rows.select(*table.keys), batch_id):
                     rows = features.add_signup_events(rows.unionByName(so_far))
                 table.upsert(rows, batch_id)
 
@@ -106,17 +114,42 @@ class StreamJobs:
         A correction can lower the leader's total, so all types' scores are stored as well, and
         the users in a batch are ranked again from these.
         """
-        scores = KeyedTable(self.store, "content_type_scores", [USER, "content_type"])
+        keys = [USER_GROUP, USER, "content_type"]
+        scores = KeyedTable(self.store, "content_type_scores", keys, sorted_by=USER_GROUP)
         favourites = KeyedTable(self.store, "favourites", [USER])
 
         def rank_again(changed: DataFrame, batch_id: int) -> None:
-            scores.upsert(changed, batch_id)
-            users = scores.changed_in(batch_id).select(USER)
+            group = F.pmod(F.xxhash64(USER), F.lit(USER_GROUPS))
+            scores.upsert(changed.withColumn(USER_GROUP, group), batch_id)
+            users = scores.changed_in(batch_id).select(USER_GROUP, USER)
             favourites.upsert(features.favourite_content_types(scores.lookup(users)), batch_id)
 
         query = self._start("favourites", features.content_type_scores(playback), rank_again)
         return LiveTable(favourites, [query])
 
+    def _count_days(self, name: str, rows: DataFrame, day: str, measures: Measures) -> LiveTable:
+        """``measures`` per user and day, with exact distinct counts however late a row comes.
+
+        Nothing is kept in the state store. Each batch is reduced to its sums and distinct values,
+        and these are compared with what is stored for the days that the batch touches.
+        """
+        keys = [USER, day]
+        value_keys = [*keys, *(total.strip("`") for total in totals.value_totals(measures))]
+        table = KeyedTable(self.store, name, keys, sorted_by=day)
+        values = KeyedTable(self.store, f"{name}_values", value_keys, sorted_by=day)
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            parts = totals.contributions(batch, keys, measures)
+            with cached(totals.routed_totals(parts, keys, measures)) as reduced:
+                touched = reduced.select(keys)
+                seen, so_far = (_earlier_rows(t, touched, batch_id) for t in (values, table))
+                values.upsert(features.unseen_values(reduced, seen, measures), batch_id)
+                unseen = values.changed_in(batch_id)
+                changed = features.running_measures(reduced, unseen, so_far, keys, measures)
+                table.upsert(changed, batch_id)
+
+        return LiveTable(table, [self._start(name, rows, add_batch)])
+
     def _maintain(self, name: str, keys: Sequence[str], updates: DataFrame) -> LiveTable:
         table = KeyedTable(self.store, name, keys)
         return LiveTable(table, [self._start(name, updates, table.upsert)])
@@ -133,3 +166,7 @@ class StreamJobs:
             .foreachBatch(write)
             .start()
         )
+
+
+def _earlier_rows(table: KeyedTable, wanted: DataFrame, batch_id: int) -> DataFrame | None:
+    return table.lookup(wanted, before=batch_id) if table.exists() else None

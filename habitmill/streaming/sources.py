@@ -2,17 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
-from habitmill.sources.schemas import LOG_SCHEMAS, conform
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from habitmill.functions.expressions import quoted
+from habitmill.functions.vocabulary import USER
+from habitmill.sources.schemas import LOG_SCHEMAS, LogSchema, conform
+
+# Where a file lacks a column, Spark reads the column's default. These defaults, which no log
+# holds, tell such a file from one that has only nulls.
+_ABSENT = {
+    "string": "'this file has no such column'",
+    "date": "DATE '0003-02-11'",
+    "timestamp": "TIMESTAMP '0003-02-11 05:07:13Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0003-02-11 05:07:13'",
+    "int": "-2147480003",
+    "bigint": "-9223372036854770003L",
+    "double": "-1.2345678e300D",
+}
 
 
 def read_log_stream(
-    spark: SparkSession, log: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    log: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, in the log's declared schema."""
-    schema = LOG_SCHEMAS[log]
-    reader = spark.readStream.schema(schema.struct)
+    """The rows of the Parquet files that land in ``folder``, in the log's declared schema.
+
+    Files that have landed already show which types are delivered, such as days as text, and are
+    checked like any other log. A later file that lacks a column which the job reads fails its
+    batch, by name, so that its offsets are not committed.
+
+    Args:
+        renames: Delivered column names and the names that the schema knows them by.
+
+    Raises:
+        SourceSchemaError: naming every column that is missing or has an unusable type.
+    """
+    schema, renames = LOG_SCHEMAS[log], dict(renames or {})
+    fields = _delivered_fields(spark, schema, folder, renames)
+    reader = spark.readStream.schema(StructType([_with_default(field) for field in fields]))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), schema)
+    rows = reader.parquet(folder).select(*(_if_present(field, log) for field in fields))
+    return conform(rows.withColumnsRenamed(renames), schema)
+
+
+def _delivered_fields(
+    spark: SparkSession, log: LogSchema, folder: str, renames: dict[str, str]
+) -> list[StructField]:
+    """The log's columns, under the names and in the types that the files have."""
+    try:
+        landed = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        delivered = {known: name for name, known in renames.items()}
+        return [StructField(delivered.get(f.name, f.name), f.dataType) for f in log.struct]
+    renamed = landed.withColumnsRenamed(renames)
+    conform(renamed, log)
+    needed = {*log.columns, USER}
+    return [field for field, name in zip(landed.schema, renamed.columns) if name.lower() in needed]
+
+
+def _with_default(field: StructField) -> StructField:
+    absent = _ABSENT.get(field.dataType.simpleString())
+    return StructField(field.name, field.dataType, metadata=absent and {"EXISTS_DEFAULT": absent})
+
+
+def _if_present(field: StructField, log: str) -> Column:
+    value, absent = F.col(quoted(field.name)), _ABSENT.get(field.dataType.simpleString(), "NULL")
+    missing = F.raise_error(f"{log}: column {field.name} is missing from a file")
+    return F.when(value == F.expr(absent), missing).otherwise(value).alias(field.name)

@@ -6,11 +6,14 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from habitmill import KeyedTable
+from habitmill import KeyedTable, SourceSchemaError
+from habitmill.cli import main
+from habitmill.sinks import keyed
 from habitmill.streaming.jobs import SET_ASIDE_TABLE, StreamJobs
 from habitmill.streaming.sources import read_log_stream
 from tests.rows import (
@@ -27,7 +30,7 @@ from tests.rows import (
     play,
     subscription,
 )
-from tests.support import by_key
+from tests.support import by_key, physical_plan
 
 
 class Landing:
@@ -40,9 +43,10 @@ class Landing:
         (self.root / log).mkdir(parents=True, exist_ok=True)
         return self.root / log
 
-    def deliver(self, log: str, rows: list[dict]) -> None:
+    def deliver(self, log: str, rows: list[dict] | pa.Table) -> None:
         folder = self._folder(log)
-        pq.write_table(arrow_rows(log, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        rows = rows if isinstance(rows, pa.Table) else arrow_rows(log, rows)
+        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def stream(self, log: str):
         return read_log_stream(self.spark, log, str(self._folder(log)), files_per_batch=1)
@@ -58,7 +62,10 @@ def caught_up(live, *keys):
     return {key: row[len(keys) :] for key, row in by_key(live.table.read(), *keys).items()}
 
 
-def test_daily_engagement_survives_a_crash_between_write_and_commit(landing, store, monkeypatch):
+@pytest.mark.parametrize("last_written", ["daily_engagement_values", "daily_engagement"])
+def test_daily_engagement_survives_a_crash_between_write_and_commit(
+    landing, store, monkeypatch, last_written
+):
     rows = awkward_rows()["playback"]
     random.Random(1).shuffle(rows)
     for part in range(3):
@@ -68,7 +75,7 @@ def test_daily_engagement_survives_a_crash_between_write_and_commit(landing, sto
 
     def crash_after_writing(table, changes, batch_id):
         upsert(table, changes, batch_id)
-        if batch_id == 1:
+        if batch_id == 1 and table.name == store.table(last_written).name:
             raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
@@ -169,3 +176,50 @@ def test_pushes_and_plays_match_whichever_comes_first(landing, store):
         (ANA, day(1)): (2, 2, day(1)),
         (BO, day(5)): (1, 1, day(6)),
     }
+
+
+def test_first_days_events_take_a_horizon_of_any_length(spark, landing, store):
+    days = [0, 63, 64, 64, 90, 91]
+    for part in (days, days[1::2]):
+        landing.deliver("app_events", [event(on, "app start") for on in part])
+    signups = frame(spark, "subscriptions", [subscription(0, paid=(0, 400))])
+    live = StreamJobs(store).first_days_events(landing.stream("app_events"), signups, 90)
+    counted = [on for on in days + days[1::2] if on <= 90]
+    expected = (len(counted), len(counted), 0, len(set(counted)))
+    assert caught_up(live, "user_id", "signup_date") == {(ANA, day(0)): expected}
+
+
+def test_a_missing_column_fails_by_name_and_commits_nothing(landing, store, tmp_path):
+    landing.deliver("playback", [play(0)])
+    stream = landing.stream("playback")
+    StreamJobs(store).streaks(stream).wait()
+    landing.deliver("playback", arrow_rows("playback", [play(1)]).drop_columns("user_id"))
+    with pytest.raises(StreamingQueryException, match="column user_id is missing"):
+        StreamJobs(store).streaks(stream).wait()
+    assert [commit.name for commit in tmp_path.glob("store/_checkpoints/*/commits/[0-9]")] == ["0"]
+
+    landing.deliver("app_events", arrow_rows("app_events", []).drop_columns("dt"))
+    with pytest.raises(SourceSchemaError, match="app_events: column dt is missing"):
+        landing.stream("app_events")
+
+
+def test_renamed_columns_and_days_as_text(landing, store):
+    rows = arrow_rows("playback", [play(0), play(1)]).rename_columns({"user_id": "account"})
+    landing.deliver("playback", rows.set_column(1, "dt", rows["dt"].cast(pa.string())))
+    options = f"--landing {landing.root} --rename account=user_id --target {store.database}"
+    main(f"stream streaks {options}".split())
+    assert store.table("streaks").read().collect() == [(ANA, 2, day(1), 2, 2)]
+
+
+def test_a_batch_reads_few_earlier_ones_and_only_its_own_days(spark, landing, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_OPEN_BATCHES", 2)
+    for on in (0, 1, 2, 3, 0):
+        landing.deliver("playback", [play(on)])
+    live = StreamJobs(store).daily_engagement(landing.stream("playback"))
+    found = caught_up(live, "user_id", "dt")
+    assert [found[ANA, day(on)][:3] for on in range(4)] == [(2, 1, 1), *[(1, 1, 1)] * 3]
+    for name in ("daily_engagement", "daily_engagement_values"):
+        assert len(store.table(f"{name}_changes").partitions()) <= 2
+
+    lookup = live.table.lookup(frame(spark, "playback", [play(2)]).select("user_id", "dt"))
+    assert physical_plan(lookup).count(f"EqualTo(dt,{day(2)})") == 2

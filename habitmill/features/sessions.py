@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.functions.columns import has_user, total_minutes
@@ -12,6 +12,14 @@ from habitmill.functions.vocabulary import SNAPSHOT, USER
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def _wall_clock_micros(moment: str) -> Column:
+    """Microseconds since the year 1, from the fields alone, so that no time zone plays a part."""
+    days = f"bigint(datediff(date({moment}), DATE '0001-01-01'))"
+    minutes = f"({days} * 24 + hour({moment})) * 60 + minute({moment})"
+    micros = f"bigint(extract(SECOND FROM {moment}) * 1000000)"
+    return F.expr(f"({minutes}) * {_MICROS_PER_MINUTE} + {micros}")
+
+
 def listening_sessions(playback: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """One row per user and ``session``, with its ``plays`` and ``playback_minutes``.
 
@@ -21,10 +29,9 @@ def listening_sessions(playback: DataFrame, pause_minutes: int = 30) -> DataFram
     """
     require_at_least(1, pause_minutes=pause_minutes)
     pause = pause_minutes * _MICROS_PER_MINUTE
-    start = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', content_start_time)"
     slots = (
         playback.where(has_user() & F.col("content_start_time").isNotNull())
-        .withColumn("start", F.expr(start))
+        .withColumn("start", _wall_clock_micros("content_start_time"))
         .groupBy(USER, F.expr(f"start div {pause} AS slot"))
         .agg(
             F.min("start").alias("first_start"),

@@ -63,9 +63,15 @@ def estimate_snapshot_distincts(
 ) -> DataFrame:
     """Distinct counts per member and cumulative window, from ``weekly_sketches`` alone.
 
-    The date has to fall on the weekday on which the sketches' weeks start.
+    Raises:
+        ValueError: unless the date falls on the weekday on which the sketches' weeks start. A week
+            can't be cut, so it would bring in days from outside a window.
     """
     scanned = DateRange.before(snapshot_date, DAYS_PER_WEEK * max(windows))
+    touched = sketches.where(scanned.padded(before=DAYS_PER_WEEK - 1).covers("week_start"))
+    age = F.datediff(F.lit(as_date(snapshot_date)), "week_start")
+    if cut := touched.where(age % DAYS_PER_WEEK != 0).select("week_start").first():
+        raise ValueError(f"{snapshot_date} is not aligned with the week from {cut.week_start}")
     return (
         sketches.where(scanned.covers("week_start"))
         .withColumn("weeks", F.explode(F.lit(list(windows))))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from habitmill.features import plain_sql, queries, sketches
-from tests.rows import TODAY
+from tests.rows import TODAY, day, frame, play
 from tests.support import by_key, data_folder, in_order, run_sql
 
 
@@ -62,3 +62,10 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
         highest = min(math.ceil((share + 0.005) * count), count)
         assert row.user_count == count
         assert values[lowest - 1] <= row.approx_value <= values[highest - 1]
+
+
+def test_a_date_inside_a_stored_week_is_refused(spark):
+    weekly = sketches.weekly_sketches(frame(spark, "playback", [play(-1), play(-8)]), TODAY)
+    with pytest.raises(ValueError, match="not aligned"):
+        sketches.estimate_snapshot_distincts(weekly, day(-5))
+    assert sketches.estimate_snapshot_distincts(weekly, day(-7)).first().approx_content_starts == 1

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from habitmill.features import lifecycle, linking, sessions, subscriptions
 from tests.rows import ANA, BO, GUEST, TODAY, day, frame, logs_of, play, subscription
 from tests.support import by_key
@@ -15,6 +17,17 @@ def test_a_session_ends_only_after_more_than_the_pause(spark):
     assert sessions.session_features(playback, TODAY).first()[2:] == (2, 2.5, 2.5, 4)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_sessions_go_by_the_wall_clock_in_any_time_zone(spark, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    clock_changes = [datetime(2024, 3, 10, 1, 50), datetime(2023, 11, 5, 1, 50)]
+    moments = [at + timedelta(minutes=later) for at in clock_changes for later in (0, 15, 75)]
+    playback = frame(session, "playback", [play(0, content_start_time=at) for at in moments])
+    found = sessions.listening_sessions(playback).orderBy("session").collect()
+    assert [row.plays for row in found] == [2, 1, 2, 1]
+
+
 def test_shared_titles_of_an_account_with_thousands(spark):
     early = [play(n % 28, content_id=f"c{n}") for n in range(7000)]
     late = [play(100 - n % 28, content_id=f"c{n}") for n in range(5000, 11_000)]

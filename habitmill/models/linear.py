@@ -7,16 +7,24 @@ start: the same examples give the same model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import warnings
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from habitmill.functions.expressions import literal
+from habitmill.operators.reshape import constant_rows
 
 RIDGE = 0.01
 
-_SCALED = "log_"
+
+class NothingToLearn(UserWarning):
+    """The examples can't tell one outcome from another, so every row will get the same score."""
 
 
 def log_scaled(feature: str) -> str:
@@ -24,17 +32,14 @@ def log_scaled(feature: str) -> str:
     return f"log1p(greatest({feature}, 0))"
 
 
-def _scaled_columns(features: Sequence[str]) -> list[str]:
-    return [f"{log_scaled(name)} AS {_SCALED}{name}" for name in features]
-
-
+@dataclass(frozen=True)
 class LinearModel:
-    """A fitted model, with the names of the features that it takes."""
+    """A coefficient for each log-scaled feature, and the number of ``examples`` behind them."""
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
-        assembler, self._regression = pipeline.stages
-        self.features = [name.removeprefix(_SCALED) for name in assembler.getInputCols()]
+    family: str
+    intercept: float
+    weights: Mapping[str, float]
+    examples: int
 
     @classmethod
     def fit(
@@ -42,40 +47,56 @@ class LinearModel:
     ) -> LinearModel:
         """Learn a yes-or-no ``target`` with ``family="binomial"``, a number with "gaussian".
 
-        One example's worth of prior is added, in which no feature says anything about the target.
-        It keeps the fit defined when a cohort is empty, has one outcome or has a constant feature.
+        A constant feature gets the weight 0. If there are no examples, or nothing varies among
+        them, a ``NothingToLearn`` warning is given and the model predicts one value: the mean
+        target, or for yes-or-no the rate by Laplace's rule of succession.
         """
-        inputs = [_SCALED + name for name in features]
-        observed = examples.withColumn("label", target.cast("double")).selectExpr(
-            "label", "1D AS weight", *_scaled_columns(features)
-        )
-        prior = examples.sparkSession.range(4, numPartitions=1).selectExpr(
-            "double(id % 2) AS label",
-            "0.25D AS weight",
-            *(f"double(id div 2) AS {name}" for name in inputs),
+        scaled = examples.withColumn("label", target.cast("double")).selectExpr(
+            "label", *(f"{log_scaled(name)} AS {name}" for name in features)
         )
-        stages = [
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight"),
-        ]
-        return cls(Pipeline(stages=stages).fit(observed.unionByName(prior)))
+        count, total, label_varies, *varies = scaled.selectExpr(
+            "count(*)", "sum(label)", *(f"min({name}) < max({name})" for name in scaled.columns)
+        ).first()
+        inputs = [name for name, differs in zip(features, varies) if differs]
+        weights = dict.fromkeys(features, 0.0)
+        if not (label_varies and inputs):
+            warnings.warn(f"nothing to learn from {count} examples; check the dates", NothingToLearn)
+            return cls(family, _constant(family, total or 0, count), weights, count)
+
+        vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(scaled)
+        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(vectors)
+        weights.update(zip(inputs, map(float, fitted.coefficients)))
+        return cls(family, fitted.intercept, weights, count)
 
     @classmethod
-    def load(cls, path: str) -> LinearModel:
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model to a new folder; an existing one is never replaced."""
-        self._pipeline.save(path)
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        rows = sorted(spark.read.parquet(path).collect(), key=lambda row: row.position)
+        weights = {row.feature: row.weight for row in rows}
+        return cls(rows[0].family, rows[0].intercept, weights, rows[0].examples)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, one row per feature, to a new folder; an existing one is not replaced."""
+        shared = {"family": self.family, "intercept": self.intercept, "examples": self.examples}
+        rows = [
+            {"position": position, "feature": name, "weight": weight, **shared}
+            for position, (name, weight) in enumerate(self.weights.items())
+        ]
+        constant_rows(spark, rows).write.parquet(path)
 
     @property
-    def weights(self) -> dict[str, float]:
-        """The coefficient of each log-scaled feature."""
-        return dict(zip(self.features, map(float, self._regression.coefficients)))
+    def features(self) -> list[str]:
+        return list(self.weights)
 
     def predict(self, examples: DataFrame, output: str) -> DataFrame:
         """``examples`` with the probability, or the expected target, in the column ``output``."""
-        scaled = examples.selectExpr("*", *_scaled_columns(self.features))
-        return self._pipeline.transform(scaled).selectExpr(
-            *examples.columns, f"prediction AS {output}"
-        )
+        terms = (f"{literal(weight)} * {log_scaled(name)}" for name, weight in self.weights.items())
+        score = F.expr(" + ".join([literal(self.intercept), *terms]))
+        is_probability = self.family == "binomial"
+        return examples.withColumn(output, 1 / (1 + F.exp(-score)) if is_probability else score)
+
+
+def _constant(family: str, total: float, count: int) -> float:
+    """The intercept of a model without features."""
+    if family == "binomial":
+        return math.log((total + 1) / (count - total + 1))
+    return total / max(count, 1)

@@ -25,8 +25,8 @@ SCORED_DATES = DateRange.between("2024-01-01", "2024-02-29")
 
 def _saved_and_loaded(spark: SparkSession, model: LinearModel) -> LinearModel:
     path = scratch_path(spark, "model")
-    model.save(path)
-    return LinearModel.load(path)
+    model.save(spark, path)
+    return LinearModel.load(spark, path)
 
 
 def _learn_and_score(outcome: Outcome, examples: DataFrame) -> DataFrame:

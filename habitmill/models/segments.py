@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DateLike, DateRange
+from habitmill.functions.dates import DateLike, DateRange, require_at_least
 from habitmill.functions.expressions import literal, one_of
 from habitmill.functions.measures import type_label
 from habitmill.functions.vocabulary import CONTENT_TYPES, USER
@@ -32,18 +32,19 @@ def listening_shares(playback: DataFrame, snapshot_date: DateLike, days: int = 3
 def fit_centres(shares: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """One row per ``segment`` with the shares at its centre, found by k-means.
 
-    There are fewer centres if users have fewer different shares, and one even split if there are
-    no users. Centres are numbered in the order of their shares.
+    There are fewer centres if users have fewer different shares, and none without users. Centres
+    are numbered in the order of their shares.
     """
-    # With no more different shares than segments, these are the centres, and k-means would fail.
-    centres = shares.select(*SHARES).distinct().take(segments + 1)
-    if len(centres) > segments:
-        vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-        # One seeding step per segment finds enough different seeds even among many equal users.
-        kmeans = KMeans(k=segments, initSteps=segments, seed=seed, tol=1e-3)
-        centres = [c.tolist() for c in kmeans.fit(vectors.select("features")).clusterCenters()]
-    ordered = sorted(centres) or [[1 / len(SHARES)] * len(SHARES)]
-    rows = [{"segment": n, **dict(zip(SHARES, centre))} for n, centre in enumerate(ordered)]
+    require_at_least(2, segments=segments)
+    # MLlib's k-means needs a k of at least 2, and at least k different points.
+    different = shares.select(*SHARES).distinct().limit(segments)
+    if (k := different.count()) < 2:
+        return different.select(F.lit(0).alias("segment"), *SHARES)
+    vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
+    # One seeding step per segment finds enough different seeds even among many equal users.
+    kmeans = KMeans(k=k, initSteps=segments, seed=seed, tol=1e-3)
+    centres = sorted(c.tolist() for c in kmeans.fit(vectors.select("features")).clusterCenters())
+    rows = [{"segment": n, **dict(zip(SHARES, centre))} for n, centre in enumerate(centres)]
     return constant_rows(shares.sparkSession, rows)
 
 
@@ -53,7 +54,8 @@ def assign_segments(shares: DataFrame, centres: DataFrame) -> DataFrame:
     for centre in centres.collect():
         distance = " + ".join(f"pow({name} - {literal(centre[name])}, 2)" for name in SHARES)
         candidates.append(f"struct({distance} AS squared_distance, {centre.segment} AS segment)")
-    nearest = F.expr(f"array_min(array({', '.join(candidates)}))")
+    listed = F.expr(f"array({', '.join(candidates)})")
+    nearest = F.array_min(listed.cast("array<struct<squared_distance: double, segment: int>>"))
     return shares.withColumn("nearest", nearest).select(
         *shares.columns, "nearest.segment", "nearest.squared_distance"
     )

@@ -34,17 +34,18 @@ def fit_components(curves: DataFrame, horizon_days: int = 28, components: int =
     """One row per ``component`` and ``day``, with ``mean``, ``weight`` and ``variance_share``.
 
     Each component's weight of largest magnitude is positive. Fewer than two curves have no
-    variance to explain; their components are simply the first days.
+    variance to explain, and so no components.
     """
     days = horizon_days + 1
     vectors = curves.select(array_to_vector("curve").alias("features"))
-    count = vectors.count()
-    means, weights, shares = np.zeros(days), np.eye(days, components), np.zeros(components)
-    if count > 0:
-        means = vectors.select(Summarizer.mean(F.col("features"))).first()[0].toArray()
-    if count > 1:
-        model = PCA(k=components, inputCol="features").fit(vectors)
-        weights, shares = model.pc.toArray(), np.nan_to_num(model.explainedVariance.toArray())
+    # MLlib's covariance fails on fewer than two rows.
+    if len(vectors.take(2)) < 2:
+        return curves.sparkSession.range(0).selectExpr(
+            "0 AS component", "0 AS day", "0D AS mean", "0D AS weight", "0D AS variance_share"
+        )
+    means = vectors.select(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    model = PCA(k=components, inputCol="features").fit(vectors)
+    weights, shares = model.pc.toArray(), np.nan_to_num(model.explainedVariance.toArray())
     weights = weights * np.sign(weights[np.abs(weights).argmax(axis=0), range(components)])
     rows = [
         {
@@ -60,9 +61,12 @@ def fit_components(curves: DataFrame, horizon_days: int = 28, components: int =
     return constant_rows(curves.sparkSession, rows)
 
 
-def project_curves(curves: DataFrame, components: DataFrame) -> DataFrame:
-    """Each signup's centred curve projected on the components, as ``pc1``, ``pc2`` and so on."""
-    terms: dict[int, list[str]] = {}
+def project_curves(curves: DataFrame, components: DataFrame, count: int = 3) -> DataFrame:
+    """Each signup's centred curve projected on the components, as ``pc1``, ``pc2`` and so on.
+
+    There are at least ``count`` scores. One without a component has no variance, and is 0.
+    """
+    terms = {number: ["0D"] for number in range(1, count + 1)}
     for row in sorted(components.select("component", "day", "mean", "weight").collect()):
         term = f"(curve[{row.day}] - {literal(row.mean)}) * {literal(row.weight)}"
         terms.setdefault(row.component, []).append(term)

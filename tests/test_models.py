@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitmill import DateRange, Logs
-from habitmill.models import forecast, outcomes, plain_sql, queries, segments
+from habitmill.models import forecast, outcomes, plain_sql, queries, segments, shapes
 from habitmill.models.evaluation import score_bands
 from habitmill.models.explanations import strongest_influences
-from habitmill.models.linear import LinearModel
+from habitmill.models.linear import LinearModel, NothingToLearn
 from tests.rows import ANA, BO, TODAY, day, frame, play, subscription, write_logs
 from tests.support import assert_same_rows, by_key, data_folder, in_order, run_sql
 
@@ -86,12 +86,30 @@ def test_tenure_ignores_paid_ends_and_payments_yet_to_start(spark):
 
 def test_a_single_outcome_and_a_constant_feature_still_fit(spark, tmp_path):
     examples = spark.range(20).selectExpr("id - 5 AS plays", "3 AS constant", "true AS churned")
-    model = LinearModel.fit(examples, ["plays", "constant"], F.col("churned"), "binomial")
-    model.save(f"{tmp_path}/model")
-    scores = LinearModel.load(f"{tmp_path}/model").predict(examples, "p").collect()
+    with pytest.warns(NothingToLearn, match="20 examples"):
+        model = LinearModel.fit(examples, ["plays", "constant"], F.col("churned"), "binomial")
+    model.save(spark, f"{tmp_path}/model")
+    scores = LinearModel.load(spark, f"{tmp_path}/model").predict(examples, "p").collect()
     assert all(0.5 < row.p < 1 for row in scores)
 
 
+def test_a_fit_sees_only_the_real_examples(spark, tmp_path):
+    examples = spark.range(9).selectExpr("id AS plays", "3 AS constant", "100 + id AS minutes")
+    model = LinearModel.fit(examples, ["plays", "constant"], F.col("minutes"), "gaussian")
+    assert model.predict(examples, "p").agg(F.avg("p")).first()[0] == pytest.approx(104)
+    assert (model.examples, model.weights["constant"]) == (9, 0)
+    model.save(spark, f"{tmp_path}/model")
+    assert LinearModel.load(spark, f"{tmp_path}/model") == model
+
+
+def test_an_empty_learning_set_is_reported_and_no_model_is_invented(spark, empty_folder):
+    logs = Logs.from_folder(spark, empty_folder)
+    with pytest.warns(NothingToLearn, match="0 examples"):
+        assert forecast.fit_forecast(forecast.forecast_examples(logs, TODAY)).examples == 0
+    assert segments.fit_centres(segments.listening_shares(logs.playback, TODAY)).isEmpty()
+    assert shapes.fit_components(shapes.playback_curves(logs)).isEmpty()
+
+
 def test_influences_add_up_to_the_distance_from_the_mean_score(spark):
     examples = spark.range(200).selectExpr(
         "id", "id % 20 AS idle_days", "id * 7 % 13 AS plays", "id % 20 > id * 7 % 13 AS churned"
@@ -111,11 +129,20 @@ def test_influences_add_up_to_the_distance_from_the_mean_score(spark):
     assert (strength == rows["rank"]).all()
 
 
-def test_every_paying_user_is_explained(spark, awkward_folder):
-    rows = by_key(queries.churn_influences(spark, awkward_folder), "user_id", "direction", "rank")
-    paying = run_sql(plain_sql.CHURN_LABELS, awkward_folder)["user_id"].to_pylist()
+def explained_ranks(spark, folder: str) -> set:
+    rows = by_key(queries.churn_influences(spark, folder), "user_id", "direction", "rank")
+    paying = run_sql(plain_sql.CHURN_LABELS, folder)["user_id"].to_pylist()
     assert {user for user, _, _ in rows} == set(paying)
-    assert {rank for _, _, rank in rows} == {1, 2, 3}
+    return {rank for _, _, rank in rows}
+
+
+def test_every_paying_user_is_explained(spark):
+    assert explained_ranks(spark, data_folder("sf0.01")) == {1, 2, 3}
+
+
+def test_a_model_that_learned_nothing_lists_every_user_without_reasons(spark, awkward_folder):
+    with pytest.warns(NothingToLearn):
+        assert explained_ranks(spark, awkward_folder) == {None}
 
 
 def test_score_bands_count_down_from_the_highest_and_keep_ties_together(spark):

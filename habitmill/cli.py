@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from habitmill.features import queries as feature_queries
 from habitmill.functions.dates import DateRange, as_date, shift
-from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT
+from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS
 from habitmill.models import queries as model_queries
-from habitmill.plans import corrections, runs
+from habitmill.plans import corrections, deliveries, erasure, runs
 from habitmill.plans import feature_tables as T
 from habitmill.plans import queries as plan_queries
 from habitmill.plans.contents import run_report
 from habitmill.plans.incremental import IncrementalSnapshot
+from habitmill.plans.journal import RunMismatch
 from habitmill.quality import queries as quality_queries
 from habitmill.reports import queries as report_queries
 from habitmill.sinks.keyed import KeyedTable
-from habitmill.sinks.tables import Store, TableSchemaError, catalog_table
+from habitmill.sinks.recovery import recover_tables, undeclared_tables
+from habitmill.sinks.tables import Store, TableSchemaError
 from habitmill.sources import ingest
 from habitmill.sources.logs import Logs
-from habitmill.sources.schemas import SourceSchemaError
+from habitmill.sources.schemas import LOG_SCHEMAS, SourceSchemaError
 from habitmill.streaming.jobs import StreamJobs
 from habitmill.streaming.sources import read_log_stream
 
@@ -55,57 +57,88 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
+class CommandError(Exception):
+    """A command can't be carried out as it was given."""
+
+
+_REFUSALS = (CommandError, SourceSchemaError, TableSchemaError, RunMismatch, runs.RunStopped)
+
+
+def _open_store(
+    spark: SparkSession, args: argparse.Namespace, database: str, *placement: str | None
+) -> Store:
+    """A store. Files in a database that the catalog did not know are not silently passed over."""
+    known = spark.catalog.databaseExists(database)
+    store = Store(spark, database, *placement)
+    if args.recover:
+        return recover_tables(store)
+    if not known and undeclared_tables(store):
+        raise CommandError(
+            f"{store.location} holds tables that the catalog does not know; "
+            "use a metastore, or pass --recover to declare them again"
+        )
+    return store
+
+
 def _logs(spark: SparkSession, args: argparse.Namespace) -> Logs:
     renames = dict(args.rename)
     if args.logs_folder:
         return Logs.from_folder(spark, args.logs_folder, renames)
-    no_metastore = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    if args.logs_database and no_metastore and not renames:
-        # What an earlier command has loaded is found again in the warehouse folder.
-        return ingest.stored_logs(Store(spark, args.logs_database))
+    if args.logs_database and args.recover:
+        _open_store(spark, args, args.logs_database)
     return Logs.from_tables(spark, args.logs_database or dict(args.log_table), renames)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    return Store(spark, args.target, args.location, args.table_prefix)
+    return _open_store(spark, args, args.target, args.location, args.table_prefix)
 
 
 def _table_pair(args: argparse.Namespace) -> tuple[T.FeatureTable, T.FeatureTable]:
     """The family's engagement and event table, at the given horizon or their usual one."""
     horizon = [] if args.horizon is None else [args.horizon]
     if args.family == "first-n":
-        return T.first_n_engagement(*horizon), T.first_n_events(*horizon)
+        return T.first_n_engagement(*horizon), T.first_n_events(*horizon, by_arrival=args.by_arrival)
     if args.family == "last-n":
         return T.last_n_engagement(*horizon), T.last_n_events(*horizon)
-    return (
-        T.snapshot_engagement(*horizon, id_prefix=args.id_prefix),
-        T.snapshot_events(*horizon, id_prefix=args.id_prefix),
-    )
+    return T.snapshot_tables(args.horizon, args.id_prefix, args.windows)
 
 
-def _scheduled_tables(families: Sequence[str], id_prefix: str) -> list[T.FeatureTable]:
-    snapshots = (T.snapshot_engagement(id_prefix=id_prefix), T.snapshot_events(id_prefix=id_prefix))
-    tables = dict(zip(FAMILIES, (T.FIRST_N_TABLES, T.LAST_N_TABLES, snapshots)))
-    return [table for family in families for table in tables[family]]
+def _scheduled_tables(families: Sequence[str], args: argparse.Namespace) -> list[T.FeatureTable]:
+    snapshots = T.snapshot_tables(None, args.id_prefix, args.windows)
+    tables = dict(zip(FAMILIES, (T.first_n_tables(args.by_arrival), T.LAST_N_TABLES, snapshots)))
+    return T.renamed([table for family in families for table in tables[family]], dict(args.table))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the logs and store them as partitioned tables, setting unusable rows aside."""
+    """Check a delivery of logs and add it to partitioned tables, setting unusable rows aside."""
     store = _store(spark, args)
-    ingest.load_sources(_logs(spark, args), store)
+    ingest.load_sources(_logs(spark, args), store, args.delivery, args.only, args.replace)
     ingest.load_report(store).groupBy("source").sum("kept_rows", "rejected_rows").show()
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a delivery of app events, and rebuild the last-N dates that it touches."""
+    deliveries.apply_delivery(_logs(spark, args), args.delivery, _store(spark, args), args.horizon)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the requested users from stored tables, and list the files that still hold them."""
+    store = _store(spark, args)
+    tables = [erasure.PersonalTable(*table.split(":")) for table in args.tables]
+    receipt = erasure.erase_users(spark.table(args.requests), store, tables, args.erasure)
+    receipt.groupBy("table_name").sum("erased_rows", "kept_rows").show(truncate=False)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write all eight tables for a run date, skipping those that an earlier attempt finished."""
-    store, tables = _store(spark, args), _scheduled_tables(FAMILIES, args.id_prefix)
+    store, tables = _store(spark, args), _scheduled_tables(FAMILIES, args)
     runs.run_daily(_logs(spark, args), store, args.run_date, tables)
     run_report(store, tables, args.run_date).show(truncate=False)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write one family's tables for a run date, replacing what they hold for it."""
-    tables = _scheduled_tables([args.family], args.id_prefix)
+    """Write some families' tables for a run date, replacing what they hold for it."""
+    tables = _scheduled_tables(args.families, args)
     runs.refresh(_logs(spark, args), _store(spark, args), tables, args.run_date)
 
 
@@ -122,7 +155,9 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     logs, tables = _logs(spark, args), _table_pair(args)
     logs.check(name for table in tables for name in table.reads)
     for table, name in zip(tables, (args.engagement_table, args.events_table)):
-        runs.append(logs, table, args.date, catalog_table(spark, name))
+        database, _, name = name.rpartition(".")
+        store = _open_store(spark, args, database or spark.catalog.currentDatabase())
+        runs.append(logs, table, args.date, store.table(name))
 
 
 def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +172,7 @@ def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct a date's long event snapshot with the events that have arrived since."""
     events, table = _logs(spark, args).app_events, _store(spark, args).table("event_windows")
-    if str(args.date) not in table.partitions():
+    if not table.partitions(**{SNAPSHOT: args.date}):
         corrections.store_event_snapshot(events, table, args.date)
     corrections.restate_event_snapshot(events, table, args.date)
     table.read().where(F.col(SNAPSHOT) == args.date).groupBy(corrections.CHANGE_KIND).count().show()
@@ -146,15 +181,16 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in <landing>/<log>."""
     start, streamed, static = STREAMS[args.job]
+    options = (args.files_per_batch, dict(args.rename))
     inputs = [
-        *(read_log_stream(spark, n, f"{args.landing}/{n}", args.files_per_batch) for n in streamed),
+        *(read_log_stream(spark, name, f"{args.landing}/{name}", *options) for name in streamed),
         *(_logs(spark, args)[name] for name in static),
     ]
     start(StreamJobs(_store(spark, args), args.interval), *inputs).wait()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the batches of a streamed table into one, so that it stays cheap to read."""
+    """Fold the batches of a stopped stream's table into one; a running stream does so itself."""
     KeyedTable(_store(spark, args), args.table, args.keys).compact()
 
 
@@ -180,13 +216,28 @@ def _pair(text: str) -> tuple[str, str]:
     return left, right
 
 
+def _pairs() -> dict:
+    return {"type": _pair, "action": "append", "default": []}
+
+
+def _add_feature_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--windows", type=int, nargs="+", default=SNAPSHOT_WEEKS, help="of snapshots, in weeks"
+    )
+    parser.add_argument(
+        "--by-device-date",
+        dest="by_arrival",
+        action="store_false",
+        help="count first-N app events on the device's date, not on the day they arrived",
+    )
+
+
 def _add_source_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
-    pairs = {"type": _pair, "action": "append", "default": []}
     where = parser.add_mutually_exclusive_group(required=required)
     where.add_argument("--logs-folder", help="a folder with <log>.parquet for each log")
     where.add_argument("--logs-database", help="a database with a table named after each log")
-    where.add_argument("--log-table", metavar="LOG=TABLE", help="one log's table", **pairs)
-    parser.add_argument("--rename", metavar="OLD=NEW", help="a column to rename", **pairs)
+    where.add_argument("--log-table", metavar="LOG=TABLE", help="one log's table", **_pairs())
+    parser.add_argument("--rename", metavar="OLD=NEW", help="a column to rename", **_pairs())
 
 
 def _add_target_options(parser: argparse.ArgumentParser) -> None:
@@ -212,12 +263,23 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load)
+    some_logs = {"nargs": "+", "choices": LOG_SCHEMAS, "metavar": "LOG"}
+    load.add_argument("--only", default=LOG_SCHEMAS, help="the logs delivered", **some_logs)
+    load.add_argument("--replace", default=(), help="logs delivered in whole days", **some_logs)
+
+    deliver = command("deliver", _deliver)
+    deliver.add_argument("--horizon", type=int, default=56, help="in days")
+
+    erase = command("erase", _erase)
+    erase.add_argument("tables", nargs="+", metavar="TABLE:DAY_COLUMN[:USER_COLUMN]")
+    erase.add_argument("--requests", required=True, help="a table whose only column is the ids")
+    erase.add_argument("--erasure", type=int, required=True, help="its number, for the receipt")
 
     daily = command("daily", _daily)
     daily.add_argument("--run-date", type=as_date, required=True)
 
     refresh = command("refresh", _refresh)
-    refresh.add_argument("family", choices=FAMILIES)
+    refresh.add_argument("families", nargs="+", choices=FAMILIES)
     refresh.add_argument("--run-date", type=as_date, required=True)
 
     backfill = command("backfill", _backfill)
@@ -256,12 +318,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("queries", _list_queries)
 
-    for reader in (load, daily, refresh, backfill, append, advance, restate, stream):
+    for loader in (load, deliver):
+        loader.add_argument("--delivery", type=int, required=True, help="its number; loaded once")
+    for reader in (load, deliver, daily, refresh, backfill, append, advance, restate, stream):
         _add_source_options(reader, required=reader is not stream)
-    for writer in (load, daily, refresh, backfill, advance, restate, stream, compact):
+    writers = (load, deliver, erase, daily, refresh, backfill, advance, restate, stream, compact)
+    for writer in writers:
         _add_target_options(writer)
+    for writer in (*writers, append):
+        writer.add_argument(
+            "--recover", action="store_true", help="without a metastore: declare stored tables again"
+        )
     for builder in (daily, refresh, backfill, append, advance):
         builder.add_argument("--id-prefix", default=MEMBER_PREFIX, help="of the ids in snapshots")
+    for builder in (daily, refresh, backfill, append):
+        _add_feature_options(builder)
+    for scheduled in (daily, refresh):
+        scheduled.add_argument("--table", metavar="USUAL=NAME", help="a destination", **_pairs())
     return parser
 
 
@@ -277,5 +350,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("habitmill").setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("habitmill").getOrCreate(), args)
-    except (SourceSchemaError, TableSchemaError, runs.RunStopped) as error:
+    except _REFUSALS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -2,46 +2,72 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.features.snapshot import EVENT_MEASURES, KEYS, WINDOW, snapshot_events
-from habitmill.functions.dates import DateLike, as_date
+from habitmill.features.snapshot import EVENT_MEASURES, KEYS, WINDOW, label_windows, window_days
+from habitmill.functions.columns import has_user
+from habitmill.functions.dates import DateLike, DateRange, as_date
 from habitmill.functions.measures import names
-from habitmill.functions.vocabulary import SNAPSHOT
+from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, USER
+from habitmill.operators.sightings import day_changes, last_sightings
+from habitmill.operators.trailing import summarise_day_totals
+from habitmill.runtime import materialise
 from habitmill.sinks.keyed import KeyedTable
 from habitmill.sinks.tables import Table
 
 CHANGE_KIND = "change_kind"
+_DAY = "client_dt"
 
 
 def store_event_snapshot(
     app_events: DataFrame, table: Table, snapshot_date: DateLike, horizon_weeks: int = 52
 ) -> None:
-    """Store the long event snapshot as it looks on its date: from what has arrived by then."""
-    day = as_date(snapshot_date)
-    rows = snapshot_events(app_events.where(F.col("dt") < day), day, horizon_weeks)
+    """Store the long event snapshot as it looks on its date: from what has arrived by then.
+
+    Its day totals and the last day of each value go to two tables beside it, so that a correction
+    need not read these events again. Their dates can be expired once no more are expected.
+    """
+    day, horizons = as_date(snapshot_date), window_days(horizon_weeks)
+    events = _in_windows(app_events, day, horizons).where(F.col("dt") < day)
+
+    def stored(suffix: str, rows: DataFrame) -> DataFrame:
+        table.beside(suffix).replace(rows.withColumn(SNAPSHOT, F.lit(day)), SNAPSHOT, [day])
+        return _state(table, suffix, day)
+
+    seen = stored("_sightings", last_sightings(events, _DAY, EVENT_MEASURES))
+    day_totals = stored("_day_totals", day_changes(events, seen, None, _DAY, EVENT_MEASURES))
+    rows = _windows(day_totals, day, horizons)
     table.replace(rows.withColumn(CHANGE_KIND, F.lit("unchanged")), SNAPSHOT, [day])
 
 
 def restate_event_snapshot(
     app_events: DataFrame, table: Table, snapshot_date: DateLike, horizon_weeks: int = 52
 ) -> None:
-    """Correct a stored event snapshot with the events that arrived on or after its date.
+    """Correct a stored event snapshot with the events that had not arrived before its date.
 
-    Distinct counts can't be topped up, and the users with late events are the busiest ones, so
-    picking out their events would shuffle as much as measuring everyone again. The new measures
-    are merged into the stored rows, none of which is lost. ``change_kind`` tells how a row compares
-    with the first version: 'inserted', 'updated' or 'unchanged'. Correcting again without new
-    events changes nothing.
+    Only those events are read, and only their users are measured again, from the totals stored
+    with the first version. The new measures are merged into the stored rows, none of which is lost.
+    ``change_kind`` tells how a row compares with the first version: 'inserted', 'updated' or
+    'unchanged'. Correcting again without new events changes nothing.
     """
-    day = as_date(snapshot_date)
+    day, horizons = as_date(snapshot_date), window_days(horizon_weeks)
+    late = _in_windows(app_events, day, horizons).where((F.col("dt") >= day) | F.col("dt").isNull())
+    late = materialise(late.select(USER, _DAY, "event_type"), "late_events")
+
+    def first_version(suffix: str) -> DataFrame:
+        return _state(table, suffix, day).join(late.select(USER).distinct(), USER, "left_semi")
+
+    seen = last_sightings(late, _DAY, EVENT_MEASURES)
+    changes = day_changes(late, seen, first_version("_sightings"), _DAY, EVENT_MEASURES)
+    corrected = _windows(changes.unionByName(first_version("_day_totals")), day, horizons)
+
     keys, measures = [*KEYS, WINDOW], F.struct(*names(EVENT_MEASURES))
     stored = table.read().where(F.col(SNAPSHOT) == day)
     both = stored.select(*keys, measures.alias("old"), CHANGE_KIND).join(
-        snapshot_events(app_events, day, horizon_weeks).select(*keys, measures.alias("new")),
-        keys,
-        "full",
+        corrected.select(*keys, measures.alias("new")), keys, "full"
     )
     change = (
         F.when(F.col("old").isNull() | (F.col(CHANGE_KIND) == "inserted"), "inserted")
@@ -52,6 +78,20 @@ def restate_event_snapshot(
     table.replace(merged.select(*keys, "now.*", CHANGE_KIND), SNAPSHOT, [day])
 
 
+def _in_windows(app_events: DataFrame, day: date, horizons: list[int]) -> DataFrame:
+    longest = DateRange.before(day, max(horizons))
+    return app_events.where(has_user(MEMBER_PREFIX) & longest.covers(_DAY))
+
+
+def _state(table: Table, suffix: str, day: date) -> DataFrame:
+    return table.beside(suffix).read().where(F.col(SNAPSHOT) == day).drop(SNAPSHOT)
+
+
+def _windows(day_totals: DataFrame, day: date, horizons: list[int]) -> DataFrame:
+    long = summarise_day_totals(day_totals, _DAY, day, horizons, EVENT_MEASURES)
+    return label_windows(long, EVENT_MEASURES)
+
+
 def keep_newest(table: KeyedTable, batch: DataFrame, version: str = SNAPSHOT) -> None:
     """Merge ``batch`` so that each key keeps its row with the highest ``version``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -21,28 +21,32 @@ from habitmill.functions.vocabulary import (
 from habitmill.operators.trailing import WINDOWS_PER_PASS
 from habitmill.sources.logs import Logs
 
+Build = Callable[[Logs, Sequence[date]], DataFrame]
+
 
 @dataclass(frozen=True)
 class FeatureTable:
     """A wide table with one row per user and anchor date, partitioned by that date.
 
     Attributes:
-        name: The table's name within its store.
+        name: The table's name within its store, or its full name with a database.
         anchor: The date column.
         reads: The logs it is built from.
         build: Gives the rows for some anchor dates.
         lag_days: How long after an anchor date the daily run builds it.
         evolves: Whether a stored table may gain columns.
         dates_per_step: How many dates a backfill builds at once, unless it is told otherwise.
+        settings: The parameters of ``build`` as text, so that a resumed run can't change them.
     """
 
     name: str
     anchor: str
     reads: Sequence[str]
-    build: Callable[[Logs, Sequence[date]], DataFrame]
+    build: Build
     lag_days: int
     evolves: bool
     dates_per_step: int = 1000
+    settings: str = ""
 
     def due_on(self, run_date: DateLike) -> date:
         """The anchor date that the daily run of ``run_date`` builds."""
@@ -59,19 +63,22 @@ def first_n_engagement(horizon_days: int = 28) -> FeatureTable:
         cohort = Cohort.first_n(logs.subscriptions, horizon_days, dates)
         return cohort.table(plays(logs.playback), staged=True)
 
-    reads = ("playback", "subscriptions")
-    return FeatureTable("engagement_first_n_days", SIGNUP, reads, build, horizon_days, evolves=True)
+    table = _cohort_table("engagement_first_n_days", SIGNUP, "playback", build, horizon_days)
+    return replace(table, settings=f"{horizon_days=}")
+
 
+def first_n_events(horizon_days: int = 28, by_arrival: bool = True) -> FeatureTable:
+    """App events after signup, due when the cohort is ``horizon_days`` old.
 
-def first_n_events(horizon_days: int = 28) -> FeatureTable:
-    """App events after signup, due when the cohort is ``horizon_days`` old."""
+    An event counts on the day it arrived or, without ``by_arrival``, on its device's date.
+    """
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
         cohort = Cohort.first_n(logs.subscriptions, horizon_days, dates)
-        return cohort.table(events(logs.app_events, by_arrival=True), staged=True)
+        return cohort.table(events(logs.app_events, by_arrival), staged=True)
 
-    reads = ("app_events", "subscriptions")
-    return FeatureTable("events_first_n_days", SIGNUP, reads, build, horizon_days, evolves=True)
+    table = _cohort_table("events_first_n_days", SIGNUP, "app_events", build, horizon_days)
+    return replace(table, settings=f"{horizon_days=}, {by_arrival=}")
 
 
 def last_n_engagement(horizon_days: int = 56) -> FeatureTable:
@@ -81,8 +88,8 @@ def last_n_engagement(horizon_days: int = 56) -> FeatureTable:
         cohort = Cohort.last_n(logs.subscriptions, horizon_days, dates)
         return cohort.table(plays(logs.playback), staged=True)
 
-    reads = ("playback", "subscriptions")
-    return FeatureTable("engagement_last_n_days", PAID_END, reads, build, lag_days=1, evolves=True)
+    table = _cohort_table("engagement_last_n_days", PAID_END, "playback", build, lag_days=1)
+    return replace(table, settings=f"{horizon_days=}")
 
 
 def last_n_events(horizon_days: int = 56) -> FeatureTable:
@@ -92,47 +99,85 @@ def last_n_events(horizon_days: int = 56) -> FeatureTable:
         cohort = Cohort.last_n(logs.subscriptions, horizon_days, dates)
         return cohort.table(events(logs.app_events), staged=True)
 
-    reads = ("app_events", "subscriptions")
-    return FeatureTable("events_last_n_days", PAID_END, reads, build, lag_days=1, evolves=True)
+    table = _cohort_table("events_last_n_days", PAID_END, "app_events", build, lag_days=1)
+    return replace(table, settings=f"{horizon_days=}")
 
 
 def snapshot_engagement(
-    horizon_weeks: int = 52, id_prefix: str | None = MEMBER_PREFIX
+    horizon_weeks: int | None = None,
+    id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
 ) -> FeatureTable:
-    """Members' playback, streak and recency as of the run date."""
+    """Members' playback, streak and recency as of the run date; by default over all ``windows``."""
+    weeks = max(windows) if horizon_weeks is None else horizon_weeks
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
-        return snapshot.snapshot_engagement_table(logs.playback, dates, horizon_weeks, id_prefix)
+        return snapshot.snapshot_engagement_table(
+            logs.playback, dates, weeks, id_prefix, windows=windows
+        )
 
-    return _snapshot_table("engagement_snapshot", ("playback",), build)
+    days = snapshot.window_days(weeks, windows)
+    return _snapshot_table("engagement_snapshot", ("playback",), build, days, id_prefix)
 
 
-def snapshot_events(horizon_weeks: int = 52, id_prefix: str | None = MEMBER_PREFIX) -> FeatureTable:
-    """Members' app events and messages as of the run date."""
+def snapshot_events(
+    horizon_weeks: int | None = None,
+    id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
+) -> FeatureTable:
+    """Members' app events and messages as of the run date; by default over all ``windows``."""
+    weeks = max(windows) if horizon_weeks is None else horizon_weeks
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
         return snapshot.snapshot_events_table(
-            logs.app_events, logs.message_events, dates, horizon_weeks, id_prefix
+            logs.app_events, logs.message_events, dates, weeks, id_prefix, windows
         )
 
-    return _snapshot_table("events_snapshot", ("app_events", "message_events"), build)
+    reads, days = ("app_events", "message_events"), snapshot.window_days(weeks, windows)
+    return _snapshot_table("events_snapshot", reads, build, days, id_prefix)
+
+
+def first_n_tables(by_arrival: bool = True) -> tuple[FeatureTable, ...]:
+    """The four after-signup tables of the daily run."""
+    return (
+        first_n_engagement(28),
+        first_n_events(28, by_arrival),
+        first_n_engagement(7).named("engagement_first_7_days"),
+        first_n_events(7, by_arrival).named("events_first_7_days"),
+    )
+
+
+def snapshot_tables(
+    horizon_weeks: int | None = None,
+    id_prefix: str | None = MEMBER_PREFIX,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
+) -> tuple[FeatureTable, FeatureTable]:
+    """Both snapshot tables."""
+    settings = (horizon_weeks, id_prefix, windows)
+    return snapshot_engagement(*settings), snapshot_events(*settings)
+
+
+def renamed(tables: Sequence[FeatureTable], names: Mapping[str, str]) -> list[FeatureTable]:
+    """The tables, those that ``names`` lists by their usual name under their new one."""
+    if unknown := names.keys() - {table.name for table in tables}:
+        raise ValueError(f"this run writes no table called {', '.join(sorted(unknown))}")
+    return [table.named(names.get(table.name, table.name)) for table in tables]
+
+
+def _cohort_table(name: str, anchor: str, log: str, build: Build, lag_days: int) -> FeatureTable:
+    return FeatureTable(name, anchor, (log, "subscriptions"), build, lag_days, evolves=True)
 
 
 def _snapshot_table(
-    name: str, reads: Sequence[str], build: Callable[[Logs, Sequence[date]], DataFrame]
+    name: str, reads: Sequence[str], build: Build, window_days: list[int], id_prefix: str | None
 ) -> FeatureTable:
-    one_pass = WINDOWS_PER_PASS // len(SNAPSHOT_WEEKS)
-    return FeatureTable(
-        name, SNAPSHOT, reads, build, lag_days=0, evolves=False, dates_per_step=one_pass
-    )
+    table = FeatureTable(name, SNAPSHOT, reads, build, lag_days=0, evolves=False)
+    # Streak and recency take one more window.
+    one_pass = max(WINDOWS_PER_PASS // (len(window_days) + 1), 1)
+    return replace(table, dates_per_step=one_pass, settings=f"{window_days=}, {id_prefix=}")
 
 
-FIRST_N_TABLES = (
-    first_n_engagement(28),
-    first_n_events(28),
-    first_n_engagement(7).named("engagement_first_7_days"),
-    first_n_events(7).named("events_first_7_days"),
-)
+FIRST_N_TABLES = first_n_tables()
 LAST_N_TABLES = (last_n_engagement(56), last_n_events(56))
-SNAPSHOT_TABLES = (snapshot_engagement(52), snapshot_events(52))
+SNAPSHOT_TABLES = snapshot_tables()
 DAILY_TABLES = (*FIRST_N_TABLES, *LAST_N_TABLES, *SNAPSHOT_TABLES)

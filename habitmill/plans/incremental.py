@@ -7,62 +7,66 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmill.features.snapshot import ENGAGEMENT_MEASURES, KEYS, WINDOW, window_label
+from habitmill.features.snapshot import (
+    ENGAGEMENT_MEASURES,
+    KEYS,
+    WINDOW,
+    label_windows,
+    window_days,
+)
 from habitmill.functions.columns import has_user
-from habitmill.functions.dates import DAYS_PER_WEEK, DateLike, DateRange, as_date, shift
-from habitmill.functions.measures import names
-from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS, USER
-from habitmill.operators import totals
-from habitmill.operators.trailing import HORIZON, summarise_state
+from habitmill.functions.dates import DateLike, DateRange, as_date, shift
+from habitmill.functions.expressions import one_of
+from habitmill.functions.measures import CONTENT_STARTS, names
+from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS
+from habitmill.operators.sightings import day_changes, last_sightings
+from habitmill.operators.trailing import summarise_day_totals
 from habitmill.plans.journal import Journal
-from habitmill.runtime import in_parallel
-from habitmill.sinks.tables import Store, Table
+from habitmill.sinks.tables import Store
 
-_RUN = "run_date"
-_HORIZONS = [DAYS_PER_WEEK * weeks for weeks in SNAPSHOT_WEEKS]
+RUN = "run_date"
+_START_DAY = "start_day"
+_STATE = "engagement_state"
+_HORIZONS = window_days(max(SNAPSHOT_WEEKS))
 
 
 class IncrementalSnapshot:
     """The long engagement snapshot, and the state from which the next day's follows.
 
-    Sums are kept per user and day, and each run adds only its own day. For distinct counts it is
-    enough to know the last day on which a user showed each value, since every window ends
-    yesterday; each run writes this anew, without what has aged out. Both tables are partitioned by
-    the run that wrote them, and a run reads no later run's, so it can be repeated.
+    A run appends the values that its day showed, and its changes to the totals per user and day
+    (see ``operators.sightings``). Nothing stored is rewritten, and a snapshot is a plain sum of day
+    totals. Both tables are partitioned by the run that wrote them, and a run reads no later run's,
+    so it can be repeated.
 
-    A run needs the last year of sums and yesterday's last-seen days; older partitions can be
-    expired. Plays that arrive after their day has been read are not seen.
+    Partitions older than a year can be expired. Plays that arrive after their day has been read
+    are not seen.
     """
 
     def __init__(self, store: Store, id_prefix: str | None = MEMBER_PREFIX):
-        self.spark = store.spark
         self.id_prefix = id_prefix
-        self.day_sums = store.table("engagement_day_sums")
-        self.last_seen = store.table("engagement_last_seen")
+        self.day_totals = store.table("engagement_day_totals")
+        self.sightings = store.table("engagement_sightings")
         self.snapshots = store.table("engagement_windows")
-        self._journal = Journal(store, "incremental snapshot")
+        self._journal = Journal(store, "incremental snapshot", {_STATE: f"{id_prefix=}"})
 
     def start(self, playback: DataFrame, snapshot_date: DateLike) -> None:
         """Build the state as of ``snapshot_date`` from the year of plays before it."""
         day = as_date(snapshot_date)
         if self._state_dates() - {day}:
             raise ValueError("this store already has state for other dates")
-        self._write_state(playback, DateRange.before(day, max(_HORIZONS)), day, earlier=None)
+        self._add_plays(playback, DateRange.before(day, max(_HORIZONS)), day, is_first=True)
 
     def advance(self, playback: DataFrame, snapshot_date: DateLike) -> None:
         """Write the snapshot of this date from the state and the plays of the day before it."""
         day, yesterday = as_date(snapshot_date), shift(snapshot_date, -1)
         if yesterday not in self._state_dates():
             raise ValueError(f"there is no state as of {yesterday} to advance from")
-        year = DateRange.before(day, max(_HORIZONS))
-        earlier = self.last_seen.read().where((F.col(_RUN) == yesterday) & year.covers("dt"))
-        self._write_state(playback, DateRange.before(day, 1), day, earlier.drop(_RUN))
+        self._add_plays(playback, DateRange.before(day, 1), day, is_first=False)
 
-        sums = self.day_sums.read().where(F.col(_RUN).between(year.first, day))
-        values = self.last_seen.read().where(F.col(_RUN) == day)
-        long = summarise_state(sums, values, "dt", day, _HORIZONS, ENGAGEMENT_MEASURES)
-        labelled = long.withColumn(WINDOW, window_label(f"{HORIZON} div {DAYS_PER_WEEK}"))
-        self.snapshots.replace(labelled.drop(HORIZON), SNAPSHOT, [day])
+        runs = DateRange.before(day, max(_HORIZONS)).padded(after=1)
+        day_totals = self.day_totals.read().where(runs.covers(RUN))
+        long = summarise_day_totals(day_totals, "dt", day, _HORIZONS, ENGAGEMENT_MEASURES)
+        self.snapshots.replace(label_windows(long, ENGAGEMENT_MEASURES), SNAPSHOT, [day])
 
     def read(self, snapshot_date: DateLike) -> DataFrame:
         """The stored snapshot of one date."""
@@ -73,21 +77,31 @@ class IncrementalSnapshot:
         """The dates for which both parts of the state have been written."""
         return {day for _, day in self._journal.finished()}
 
-    def _write_state(
-        self, playback: DataFrame, new_days: DateRange, run: date, earlier: DataFrame | None
-    ) -> None:
-        plays = playback.where(has_user(self.id_prefix) & new_days.covers("dt"))
-        parts = totals.contributions(plays, [USER, "dt"], ENGAGEMENT_MEASURES)
-        sums = parts.groupBy(USER, "dt").agg(*totals.added(totals.sum_totals(ENGAGEMENT_MEASURES)))
-        latest = F.max("dt").alias("dt")
-        seen = totals.by_value(parts, [USER], ENGAGEMENT_MEASURES).agg(latest)
-        if earlier is not None:
-            values = totals.value_totals(ENGAGEMENT_MEASURES)
-            seen = seen.unionByName(earlier).groupBy(USER, *values).agg(latest)
-
-        def write(target: tuple[Table, DataFrame]) -> None:
-            table, rows = target
-            table.replace(rows.withColumn(_RUN, F.lit(run)), _RUN, [run])
-
-        in_parallel(self.spark, write, [(self.day_sums, sums), (self.last_seen, seen)])
-        self._journal.record("engagement_state", [run])
+    def _add_plays(self, playback: DataFrame, days: DateRange, run: date, is_first: bool) -> None:
+        plays = playback.where(has_user(self.id_prefix) & days.covers("dt"))
+        [start_time] = CONTENT_STARTS.values
+        sightings = (
+            last_sightings(plays, "dt", ENGAGEMENT_MEASURES)
+            .withColumns({_START_DAY: F.to_date(start_time), RUN: F.lit(run)})
+            .sortWithinPartitions(_START_DAY)
+        )
+        self.sightings.replace(sightings, RUN, [run])
+
+        seen = self.sightings.read().where(F.col(RUN) == run)
+        known = None if is_first else self._earlier_sightings(seen, run)
+        changes = day_changes(plays, seen, known, "dt", ENGAGEMENT_MEASURES)
+        self.day_totals.replace(changes.withColumn(RUN, F.lit(run)), RUN, [run])
+        self._journal.record(_STATE, [run])
+
+    def _earlier_sightings(self, seen: DataFrame, run: date) -> DataFrame:
+        """The stored values that ``seen`` might repeat.
+
+        Half of all values are start times, and each can only repeat one of its own date. Files are
+        sorted by that date, so the scan skips nearly all of them.
+        """
+        start_days = [day for (day,) in seen.select(_START_DAY).dropna().distinct().collect()]
+        return (
+            self.sightings.read()
+            .where(DateRange.before(run, max(_HORIZONS)).covers(RUN))
+            .where(f"{_START_DAY} IS NULL OR {one_of(_START_DAY, start_days)}")
+        )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -13,29 +13,48 @@ from habitmill.sinks.tables import Store
 JOURNAL_TABLE = "finished_steps"
 
 
+class RunMismatch(ValueError):
+    """A run is resumed with other parameters than it began with."""
+
+
 class Journal:
     """A named run's rows in the store's ``finished_steps`` table.
 
     A step is recorded only after its write has been committed, so whatever a stop interrupts
     counts as not done.
+
+    Args:
+        settings: For each table, the parameters that this run builds it with, as text.
     """
 
-    def __init__(self, store: Store, run_id: str):
+    def __init__(self, store: Store, run_id: str, settings: Mapping[str, str] | None = None):
         self.run_id = run_id
+        self._settings = dict(settings or {})
         self._table = store.table(JOURNAL_TABLE)
         self._one_writer = threading.Lock()
 
     def finished(self) -> set[tuple[str, date]]:
-        """The table names and anchor dates that need not be built again."""
+        """The table names and anchor dates that need not be built again.
+
+        Raises:
+            RunMismatch: if one of them was built with other settings.
+        """
         if not self._table.exists():
             return set()
-        steps = self._table.read().where(F.col("run_id") == self.run_id)
-        return {tuple(step) for step in steps.select("table_name", "anchor_date").collect()}
+        steps = self._table.read().where(F.col("run_id") == self.run_id).collect()
+        for step in steps:
+            if (wanted := self._settings.get(step.table_name, step.settings)) != step.settings:
+                raise RunMismatch(
+                    f"the run '{self.run_id}' built {step.table_name} with {step.settings}, "
+                    f"not with {wanted}"
+                )
+        return {(step.table_name, step.anchor_date) for step in steps}
 
     def record(self, table_name: str, dates: Sequence[date]) -> None:
         steps = self._table.spark.range(1, numPartitions=1).select(
             F.lit(self.run_id).alias("run_id"),
             F.lit(table_name).alias("table_name"),
+            F.lit(self._settings.get(table_name, "")).alias("settings"),
             F.explode(F.lit(list(dates))).alias("anchor_date"),
             F.current_timestamp().alias("finished_at"),
         )

@@ -27,9 +27,12 @@ def _cells(long: str, anchor: str, label: str, aggregates: Aggregates) -> str:
         FROM ({long})"""
 
 
-def cohort_cells(side: str, kind: str, horizon: int, anchors: str, observed: bool = False) -> str:
+def cohort_cells(
+    side: str, kind: str, horizon: int, anchors: str, observed: bool = False, rows: str = ""
+) -> str:
     """The cells of a wide cohort table, for the dates that meet the condition ``anchors``."""
     log, day, daily, weekly = _KINDS[kind]
+    log = rows or log
     long, anchor, suffix = _SIDES[side]
     days = _cells(long(log, day, "day", horizon, daily), anchor, f"days_{suffix}", daily)
     weeks = _cells(long(log, day, "week", horizon - 1, weekly), anchor, f"weeks_{suffix}", weekly)
@@ -113,6 +116,12 @@ def _snapshots(today: str) -> dict[str, str]:
 
 FIRST_N_ENGAGEMENT_TABLE = _one_table(_FIRST_N["engagement_first_n_days"], "signup_date", "DOUBLE")
 FIRST_N_EVENTS_TABLE = _one_table(_FIRST_N["events_first_n_days"], "signup_date", "BIGINT")
+_BY_DEVICE = "(SELECT * REPLACE (client_dt AS dt) FROM app_events)"
+FIRST_N_EVENTS_BY_DEVICE_DATE = _one_table(
+    f"(FROM {cohort_cells('first', 'events', 28, 'IS NOT NULL', rows=_BY_DEVICE)} WHERE value <> 0)",
+    "signup_date",
+    "BIGINT",
+)
 LAST_N_ENGAGEMENT_TABLE = _one_table(
     cohort_cells("last", "engagement", 28, f"= {TODAY} - 1"), "paid_subscription_end_date", "DOUBLE"
 )

@@ -40,7 +40,7 @@ logger = logging.getLogger(__name__)
 def load_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Load the four logs, and count what was kept and rejected per day."""
     store = Store.scratch(spark)
-    ingest.load_sources(Logs.from_folder(spark, folder), store)
+    ingest.load_sources(Logs.from_folder(spark, folder), store, delivery=1)
     return ingest.load_report(store)
 
 
@@ -66,6 +66,16 @@ def first_n_events_table(spark: SparkSession, folder: str) -> DataFrame:
     return _appended_cells(spark, folder, T.first_n_events(28), "bigint")
 
 
+def first_n_events_by_device_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cohort's first 28 days of app events by the device's date: the cells that aren't 0."""
+    logs, table = Logs.from_folder(spark, folder), T.first_n_events(28, by_arrival=False)
+    destination = Store.scratch(spark).table(table.name)
+    # One row per day of the calendar, at most.
+    signup_dates = [row.dt for row in logs.subscriptions.select("dt").dropna().distinct().collect()]
+    runs.append(logs, table, signup_dates, destination)
+    return melt(destination.read(), [USER, SIGNUP], "bigint").where("value != 0")
+
+
 def last_n_engagement_table(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the last-28-day playback table of the periods that ended yesterday."""
     return _appended_cells(spark, folder, T.last_n_engagement(28), "double")

@@ -8,6 +8,7 @@ from datetime import date
 from typing import NamedTuple
 
 from habitmill.functions.dates import DateLike, Dates, as_date, as_dates, require_at_least
+from habitmill.functions.vocabulary import SNAPSHOT_WEEKS
 from habitmill.plans import feature_tables as T
 from habitmill.plans.feature_tables import FeatureTable
 from habitmill.plans.journal import Journal
@@ -78,11 +79,30 @@ def backfill(
 
     Raises:
         RunStopped: if steps are left after ``max_steps``.
+        RunMismatch: if a run of this name has built one of the tables with other parameters.
     """
     work = dict.fromkeys(tables, as_dates(anchor_dates))
     _replace_dates(logs, store, work, run_id, dates_per_step, max_steps)
 
 
+def refresh_all(
+    logs: Logs,
+    store: Store,
+    run_date: DateLike,
+    destinations: Mapping[str, str] | None = None,
+    windows: Sequence[int] = SNAPSHOT_WEEKS,
+) -> None:
+    """All eight daily tables, wherever a team keeps them.
+
+    Args:
+        destinations: Other names for tables, by their usual ones. A name with a database stands
+            for exactly that table. An existing table keeps its format and its other dates.
+        windows: The lengths in weeks of the snapshots' windows.
+    """
+    tables = [*T.FIRST_N_TABLES, *T.LAST_N_TABLES, *T.snapshot_tables(windows=windows)]
+    refresh(logs, store, T.renamed(tables, destinations or {}), run_date)
+
+
 def refresh_first_n(logs: Logs, store: Store, run_date: DateLike) -> None:
     """The four after-signup tables, for the cohorts that turn 28 and 7 days old."""
     refresh(logs, store, T.FIRST_N_TABLES, run_date)
@@ -154,7 +174,8 @@ def _replace_dates(
     max_steps: int | None = None,
 ) -> None:
     """Write the tables side by side, and each table's steps one after another."""
-    journal = Journal(store, run_id) if run_id else None
+    settings = {table.name: table.settings for table in work}
+    journal = Journal(store, run_id, settings) if run_id else None
     left = _steps(work, journal.finished() if journal else set(), dates_per_step)
     taken = left[:max_steps]
     logs.check(name for step in left for name in step.table.reads)
@@ -162,7 +183,7 @@ def _replace_dates(
     def write(table: FeatureTable) -> None:
         for dates in (step.dates for step in taken if step.table is table):
             rows = table.build(logs, dates)
-            store.table(table.name).replace(rows, table.anchor, dates, evolve=table.evolves)
+            store.table(table.name).replace_dates(rows, table.anchor, dates, table.evolves)
             if journal:
                 journal.record(table.name, dates)
             logger.info("%s: finished %s to %s", table.name, dates[0], dates[-1])

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from habitmill.cli import main, ready_made_queries
+from habitmill.runtime import unique_name
 from tests.rows import ANA, GUEST, TODAY, arrow_rows, day, event, play, subscription, write_logs
 from tests.support import by_key
 
@@ -38,6 +39,38 @@ def test_append_to_named_tables(spark, store, folder):
     assert spark.table(events).first().day0_app_starts == 1
 
 
+def test_refresh_takes_destinations_and_windows(spark, store, folder):
+    elsewhere = f"{unique_name('team')}.plays"
+    main(
+        f"refresh snapshot --run-date {TODAY} --windows 2 60 --table engagement_snapshot={elsewhere} "
+        f"--logs-folder {folder} --target {store.database} --table-prefix my_".split()
+    )
+    plays, events = spark.table(elsewhere).first(), store.table("my_events_snapshot").read().first()
+    assert (len(plays), plays.last_2w_playback_minutes) == (2 + 2 * 23 + 2, 1)
+    assert (len(events), events.last_60w_app_starts) == (2 + 2 * 13, 1)
+
+
+def test_first_n_events_by_the_devices_date(store, tmp_path):
+    late, signup = event(1, "app start", late=30), subscription(0, paid=(0, 9))
+    folder = write_logs(tmp_path, app_events=[late], subscriptions=[signup])
+    main(
+        f"backfill first-n --first {TODAY} --last {TODAY} --horizon 1 --by-device-date "
+        f"--logs-folder {folder} --target {store.database}".split()
+    )
+    assert store.table("events_first_n_days").read().first().day1_app_starts == 1
+
+
+def test_a_new_catalog_finds_earlier_deliveries_only_when_asked(spark, store, folder, capsys):
+    load, forgotten = f"load --only app_events --logs-folder {folder}", unique_name("forgotten")
+    main(f"{load} --delivery 1 --target {store.database}".split())
+    second = f"{load} --delivery 2 --target {forgotten} --location {store.location}".split()
+    with pytest.raises(SystemExit):
+        main(second)
+    assert "--recover" in capsys.readouterr().err
+    main([*second, "--recover"])
+    assert sorted(row.delivery for row in spark.table(f"{forgotten}.app_events").collect()) == [1, 2]
+
+
 def test_a_first_advance_builds_its_own_state(store, folder):
     target = f"--logs-folder {folder} --target {store.database}"
     main(f"advance --run-date {day(-1)} --first-run {target}".split())
@@ -85,7 +118,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         "daily --run-date tomorrow --logs-folder logs --target features",
         "daily --run-date 2024-01-29 --target features",
         "backfill last-n --first 2024-01-02 --last 2024-01-01 --logs-folder logs --target features",
-        "load --log-table playback --target features",
+        "load --delivery 1 --log-table playback --target features",
     ],
 )
 def test_bad_arguments_are_refused(arguments):

@@ -7,12 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from habitmill import Logs, SourceSchemaError, TableSchemaError
-from habitmill.features.snapshot import snapshot_engagement
+from habitmill.features.snapshot import snapshot_engagement, snapshot_events
 from habitmill.plans import corrections, runs
 from habitmill.plans import feature_tables as T
 from habitmill.plans.contents import run_report
 from habitmill.plans.incremental import IncrementalSnapshot
-from habitmill.plans.journal import Journal
+from habitmill.plans.journal import Journal, RunMismatch
 from tests.rows import ANA, BO, TODAY, day, event, frame, logs_of, play, subscription
 from tests.support import assert_same_rows, by_key
 
@@ -147,3 +147,32 @@ def test_advancing_day_by_day_equals_a_fresh_snapshot(spark, store, awkward_fold
         snapshot.advance(playback.where(F.col("dt") == day(on - 1)), day(on))
     for on in (0, 1):
         assert_same_rows(snapshot.read(day(on)), snapshot_engagement(playback, day(on)))
+
+
+def test_an_advance_stores_only_what_its_own_plays_change(spark, store):
+    year = [play(-on, f"MEMBER_{on % 7}", content_id=f"c{on}") for on in range(2, 300)]
+    again = play(-1, "MEMBER_2", content_id="c9", content_start_time=year[0]["content_start_time"])
+    playback, snapshot = frame(spark, "playback", [*year, again]), IncrementalSnapshot(store)
+    snapshot.start(playback, day(-1))
+    snapshot.advance(playback, TODAY)
+    written = F.col("run_date") == TODAY
+    assert snapshot.sightings.read().where(written).count() == 4
+    changed = by_key(snapshot.day_totals.read().where(written), "user_id", "dt")
+    assert set(changed) == {("MEMBER_2", day(on)) for on in (-1, -2, -9)}
+    assert_same_rows(snapshot.read(TODAY), snapshot_engagement(playback, TODAY))
+
+
+def test_a_correction_needs_only_the_late_events(spark, store, awkward_folder):
+    events, table = Logs.from_folder(spark, awkward_folder).app_events, store.table("event_windows")
+    corrections.store_event_snapshot(events, table, TODAY)
+    corrections.restate_event_snapshot(events.where(f"(dt < '{TODAY}') IS NOT TRUE"), table, TODAY)
+    expected = snapshot_events(events, TODAY)
+    assert_same_rows(table.read().select(expected.columns), expected)
+
+
+def test_a_named_run_can_not_be_resumed_with_another_horizon(spark, store):
+    logs = logs_of(spark)
+    runs.backfill(logs, store, [T.last_n_events(1)], TODAY, "history")
+    with pytest.raises(RunMismatch, match="horizon_days=1, not with horizon_days=2"):
+        runs.backfill(logs, store, [T.last_n_events(2)], TODAY, "history")
+    assert T.snapshot_events().settings != T.snapshot_events(id_prefix="guest").settings

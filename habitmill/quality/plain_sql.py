@@ -11,7 +11,8 @@ from habitmill.features.plain_sql import (
     recent,
 )
 from habitmill.functions.vocabulary import CONTENT_TYPES, SUBSCRIPTION_DATES
-from habitmill.plans.plain_sql import engagement_snapshot_cells
+from habitmill.plans.plain_sql import cohort_cells, engagement_snapshot_cells, event_snapshot_cells
+from habitmill.reports.plain_sql import ENDINGS
 
 _RULES = [
     ("playback", "null_user", "user_id IS NULL"),
@@ -142,3 +143,45 @@ FEATURE_DRIFT = f"""
     FROM shares
     JOIN (SELECT feature, bin, share AS baseline FROM shares WHERE back = 13) USING (feature, bin)
     WHERE back < 13 GROUP BY ALL"""
+
+# Like the next statement, this one lists only the features of tables that have rows.
+FEATURE_CORRELATIONS = f"""
+    WITH cells AS MATERIALIZED (
+        FROM {engagement_snapshot_cells()} UNION ALL FROM {event_snapshot_cells()}
+    ), names AS (SELECT DISTINCT feature FROM cells), measured AS (
+        SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS users,
+            if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),
+                corr(a.value, b.value), NULL) AS r
+        FROM cells AS a JOIN cells AS b USING (user_id)
+        WHERE a.feature < b.feature AND isfinite(a.value) AND isfinite(b.value) GROUP BY ALL
+    )
+    SELECT feature_a, feature_b, coalesce(users, 0) AS user_count,
+        if(abs(r) < 1e-9, 0, r) AS correlation
+    FROM names AS a(feature_a) JOIN names AS b(feature_b) ON feature_a < feature_b
+    LEFT JOIN measured USING (feature_a, feature_b)"""
+
+_IN_2023 = "BETWEEN '2023-01-01' AND '2023-12-31'"
+_LAST_N_CELLS = " UNION ALL ".join(
+    f"SELECT '{kind}_last_n_days' AS table_name, * FROM {cohort_cells('last', kind, 56, _IN_2023)}"
+    for kind in ("engagement", "events")
+)
+RENEWAL_FEATURE_SCREENING = f"""
+    WITH cells AS MATERIALIZED ({_LAST_N_CELLS}), grid AS MATERIALIZED (
+        SELECT table_name, feature, renewed, if(isfinite(value), round(value, 6), 0) AS cell
+        FROM (
+            SELECT user_id, paid_subscription_end_date AS anchor_date, renewed, table_name, feature
+            FROM {ENDINGS}, (SELECT DISTINCT table_name, feature FROM cells)
+            WHERE paid_subscription_end_date {_IN_2023}
+        ) LEFT JOIN cells USING (table_name, feature, user_id, anchor_date)
+    )
+    FROM (
+        SELECT table_name, feature, count(*) FILTER (renewed) AS renewed_endings,
+            count(*) FILTER (NOT renewed) AS lapsed_endings,
+            count(*) FILTER (cell <> 0) AS nonzero_endings,
+            avg(cell) FILTER (renewed) AS mean_renewed, avg(cell) FILTER (NOT renewed) AS mean_lapsed
+        FROM grid GROUP BY ALL
+    ) LEFT JOIN (
+        SELECT table_name, feature, avg((sign(stays.cell - leaves.cell) + 1) / 2) AS auc
+        FROM grid AS stays JOIN grid AS leaves USING (table_name, feature)
+        WHERE stays.renewed AND NOT leaves.renewed GROUP BY ALL
+    ) USING (table_name, feature)"""

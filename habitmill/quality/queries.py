@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from habitmill.features import snapshot
-from habitmill.functions.dates import DAYS_PER_WEEK, shift
+from habitmill.functions.dates import DAYS_PER_WEEK, DateRange, shift
 from habitmill.presets import RUN_DATE
-from habitmill.quality import distributions, sources, subscriptions
+from habitmill.quality import correlations, distributions, screening, sources, subscriptions
 from habitmill.sources.logs import Logs
 
 
@@ -46,3 +46,17 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far 28-day usage has moved in each of the last 13 weeks from the week before them."""
     *weeks, baseline = (shift(RUN_DATE, -DAYS_PER_WEEK * back) for back in range(14))
     return distributions.feature_drift(Logs.from_folder(spark, folder).playback, baseline, weeks)
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation of every pair of snapshot features, to find the redundant ones."""
+    logs, keys = Logs.from_folder(spark, folder), list(snapshot.KEYS)
+    engagement = snapshot.snapshot_engagement_table(logs.playback, RUN_DATE)
+    events = snapshot.snapshot_events_table(logs.app_events, logs.message_events, RUN_DATE)
+    return correlations.feature_correlations(engagement.join(events, keys, "full"), keys)
+
+
+def renewal_feature_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each last-56-day feature alone told the renewals of 2023 from the lapses."""
+    year = DateRange.between("2023-01-01", "2023-12-31")
+    return screening.screen_renewal_features(Logs.from_folder(spark, folder), year, 56)

@@ -36,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out and bring ``n_chars`` up to date. A document cut to nothing goes."""
+    """Cut repeated passages out and update ``n_chars``. A document cut to nothing goes."""
     cut = remove_repeated_windows(_wrapped(docs), recipes.WINDOW_WORDS)
     cut = cut.where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text, with the other columns in a struct where no operator's result can replace them."""
+    """Id and text, with the other columns in a struct where no result can replace them."""
     others = (_quoted(name) for name in docs.columns if name != "text")
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 

@@ -47,7 +47,7 @@ def remove_repeated_windows(
     """Cut out every run of ``window_words`` words that also starts earlier in the corpus.
 
     Returns every row with what is left of its text, spacing included, and with ``n_words``,
-    ``n_removed`` and ``removed_spans``, whose ``start`` and ``stop`` count the input's words from 0.
+    ``n_removed`` and ``removed_spans``, whose ``start`` and ``stop`` count input words from 0.
 
     Null, empty and short texts stay as they are, and long ones are searched whole. A null id ranks
     last. Repeated rows tie and get the same result. Columns of the names above are replaced, and an

@@ -60,8 +60,8 @@ class ContentArchive:
         """Every stored record. A payload that is missing or altered fails the job.
 
         ``head``, ``payload`` and ``record``, the whole of it, are the original bytes.
-        ``full_payload`` is the payload, or for a revisit that of the record it refers to, whose head
-        is ``referred_head``. Both are null for a revisit of a record outside the archive.
+        ``full_payload`` is the payload, or for a revisit that of the record it refers to, whose
+        head is ``referred_head``. Both are null for a revisit of a record outside the archive.
         """
         heads, own = self.heads(), F.col("address").isNotNull()
         revisits = heads.where(~own).withColumn("target", header_field("head", "WARC-Refers-To"))

@@ -15,7 +15,7 @@ def labelled_examples(
 ) -> tuple[DataFrame, dict]:
     """Distinct rows of ``text`` and ``label``, and how many there are of each label.
 
-    ``texts`` has two columns, id and text, and ``labels`` has id and label. The sample is drawn from
+    The columns of ``texts`` are id and text, of ``labels`` id and label. The sample is drawn from
     the labels, by a hash of the id. It has at most ``max_examples`` rows and can be broadcast, so
     the corpus is not shuffled. Null ids and labels are left out and a null text is empty. Copies of
     a text count once for each label that they were given.

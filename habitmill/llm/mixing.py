@@ -32,7 +32,7 @@ DOCUMENTS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, and the tokens by domain that were ``available``, wanted and are ``expected``."""
+    """Fitted rates, with the ``available``, the wanted and the ``expected`` tokens by domain."""
 
     model: DomainModel
     steps: tuple[np.ndarray, ...]
@@ -46,8 +46,8 @@ class Mixture:
     ) -> DataFrame:
         """Add ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``copies``, without a shuffle.
 
-        Copies are the rate, rounded up or down by a hash of seed, id and text, so that a retry draws
-        the same and so do repeated rows. A null text is an empty one, and a null id is allowed.
+        Copies are the rate, rounded up or down by a hash of seed, id and text, so a retry draws
+        the same, and so do repeated rows. A null text is an empty one, and a null id is allowed.
         Every row is kept, and columns of these names are replaced.
         """
         model, steps, max_rate = self.model, self.steps, self.max_rate
@@ -89,7 +89,7 @@ def fit_mixture(
     """Fit rates on all of ``docs``. Tokens are words, so that no tokenizer is needed yet.
 
     Null and empty texts have no tokens, and repeated rows count each time. An empty table gives
-    zero totals. If the targets are out of reach, the fit is the closest found and a warning says so.
+    zero totals. If the targets are out of reach, a warning says so and the closest fit is used.
 
     Args:
         weights: Relative sizes of domains. A domain without a weight keeps its share of the corpus,
@@ -107,7 +107,8 @@ def fit_mixture(
     available = _expected_tokens(memberships, [flat], max_rate=1.0)
     shares = _target_shares(model.domains, available, weights)
     if token_budget is None:
-        token_budget = min([available.sum(), *max_rate * available[shares > 0] / shares[shares > 0]])
+        runs_out_at = max_rate * available[shares > 0] / shares[shares > 0]
+        token_budget = runs_out_at.min(initial=available.sum())
     targets, allowed = token_budget * shares, tolerance * token_budget
 
     start = min(token_budget / max(available.sum(), 1), max_rate)

@@ -51,7 +51,7 @@ def remove_repeated_passages(
     """Cut out every passage of ``min_words`` or more that also starts earlier in the corpus.
 
     Returns every row with what is left of its text, spacing included, and with ``n_words``,
-    ``n_removed`` and ``removed_spans``, whose ``start`` and ``stop`` count the input's words from 0.
+    ``n_removed`` and ``removed_spans``, whose ``start`` and ``stop`` count input words from 0.
 
     Null, empty and short texts stay as they are, and long ones are searched whole. A null id ranks
     last. Repeated rows tie and get the same result. Columns of the names above are replaced, and an
@@ -123,7 +123,7 @@ def _tied(samples: DataFrame, block_suffixes: int) -> DataFrame:
 
 
 def _with_text(tied: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per sample, with the words ``before`` it and its ``suffix``, as far as they matter."""
+    """One row per sample, with the words ``before`` it and its ``suffix``, as far as needed."""
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
     return (
         texts.join(tied, "key")

@@ -46,7 +46,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-        """Add ``score``, the probability of being toxic, and ``predicted``: 1 from ``threshold`` on.
+        """Add ``score``, the chance of being toxic, and ``predicted``: 1 from ``threshold`` on.
 
         Whole texts are read, and nothing else. A null or empty text gets the score of a text with
         no evidence. Every row is kept, repeated or not, and columns of these names are replaced.

@@ -40,7 +40,8 @@ class Vocabulary:
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read lines of a base64 token and its rank. Executors do not need the file."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:

@@ -23,7 +23,7 @@ from habitmill.llm.staging import stage
 
 LINE_END = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
 
@@ -50,7 +50,7 @@ def page_records(
     """A record for each row of ``pages``, whose payload is the HTML in UTF-8.
 
     Of pages with equal payloads of at least ``revisit_bytes``, that with the largest id is the
-    response, and the others are revisits of it and hold no payload. Rows that tie for the largest id
+    response; the others are revisits of it and hold no payload. Rows that tie for the largest id
     are all responses. A null id is the smallest, and its record has no ``Page-ID`` field. Null HTML
     is empty, a null or empty URL is ``about:blank``, and line breaks in a URL are escaped. Other
     columns are ignored. ``captured_at`` is taken as UTC if it has no zone.

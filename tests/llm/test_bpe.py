@@ -55,8 +55,8 @@ def test_any_leaf_size_gives_the_same_ids(vocabulary, plain_encode, texts, leaf_
 @pytest.mark.parametrize("leaf_bytes", [5, 512])
 def test_changes_that_travel_far_from_a_seam(vocabulary, plain_encode, leaf_bytes):
     rng = random.Random(1)
-    texts = [lead + run * 3001 for run in ("a", "=", "-", "0", " ", "\n", "睡") for lead in ("", " ")]
-    texts += ["".join(rng.choices(letters, k=5000)) for letters in ("ab", "etaoinshr", "01", "-=_.")]
+    texts = [lead + run * 3001 for run in "a=-0 \n睡" for lead in ("", " ")]
+    texts += ["".join(rng.choices(signs, k=5000)) for signs in ("ab", "etaoinshr", "01", "-=_.")]
     ids = bpe.encode_texts(pa.array(texts), vocabulary, leaf_bytes)
     assert ids.to_pylist() == [plain_encode(text) for text in texts]
 

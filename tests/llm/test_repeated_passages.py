@@ -61,8 +61,8 @@ def tangled_corpus(length):
         once = prose(rng, length)
         texts += [f"{prose(rng, shift)} {once} {filler()}", f"{filler()} {once}"]
     rng.shuffle(texts)
-    odd_ids = [(7, texts[7]), (8, texts[9]), (None, texts[1]), (None, prose(rng, 99)), (-5, "la la")]
-    return [*enumerate(texts), *odd_ids]
+    odd_ids = [(7, texts[7]), (8, texts[9]), (None, texts[1]), (None, prose(rng, 99))]
+    return [*enumerate(texts), *odd_ids, (-5, "la la")]
 
 
 @pytest.mark.parametrize(

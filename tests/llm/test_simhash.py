@@ -44,7 +44,7 @@ def close_pairs(prints, radius):
 
 
 def clustered_prints(rng):
-    """Scattered values, a crowd that differs only in its low bits, and a chain of four-bit steps."""
+    """Scattered values, a crowd that differs only in low bits, and a chain of four-bit steps."""
     values = {rng.getrandbits(64) for _ in range(300)} | {rng.getrandbits(22) for _ in range(300)}
     walk = rng.getrandbits(64)
     for step in range(100):
@@ -57,7 +57,7 @@ def clustered_prints(rng):
 def corpus():
     rng = random.Random(1)
     texts = [prose(rng, 300) for _ in range(12)]
-    texts += [f"{text.upper()} {prose(rng, extra)}" for text in texts[:6] for extra in (0, 2, 9, 25)]
+    texts += [f"{text.upper()} {prose(rng, more)}" for text in texts[:6] for more in (0, 2, 9, 25)]
     texts += [texts[0]] * 20 + ODD_TEXTS + [prose(rng, 30_000)]
     rng.shuffle(texts)
     return [*enumerate(texts), (3, texts[3]), (4, "other"), (None, texts[5]), (None, "nameless")]
@@ -75,8 +75,8 @@ def test_groups_and_survivors_equal_brute_force(spark, corpus):
     assert any(len(members) > 1 for members in group.values())
 
     def smallest_id(value):
-        ids = (i for (i, _), other in zip(corpus, prints) if other in group[value] and i is not None)
-        return min(ids, default=None)
+        ids = (i for (i, _), other in zip(corpus, prints) if other in group[value])
+        return min(set(ids) - {None}, default=None)
 
     docs = with_clashes(documents(spark, corpus), "fingerprint")
     expected = [(i, f"{value:016x}", smallest_id(value)) for (i, _), value in zip(corpus, prints)]

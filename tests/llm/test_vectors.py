@@ -88,7 +88,8 @@ def test_groups_equal_brute_force(spark, cell_points):
 
 def test_the_dedup_query_equals_brute_force(spark):
     folder = data_folder("sf0.001")
-    rows = [tuple(row.values()) for row in pq.read_table(f"{folder}/embeddings.parquet").to_pylist()]
+    stored = pq.read_table(f"{folder}/embeddings.parquet")
+    rows = [tuple(row.values()) for row in stored.to_pylist()]
     assert bag(queries.embedding_groups(spark, folder).collect()) == bag(plain_groups(rows, 0.93))
 
 

@@ -51,8 +51,9 @@ def test_the_query_equals_its_sql(spark, pages, tmp_path):
     pages.limit(0).write.parquet(f"{tmp_path}/empty/pages.parquet")
     files = {data_folder("sf0.001"): "", f"{tmp_path}/odd": "/part*", f"{tmp_path}/empty": "/part*"}
     for folder, parts in files.items():
+        path = f"{folder}/pages.parquet{parts}"
         with duckdb.connect() as connection:
-            connection.execute(f"CREATE VIEW pages AS FROM read_parquet('{folder}/pages.parquet{parts}')")
+            connection.execute(f"CREATE VIEW pages AS FROM read_parquet('{path}')")
             expected = connection.sql(plain_sql.WARC_ROUND_TRIP).to_arrow_table()
         assert_same_rows(queries.warc_round_trip(spark, folder), expected)
 
@@ -74,9 +75,10 @@ def test_pages_survive_the_archive_and_files(spark, pages, tmp_path):
 
 def test_foreign_records_keep_their_exact_bytes(spark, tmp_path):
     http, image = "Content-Type: application/http; msgtype=response\r\n", bytes(range(256))
+    answer = b"HTTP/1.0 200 OK\r\nX: \xff\r\n\r\n" + image
     foreign = [
         record("warcinfo", b"software: none\r\n\r\n"),
-        record("response", b"HTTP/1.0 200 OK\r\nX: \xff\r\n\r\n" + image, f"{http}WARC-Record-ID: <a>\r\n"),
+        record("response", answer, f"{http}WARC-Record-ID: <a>\r\n"),
         record("resource", image),
         record("revisit", b"HTTP/1.0 304 Same\r\n\r\nstub", f"{http}WARC-Refers-To: <a>\r\n"),
         record("revisit", b"", "WARC-Refers-To: <elsewhere>\r\n"),

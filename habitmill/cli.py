@@ -97,7 +97,8 @@ def _table_pair(args: argparse.Namespace) -> tuple[T.FeatureTable, T.FeatureTabl
     """The family's engagement and event table, at the given horizon or their usual one."""
     horizon = [] if args.horizon is None else [args.horizon]
     if args.family == "first-n":
-        return T.first_n_engagement(*horizon), T.first_n_events(*horizon, by_arrival=args.by_arrival)
+        events = T.first_n_events(*horizon, by_arrival=args.by_arrival)
+        return T.first_n_engagement(*horizon), events
     if args.family == "last-n":
         return T.last_n_engagement(*horizon), T.last_n_events(*horizon)
     return T.snapshot_tables(args.horizon, args.id_prefix, args.windows)
@@ -327,7 +328,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_target_options(writer)
     for writer in (*writers, append):
         writer.add_argument(
-            "--recover", action="store_true", help="without a metastore: declare stored tables again"
+            "--recover", action="store_true", help="without a metastore: declare its tables again"
         )
     for builder in (daily, refresh, backfill, append, advance):
         builder.add_argument("--id-prefix", default=MEMBER_PREFIX, help="of the ids in snapshots")

@@ -25,7 +25,7 @@ def habit_days(horizon_weeks: int) -> int:
 
 
 def habit_columns(span: DateRange, horizon_weeks: int) -> dict[str, Column]:
-    """Streak and recency at ``snapshot_date``, from a calendar over ``span``; null without plays."""
+    """Streak and recency at ``snapshot_date``, from a calendar over ``span``; null if idle."""
     days = habit_days(horizon_weeks)
     seen = calendars.excerpt(span, f"{SNAPSHOT} - {days}", days)
     return {

@@ -60,7 +60,8 @@ class LinearModel:
         inputs = [name for name, differs in zip(features, varies) if differs]
         weights = dict.fromkeys(features, 0.0)
         if not (label_varies and inputs):
-            warnings.warn(f"nothing to learn from {count} examples; check the dates", NothingToLearn)
+            complaint = f"nothing to learn from {count} examples; check the dates"
+            warnings.warn(complaint, NothingToLearn)
             return cls(family, _constant(family, total or 0, count), weights, count)
 
         vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(scaled)
@@ -75,7 +76,7 @@ class LinearModel:
         return cls(rows[0].family, rows[0].intercept, weights, rows[0].examples)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, one row per feature, to a new folder; an existing one is not replaced."""
+        """Write the model, one row per feature, to a folder that does not exist yet."""
         shared = {"family": self.family, "intercept": self.intercept, "examples": self.examples}
         rows = [
             {"position": position, "feature": name, "weight": weight, **shared}

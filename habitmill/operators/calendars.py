@@ -21,7 +21,7 @@ _WORD_DAYS = 63
 
 
 def day_words(day: str, span: DateRange) -> dict[str, str]:
-    """For each integer of a calendar over ``span``, its name and SQL for the bit that a row sets."""
+    """For each integer of a calendar over ``span``, its name and SQL for a row's bit in it."""
     offset = f"datediff({day}, {literal(span.first)})"
     bit = f"shiftleft(1L, {_WORD_DAYS - 1} - {offset} % {_WORD_DAYS})"
     return {

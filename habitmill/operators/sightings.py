@@ -37,7 +37,8 @@ def day_changes(
     if known is not None:
         # One narrow key finds the few values that matter; the grouping then compares them exactly.
         value = F.xxhash64(USER, *values)
-        again = known.join(seen.select(value.alias("wanted")), value == F.col("wanted"), "left_semi")
+        wanted = seen.select(value.alias("wanted"))
+        again = known.join(wanted, value == F.col("wanted"), "left_semi")
         moves = (
             totals.stack([seen, again.withColumnRenamed(day, "earlier")])
             .groupBy(USER, *values)

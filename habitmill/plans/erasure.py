@@ -39,10 +39,10 @@ def erase_users(
     """Remove the rows of the ids in the only column of ``requests``, and return the receipt.
 
     Ids match whatever their ASCII case and the spaces around them; a blank id matches nothing. Only
-    partitions with such rows are rewritten. No file is deleted: ``files_to_remove`` lists those that
-    the tables no longer read, and the erasure is complete once they are gone.
+    partitions with such rows are rewritten. No file is deleted: ``files_to_remove`` lists those
+    that the tables no longer read, and the erasure is complete once they are gone.
 
-    The rows to erase are counted before any table changes. So after a stop, which leaves every table
+    The rows to erase are counted before any table changes. After a stop, which leaves every table
     readable, the same number of the ``erasure`` finishes the work and gives the same receipt:
     ``erased_rows``, ``kept_rows`` and ``kept_users`` per table and date, without any id.
     """

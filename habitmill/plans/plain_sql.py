@@ -117,10 +117,9 @@ def _snapshots(today: str) -> dict[str, str]:
 FIRST_N_ENGAGEMENT_TABLE = _one_table(_FIRST_N["engagement_first_n_days"], "signup_date", "DOUBLE")
 FIRST_N_EVENTS_TABLE = _one_table(_FIRST_N["events_first_n_days"], "signup_date", "BIGINT")
 _BY_DEVICE = "(SELECT * REPLACE (client_dt AS dt) FROM app_events)"
+_DEVICE_CELLS = cohort_cells("first", "events", 28, "IS NOT NULL", rows=_BY_DEVICE)
 FIRST_N_EVENTS_BY_DEVICE_DATE = _one_table(
-    f"(FROM {cohort_cells('first', 'events', 28, 'IS NOT NULL', rows=_BY_DEVICE)} WHERE value <> 0)",
-    "signup_date",
-    "BIGINT",
+    f"(FROM {_DEVICE_CELLS} WHERE value <> 0)", "signup_date", "BIGINT"
 )
 LAST_N_ENGAGEMENT_TABLE = _one_table(
     cohort_cells("last", "engagement", 28, f"= {TODAY} - 1"), "paid_subscription_end_date", "DOUBLE"

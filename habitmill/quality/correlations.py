@@ -36,9 +36,8 @@ def feature_correlations(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     parts = table.select(cell_array(names).alias("cells")).mapInArrow(
         _task_moments, f"a int, b int, n long, products double, {moments}"
     )
-    every_pair = (
-        table.sparkSession.range(1, len(names), numPartitions=1)
-        .selectExpr("explode(sequence(0, int(id) - 1)) AS a", "int(id) AS b", "0L AS n")
+    every_pair = table.sparkSession.range(1, len(names), numPartitions=1).selectExpr(
+        "explode(sequence(0, int(id) - 1)) AS a", "int(id) AS b", "0L AS n"
     )
     pair = Window.partitionBy("a", "b")
     offsets = {
@@ -84,9 +83,11 @@ class _Moments:
 
     def per_pair(self) -> pa.RecordBatch:
         a, b = (index.astype(np.int32) for index in np.nonzero(np.triu(self.n, 1)))
-        pairs = {"a": a, "b": b, "n": self.n[a, b].astype(np.int64), "products": self.products[a, b]}
+        counts = self.n[a, b].astype(np.int64)
+        pairs = {"a": a, "b": b, "n": counts, "products": self.products[a, b]}
         for name in _PER_SIDE:
-            pairs |= {f"{name}_a": getattr(self, name)[a, b], f"{name}_b": getattr(self, name)[b, a]}
+            matrix = getattr(self, name)
+            pairs |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
         return pa.record_batch(pairs)
 
 

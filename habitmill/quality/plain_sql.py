@@ -178,7 +178,8 @@ RENEWAL_FEATURE_SCREENING = f"""
         SELECT table_name, feature, count(*) FILTER (renewed) AS renewed_endings,
             count(*) FILTER (NOT renewed) AS lapsed_endings,
             count(*) FILTER (cell <> 0) AS nonzero_endings,
-            avg(cell) FILTER (renewed) AS mean_renewed, avg(cell) FILTER (NOT renewed) AS mean_lapsed
+            avg(cell) FILTER (renewed) AS mean_renewed,
+            avg(cell) FILTER (NOT renewed) AS mean_lapsed
         FROM grid GROUP BY ALL
     ) LEFT JOIN (
         SELECT table_name, feature, avg((sign(stays.cell - leaves.cell) + 1) / 2) AS auc

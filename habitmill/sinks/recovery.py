@@ -25,7 +25,7 @@ def undeclared_tables(store: Store) -> list[Table]:
 
 
 def recover_tables(store: Store) -> Store:
-    """Declare each of the ``undeclared_tables`` that has rows, as its last complete write left it."""
+    """Declare each of the ``undeclared_tables`` that has rows, as its last whole write left it."""
     for table in undeclared_tables(store):
         used = list(takewhile(lambda path: entries(store.spark, path), table.candidate_folders()))
         if used:

@@ -78,7 +78,8 @@ class Table:
         if not self.exists():
             return set()
         among = _spec((name, str(value)) for name, value in fixed.items()) if fixed else ""
-        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {among}").collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {among}")
+        return {name for (name,) in listed.collect()}
 
     def create(self, schema: StructType, partition_by: Columns, folder: str | None = None) -> None:
         """Declare a Parquet table, by default an empty one in a folder that no table has used."""
@@ -174,7 +175,7 @@ class Table:
         if not (partitions := set(partitions)):
             return
         if self._described()["type"] != "EXTERNAL":
-            # The catalog deletes the folder of a partition that it manages, so it gets an empty one.
+            # The catalog deletes the folder of a managed partition, so it is given an empty one.
             empty = scratch_path(self.spark, "retired")
             for partition in partitions:
                 make_folder(self.spark, f"{empty}/{partition}")

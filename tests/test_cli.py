@@ -42,8 +42,8 @@ def test_append_to_named_tables(spark, store, folder):
 def test_refresh_takes_destinations_and_windows(spark, store, folder):
     elsewhere = f"{unique_name('team')}.plays"
     main(
-        f"refresh snapshot --run-date {TODAY} --windows 2 60 --table engagement_snapshot={elsewhere} "
-        f"--logs-folder {folder} --target {store.database} --table-prefix my_".split()
+        f"refresh snapshot --run-date {TODAY} --windows 2 60 --logs-folder {folder} --table-prefix "
+        f"my_ --table engagement_snapshot={elsewhere} --target {store.database}".split()
     )
     plays, events = spark.table(elsewhere).first(), store.table("my_events_snapshot").read().first()
     assert (len(plays), plays.last_2w_playback_minutes) == (2 + 2 * 23 + 2, 1)
@@ -68,7 +68,7 @@ def test_a_new_catalog_finds_earlier_deliveries_only_when_asked(spark, store, fo
         main(second)
     assert "--recover" in capsys.readouterr().err
     main([*second, "--recover"])
-    assert sorted(row.delivery for row in spark.table(f"{forgotten}.app_events").collect()) == [1, 2]
+    assert set(by_key(spark.table(f"{forgotten}.app_events"), "delivery")) == {1, 2}
 
 
 def test_a_first_advance_builds_its_own_state(store, folder):

@@ -10,7 +10,7 @@ from habitmill import Table
 from habitmill.features import last_n
 from habitmill.plans import deliveries, erasure
 from habitmill.sources.ingest import REJECTED_TABLE
-from tests.rows import ANA, BO, day, event, frame, logs_of, message, play, subscription
+from tests.rows import BO, day, event, frame, logs_of, message, play, subscription
 from tests.support import assert_same_rows, by_key
 
 
@@ -59,7 +59,7 @@ def test_a_stopped_erasure_is_finished_and_accounted_for(spark, store, monkeypat
         erasure.PersonalTable("plays", "dt"),
         erasure.PersonalTable("messages", "dt", "external_user_id"),
     ]
-    requests = spark.sql("SELECT explode(array('member_ana ', 'MEMBER_ANA', '', NULL, 'é', 'x')) id")
+    requests = spark.sql("SELECT explode(array('member_ana ', 'MEMBER_ANA', '', NULL, 'é', 'x'))")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
         fail_on(patch, "replace_all", "messages")

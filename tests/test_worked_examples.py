@@ -279,6 +279,7 @@ def test_each_message_name_has_its_own_column(spark):
         "pushnotifications_opened": ("pushnotification_open", 6),
     }
     rows = [message(-1, kind) for kind, times in columns.values() for _ in range(times)]
-    row = snapshot.snapshot_messages(logs_of(spark, message_events=rows).message_events, TODAY).first()
+    messages = logs_of(spark, message_events=rows).message_events
+    row = snapshot.snapshot_messages(messages, TODAY).first()
     for column, (_, times) in columns.items():
         assert row[column] == times

@@ -71,10 +71,12 @@ def remove_repeated_windows(
         for part in slices(batches, "text"):
             yield from _extensions(part, block_words, window_words, buckets)
 
-    anchors = ship(texts.mapInArrow(list_anchors, ANCHOR_PARCELS))
+    # Where an entry is sent depends on its slice. Sorted rows give a retried task the same slices.
+    anchors = ship(texts.sortWithinPartitions("key").mapInArrow(list_anchors, ANCHOR_PARCELS))
     replies = anchors.mapInArrow(probe_index, ANCHOR_PARCELS)
     hits = stage(by_document(replies).toDF("key", "hits"), "hits")
-    extended = texts.join(hits, "key").mapInArrow(extend_hits, WINDOW_PARCELS)
+    texts_with_hits = texts.join(hits, "key").sortWithinPartitions("key")
+    extended = texts_with_hits.mapInArrow(extend_hits, WINDOW_PARCELS)
     return remove_later_windows(documents, extended, window_words, buckets)
 
 

@@ -79,7 +79,7 @@ def remove_repeated_passages(
     matches = (
         _with_text(_tied(samples, block_suffixes), texts)
         .repartition("block")
-        .sortWithinPartitions("block", "suffix")
+        .sortWithinPartitions("block", "suffix", "key", "start")
         .mapInArrow(compare_neighbours, WINDOW_PARCELS)
     )
     return remove_later_windows(documents, matches, min_words, buckets)

@@ -3,7 +3,8 @@
 NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours and improves them in passes.
 Each pass joins every node's neighbours with each other, since a neighbour of a neighbour is likely
 to be near as well. A search walks that graph greedily, all queries in step: each keeps a beam of
-its best nodes, and every hop joins the beam's new nodes with their neighbours.
+its best nodes, and every hop joins the beam's new nodes with their neighbours. How wide beams
+have to be depends on the data, so a search measures its own recall and widens them as needed.
 
 The graph is a table and is never gathered. Equal vectors are one node, and a node takes part with a
 bounded number of those that point to it, so neither copies nor hubs make a large group.
@@ -16,12 +17,14 @@ Odd rows:
 
 from __future__ import annotations
 
+import logging
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from habitmill.llm.arrays import list_sizes, ranges, run_edges
@@ -29,6 +32,8 @@ from habitmill.llm.batches import Batches, columns, slices, whole_groups
 from habitmill.llm.staging import broadcast_if_small, stage
 from habitmill.llm.vectors import distance, usable
 
+logger = logging.getLogger(__name__)
+
 OFFERS_PER_MEETING = 4
 SHORTCUTS = 2
 ENTRY_POINTS = 32
@@ -53,7 +58,9 @@ class NeighbourGraph:
         self,
         queries: DataFrame,
         k: int = 10,
-        beam_width: int = 192,
+        beam_width: int = 320,
+        min_recall: float = 0.92,
+        audited_queries: int = 200,
         exclude_own_id: bool = True,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
@@ -64,22 +71,31 @@ class NeighbourGraph:
         first, and ties go to the smaller id. The walk ends when no beam improves.
 
         Args:
-            beam_width: How many nodes a query keeps. Wider beams find more, and cost more.
+            beam_width: How many nodes a query keeps at first. Wider beams find more, and cost more.
+            min_recall: While the audited queries find less than this share of their true
+                neighbours, the beams double and the walk goes on. If that stops helping, a warning
+                gives the recall that was reached.
+            audited_queries: The bound on the sample of queries that are also answered by brute
+                force. Those answers only measure the search, and never enter the result.
             exclude_own_id: Leave out the row that has the query's id.
         """
         asked = _valid(queries, id_col, vector_col).distinct().toDF("query_id", "target")
         asked = stage(asked.withColumn("query", F.xxhash64("query_id", "target")), "queries")
         size = asked.agg(F.sum(8 * F.size("target") + 64)).first()[0] or 0
         targets = broadcast_if_small(asked, size)
+        truth = self._true_reach(asked.orderBy("query").take(audited_queries), k)
 
-        candidates = self._starts(asked)
-        beam = None
+        width, recall_before = max(beam_width, k + 1), -1.0
+        beam = self._advance(None, self._starts(asked), targets, width)
         while True:
-            beam = stage(self._advance(beam, candidates, targets, max(beam_width, k + 1)), "beam")
-            if beam.where("fresh").isEmpty():
+            beam = self._walk(beam.withColumn("fresh", F.lit(True)), targets, width)
+            recall = _recall(beam, truth)
+            logger.info("recall %.3f with beams of %d", recall, width)
+            if recall >= min_recall or recall <= recall_before:
                 break
-            steps = beam.where("fresh").join(self.links, "node")
-            candidates = steps.select("query", F.explode("neighbours").alias("node"))
+            width, recall_before = 2 * width, recall
+        if recall < min_recall:
+            warnings.warn(f"recall is only {recall:.3f}; build the graph with a higher degree")
 
         # Of a node's ids, only the k + 1 smallest can be among any query's k.
         rows = _best(self.rows, ["node"], ["id"], k + 1).drop("place")
@@ -100,6 +116,14 @@ class NeighbourGraph:
             "query", F.explode(F.array_append("entries", own)).alias("node")
         )
 
+    def _walk(self, beam: DataFrame, targets: DataFrame, width: int) -> DataFrame:
+        """Hop from the beams' fresh nodes until there are none."""
+        while not beam.where("fresh").isEmpty():
+            steps = beam.where("fresh").join(self.links, "node")
+            candidates = steps.select("query", F.explode("neighbours").alias("node"))
+            beam = self._advance(beam, candidates, targets, width)
+        return beam
+
     def _advance(
         self, beam: DataFrame | None, candidates: DataFrame, targets: DataFrame, width: int
     ) -> DataFrame:
@@ -114,7 +138,25 @@ class NeighbourGraph:
             .join(targets, "query")
             .select("query", "node", "fresh", distance("vector", "target").alias("apart"))
         )
-        return _best(measured, ["query"], ["apart", "node"], width).drop("place")
+        return stage(_best(measured, ["query"], ["apart", "node"], width).drop("place"), "beam")
+
+    def _true_reach(self, audited: list[Row], k: int) -> DataFrame:
+        """By brute force: how far each query's ``k`` nearest other vectors reach, and how many."""
+        targets = {row.query: np.array(row.target, np.float64) for row in audited}
+
+        def nearest_in_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+            nearest = dict.fromkeys(targets, np.zeros(0))
+            for _, vectors in _by_length(slices(batches, "vector")):
+                for query, target in targets.items():
+                    if len(target) == vectors.shape[1]:
+                        apart = np.linalg.norm(vectors - target, axis=1)
+                        nearest[query] = np.sort(np.append(nearest[query], apart[apart > 0]))[:k]
+            for query, apart in nearest.items():
+                yield pa.record_batch({"query": np.full(len(apart), query), "apart": apart})
+
+        found = self.nodes.mapInArrow(nearest_in_blocks, "query long, apart double")
+        reach = F.max("apart").alias("reach"), F.count("*").alias("wanted")
+        return stage(_best(found, ["query"], ["apart"], k).groupBy("query").agg(*reach), "truth")
 
 
 def build_graph(
@@ -167,6 +209,13 @@ def _best(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _recall(beam: DataFrame, truth: DataFrame) -> float:
+    """The share of the audited queries' true neighbours that are in their beams, ties allowed."""
+    within = F.count_if((F.col("apart") > 0) & (F.col("apart") <= F.col("reach") * (1 + 1e-9)))
+    per_query = beam.join(truth, "query").groupBy("query", "wanted").agg(within.alias("found"))
+    return per_query.selectExpr("coalesce(sum(least(found, wanted)) / sum(wanted), 1)").first()[0]
+
+
 def _random_meetings(nodes: DataFrame, degree: int) -> DataFrame:
     """Deal the nodes of each length into groups of about twice ``degree``, two times over."""
     sized = nodes.withColumn("length", F.size("vector"))
@@ -201,10 +250,8 @@ def _offers(meetings: DataFrame, count: int) -> DataFrame:
     """For each guest of each meeting, the nearest other guests that would improve its edges."""
 
     def introduce(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for guests in whole_groups(slices(batches, "vector"), "meeting"):
-            lengths = list_sizes(guests["vector"])
-            for length in np.unique(lengths):
-                yield _introduce(guests.filter(lengths == length), count)
+        for guests, vectors in _by_length(whole_groups(slices(batches, "vector"), "meeting")):
+            yield _introduce(guests, vectors, count)
 
     return (
         meetings.repartition("meeting")
@@ -214,10 +261,19 @@ def _offers(meetings: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _introduce(guests: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    guests = guests.take(run_edges(*columns(guests, "meeting", "node"))[:-1])
-    meeting, node, fresh, worst = columns(guests, "meeting", "node", "fresh", "worst")
-    vectors = guests["vector"].flatten().to_numpy().reshape(len(node), -1).astype(np.float64)
+def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of each batch whose vectors have one length, and those vectors as a matrix."""
+    for batch in batches:
+        lengths = list_sizes(batch["vector"])
+        for length in np.unique(lengths):
+            rows = batch.filter(lengths == length)
+            yield rows, rows["vector"].flatten().to_numpy().reshape(-1, length).astype(np.float64)
+
+
+def _introduce(guests: pa.RecordBatch, vectors: np.ndarray, count: int) -> pa.RecordBatch:
+    once = run_edges(*columns(guests, "meeting", "node"))[:-1]
+    meeting, node, fresh, worst = columns(guests.take(once), "meeting", "node", "fresh", "worst")
+    vectors = vectors[once]
 
     # One row of seats per meeting. Empty seats repeat the first guest and are masked out.
     edges = run_edges(meeting)

@@ -1,5 +1,7 @@
 """Cover trees find exactly the pairs of brute force, and the neighbour graph nearly all."""
 
+import logging
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -93,7 +95,7 @@ def test_the_dedup_query_equals_brute_force(spark):
     assert bag(queries.embedding_groups(spark, folder).collect()) == bag(plain_groups(rows, 0.93))
 
 
-def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
+def test_narrow_beams_widen_until_indexed_and_new_queries_have_their_recall(spark, caplog):
     path = f"{data_folder('sf0.1')}/embeddings.parquet"
     stored = pq.read_table(path).sort_by("vec_id")
     ids, vectors = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist())
@@ -101,8 +103,13 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
     own = dict(zip(ids[::100].tolist(), vectors[::100].tolist()))
     new = dict(zip(range(-20, 0), strangers.tolist()))
     asked = table(spark, (own | new).items(), "vec_id long, embedding array<float>")
-    found = build_graph(spark.read.parquet(path)).search(asked).toPandas().sort_values("rank")
+    graph = build_graph(spark.read.parquet(path))
+    with caplog.at_level(logging.INFO, "habitmill"):
+        found = graph.search(asked, beam_width=24, min_recall=0.98).toPandas().sort_values("rank")
+    measured = [record.args[0] for record in caplog.records if "recall" in record.msg]
+    assert measured[0] < 0.98 <= measured[-1]
 
+    recalls = []
     for group in (own, new):
         hits = 0
         for query_id, vector in group.items():
@@ -112,7 +119,8 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
             assert answer.score.is_monotonic_increasing
             np.testing.assert_allclose(answer.score, distances[np.searchsorted(ids, answer.vec_id)])
             hits += len(set(answer.vec_id) & set(ids[np.argsort(distances)[:10]]))
-        assert hits / (10 * len(group)) >= 0.95
+        recalls.append(hits / (10 * len(group)))
+    assert min(recalls) >= 0.95 and np.mean(recalls) == pytest.approx(measured[-1])
 
 
 def test_neighbours_of_odd_rows(spark, tmp_path):

@@ -64,18 +64,23 @@ def _sightings(routed: DataFrame, day: str, measures: Measures, range_days: int)
         .agg(
             F.expr("bit_or(if(slot < 0, 0L, shiftleft(1L, slot))) AS seen"),
             F.expr("max(if(slot < 0, slot, NULL)) AS before_page"),
-            F.expr("min(if(slot < 0, NULL, slot)) AS first_slot"),
-            F.expr("max(slot) AS last_slot"),
             *totals.added(sums),
         )
     )
-    slots_seen = "filter(sequence(first_slot, last_slot), slot -> getbit(seen, slot) = 1)"
-    earlier = "seen & (shiftleft(1L, slot) - 1)"
-    previous = f"if(slot = first_slot, before_page, length(bin({earlier})) - 1)"
-    return pages.selectExpr("*", f"explode({slots_seen}) AS slot").selectExpr(
-        USER,
-        f"date_from_unix_date(page_start + slot) AS {day}",
-        f"least(slot - {previous}, {range_days}) AS {GAP}",
-        *sums,
-        *values,
+
+    def slot_of(nth: str) -> str:
+        return f"length(substring_index(days, '1', {nth}))"
+
+    previous = f"if(nth = 1, before_page, {slot_of('nth - 1')})"
+    return (
+        pages.where("seen != 0")
+        .selectExpr("*", "reverse(bin(seen)) AS days")
+        .selectExpr("*", "explode(sequence(1, bit_count(seen))) AS nth")
+        .selectExpr(
+            USER,
+            f"date_from_unix_date(page_start + {slot_of('nth')}) AS {day}",
+            f"least({slot_of('nth')} - {previous}, {range_days}) AS {GAP}",
+            *sums,
+            *values,
+        )
     )

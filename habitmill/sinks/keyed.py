@@ -85,6 +85,11 @@ class KeyedTable:
                 f"{self.name} is at batch {latest} and can't go back to {batch_id}; "
                 "a stream that starts afresh needs a new table"
             )
+        elif batch_id > 0 and not self.exists():
+            raise ValueError(
+                f"{self.name} is not in the catalog, but its stream is at batch {batch_id}; "
+                "recover the table, or start the stream in a new store"
+            )
         if self.sorted_by:
             changes = changes.sortWithinPartitions(self.sorted_by)
         self._changes.replace(with_batch_id(changes, batch_id), BATCH, [batch_id])

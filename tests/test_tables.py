@@ -241,3 +241,8 @@ def test_many_batches_leave_only_a_few_to_read_or_list(spark, store, monkeypatch
     expected = [(day(0), "first", 0), (day(0), "user 0", 8), (day(0), "user 1", 9)]
     assert sorted(table.read().collect()) == sorted(planned_early.collect()) == expected
     assert len(table.superseded_folders()) == 9 + 2
+
+
+def test_a_stream_does_not_go_on_into_a_table_that_the_catalog_has_lost(spark, store):
+    with pytest.raises(ValueError, match="recover the table"):
+        KeyedTable(store, "current", ["user_id"]).upsert(batch(spark, (0, "'a', 1")), batch_id=5)

@@ -67,7 +67,8 @@ def fit_languages(
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
     An empty table gives a model that knows no language. More than ``MOST_LANGUAGES`` is an error.
     """
-    examples = docs.select(text_col, F.col(lang_col).cast("string")).toDF("text", "lang").dropna()
+    examples = docs.select(text_col, F.col(lang_col).cast("string")).toDF("text", "lang")
+    examples = examples.dropna(subset="lang")
     listed = examples.select("lang").distinct().take(MOST_LANGUAGES + 1)
     if len(listed) > MOST_LANGUAGES:
         raise ValueError(f"{lang_col} has over {MOST_LANGUAGES} values; is it the language?")

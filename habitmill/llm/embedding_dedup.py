@@ -150,6 +150,7 @@ def _traverse(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFram
     members = points.select("cell", "node", "copies", "point")
     trees = stage(members.groupBy("cell").applyInArrow(_plant, TREE), "cover_trees")
     trees = trees.select("cell", F.struct("*"))
+    # The pairs are few rows but all of the work, so they are spread by a shuffle in any case.
     return (
         pairs.join(trees.toDF("a", "ours").hint("merge"), "a")
         .join(trees.toDF("b", "theirs").hint("merge"), "b")

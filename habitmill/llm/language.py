@@ -43,7 +43,8 @@ class LanguageModel:
 
         Whole texts are read, and nothing else. A text that is null or has no letter is ``und`` with
         score 0, as is every text if no language was learned. Ties go to the first language in
-        order. Every row is kept, repeated or not, and columns of these two names are replaced.
+        order. Every row is kept, repeated or not, and columns of these two names are replaced. An
+        empty table gives an empty result.
         """
         return with_computed(docs, self._nearest, [text_col], "lang_pred string, score double")
 

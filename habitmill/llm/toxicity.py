@@ -50,6 +50,7 @@ class ToxicityModel:
 
         Whole texts are read, and nothing else. A null or empty text gets the score of a text with
         no evidence. Every row is kept, repeated or not, and columns of these names are replaced.
+        An empty table gives an empty result.
         """
 
         def probabilities(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -89,7 +89,7 @@ def test_toxicity_of_odd_rows(spark):
     assert {doc_id for doc_id, row in rows.items() if row.predicted} == {0, None}
     assert 0 < rows[2].score == rows[3].score < 0.5
     assert keeps_clashes(rows.values())
-    assert model.score(documents(spark, [(1, "x")] * 2)).count() == 2
+    assert [model.score(documents(spark, [(1, "x")] * n)).count() for n in (0, 2)] == [0, 2]
 
 
 @pytest.mark.parametrize("labels, score", [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])

@@ -33,7 +33,7 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     texts |= {n: f"{texts[n]} {INSULT}" for n in toxic}
     own, borrowed = texts[193], " ".join(texts[51].split()[100:160])
     texts |= {191: texts[41], 192: f"{texts[42].upper()} more", 193: f"{borrowed}\n{own}"}
-    texts |= {195: borrowed, 196: None, 197: ""}
+    texts |= {195: borrowed, 196: None, 197: "", 198: " " * 2_000_000 + texts[198]}
     rows = [(n, text, langs[n], None) for n, text in texts.items()]
     rows += [rows[60], (None, prose(rng, 50), None, None)]
     folder = write_tables(spark, tmp_path, rows, [(n, 1, int(n < 30)) for n in range(150)])

@@ -77,8 +77,9 @@ def tangled_corpus(length):
 )
 def test_removal_equals_brute_force(spark, monkeypatch, remove, length):
     monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 1000)
-    rows = tangled_corpus(length)
-    result = remove(with_clashes(documents(spark, rows), "n_words"), length).collect()
+    session, rows = spark.newSession(), tangled_corpus(length)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
+    result = remove(with_clashes(documents(session, rows), "n_words"), length).collect()
     found = (
         (
             *(row.doc_id, row.n_words, row.n_removed, words_of(row.text)),

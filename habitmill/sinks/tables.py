@@ -136,7 +136,9 @@ class Table:
             [column] = columns
             rows = rows.where(one_of(quoted(column), values))
         revision = self._write_revision(rows, columns, evolve)
-        stored = self.partitions(**dict(zip(columns, values)) if len(values or ()) == 1 else {})
+        # A stream replaces one partition per batch, and need not list those of all the others.
+        just_one = values is not None and len(values) == 1
+        stored = self.partitions(**{column: values[0]}) if just_one else self.partitions()
         for emptied in stored.intersection(f"{columns[0]}={value}" for value in values or ()):
             make_folder(self.spark, f"{revision}/{emptied}")
         self.point_at(revision, partition_folders(self.spark, revision, len(columns)), stored)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from habitmill.llm.arrays import list_sizes, ranges, run_edges
 from habitmill.llm.batches import Batches, columns, slices, whole_groups
 from habitmill.llm.staging import broadcast_if_small, stage
-from habitmill.llm.vectors import distance, usable
+from habitmill.llm.vectors import usable
 
 logger = logging.getLogger(__name__)
 
@@ -136,7 +136,7 @@ class NeighbourGraph:
             .agg(F.min("fresh").alias("fresh"))
             .join(self.nodes, "node")
             .join(targets, "query")
-            .select("query", "node", "fresh", distance("vector", "target").alias("apart"))
+            .mapInArrow(_measure, "query long, node long, fresh boolean, apart double")
         )
         return stage(_best(measured, ["query"], ["apart", "node"], width).drop("place"), "beam")
 
@@ -270,6 +270,13 @@ def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
             yield rows, rows["vector"].flatten().to_numpy().reshape(-1, length).astype(np.float64)
 
 
+def _measure(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for pairs, vectors in _by_length(slices(batches, "vector")):
+        targets = pairs["target"].flatten().to_numpy().reshape(vectors.shape)
+        apart = pa.array(np.linalg.norm(vectors - targets, axis=1))
+        yield pairs.select(["query", "node", "fresh"]).append_column("apart", apart)
+
+
 def _introduce(guests: pa.RecordBatch, vectors: np.ndarray, count: int) -> pa.RecordBatch:
     once = run_edges(*columns(guests, "meeting", "node"))[:-1]
     meeting, node, fresh, worst = columns(guests.take(once), "meeting", "node", "fresh", "worst")

@@ -61,6 +61,14 @@ def as_strings(data: bytes | np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArr
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the strings, end to end, and the edges of each: ``as_strings`` undone."""
+    strings = strings.cast(pa.large_binary())
+    _, edges, data = strings.buffers()
+    edges = np.frombuffer(edges, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
 def list_sizes(lists: pa.ListArray) -> np.ndarray:
     """The length of each list; a null one is empty."""
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

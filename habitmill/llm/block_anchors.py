@@ -8,7 +8,8 @@
    all copies meet under their digests instead of pair by pair, so the work is linear in the number
    of copies. Those that match an earlier one chain into maximal repeats.
 
-Only the surroundings of hits reach step 3, where a false hit comes to nothing.
+Only the surroundings of hits reach step 3, where a false hit comes to nothing. So the probes, one
+for every word, can be short: half of their hash, and half of their document's key.
 """
 
 from __future__ import annotations
@@ -19,26 +20,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from habitmill.llm.arrays import list_sizes, offsets, owners, run_edges
 from habitmill.llm.batches import Batches, slices, utf8
 from habitmill.llm.documents import Documents
-from habitmill.llm.parcels import (
-    ADDRESS,
-    Delivery,
-    bucket_count,
-    by_document,
-    pack,
-    ship,
-    to_documents,
-    unpack,
-)
-from habitmill.llm.repeats import WINDOW_PARCELS, candidate_parcels, places, remove_later_windows
+from habitmill.llm.parcels import Load, Outgoing, send, spread_for, to_documents
+from habitmill.llm.repeats import WINDOW, candidates, places, remove_later_windows
 from habitmill.llm.staging import stage
 from habitmill.llm.words import Words
 
 BLOCK, PROBE, HIT = range(3)
-ANCHOR_PARCELS = f"{ADDRESS}, key array<long>, anchor array<int>"
+ANCHOR = pa.schema({"key": pa.int32(), "anchor": pa.int32()})
 
 
 def remove_repeated_windows(
@@ -57,32 +50,26 @@ def remove_repeated_windows(
         raise ValueError("a window needs a word or more")
     documents = Documents(docs, id_col, text_col)
     texts = documents.texts()
-    block_words, buckets = (window_words + 1) // 2, bucket_count(texts)
+    block_words, spread = (window_words + 1) // 2, spread_for(texts)
 
-    def list_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def list_anchors(batches: Batches) -> Iterator[Outgoing]:
         for part in slices(batches, "text"):
-            yield from _blocks_and_probes(part, block_words, buckets)
+            yield from _blocks_and_probes(part, block_words)
 
-    def probe_index(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for bucket in unpack(batches):
-            yield from (to_documents(hits, buckets) for hits in _hits(bucket))
-
-    def extend_hits(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def extend_hits(batches: Batches) -> Iterator[Outgoing]:
         for part in slices(batches, "text"):
-            yield from _extensions(part, block_words, window_words, buckets)
+            yield from _extensions(part, block_words, window_words)
 
     # Where an entry is sent depends on its slice. Sorted rows give a retried task the same slices.
-    anchors = ship(texts.sortWithinPartitions("key").mapInArrow(list_anchors, ANCHOR_PARCELS))
-    replies = anchors.mapInArrow(probe_index, ANCHOR_PARCELS)
-    hits = stage(by_document(replies).toDF("key", "hits"), "hits")
-    texts_with_hits = texts.join(hits, "key").sortWithinPartitions("key")
-    extended = texts_with_hits.mapInArrow(extend_hits, WINDOW_PARCELS)
-    return remove_later_windows(documents, extended, window_words, buckets)
+    anchors = send(texts.sortWithinPartitions("key"), list_anchors, ANCHOR, spread)
+    hits = stage(anchors.answer(_hits, ANCHOR).by_document().toDF("half_key", "hits"), "hits")
+    keyed = texts.withColumn("half_key", F.shiftright("key", 32).cast("int"))
+    texts_with_hits = keyed.join(hits, "half_key").sortWithinPartitions("key")
+    extended = send(texts_with_hits, extend_hits, WINDOW, spread)
+    return remove_later_windows(documents, extended, window_words)
 
 
-def _blocks_and_probes(
-    part: pa.RecordBatch, block_words: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _blocks_and_probes(part: pa.RecordBatch, block_words: int) -> Iterator[Outgoing]:
     """A hash's upper half picks its bucket, and its lower half is the anchor there.
 
     Words that recur within the slice count as hits at once, and only one of them is sent on. That
@@ -91,37 +78,36 @@ def _blocks_and_probes(
     words = Words.of(utf8(part["text"]))
     row, start = words.windows(block_words)
     hashes = words.rolling_hashes(start, block_words)
-    entries = pa.record_batch({"key": part["key"].take(row), "anchor": hashes.astype(np.int32)})
+    half_keys = (part["key"].to_numpy() >> 32).astype(np.int32)
+    entries = pa.record_batch({"key": half_keys[row], "anchor": hashes.astype(np.int32)})
 
     delegate, recurs = _equal_values(hashes)
     indexed = np.zeros(len(hashes), bool)
     indexed[delegate[(start - words.first[row]) % block_words == 0]] = True
     probing = (delegate == np.arange(len(hashes))) & ~indexed
-    yield pack(entries.filter(indexed), hashes[indexed], buckets, BLOCK)
-    yield pack(entries.filter(probing), hashes[probing], buckets, PROBE)
-    yield to_documents(entries.filter(recurs), buckets, HIT)
+    yield Outgoing(BLOCK, entries.filter(indexed), hashes[indexed])
+    yield Outgoing(PROBE, entries.filter(probing), hashes[probing])
+    yield to_documents(entries.filter(recurs), HIT)
 
 
-def _hits(bucket: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+def _hits(bucket: Iterator[Load]) -> Iterator[Outgoing]:
     """Hold one bucket's distinct blocks, and stream its probes past them."""
     index = None
-    for _, role, entries in bucket:
+    for role, entries in bucket:
         if role == BLOCK:
             blocks = entries if index is None else pa.concat_batches([index, entries])
             delegate, recurs = _equal_values(blocks["anchor"].to_numpy())
             index = blocks.filter(delegate == np.arange(len(delegate)))
-            yield blocks.filter(recurs)
+            yield to_documents(blocks.filter(recurs))
         elif role == HIT:
-            yield entries
+            yield to_documents(entries)
         elif index is not None:
             found = pc.index_in(entries["anchor"], index["anchor"])
             sides = [entries.filter(found.is_valid()), index.take(found.drop_null().unique())]
-            yield pa.concat_batches(sides)
+            yield to_documents(pa.concat_batches(sides))
 
 
-def _extensions(
-    part: pa.RecordBatch, block_words: int, window_words: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _extensions(part: pa.RecordBatch, block_words: int, window_words: int) -> Iterator[Outgoing]:
     """Every window that contains a hit."""
     words = Words.of(utf8(part["text"]))
     row, start = words.windows(block_words)
@@ -135,7 +121,7 @@ def _extensions(
     around = hits_before[start + window_words - block_words + 1] > hits_before[start]
     row, start = row[around], start[around]
     windows = places(part, row, start - words.first[row])
-    return candidate_parcels(windows, words, start, window_words, buckets)
+    return candidates(windows, words, start, window_words)
 
 
 def _equal_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,9 +26,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from habitmill.llm.arrays import as_lists, list_sizes, offsets, ranges
+from habitmill.llm.arrays import as_lists, list_sizes, offsets, ranges, string_bytes
 from habitmill.llm.batches import utf8, with_computed
-from habitmill.llm.vocabulary import INSIDE_TOKEN, Vocabulary, string_bytes
+from habitmill.llm.vocabulary import INSIDE_TOKEN, Vocabulary
 
 LEAF_BYTES = 512
 LEAF_TOKENS = 256

@@ -1,99 +1,202 @@
 """Shuffling entries that are as many as a corpus has words.
 
-A row per entry would be mostly overhead. So the entries that one slice of texts has for one hash
-bucket travel as a single row of arrays, a *parcel*.
+A row per entry would be mostly overhead, so entries travel in *parcels*: rows that hold the bytes
+of many. They have to meet in hash buckets that fit a task's memory. A large corpus has millions of
+those, far too many for a sender to fill a parcel for each. So entries are dealt twice:
+
+1. A sender gathers a load of them and packs a parcel for each task, which a shuffle delivers.
+2. That task repacks them by its own buckets, which a local sort lines up, spilling as it must.
+
+Either step deals to few places, so parcels stay large however many buckets there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitmill.llm.arrays import as_lists, run_edges
-from habitmill.llm.batches import Batches, columns, slices
+from habitmill.llm.arrays import as_lists, as_strings, run_edges, scrambled, string_bytes
+from habitmill.llm.batches import Batches, columns
 from habitmill.llm.staging import parts_needed, shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
-ADDRESS = "bucket int, role int"
+LOAD_BYTES = 8 << 20
+
+
+class Spread(NamedTuple):
+    tasks: int
+    buckets_per_task: int
+
 
+class Outgoing(NamedTuple):
+    """Entries to send. Those whose 64-bit ``hashes`` agree in the upper half get to one bucket."""
 
-class Delivery(NamedTuple):
-    bucket: int
     role: int
     entries: pa.RecordBatch
+    hashes: np.ndarray
 
 
-def bucket_count(texts: DataFrame) -> int:
-    """Enough buckets that one fits a task's memory at any size, and as many for every task."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = shuffle_partitions(texts)
-    return tasks * parts_needed(size, tasks * TEXT_BYTES_PER_BUCKET)
+class Load(NamedTuple):
+    """A bounded number of entries. Those of a bucket arrive in the order of their roles."""
+
+    role: int
+    entries: pa.RecordBatch
 
 
-def pack(entries: pa.RecordBatch, hashes: np.ndarray, buckets: int, role: int) -> pa.RecordBatch:
-    """One parcel for each bucket that the entries' ``hashes`` fall into."""
-    bucket = ((hashes.view(np.uint64) >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    edges = run_edges(bucket[order])
-    address = {
-        "bucket": bucket[order[edges[:-1]]].astype(np.int32),
-        "role": np.full(len(edges) - 1, role, np.int32),
-    }
-    contents = {name: as_lists(entries[name].take(order), edges) for name in entries.column_names}
-    return pa.record_batch(address | contents)
+@dataclass(frozen=True)
+class Shipment:
+    """Entries with the integer columns of ``layout``, lined up bucket by bucket."""
+
+    parcels: DataFrame
+    layout: pa.Schema
+    spread: Spread
+
+    def answer(
+        self, reply: Callable[[Iterator[Load]], Iterable[Outgoing]], layout: pa.Schema
+    ) -> Shipment:
+        """Send on what ``reply`` makes of the loads of each bucket."""
+        received = self.layout
 
+        def reply_to_buckets(batches: Batches) -> Iterator[Outgoing]:
+            for bucket in _buckets(batches, received):
+                yield from reply(bucket)
 
-def ship(parcels: DataFrame) -> DataFrame:
-    """Bring the parcels of each bucket together, in the order of their roles."""
-    tasks = shuffle_partitions(parcels)
-    dealt = parcels.repartitionById(tasks, F.col("bucket") % tasks)
-    return dealt.sortWithinPartitions("bucket", "role")
+        return send(self.parcels, reply_to_buckets, layout, self.spread)
 
+    def by_document(self) -> DataFrame:
+        """One row per document for entries from ``to_documents``.
 
-def unpack(batches: Batches) -> Iterator[Iterator[Delivery]]:
-    """For each bucket of a task, its entries in deliveries of bounded size."""
+        Their last column becomes a sorted list without repeats; the others name the document.
+        """
+        layout = self.layout
+        *naming, listed = layout
 
-    def deliveries() -> Iterator[Delivery]:
-        for part in slices(batches, by=2):
-            bucket, role = columns(part, "bucket", "role")
-            for start, stop in pairwise(run_edges(bucket, role)):
-                entries = {name: part[name][start:stop].flatten() for name in part.column_names[2:]}
-                yield Delivery(bucket[start], role[start], pa.record_batch(entries))
+        def list_by_document(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for bucket in _buckets(batches, layout):
+                held = []
+                for load in bucket:
+                    held = [_distinct(pa.concat_batches([*held, load.entries]))]
+                documents = held[0].drop_columns([listed.name])
+                edges = run_edges(*columns(documents, *documents.column_names))
+                lists = as_lists(held[0][listed.name], edges)
+                yield documents.take(edges[:-1]).append_column(listed.name, lists)
 
-    return (group for _, group in groupby(deliveries(), key=lambda delivery: delivery.bucket))
+        schema = pa.schema([*naming, listed.with_type(pa.list_(listed.type))])
+        return self.parcels.mapInArrow(list_by_document, from_arrow_schema(schema))
 
 
-def to_documents(entries: pa.RecordBatch, buckets: int, role: int = 0) -> pa.RecordBatch:
-    """Parcels that are addressed by the ``key`` of each entry's document, not by its content."""
-    return pack(entries, entries["key"].to_numpy(), buckets, role)
+def spread_for(texts: DataFrame) -> Spread:
+    """Enough buckets that one fits a task's memory at any size, and as many for every task."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = shuffle_partitions(texts)
+    return Spread(tasks, parts_needed(size, tasks * TEXT_BYTES_PER_BUCKET))
+
+
+def send(
+    rows: DataFrame,
+    produce: Callable[[Batches], Iterable[Outgoing]],
+    layout: pa.Schema,
+    spread: Spread,
+) -> Shipment:
+    """Bring the entries that ``produce`` makes of each partition of ``rows`` to their buckets."""
+    tasks, buckets = spread
+    task_type, bucket_type = map(np.min_scalar_type, spread)
+    with_bucket = layout.append(pa.field("bucket", pa.from_numpy_dtype(bucket_type)))
+
+    def addressed(outgoing: Outgoing) -> Load:
+        bucket, task = np.divmod((outgoing.hashes >> 32).astype(np.uint32), tasks)
+        entries = outgoing.entries.select(layout.names)
+        entries = entries.append_column("bucket", pa.array((bucket % buckets).astype(bucket_type)))
+        entries = entries.cast(with_bucket).append_column("task", pa.array(task.astype(task_type)))
+        return Load(outgoing.role, entries)
+
+    def pack_by_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return map(_pack, _gathered(map(addressed, produce(batches))))
+
+    def pack_by_bucket(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return map(_pack, _gathered(load for _, load in _unpack(batches, with_bucket)))
+
+    parcels = (
+        rows.mapInArrow(pack_by_task, _parcel_columns(with_bucket))
+        .repartitionById(tasks, "address")
+        .mapInArrow(pack_by_bucket, _parcel_columns(layout))
+        .sortWithinPartitions("address", "role")
+    )
+    return Shipment(parcels, layout, spread)
+
+
+def to_documents(entries: pa.RecordBatch, role: int = 0) -> Outgoing:
+    """Entries that are addressed by the ``key`` of their document, not by their content."""
+    return Outgoing(role, entries, scrambled(entries["key"].to_numpy()))
+
+
+def _parcel_columns(layout: pa.Schema) -> str:
+    return ", ".join(["address int, role int", *(f"{name} binary" for name in layout.names)])
+
+
+def _gathered(loads: Iterable[Load]) -> Iterator[Load]:
+    """Merge small loads of one role into loads of about ``LOAD_BYTES``."""
+    waiting, size = defaultdict(list), Counter()
+    for role, entries in loads:
+        if entries.num_rows:
+            waiting[role].append(entries)
+            size[role] += entries.nbytes
+        if size[role] >= LOAD_BYTES:
+            del size[role]
+            yield Load(role, pa.concat_batches(waiting.pop(role)))
+    yield from (Load(role, pa.concat_batches(rest)) for role, rest in waiting.items())
+
+
+def _pack(load: Load) -> pa.RecordBatch:
+    """One parcel for each value of the entries' last column, which becomes its address."""
+    names = load.entries.column_names
+    *contents, address = columns(load.entries, *names)
+    order = np.argsort(address, kind="stable")
+    edges = run_edges(address[order])
+    parcels = {
+        "address": address[order[edges[:-1]]].astype(np.int32),
+        "role": np.full(len(edges) - 1, load.role, np.int32),
+    }
+    for name, values in zip(names, contents):
+        parcels[name] = as_strings(values[order], edges * values.itemsize).cast(pa.binary())
+    return pa.record_batch(parcels)
 
 
-def by_document(replies: DataFrame) -> DataFrame:
-    """One row per document for parcels from ``to_documents``.
+def _unpack(batches: Batches, layout: pa.Schema) -> Iterator[tuple[int, Load]]:
+    """The address and the entries of each batch's parcels, in order of address and role.
 
-    The entries' last column becomes a sorted list without repeats; the others name the document.
+    The entries are copies, so that a few which wait for a full load keep no whole batch alive.
     """
-    *naming, listed = replies.schema.fields[2:]
-    schema = [*(StructField(field.name, field.dataType.elementType) for field in naming), listed]
-
-    def gather_replies(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for bucket in unpack(batches):
-            held = []
-            for delivery in bucket:
-                held = [_distinct(pa.concat_batches([*held, delivery.entries]))]
-            documents = held[0].drop_columns([listed.name])
-            edges = run_edges(*columns(documents, *documents.column_names))
-            lists = as_lists(held[0][listed.name], edges)
-            yield documents.take(edges[:-1]).append_column(listed.name, lists)
-
-    return ship(replies).mapInArrow(gather_replies, StructType(schema))
+    entry_bytes = sum(field.type.byte_width for field in layout)
+    for batch in batches:
+        order = np.lexsort(columns(batch, "role", "address"))
+        address, role = (values[order] for values in columns(batch, "address", "role"))
+        counts = np.diff(string_bytes(batch[layout[0].name])[1]) // layout[0].type.byte_width
+        load = np.cumsum(counts[order]) * entry_bytes // LOAD_BYTES
+        for start, stop in pairwise(run_edges(address, role, load)):
+            parcels = batch.take(order[start:stop])
+            entries = {
+                field.name: string_bytes(parcels[field.name])[0].view(field.type.to_pandas_dtype())
+                for field in layout
+            }
+            yield address[start], Load(role[start], pa.record_batch(entries))
+
+
+def _buckets(batches: Batches, layout: pa.Schema) -> Iterator[Iterator[Load]]:
+    """For each bucket of a task, its loads, role by role."""
+    for _, bucket in groupby(_unpack(batches, layout), key=itemgetter(0)):
+        roles = groupby(map(itemgetter(1), bucket), key=attrgetter("role"))
+        yield (load for _, loads in roles for load in _gathered(loads))
 
 
 def _distinct(entries: pa.RecordBatch) -> pa.RecordBatch:

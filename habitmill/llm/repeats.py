@@ -22,16 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitmill.llm.arrays import run_edges, run_minimum
-from habitmill.llm.batches import Batches, columns, utf8, with_computed
+from habitmill.llm.batches import columns, utf8, with_computed
 from habitmill.llm.documents import Documents
-from habitmill.llm.parcels import ADDRESS, by_document, pack, ship, to_documents, unpack
+from habitmill.llm.parcels import Load, Outgoing, Shipment, to_documents
 from habitmill.llm.staging import stage
 from habitmill.llm.words import Words, word_starts
 from habitmill.runtime import unique_name
 
 UNDECIDED, LATER = range(2)
-PLACE_PARCELS = f"{ADDRESS}, rank array<long>, key array<long>, start array<int>"
-WINDOW_PARCELS = f"{PLACE_PARCELS}, high array<long>, low array<long>"
+PLACE = pa.schema({"rank": pa.int64(), "key": pa.int64(), "start": pa.int32()})
+WINDOW = pa.schema([*PLACE, ("high", pa.int64()), ("low", pa.int64())])
 SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
 
 
@@ -53,17 +53,17 @@ def is_later(windows: pa.RecordBatch, *content: np.ndarray) -> np.ndarray:
     return later
 
 
-def later_parcels(windows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """Parcels of windows that are known to be later. They spread by document, not by content."""
+def known_later(windows: pa.RecordBatch) -> Outgoing:
+    """Windows that are known to be later. They spread by document, not by content."""
     unused = pa.array(np.zeros(windows.num_rows, np.int64))
     entries = windows.append_column("high", unused).append_column("low", unused)
-    return to_documents(entries, buckets, LATER)
+    return to_documents(entries, LATER)
 
 
-def candidate_parcels(
-    windows: pa.RecordBatch, words: Words, first_words: np.ndarray, length: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Parcels of windows that may have a copy in another task, under a 128-bit digest.
+def candidates(
+    windows: pa.RecordBatch, words: Words, first_words: np.ndarray, length: int
+) -> Iterator[Outgoing]:
+    """Windows that may have a copy in another task, under a 128-bit digest.
 
     Only a slice's earliest copy goes to the digest's bucket, however common a passage is.
     """
@@ -71,27 +71,14 @@ def candidate_parcels(
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     digested = windows.append_column("high", pa.array(high)).append_column("low", pa.array(low))
     earliest, later = _sort_out(digested)
-    yield later_parcels(later, buckets)
-    yield pack(earliest, earliest["high"].to_numpy(), buckets, UNDECIDED)
+    yield known_later(later)
+    yield Outgoing(UNDECIDED, earliest, earliest["high"].to_numpy())
 
 
-def remove_later_windows(
-    documents: Documents, parcels: DataFrame, length: int, buckets: int
-) -> DataFrame:
-    """Decide the candidates among ``parcels``, and cut all later windows out of the documents."""
-
-    def decide_windows(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for bucket in unpack(batches):
-            held = []
-            for _, role, windows in bucket:
-                if role == UNDECIDED:
-                    earliest, windows = _sort_out(pa.concat_batches([*held, windows]))
-                    held = [earliest]
-                yield to_documents(windows.select(["rank", "key", "start"]), buckets)
-
+def remove_later_windows(documents: Documents, windows: Shipment, length: int) -> DataFrame:
+    """Decide the candidates among ``windows``, and cut all later ones out of the documents."""
     rank, key, starts = map(unique_name, ("rank", "key", "starts"))
-    decided = ship(parcels).mapInArrow(decide_windows, PLACE_PARCELS)
-    later = by_document(decided).toDF(rank, key, starts)
+    later = windows.answer(_later_windows, PLACE).by_document().toDF(rank, key, starts)
     same_document = (documents.rank == F.col(rank)) & (documents.key == F.col(key))
     marked = documents.rows.join(stage(later, "later_windows"), same_document, "left")
     return with_computed(
@@ -103,13 +90,23 @@ def remove_later_windows(
     ).drop(starts)
 
 
+def _later_windows(bucket: Iterator[Load]) -> Iterator[Outgoing]:
+    """Hold one bucket's earliest windows, and report all others to their documents."""
+    held = []
+    for role, windows in bucket:
+        if role == UNDECIDED:
+            earliest, windows = _sort_out(pa.concat_batches([*held, windows]))
+            held = [earliest]
+        yield to_documents(windows)
+
+
 def _sort_out(windows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The earliest windows of each digest, once for each document, and the places of the others."""
     later = is_later(windows, *columns(windows, "high", "low"))
     earliest = windows.filter(~later)
     high, key = columns(earliest, "high", "key")
     _, once = np.unique(high ^ key, return_index=True)
-    return earliest.take(np.sort(once)), windows.select(["rank", "key", "start"]).filter(later)
+    return earliest.take(np.sort(once)), windows.select(PLACE.names).filter(later)
 
 
 def _cut(texts: pa.Array, later_starts: pa.ListArray, length: int) -> list[pa.Array]:

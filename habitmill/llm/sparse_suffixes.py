@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from habitmill.llm.arrays import run_edges
 from habitmill.llm.batches import Batches, columns, slices, utf8, whole_groups
 from habitmill.llm.documents import Documents
-from habitmill.llm.parcels import bucket_count
+from habitmill.llm.parcels import Outgoing, send, spread_for
 from habitmill.llm.repeats import (
-    WINDOW_PARCELS,
-    candidate_parcels,
+    WINDOW,
+    candidates,
     is_later,
-    later_parcels,
+    known_later,
     places,
     remove_later_windows,
 )
@@ -65,24 +65,23 @@ def remove_repeated_passages(
         raise ValueError("passages, openings and blocks need a size of one or more")
     documents = Documents(docs, id_col, text_col)
     texts = documents.texts()
-    buckets = bucket_count(texts)
 
     def sample_suffixes(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             yield _minimisers(part, min_words, min(opening_words, min_words))
 
-    def compare_neighbours(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def compare_neighbours(batches: Batches) -> Iterator[Outgoing]:
         for blocks in whole_groups(batches, "block"):
-            yield from _matches(blocks, min_words, buckets)
+            yield from _matches(blocks, min_words)
 
     samples = stage(texts.mapInArrow(sample_suffixes, SAMPLES), "minimisers")
-    matches = (
+    suffixes = (
         _with_text(_tied(samples, block_suffixes), texts)
         .repartition("block")
         .sortWithinPartitions("block", "suffix", "key", "start")
-        .mapInArrow(compare_neighbours, WINDOW_PARCELS)
     )
-    return remove_later_windows(documents, matches, min_words, buckets)
+    matches = send(suffixes, compare_neighbours, WINDOW, spread_for(texts))
+    return remove_later_windows(documents, matches, min_words)
 
 
 def _minimisers(part: pa.RecordBatch, window_words: int, opening_words: int) -> pa.RecordBatch:
@@ -138,7 +137,7 @@ def _with_text(tied: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _matches(suffixes: pa.RecordBatch, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _matches(suffixes: pa.RecordBatch, length: int) -> Iterator[Outgoing]:
     """The later windows of sorted suffixes, and those that another block may still outrank."""
     start, lead, tail, salted = columns(suffixes, "start", "lead", "tail", "salted")
     words = Words.of(map(b" ".join, zip(utf8(suffixes["before"]), utf8(suffixes["suffix"]))))
@@ -161,10 +160,10 @@ def _matches(suffixes: pa.RecordBatch, length: int, buckets: int) -> Iterator[pa
     row, back, later = map(np.concatenate, zip(*found))
 
     windows = places(suffixes, row, start[row] - back)
-    yield later_parcels(windows.filter(later), buckets)
+    yield known_later(windows.filter(later))
     contested = ~later & salted[row]
     first_words = (sampled[row] - back)[contested]
-    yield from candidate_parcels(windows.filter(contested), words, first_words, length, buckets)
+    yield from candidates(windows.filter(contested), words, first_words, length)
 
 
 def _shared_with_previous(rows: np.ndarray) -> np.ndarray:

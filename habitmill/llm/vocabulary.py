@@ -10,7 +10,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from habitmill.llm.arrays import as_lists, as_strings, owners, ranges, run_edges, run_minimum
+from habitmill.llm.arrays import (
+    as_lists,
+    as_strings,
+    owners,
+    ranges,
+    run_edges,
+    run_minimum,
+    string_bytes,
+)
 
 # How the public 50k byte-level vocabularies split a text into pieces that no merge may cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,10 +109,3 @@ class Vocabulary:
             left = np.flatnonzero(active)
             ids, at, stretch, rank, changed = (x[left] for x in (ids, at, stretch, rank, changed))
         return marks
-
-
-def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and the edges of a whole array of large strings."""
-    _, edges, data = strings.buffers()
-    edges = np.frombuffer(edges, np.int64, len(strings) + 1)
-    return np.frombuffer(data, np.uint8, edges[-1]), edges

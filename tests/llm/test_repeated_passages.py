@@ -77,6 +77,7 @@ def tangled_corpus(length):
 )
 def test_removal_equals_brute_force(spark, monkeypatch, remove, length):
     monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(parcels, "LOAD_BYTES", 1000)
     session, rows = spark.newSession(), tangled_corpus(length)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
     result = remove(with_clashes(documents(session, rows), "n_words"), length).collect()

@@ -99,11 +99,12 @@ def days_around(
 ) -> DataFrame:
     """Pair each row of ``anchors`` with its user's days from ``first`` to ``last`` days after it.
 
-    Adds the day's ``offset`` from the anchor. By default an anchor without such days stays, with
-    nulls. ``anchors`` must have at most one row per user and date.
+    Adds the day's ``offset`` from the anchor. By default every anchor stays, and rows of nulls stand
+    for stretches without days. ``anchors`` must have at most one row per user and date.
     """
     spans = with_span(anchors, F.date_add(anchor, first), F.date_add(anchor, last))
-    return attach_days(spans, daily, DAY, how).withColumn(OFFSET, F.datediff(DAY, anchor))
+    paired = attach_days(spans, daily, DAY, last - first + 1, how)
+    return paired.withColumn(OFFSET, F.datediff(DAY, anchor))
 
 
 def window_totals(signals: Sequence[Signal], windows: Windows) -> list[Column]:

@@ -40,27 +40,32 @@ def join_spans(
     joins the key. A row meets only nearby spans, and a busy user's rows are spread over many
     tasks; adaptive execution splits what is still too large. ``how="left_semi"`` just filters.
     """
-
-    def block(column: str) -> str:
-        return f"unix_date({column}) div {span_days}"
-
-    blocks = (
-        spans.where(has_days())
-        .withColumnRenamed(USER, "span_user")
-        .selectExpr("*", f"explode(sequence({block(FIRST_DAY)}, {block(LAST_DAY)})) AS span_block")
-    )
-    same_block = F.expr(f"{USER} = span_user AND {block(day)} = span_block")
+    blocks = _by_block(spans.where(has_days()), span_days).withColumnRenamed(USER, "span_user")
+    same_block = F.expr(f"{USER} = span_user AND {_block(day, span_days)} = span_block")
     return rows.join(blocks, same_block & in_span(day), how).drop("span_user", "span_block")
 
 
-def attach_days(spans: DataFrame, daily: DataFrame, day: str, how: str = "left") -> DataFrame:
-    """Pair each span with its user's ``daily`` rows inside it; by default empty spans stay.
+def attach_days(
+    spans: DataFrame, daily: DataFrame, day: str, span_days: int, how: str = "left"
+) -> DataFrame:
+    """Pair each span with its user's ``daily`` rows inside it, block by block as ``join_spans``.
 
-    Both sides must be bounded per user by the calendar: one row per day, and spans without
-    repeats. That bounds the work for any user, so the user alone can be the key.
+    By default every span stays, even without days. It gets a row of nulls for each of its blocks
+    that has no daily row, so count the ``day`` column afterwards, not the rows.
     """
-    days = daily.withColumnRenamed(USER, "day_user")
-    return spans.join(days, F.expr(f"{USER} = day_user") & in_span(day), how).drop("day_user")
+    blocks, days = _by_block(spans, span_days), daily.withColumnRenamed(USER, "day_user")
+    same_block = F.expr(f"{USER} = day_user AND span_block = {_block(day, span_days)}")
+    return blocks.join(days, same_block & in_span(day), how).drop("day_user", "span_block")
+
+
+def _block(day: str, span_days: int) -> str:
+    return f"unix_date({day}) div {span_days}"
+
+
+def _by_block(spans: DataFrame, span_days: int) -> DataFrame:
+    """Each span once for every ``span_block`` that it touches, or with a null if it has no days."""
+    touched = F.expr(f"sequence({_block(FIRST_DAY, span_days)}, {_block(LAST_DAY, span_days)})")
+    return spans.withColumn("span_block", F.explode_outer(F.when(has_days(), touched)))
 
 
 def merge_spans(spans: DataFrame, aggregates: Sequence[Column] = ()) -> DataFrame:

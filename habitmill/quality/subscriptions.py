@@ -46,7 +46,7 @@ def subscription_conflicts(logs: Logs, first_days: int = 28, last_days: int = 56
     )
     # An anchor's spans all start on the same day, so the longest holds every play of the others.
     return (
-        attach_days(spans, S.daily_signals(logs, [S.PLAYS]), S.DAY)
+        attach_days(spans, S.daily_signals(logs, [S.PLAYS]), S.DAY, max(first_days, last_days) + 1)
         .groupBy(*spans.columns)
         .agg(F.expr(S.PLAYS.total()).alias("plays"))
         .groupBy(*keys)

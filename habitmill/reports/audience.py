@@ -11,9 +11,12 @@ from habitmill.features.subscriptions import access_spells, paid_spells
 from habitmill.functions.dates import DateRange
 from habitmill.functions.expressions import literal
 from habitmill.functions.vocabulary import SNAPSHOT, USER
-from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days
+from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, join_spans, with_span
 from habitmill.operators.totals import stack
 
+# Spells have any length, so they are joined to play days quarter by quarter.
+SPELL_BLOCK_DAYS = 91
+
 
 def play_days(playback: DataFrame) -> DataFrame:
     """The distinct users and days with a playback row."""
@@ -25,7 +28,9 @@ def daily_subscriber_activity(
 ) -> DataFrame:
     """For each of ``days``: users with access, paying users, and those with access who played."""
     access = access_spells(subscriptions)
-    played = attach_days(access, play_days(playback.where(days.covers("dt"))), "dt", "inner")
+    first, last = F.greatest(FIRST_DAY, F.lit(days.first)), F.least(LAST_DAY, F.lit(days.last))
+    plays = play_days(playback.where(days.covers("dt")))
+    played = join_spans(plays, with_span(access, first, last), "dt", SPELL_BLOCK_DAYS, "left_semi")
     every_day = playback.sparkSession.range(len(days), numPartitions=1).selectExpr(
         f"date_add({literal(days.first)}, int(id)) AS calendar_date"
     )

@@ -149,6 +149,14 @@ def test_a_year_of_plays_is_scanned_at_most_twice(spark, large_tables, build):
     assert len(scans(build(playback, TODAY), "playback")) == 2
 
 
+@pytest.mark.parametrize(
+    "name", ["point_in_time_features", "daily_subscriber_activity", "subscription_conflicts"]
+)
+def test_spans_meet_days_by_calendar_block_as_well_as_by_user(spark, large_tables, name):
+    plan = physical_plan(QUERIES[name](spark, data_folder("sf0.001")))
+    assert re.search(r"keys \[2\]: .*span_block", plan)
+
+
 def test_titles_are_numbered_only_within_the_spans(spark, large_tables):
     tree = physical_plan(QUERIES["first_vs_last_weeks"](spark, data_folder("sf0.001")))
     below_window = tree[tree.index("- Window") :]

@@ -13,7 +13,7 @@ from habitmill.functions.expressions import contains_in_order, literal
 from habitmill.operators import totals
 from habitmill.operators.asof import join_as_of
 from habitmill.operators.components import connected_components
-from habitmill.operators.intervals import join_spans, merge_spans
+from habitmill.operators.intervals import attach_days, join_spans, merge_spans
 from habitmill.operators.ledger import day_ledger
 from habitmill.operators.ranks import rank_values
 from habitmill.operators.reshape import melt, widen
@@ -79,6 +79,14 @@ def test_span_join_finds_each_pair_once_on_both_sides_of_1970(spark):
     assert Counter(map(tuple, pairs.collect())) == Counter(expected)
 
 
+def test_attached_days_count_once_and_spans_without_any_stay(spark):
+    firsts, lasts = [day(0), day(1), day(9), None], [day(30), day(4), day(2), day(5)]
+    spans = table(spark, user_id=[ANA] * 4, first_day=firsts, last_day=lasts)
+    daily = table(spark, user_id=[ANA] * 4 + [BO], dt=[day(n) for n in (0, 5, 30, 31, 2)])
+    counts = attach_days(spans, daily, "dt", span_days=7).groupBy("last_day").agg(F.count("dt"))
+    assert dict(counts.collect()) == dict(zip(lasts, [3, 0, 0, 0]))
+
+
 def test_spans_merge_when_they_nest_overlap_or_touch(spark):
     spans = [(0, 20), (2, 3), (10, 25), (26, 27), (29, 29), (40, 41)]
     rows = table(

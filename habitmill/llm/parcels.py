@@ -1,13 +1,12 @@
 """Shuffling entries that are as many as a corpus has words.
 
 A row per entry would be mostly overhead, so entries travel in *parcels*: rows that hold the bytes
-of many. They have to meet in hash buckets that fit a task's memory. A large corpus has millions of
-those, far too many for a sender to fill a parcel for each. So entries are dealt twice:
+of many. They have to meet in hash buckets that fit a task's memory. A sender gathers a load of them
+and packs a parcel for each bucket. A shuffle delivers those, and a local sort lines them up.
 
-1. A sender gathers a load of them and packs a parcel for each task, which a shuffle delivers.
-2. That task repacks them by its own buckets, which a local sort lines up, spilling as it must.
-
-Either step deals to few places, so parcels stay large however many buckets there are.
+A large corpus has millions of buckets, far too many for one load to fill a parcel for each. As in a
+radix sort, entries are then dealt in two steps: the sender packs by task, and that task repacks by
+its own buckets. This costs each task a second Python worker, and fills the buckets just the same.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ from habitmill.llm.staging import parts_needed, shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 LOAD_BYTES = 8 << 20
+# A load that is dealt to this many buckets still makes parcels of 2 KB.
+MOST_BUCKETS_IN_ONE_STEP = 4096
 
 
 class Spread(NamedTuple):
@@ -109,30 +110,29 @@ def send(
     spread: Spread,
 ) -> Shipment:
     """Bring the entries that ``produce`` makes of each partition of ``rows`` to their buckets."""
-    tasks, buckets = spread
-    task_type, bucket_type = map(np.min_scalar_type, spread)
-    with_bucket = layout.append(pa.field("bucket", pa.from_numpy_dtype(bucket_type)))
+    tasks, buckets = spread.tasks, spread.tasks * spread.buckets_per_task
+    two_steps = buckets > max(MOST_BUCKETS_IN_ONE_STEP, tasks)
+    places = {"bucket": buckets // tasks, "task": tasks} if two_steps else {"bucket": buckets}
+    route = [(name, pa.from_numpy_dtype(np.min_scalar_type(n))) for name, n in places.items()]
+    routed, in_transit = pa.schema([*layout, *route]), pa.schema([*layout, *route[:-1]])
 
     def addressed(outgoing: Outgoing) -> Load:
-        bucket, task = np.divmod((outgoing.hashes >> 32).astype(np.uint32), tasks)
-        entries = outgoing.entries.select(layout.names)
-        entries = entries.append_column("bucket", pa.array((bucket % buckets).astype(bucket_type)))
-        entries = entries.cast(with_bucket).append_column("task", pa.array(task.astype(task_type)))
-        return Load(outgoing.role, entries)
+        bucket = (outgoing.hashes >> 32).astype(np.uint32) % buckets
+        digits = np.divmod(bucket, tasks) if two_steps else [bucket]
+        contents = [*outgoing.entries.select(layout.names).columns, *digits]
+        return Load(outgoing.role, pa.record_batch(contents, names=routed.names).cast(routed))
 
-    def pack_by_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         return map(_pack, _gathered(map(addressed, produce(batches))))
 
-    def pack_by_bucket(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return map(_pack, _gathered(load for _, load in _unpack(batches, with_bucket)))
+    def repack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return map(_pack, _gathered(load for _, load in _unpack(batches, in_transit)))
 
-    parcels = (
-        rows.mapInArrow(pack_by_task, _parcel_columns(with_bucket))
-        .repartitionById(tasks, "address")
-        .mapInArrow(pack_by_bucket, _parcel_columns(layout))
-        .sortWithinPartitions("address", "role")
-    )
-    return Shipment(parcels, layout, spread)
+    parcels = rows.mapInArrow(pack, _parcel_columns(in_transit))
+    parcels = parcels.repartitionById(tasks, F.col("address") % tasks)
+    if two_steps:
+        parcels = parcels.mapInArrow(repack, _parcel_columns(layout))
+    return Shipment(parcels.sortWithinPartitions("address", "role"), layout, spread)
 
 
 def to_documents(entries: pa.RecordBatch, role: int = 0) -> Outgoing:

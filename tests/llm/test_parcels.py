@@ -9,7 +9,7 @@ from habitmill.llm.arrays import scrambled
 from habitmill.llm.parcels import Outgoing, Spread, send, to_documents
 
 ENTRY = pa.schema({"key": pa.int64(), "number": pa.int32()})
-KEYS, ROLES = 997, 3
+KEYS, ROLES, SENDERS = 997, 3, 4
 
 
 def numbers(spark, count, spread):
@@ -21,10 +21,10 @@ def numbers(spark, count, spread):
                 entries = pa.record_batch({"key": number % KEYS, "number": number})
                 yield Outgoing(role, entries, scrambled(number))
 
-    return send(spark.range(count, numPartitions=4), produce, ENTRY, spread)
+    return send(spark.range(count, numPartitions=SENDERS), produce, ENTRY, spread)
 
 
-@pytest.mark.parametrize("spread", [Spread(1, 1), Spread(3, 2), Spread(2, 300)], ids=str)
+@pytest.mark.parametrize("spread", [Spread(1, 1), Spread(3, 99), Spread(7, 600)], ids=str)
 def test_every_entry_arrives_once_and_roles_arrive_in_order(spark, monkeypatch, spread):
     monkeypatch.setattr(parcels, "LOAD_BYTES", 2000)
 
@@ -41,10 +41,13 @@ def test_every_entry_arrives_once_and_roles_arrive_in_order(spark, monkeypatch,
     assert sorted(listed) == [(key, list(range(key, 10_000, KEYS))) for key in range(KEYS)]
 
 
-def test_parcels_do_not_multiply_with_senders_and_batches(spark):
+def test_parcels_do_not_multiply_with_batches_nor_in_two_steps_with_senders(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
-    assert numbers(session, 100_000, Spread(4, 50)).parcels.count() == 4 * 50 * ROLES
+    spread, full = Spread(4, 50), 4 * 50 * ROLES
+    assert numbers(session, 100_000, spread).parcels.count() == SENDERS * full
+    monkeypatch.setattr(parcels, "MOST_BUCKETS_IN_ONE_STEP", 1)
+    assert numbers(session, 100_000, spread).parcels.count() == full
 
 
 def test_nothing_sent_is_nothing_received(spark):

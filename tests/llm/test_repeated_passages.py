@@ -66,16 +66,17 @@ def tangled_corpus(length):
 
 
 @pytest.mark.parametrize(
-    "remove, length",
+    "remove, length, one_step_buckets",
     [
-        (remove_repeated_windows, 20),
-        (remove_repeated_windows, 7),
-        (remove_repeated_passages, 50),
-        (partial(remove_repeated_passages, opening_words=2, block_suffixes=5), 9),
+        (remove_repeated_windows, 20, 4096),
+        (remove_repeated_windows, 7, 1),
+        (remove_repeated_passages, 50, 4096),
+        (partial(remove_repeated_passages, opening_words=2, block_suffixes=5), 9, 1),
     ],
     ids=["anchors", "odd window", "suffixes", "salted suffixes"],
 )
-def test_removal_equals_brute_force(spark, monkeypatch, remove, length):
+def test_removal_equals_brute_force(spark, monkeypatch, remove, length, one_step_buckets):
+    monkeypatch.setattr(parcels, "MOST_BUCKETS_IN_ONE_STEP", one_step_buckets)
     monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 1000)
     monkeypatch.setattr(parcels, "LOAD_BYTES", 1000)
     session, rows = spark.newSession(), tangled_corpus(length)

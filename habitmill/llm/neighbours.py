@@ -2,12 +2,14 @@
 
 NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours and improves them in passes.
 Each pass joins every node's neighbours with each other, since a neighbour of a neighbour is likely
-to be near as well. A search walks that graph greedily, all queries in step: each keeps a beam of
-its best nodes, and every hop joins the beam's new nodes with their neighbours. How wide beams
-have to be depends on the data, so a search measures its own recall and widens them as needed.
+to be near as well. A search walks that graph greedily: each query keeps a beam of its best nodes,
+and hops on to their neighbours. How wide beams have to be depends on the data, so a search
+measures its own recall and widens them as needed.
 
-The graph is a table and is never gathered. Equal vectors are one node, and a node takes part with a
-bounded number of those that point to it, so neither copies nor hubs make a large group.
+The graph is a table and is never gathered. Nodes are dealt by hash into shards of bounded size, and
+edges stay within a shard, so no pass and no hop shuffles vectors. Every query is sent to every
+shard, and the shards' answers are ranked together. Equal vectors are one node, and a node takes
+part with a bounded number of those that point to it, so neither copies nor hubs make a large group.
 
 Odd rows:
     A row takes no part, as a candidate or as a query, if its id is null or its vector is null, zero
@@ -24,20 +26,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from habitmill.llm.arrays import list_sizes, ranges, run_edges
-from habitmill.llm.batches import Batches, columns, slices, whole_groups
-from habitmill.llm.staging import broadcast_if_small, stage
+from habitmill.llm import descent
+from habitmill.llm.arrays import as_lists, list_sizes, offsets
+from habitmill.llm.batches import Batches, columns, slices
+from habitmill.llm.staging import parts_needed, stage
 from habitmill.llm.vectors import usable
 
 logger = logging.getLogger(__name__)
 
-OFFERS_PER_MEETING = 4
-SHORTCUTS = 2
-ENTRY_POINTS = 32
-EDGES = "node long, neighbour long, apart float"
+NARROWEST_BEAM = 32
+QUERIES_PER_TASK = 16_384
+QUERIES_IN_STEP = 256
+# Groups are dealt to tasks by hash. With more tasks than groups, few have to share one.
+TASKS_PER_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,10 @@ class NeighbourGraph:
     """An index of three tables, which can be written and read like any other.
 
     Attributes:
-        nodes: Each distinct ``vector`` under its ``node``.
+        nodes: Each distinct ``vector`` under its ``node``, with its ``shard``.
         rows: The ``node`` of each ``id``.
-        links: The ``neighbours`` that a search may step to from each ``node``.
+        links: The ``neighbours`` that a search may step to from each ``node``, and whether that is
+            an ``entry``, at which a search may begin.
     """
 
     nodes: DataFrame
@@ -71,9 +76,10 @@ class NeighbourGraph:
         first, and ties go to the smaller id. The walk ends when no beam improves.
 
         Args:
-            beam_width: How many nodes a query keeps at first. Wider beams find more, and cost more.
+            beam_width: How many nodes a query keeps at first. The shards share them, down to
+                ``NARROWEST_BEAM`` each. Wider beams find more, and cost more.
             min_recall: While the audited queries find less than this share of their true
-                neighbours, the beams double and the walk goes on. If that stops helping, a warning
+                neighbours, the beams double and they walk again. If that stops helping, a warning
                 gives the recall that was reached.
             audited_queries: The bound on the sample of queries that are also answered by brute
                 force. Those answers only measure the search, and never enter the result.
@@ -81,14 +87,16 @@ class NeighbourGraph:
         """
         asked = _valid(queries, id_col, vector_col).distinct().toDF("query_id", "target")
         asked = stage(asked.withColumn("query", F.xxhash64("query_id", "target")), "queries")
-        size = asked.agg(F.sum(8 * F.size("target") + 64)).first()[0] or 0
-        targets = broadcast_if_small(asked, size)
-        truth = self._true_reach(asked.orderBy("query").take(audited_queries), k)
-
-        width, recall_before = max(beam_width, k + 1), -1.0
-        beam = self._advance(None, self._starts(asked), targets, width)
+        audited = asked.orderBy("query").limit(audited_queries)
+        truth = self._true_reach(audited.collect(), k)
+        graph = stage(self.nodes.join(self.links, "node"), "linked_nodes")
+        shards = stage(graph.select("shard", F.size("vector").alias("length")).distinct(), "shards")
+        sharing = shards.groupBy("length").count().agg(F.max("count")).first()[0] or 1
+
+        width = max(parts_needed(beam_width, sharing), min(beam_width, NARROWEST_BEAM), k + 1)
+        recall_before = -1.0
         while True:
-            beam = self._walk(beam.withColumn("fresh", F.lit(True)), targets, width)
+            beam = _walk(graph, shards, audited, width, k + 1)
             recall = _recall(beam, truth)
             logger.info("recall %.3f with beams of %d", recall, width)
             if recall >= min_recall or recall <= recall_before:
@@ -96,50 +104,18 @@ class NeighbourGraph:
             width, recall_before = 2 * width, recall
         if recall < min_recall:
             warnings.warn(f"recall is only {recall:.3f}; build the graph with a higher degree")
+        if asked.count() > audited_queries:
+            beam = _walk(graph, shards, asked, width, k + 1)
 
         # Of a node's ids, only the k + 1 smallest can be among any query's k.
         rows = _best(self.rows, ["node"], ["id"], k + 1).drop("place")
-        found = beam.join(stage(rows, "first_ids"), "node").join(targets.drop("target"), "query")
+        found = beam.join(stage(rows, "first_ids"), "node").join(asked.drop("target"), "query")
         found = found.where("id != query_id") if exclude_own_id else found
         ranked = _best(found, ["query"], ["apart", "id"], k)
         return ranked.select("query_id", "place", "id", "apart").toDF(
             "query_id", "rank", id_col, "score"
         )
 
-    def _starts(self, asked: DataFrame) -> DataFrame:
-        """A few fixed nodes of the query's length, and the query's own vector if that is a node."""
-        lengths = self.nodes.select("node", F.size("vector").alias("length"))
-        entries = _best(lengths, ["length"], ["node"], ENTRY_POINTS)
-        entries = entries.groupBy("length").agg(F.collect_list("node").alias("entries"))
-        own = F.xxhash64(F.col("target").cast(self.nodes.schema["vector"].dataType))
-        return asked.join(stage(entries, "entries"), F.size("target") == F.col("length")).select(
-            "query", F.explode(F.array_append("entries", own)).alias("node")
-        )
-
-    def _walk(self, beam: DataFrame, targets: DataFrame, width: int) -> DataFrame:
-        """Hop from the beams' fresh nodes until there are none."""
-        while not beam.where("fresh").isEmpty():
-            steps = beam.where("fresh").join(self.links, "node")
-            candidates = steps.select("query", F.explode("neighbours").alias("node"))
-            beam = self._advance(beam, candidates, targets, width)
-        return beam
-
-    def _advance(
-        self, beam: DataFrame | None, candidates: DataFrame, targets: DataFrame, width: int
-    ) -> DataFrame:
-        """The best of the beam and the candidates. Those that have just entered are ``fresh``."""
-        candidates = candidates.withColumn("fresh", F.lit(True))
-        if beam is not None:
-            candidates = candidates.union(beam.select("query", "node", F.lit(False)))
-        measured = (
-            candidates.groupBy("query", "node")
-            .agg(F.min("fresh").alias("fresh"))
-            .join(self.nodes, "node")
-            .join(targets, "query")
-            .mapInArrow(_measure, "query long, node long, fresh boolean, apart double")
-        )
-        return stage(_best(measured, ["query"], ["apart", "node"], width).drop("place"), "beam")
-
     def _true_reach(self, audited: list[Row], k: int) -> DataFrame:
         """By brute force: how far each query's ``k`` nearest other vectors reach, and how many."""
         targets = {row.query: np.array(row.target, np.float64) for row in audited}
@@ -166,6 +142,7 @@ def build_graph(
     settled_share: float = 0.1,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    shard_nodes: int = 8192,
 ) -> NeighbourGraph:
     """Index every row of ``vectors`` that has an id and a finite, non-zero vector.
 
@@ -173,27 +150,28 @@ def build_graph(
         degree: How many nearest neighbours each node keeps.
         max_passes: How often neighbours are joined at most.
         settled_share: The descent ends once a pass replaces no more than this share of the edges.
+        shard_nodes: About how many nodes a shard, and so a task, holds at most.
     """
     rows = _valid(vectors, id_col, vector_col).withColumn("node", F.xxhash64("vector"))
     nodes = stage(rows.select("node", "vector").distinct(), "nodes")
-    strangers = _random_meetings(nodes, degree).selectExpr(
-        "*", "true AS fresh", "float('inf') AS worst"
-    )
-    graph = stage(_nearest(nodes, _offers(strangers, degree), degree), "graph")
-    # The best of the random edges are long ones, and let a search leave a tight cluster.
-    shortcuts = graph.select("node", F.explode(F.slice("edges.neighbour", 1, SHORTCUTS)))
+    sized = nodes.withColumn("length", F.size("vector"))
+    counts = sized.groupBy("length").agg(F.ceil(F.count("*") / shard_nodes).alias("shards"))
+    counts = stage(counts, "lengths")
+    shard = F.xxhash64("length", F.pmod("node", "shards")).alias("shard")
+    dealt = sized.join(F.broadcast(counts), "length").select("node", "vector", shard)
 
-    for _ in range(max_passes):
-        edges = _edges(graph)
-        if (edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) <= settled_share:
-            break
-        offers = _offers(_meetings(graph, degree), OFFERS_PER_MEETING)
-        known = edges.withColumn("fresh", F.lit(False))
-        graph = stage(_nearest(nodes, offers.unionByName(known), degree), "graph")
+    def link(members: pa.Table) -> pa.Table:
+        members = members.sort_by("node")
+        node, matrix = members["node"].to_numpy(), _matrix(members["vector"])
+        links, entry = descent.descend(matrix, degree, max_passes, settled_share)
+        taken = links != descent.NOBODY
+        neighbours = as_lists(node[links[taken]], offsets(taken.sum(axis=1)))
+        return pa.table({"node": node, "neighbours": neighbours, "entry": entry})
 
-    links = _both_ways(graph, 2 * degree).select("node", "neighbour").union(shortcuts)
-    links = links.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
-    return NeighbourGraph(nodes, rows.select("node", "id").distinct(), stage(links, "links"))
+    tasks = TASKS_PER_GROUP * (counts.agg(F.sum("shards")).first()[0] or 1)
+    shards = dealt.repartition(tasks, "shard").groupBy("shard")
+    links = shards.applyInArrow(link, "node long, neighbours array<long>, entry boolean")
+    return NeighbourGraph(dealt, rows.select("node", "id").distinct(), stage(links, "links"))
 
 
 def _valid(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -201,11 +179,9 @@ def _valid(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & usable("vector"))
 
 
-def _best(
-    rows: DataFrame, keys: list[str], order: list[str], count: int, rank: Column | None = None
-) -> DataFrame:
+def _best(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
     """The first rows of each group, with their ``place``. Spark cuts groups before the shuffle."""
-    place = (F.row_number() if rank is None else rank).over(Window.partitionBy(keys).orderBy(order))
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
@@ -216,49 +192,56 @@ def _recall(beam: DataFrame, truth: DataFrame) -> float:
     return per_query.selectExpr("coalesce(sum(least(found, wanted)) / sum(wanted), 1)").first()[0]
 
 
-def _random_meetings(nodes: DataFrame, degree: int) -> DataFrame:
-    """Deal the nodes of each length into groups of about twice ``degree``, two times over."""
-    sized = nodes.withColumn("length", F.size("vector"))
-    groups = sized.groupBy("length").agg(F.ceil(F.count("*") / (2 * degree)).alias("groups"))
-    deals = [
-        F.xxhash64(F.lit(deal), "length", F.pmod(F.xxhash64(F.lit(deal), "node"), "groups"))
-        for deal in range(2)
-    ]
-    dealt = sized.join(stage(groups, "lengths"), "length")
-    return dealt.select(F.explode(F.array(*deals)).alias("meeting"), "node", "vector")
-
-
-def _edges(graph: DataFrame) -> DataFrame:
-    return graph.select("node", F.inline("edges")).select("node", "neighbour", "apart", "fresh")
-
-
-def _both_ways(graph: DataFrame, most_inward: int) -> DataFrame:
-    """Each node's edges, and the shortest of those that point to it, turned about."""
-    inward = _edges(graph).toDF("neighbour", "node", "apart", "fresh")
-    return _edges(graph).unionByName(
-        _best(inward, ["node"], ["apart", "neighbour"], most_inward).drop("place")
+def _walk(
+    graph: DataFrame, shards: DataFrame, asked: DataFrame, width: int, keep: int
+) -> DataFrame:
+    """The ``keep`` nearest nodes that each query finds in each shard, and those tied with them."""
+
+    def walk_shard(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        found = pa.schema({"query": pa.int64(), "node": pa.int64(), "apart": pa.float64()})
+        return pa.Table.from_batches(_beams(members.sort_by("node"), visitors, width, keep), found)
+
+    blocks, keys = parts_needed(asked.count(), QUERIES_PER_TASK), ["shard", "block"]
+    tasks = TASKS_PER_GROUP * blocks * max(shards.count(), 1)
+    members = graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    visitors = asked.join(F.broadcast(shards), F.size("target") == F.col("length")).select(
+        "shard",
+        F.pmod("query", F.lit(blocks)).cast("int").alias("block"),
+        "query",
+        "target",
+        F.xxhash64(F.col("target").cast(graph.schema["vector"].dataType)).alias("own"),
     )
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (members, visitors))
+    found = left.cogroup(right).applyInArrow(walk_shard, "query long, node long, apart double")
+    return stage(found, "beam")
+
+
+def _beams(
+    members: pa.Table, visitors: pa.Table, width: int, keep: int
+) -> Iterator[pa.RecordBatch]:
+    """Walk from a shard's nearest entries, and from the query's own vector if that is a node."""
+    (node, entry), vectors = columns(members, "node", "entry"), _matrix(members["vector"])
+    neighbours = members["neighbours"].combine_chunks()
+    sizes = list_sizes(neighbours)
+    links = np.full((len(node), sizes.max()), descent.NOBODY)
+    links[np.arange(sizes.max()) < sizes[:, None]] = node.searchsorted(neighbours.flatten())
+
+    for start in range(0, len(visitors), QUERIES_IN_STEP):
+        part = visitors.slice(start, QUERIES_IN_STEP)
+        (query, own), targets = columns(part, "query", "own"), _matrix(part["target"])
+        entries = descent.nearest_entries(vectors, np.flatnonzero(entry), targets)
+        home = np.where(np.isin(own, node), node.searchsorted(own), descent.NOBODY)
+        beam, apart = descent.walk(vectors, links, np.column_stack([entries, home]), targets, width)
+        row, place = np.nonzero((beam != descent.NOBODY) & ~(apart > apart[:, keep - 1, None]))
+        yield pa.record_batch(
+            {"query": query[row], "node": node[beam[row, place]], "apart": apart[row, place]}
+        )
 
 
-def _meetings(graph: DataFrame, degree: int) -> DataFrame:
-    """Each node's neighbours with their vectors, and the distance that each would like to beat."""
-    guests = _both_ways(graph, degree).selectExpr("node AS meeting", "neighbour AS node", "fresh")
-    return guests.join(graph.drop("edges"), "node")
-
-
-def _offers(meetings: DataFrame, count: int) -> DataFrame:
-    """For each guest of each meeting, the nearest other guests that would improve its edges."""
-
-    def introduce(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for guests, vectors in _by_length(whole_groups(slices(batches, "vector"), "meeting")):
-            yield _introduce(guests, vectors, count)
-
-    return (
-        meetings.repartition("meeting")
-        .sortWithinPartitions("meeting", "node", "fresh")
-        .mapInArrow(introduce, EDGES)
-        .withColumn("fresh", F.lit(True))
-    )
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length, in double precision."""
+    components = vectors.combine_chunks().flatten().to_numpy()
+    return components.reshape(len(vectors), -1).astype(np.float64)
 
 
 def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -268,54 +251,3 @@ def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for length in np.unique(lengths):
             rows = batch.filter(lengths == length)
             yield rows, rows["vector"].flatten().to_numpy().reshape(-1, length).astype(np.float64)
-
-
-def _measure(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for pairs, vectors in _by_length(slices(batches, "vector")):
-        targets = pairs["target"].flatten().to_numpy().reshape(vectors.shape)
-        apart = pa.array(np.linalg.norm(vectors - targets, axis=1))
-        yield pairs.select(["query", "node", "fresh"]).append_column("apart", apart)
-
-
-def _introduce(guests: pa.RecordBatch, vectors: np.ndarray, count: int) -> pa.RecordBatch:
-    once = run_edges(*columns(guests, "meeting", "node"))[:-1]
-    meeting, node, fresh, worst = columns(guests.take(once), "meeting", "node", "fresh", "worst")
-    vectors = vectors[once]
-
-    # One row of seats per meeting. Empty seats repeat the first guest and are masked out.
-    edges = run_edges(meeting)
-    sizes = np.diff(edges)
-    taken = np.arange(sizes.max()) < sizes[:, None]
-    seats = edges[:-1, None] + np.arange(sizes.max()) * taken
-    centred = vectors[seats] - vectors[seats[:, :1]]
-    squares = np.vecdot(centred, centred)
-    squared = squares[:, :, None] + squares[:, None, :] - 2 * centred @ centred.transpose(0, 2, 1)
-
-    # Two guests that were both here in the last pass have met before.
-    new = (taken[:, None, :] & (fresh[seats][:, :, None] | fresh[seats][:, None, :]))[taken]
-    new[np.arange(len(node)), ranges(0, sizes)] = False
-    squared = np.where(new, squared[taken], np.inf)
-    nearest = np.argsort(squared, axis=1)[:, :count]
-    apart = np.sqrt(np.take_along_axis(squared, nearest, axis=1).clip(0)).astype(np.float32)
-    guest, choice = np.nonzero(apart < worst[:, None])
-    other = np.repeat(edges[:-1], sizes)[guest] + nearest[guest, choice]
-    return pa.record_batch(
-        {"node": node[guest], "neighbour": node[other], "apart": apart[guest, choice]}
-    )
-
-
-def _nearest(nodes: DataFrame, offers: DataFrame, degree: int) -> DataFrame:
-    """The nodes with their ``degree`` best ``edges``, and the length of the ``worst`` of them.
-
-    An edge that was known before is not ``fresh``, however often it is offered again.
-    """
-    edges = F.sort_array(F.collect_list(F.struct("apart", "neighbour", "fresh")))
-    worst = F.when(F.count("*") >= degree, F.max("apart")).otherwise(float("inf"))
-    return (
-        _best(offers, ["node"], ["apart", "neighbour"], degree, F.dense_rank())
-        .groupBy("node", "neighbour")
-        .agg(F.min("apart").alias("apart"), F.min("fresh").alias("fresh"))
-        .groupBy("node")
-        .agg(edges.alias("edges"), worst.cast("float").alias("worst"))
-        .join(nodes, "node")
-    )

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from habitmill.llm import cover_trees, queries
+from habitmill.llm import cover_trees, neighbours, queries
 from habitmill.llm.embedding_dedup import near_duplicate_vectors
 from habitmill.llm.neighbours import build_graph
 from tests.llm.corpus import ODD_VECTORS, bag, table, with_clashes
@@ -123,6 +123,38 @@ def test_narrow_beams_widen_until_indexed_and_new_queries_have_their_recall(spar
     assert min(recalls) >= 0.95 and np.mean(recalls) == pytest.approx(measured[-1])
 
 
+def test_shards_and_blocks_of_queries_add_up_to_one_search(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 16)
+    rng = np.random.default_rng(4)
+    islands = np.repeat(rng.normal(size=(30, 16)), 100, axis=0)
+    points = (islands + 1e-3 * rng.normal(size=islands.shape)).astype(np.float32).astype(float)
+    vectors = table(spark, enumerate(points.tolist()), "vec_id long, embedding array<float>")
+    graph = build_graph(vectors, shard_nodes=1000)
+    sizes = [row["count"] for row in graph.nodes.groupBy("shard").count().collect()]
+    assert sum(sizes) == graph.links.count() == 3000 and max(sizes) < 1100
+
+    found = graph.search(vectors.where("vec_id % 50 = 0"), beam_width=16, audited_queries=5)
+    expected = [
+        (query, rank, int(other))
+        for query in range(0, 3000, 50)
+        for rank, other in enumerate(np.linalg.norm(points - points[query], axis=1).argsort()[:11])
+        if rank
+    ]
+    assert bag(found.drop("score").collect()) == bag(expected)
+
+
+def test_a_long_walk_takes_no_job_per_hop(spark):
+    line = [(n, [n + 1.0, 1.0]) for n in range(3000)]
+    vectors = table(spark, line, "vec_id long, embedding array<float>")
+    spark.sparkContext.setJobGroup("long walk", "searches points on a line")
+    try:
+        found = build_graph(vectors).search(vectors.where("vec_id = 0")).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(found) == bag((0, n, n, float(n)) for n in range(1, 11))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long walk")) < 60
+
+
 def test_neighbours_of_odd_rows(spark, tmp_path):
     rows = [(n, [1.0, 0.0, 0.0, 0.0]) for n in range(150)]
     rows += [(200, [3.0, 0.0]), (200, [3.0, 0.0]), (202, [3.0, 4.0]), (201, [3.0, -4.0])]

@@ -53,6 +53,11 @@ def touched_dates(app_events: DataFrame, subscriptions: DataFrame, horizon_days:
 
 
 def last_deliveries(store: Store) -> DataFrame:
-    """For each end date, the highest delivery that has touched it."""
+    """For each end date, the highest delivery that has touched it.
+
+    The calendar bounds these rows, so they are marked as the side of a join to broadcast. Spark
+    knows no size for them, and takes the cells of a wide table for far fewer than they are: left
+    to itself, it would gather all those in one place.
+    """
     touched = store.table(TOUCHED_TABLE).read()
-    return touched.groupBy(PAID_END).agg(F.max(DELIVERY).alias("last_delivery"))
+    return F.broadcast(touched.groupBy(PAID_END).agg(F.max(DELIVERY).alias("last_delivery")))

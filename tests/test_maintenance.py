@@ -8,10 +8,12 @@ import pytest
 
 from habitmill import Table
 from habitmill.features import last_n
+from habitmill.functions.vocabulary import PAID_END, USER
+from habitmill.operators.reshape import melt
 from habitmill.plans import deliveries, erasure
 from habitmill.sources.ingest import REJECTED_TABLE
 from tests.rows import BO, day, event, frame, logs_of, message, play, subscription
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, physical_plan
 
 
 def fail_on(monkeypatch, method: str, table_name: str) -> None:
@@ -49,6 +51,14 @@ def test_deliveries_rebuild_only_the_dates_they_touch_and_only_once(spark, store
     assert store.table(REJECTED_TABLE).read().count() == 2
 
 
+def test_the_dates_are_sent_to_the_cells_and_not_the_cells_to_the_dates(spark, store):
+    ends = [subscription(-9, paid=(-9, 0))]
+    logs = logs_of(spark, app_events=[event(-1, "app start")], subscriptions=ends)
+    table = deliveries.apply_delivery(logs, 1, store, horizon_days=3)
+    dated = melt(table.read(), [USER, PAID_END]).join(deliveries.last_deliveries(store), PAID_END)
+    assert "BroadcastHashJoin Inner BuildRight" in physical_plan(dated)
+
+
 def test_a_stopped_erasure_is_finished_and_accounted_for(spark, store, monkeypatch, tmp_path):
     gone = [play(0), play(0, " member_ANA "), play(1), play(None)]
     kept = [play(0, BO), play(0, BO), play(0, None), play(2, " "), play(None, "É"), play(3, "\tx")]

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from habitmill.functions.vocabulary import USER
 from habitmill.operators.totals import stack
-from habitmill.runtime import in_parallel, materialise
+from habitmill.runtime import cached, in_parallel, materialise
 from habitmill.sinks.tables import Store, Table, partition_values
 
 ERASURE = "erasure"
 PLANS_TABLE = "erasure_plans"
 RECEIPTS_TABLE = "erasure_receipts"
 FILES_TABLE = "files_to_remove"
+BROADCAST_IDS = 500_000
 _KEYS = ["table_name", "row_date"]
 _REQUEST = "_requested_id"
 
@@ -47,7 +48,15 @@ def erase_users(
     ``erased_rows``, ``kept_rows`` and ``kept_users`` per table and date, without any id.
     """
     ids = requests.select(_plain(*requests.columns).alias(_REQUEST))
-    ids = ids.where(F.col(_REQUEST) != "").distinct()
+    with cached(ids.where(F.col(_REQUEST) != "").distinct()) as ids:
+        # Spark would learn that the ids are few only after it had begun to shuffle whole tables.
+        few = ids.count() <= BROADCAST_IDS
+        return _erase(F.broadcast(ids) if few else ids, store, tables, erasure)
+
+
+def _erase(
+    ids: DataFrame, store: Store, tables: Sequence[PersonalTable], erasure: int
+) -> DataFrame:
     plans, receipts = store.table(PLANS_TABLE), store.table(RECEIPTS_TABLE)
 
     def record(table: Table, rows: DataFrame) -> None:
@@ -57,9 +66,8 @@ def erase_users(
         return table.read().where(F.col(ERASURE) == erasure).drop(ERASURE)
 
     if not plans.partitions(**{ERASURE: erasure}):
-        marked = _owners(store, tables).join(ids, _plain(USER) == F.col(_REQUEST), "left")
-        erased = F.sum(F.when(F.col(_REQUEST).isNull(), 0).otherwise(F.col("count")))
-        record(plans, marked.groupBy(*_KEYS).agg(erased.alias("erased_rows")))
+        marked = _stored_ids(store, tables).join(ids, _plain(USER) == F.col(_REQUEST), "left")
+        record(plans, marked.groupBy(*_KEYS).agg(F.count(_REQUEST).alias("erased_rows")))
 
     in_parallel(store.spark, lambda t: _clear(store.table(t.name), t.user_column, ids), tables)
 
@@ -71,7 +79,7 @@ def erase_users(
     listed = store.spark.createDataFrame(files, "table_name string, path string")
     record(store.table(FILES_TABLE), listed)
     counts = (
-        stack([recorded(plans), _owners(store, tables)])
+        stack([recorded(plans), _stored_ids(store, tables).groupBy(*_KEYS, USER).count()])
         .groupBy(*_KEYS)
         .agg(
             F.expr("coalesce(sum(erased_rows), 0) AS erased_rows"),
@@ -87,8 +95,8 @@ def _plain(user_column: str) -> Column:
     return F.translate(F.trim(user_column), ascii_uppercase, ascii_lowercase)
 
 
-def _owners(store: Store, tables: Sequence[PersonalTable]) -> DataFrame:
-    """The ``count`` of stored rows per table, date and user."""
+def _stored_ids(store: Store, tables: Sequence[PersonalTable]) -> DataFrame:
+    """The table, date and user of every stored row."""
     rows = (
         store.table(table.name)
         .read()
@@ -96,7 +104,7 @@ def _owners(store: Store, tables: Sequence[PersonalTable]) -> DataFrame:
         .toDF(*_KEYS, USER)
         for table in tables
     )
-    return stack(rows).groupBy(*_KEYS, USER).count()
+    return stack(rows)
 
 
 def _clear(table: Table, user_column: str, ids: DataFrame) -> None:

@@ -6,7 +6,7 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from habitmill import Table
+from habitmill import Store, Table
 from habitmill.features import last_n
 from habitmill.functions.vocabulary import PAID_END, USER
 from habitmill.operators.reshape import melt
@@ -98,3 +98,25 @@ def test_a_stopped_erasure_is_finished_and_accounted_for(spark, store, monkeypat
     holding = {file for file, rows in stored.items() if "_ana" in str(rows.to_pylist()).lower()}
     assert holding and holding <= listed
     assert not listed & {Path(urlsplit(file).path) for in_use in files for file in in_use}
+
+
+@pytest.mark.parametrize("broadcast_ids, shuffled", [(1, False), (0, True)])
+def test_a_table_is_shuffled_only_for_very_many_requests(
+    spark, store, monkeypatch, broadcast_ids, shuffled
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = Store(session, store.database)
+    store.table("plays").append(frame(session, "playback", [play(0), play(0), play(0, BO)]))
+    plans, replace_all = [], Table.replace_all
+
+    def noting_the_plan(table, rows):
+        plans.append(physical_plan(rows))
+        replace_all(table, rows)
+
+    monkeypatch.setattr(Table, "replace_all", noting_the_plan)
+    monkeypatch.setattr(erasure, "BROADCAST_IDS", broadcast_ids)
+    requests = session.sql("SELECT explode(array('member_ana', 'MEMBER_ANA'))")
+    receipt = erasure.erase_users(requests, store, [erasure.PersonalTable("plays", "dt")], 1)
+    assert receipt.collect() == [("plays", day(0), 2, 1, 1)]
+    assert ["SortMergeJoin" in plan for plan in plans] == [shuffled]

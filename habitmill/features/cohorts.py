@@ -29,7 +29,7 @@ from habitmill.operators import totals
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, has_days, join_spans, with_span
 from habitmill.operators.ledger import counts_in_range, day_ledger
 from habitmill.operators.reshape import Layout, melt, pack, unpack
-from habitmill.operators.skew import by_date
+from habitmill.operators.skew import by_date, tasks_for
 from habitmill.runtime import materialise
 
 
@@ -171,7 +171,7 @@ class Cohort:
         packed = pack(self._per_anchor(activity), keys, "period", M.names(activity.all_measures))
         if staged or observed_periods:
             packed = materialise(packed, "cells")
-            if self.anchor_dates is None or len(self.anchor_dates) > 1:
+            if self._has_many_dates:
                 packed = materialise(by_date(packed, self.anchor), "cells_by_date")
         labels = _observed_labels(packed) if observed_periods else self._labels
         return unpack(packed, keys, activity.layout(labels), fill_zero=True)
@@ -187,6 +187,10 @@ class Cohort:
         named = cells.withColumn("feature", F.concat_ws("_", "period", "feature")).drop("period")
         return named.where(one_of("feature", self.feature_names(activity)))
 
+    @property
+    def _has_many_dates(self) -> bool:
+        return self.anchor_dates is None or len(self.anchor_dates) > 1
+
     @property
     def _reach(self) -> dict[Grain, int]:
         """The greatest distance that each grain has in a wide table."""
@@ -228,6 +232,7 @@ class Cohort:
         an account with thousands of subscription rows does not multiply its log rows.
         """
         rows, spans = self._rows_in_any_span(activity), self._spans()
+        tasks = tasks_for(rows) if self._has_many_dates else None
         keys, longest = [*spans.columns, "period"], max(grain.days for grain in reach)
         periods = [self._period(activity, grain, farthest) for grain, farthest in reach.items()]
 
@@ -240,7 +245,7 @@ class Cohort:
             dated = [USER, activity.day, activity.label_day]
             parts = totals.condense(totals.contributions(rows, dated, measures), dated, measures)
             return totals.total(labelled(parts), keys, measures)
-        days = labelled(day_ledger(rows, activity.day, measures, longest))
+        days = labelled(day_ledger(rows, activity.day, measures, longest, tasks))
         if longest == 1:
             return days
         # One shuffle serves this sum and those of a wide table. The horizon bounds its groups.

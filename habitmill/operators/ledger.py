@@ -16,6 +16,7 @@ from habitmill.functions.dates import require_at_least
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import USER
 from habitmill.operators import totals
+from habitmill.operators.skew import spread
 
 GAP = "gap"
 
@@ -23,19 +24,24 @@ GAP = "gap"
 _PAGE_DAYS = 63
 
 
-def day_ledger(rows: DataFrame, day: str, measures: Measures, range_days: int) -> DataFrame:
+def day_ledger(
+    rows: DataFrame, day: str, measures: Measures, range_days: int, tasks: int | None = None
+) -> DataFrame:
     """Partial totals per user, ``day`` and ``gap``, good for ranges of up to ``range_days``.
 
     Gaps are capped at ``range_days``, so a user has at most ``range_days + 1`` rows a day. To
     measure a range, keep its days' rows that pass ``counts_in_range`` and add them up. The rows
-    are read once.
+    are read once, and are dealt out to the ``tasks`` before they are split into their values.
     """
     require_at_least(1, range_days=range_days)
-    parts = totals.contributions(rows.where(F.col(day).isNotNull()), [USER, day], measures)
+    rows = rows.where(F.col(day).isNotNull())
     sums, values = totals.sum_totals(measures), totals.value_totals(measures)
     if range_days == 1 or not values:
+        rows = spread(rows, tasks, USER, day) if values else rows
+        parts = totals.contributions(rows, [USER, day], measures)
         per_day = totals.total_in_one_pass(parts, [USER, day], measures)
         return per_day.withColumn(GAP, F.lit(range_days))
+    parts = totals.contributions(rows, [USER, day], measures)
     sightings = _sightings(totals.routed(parts, [USER, day], measures), day, measures, range_days)
     return sightings.groupBy(USER, day, GAP).agg(*totals.added(sums), *totals.counted(values))
 

@@ -3,17 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.functions.vocabulary import USER
+from habitmill.sinks.folders import file_size
 
 SHARDS = 1024
+# A compressed log grows some fiftyfold in a hash table with an entry for each value of each row.
+INPUT_BYTES_PER_TASK = 4 << 20
+MAX_TASKS = 16_384
+_FILES_MEASURED = 64
 
 Merge = Callable[[Column], Column]
 
 
+def task_count(spark: SparkSession, loads: float) -> int | None:
+    """Tasks for so many full ``loads``; ``None`` if one per core is enough."""
+    return min(ceil(loads), MAX_TASKS) if loads > spark.sparkContext.defaultParallelism else None
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """The ``task_count`` for a log, estimated from the size of its files."""
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    size = sum(file_size(spark, unquote(file)) * len(files) / len(measured) for file in measured)
+    return task_count(spark, size / INPUT_BYTES_PER_TASK)
+
+
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys``, so that the groupings which include these need no more shuffles.
+
+    Adaptive execution sizes tasks by their compressed input, and not by what grows out of it. A
+    number of ``tasks`` overrules it.
+    """
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[Merge, Column]]
 ) -> DataFrame:

@@ -18,6 +18,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _open(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _open(spark, folder)
     file_system.mkdirs(location)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.functions.expressions import one_of, quoted
@@ -59,11 +59,24 @@ class KeyedTable:
         Args:
             before: Look at the table as this batch found it, so that a replay sees the same.
         """
+        return self.newest(self.versions(wanted, before))
+
+    def versions(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``lookup``, but every stored row of each key, with its ``batch_id``."""
         among = "true" if before is None else f"{BATCH} < {before}"
         if self.sorted_by in wanted.columns:
             values = [value for (value,) in wanted.select(self.sorted_by).distinct().collect()]
             among += f" AND {one_of(quoted(self.sorted_by), values)}"
-        return self.spark.sql(self._current_rows(among)).join(wanted, wanted.columns, "left_semi")
+        rows = self.spark.sql(self._stored_rows(among))
+        if wanted.columns == [self.sorted_by]:
+            return rows
+        return rows.join(wanted, wanted.columns, "left_semi")
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """Each key's current row among its ``versions``."""
+        newest_first = Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc(BATCH))
+        ranked = versions.withColumn("recency_rank", F.row_number().over(newest_first))
+        return ranked.where("recency_rank = 1").drop(BATCH, "recency_rank")
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch inserted or updated, until it is compacted."""
@@ -126,14 +139,18 @@ class KeyedTable:
         shown = ", ".join(quoted(name) for name in columns if not name.startswith("_"))
         return f"SELECT {shown} FROM ({self._current_rows()})"
 
-    def _current_rows(self, among: str = "true") -> str:
-        """SQL for each key's newest row. It stays right if another compaction comes in between."""
+    def _stored_rows(self, among: str) -> str:
+        """SQL for the rows of all batches. It stays right if another compaction comes first."""
         if not self._compacted.exists():
             self._compacted.create(self.spark.table(self._changes.name).schema, BATCH)
         base = max(_batches(self._compacted), default=-1)
-        versions = f"""
+        return f"""
             SELECT * FROM {self._changes.name} WHERE {BATCH} > {base} AND {among}
             UNION ALL SELECT * FROM {self._compacted.name} WHERE {BATCH} >= {base} AND {among}"""
+
+    def _current_rows(self, among: str = "true") -> str:
+        """SQL for each key's newest row."""
+        versions = self._stored_rows(among)
         newest_first = f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {BATCH} DESC"
         return f"""
             SELECT * EXCEPT ({BATCH}, recency_rank)

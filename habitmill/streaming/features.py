@@ -24,6 +24,7 @@ from habitmill.functions.vocabulary import (
 )
 from habitmill.operators import totals
 from habitmill.operators.intervals import join_spans
+from habitmill.operators.skew import spread
 
 DAILY_ENGAGEMENT = (M.PLAYS, M.CONTENT_STARTS, M.TITLES, M.PLAYBACK_MINUTES, M.MEAN_CONSUMED)
 DAILY_EVENTS = (M.EVENT_COUNT, M.APP_STARTS, M.SCREENS)
@@ -35,30 +36,50 @@ MAX_DAYS_LATE = 7
 MAX_DAYS_EARLY = 1
 
 
-def unseen_values(reduced: DataFrame, seen: DataFrame | None, measures: Measures) -> DataFrame:
-    """The rows of ``totals.routed_totals`` that show a value which is not among those ``seen``."""
+def additions(
+    parts: DataFrame,
+    seen: DataFrame | None,
+    keys: Sequence[str],
+    measures: Measures,
+    tasks: int | None,
+) -> DataFrame:
+    """For each key of a batch, one row with its sums and one for each value not ``seen`` before.
+
+    The batch's contributions and the stored values meet in a single shuffle.
+    """
+    sums, values = totals.sum_totals(measures), totals.value_totals(measures)
+    rows = parts.withColumn("known", F.lit(False))
+    if seen is not None:
+        rows = totals.stack([rows, seen.selectExpr(*keys, *values, "true AS known")])
+    return (
+        totals.routed(spread(rows, tasks, *keys), [*keys, "known"], measures)
+        .where(f"{totals.ROUTE} > 0 OR NOT known")
+        .groupBy(*keys, *values)
+        .agg(F.bool_or("known").alias("known"), *totals.added(sums))
+        .where("NOT known")
+        .drop("known")
+    )
+
+
+def unseen_values(added: DataFrame, measures: Measures) -> DataFrame:
+    """The rows of ``additions`` that show a value."""
     shown = " OR ".join(f"{name} IS NOT NULL" for name in totals.value_totals(measures))
-    values = reduced.where(shown).drop(*map(F.col, totals.sum_totals(measures)))
-    return values if seen is None else values.subtract(seen.select(values.columns))
+    return added.where(shown).drop(*map(F.col, totals.sum_totals(measures)))
 
 
 def running_measures(
-    reduced: DataFrame,
-    unseen: DataFrame,
-    so_far: DataFrame | None,
-    keys: Sequence[str],
-    measures: Measures,
+    added: DataFrame, so_far: DataFrame | None, keys: Sequence[str], measures: Measures
 ) -> DataFrame:
-    """The rows ``so_far`` plus a batch's sums and its ``unseen`` values, with their totals."""
+    """For the keys of a batch's ``additions``, these plus the rows ``so_far``, with totals."""
     sums, values = totals.sum_totals(measures), totals.value_totals(measures)
-    routes = [
-        reduced.selectExpr(*keys, *sums, *(f"0 AS {name}" for name in values)),
-        unseen.selectExpr(*keys, *(f"if({name} IS NULL, 0, 1) AS {name}" for name in values)),
-    ]
+    names = [*sums, *values]
+    rows = added.groupBy(*keys).agg(*totals.added(sums), *totals.counted(values))
     if so_far is not None:
-        routes.append(so_far.select(*keys, *sums, *values))
-    added = totals.add_up(totals.stack(routes), keys, measures)
-    return totals.finish(added, [*keys, *sums, *values], measures)
+        earlier = so_far.select(*keys, F.struct(*names).alias("earlier"))
+        rows = rows.join(earlier, list(keys), "left").selectExpr(
+            *keys, *(f"coalesce({t} + earlier.{t}, {t}, earlier.{t}) AS {t}" for t in names)
+        )
+    return totals.finish(rows, [*keys, *names], measures)
 
 
 def set_aside_reason() -> Column:

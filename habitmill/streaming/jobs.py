@@ -18,6 +18,7 @@ from habitmill.functions.dates import require_at_least
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import SIGNUP, USER
 from habitmill.operators import totals
+from habitmill.operators.skew import spread, task_count
 from habitmill.runtime import cached, materialise
 from habitmill.sinks.keyed import BATCH, KeyedTable, with_batch_id
 from habitmill.sinks.tables import Store
@@ -26,6 +27,8 @@ from habitmill.streaming import features
 SET_ASIDE_TABLE = "events_set_aside"
 USER_GROUP = "_user_group"
 USER_GROUPS = 4096
+SMALL_BATCH_ROWS = 100_000
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -139,14 +142,20 @@ class StreamJobs:
         values = KeyedTable(self.store, f"{name}_values", value_keys, sorted_by=day)
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            parts = totals.contributions(batch, keys, measures)
-            with cached(totals.routed_totals(parts, keys, measures)) as reduced:
-                touched = reduced.select(keys)
-                seen, so_far = (_earlier_rows(t, touched, batch_id) for t in (values, table))
-                values.upsert(features.unseen_values(reduced, seen, measures), batch_id)
-                unseen = values.changed_in(batch_id)
-                changed = features.running_measures(reduced, unseen, so_far, keys, measures)
-                table.upsert(changed, batch_id)
+            with cached(totals.contributions(batch, keys, measures)) as parts:
+                # Picking out a large batch's users would cost more shuffling than it saves.
+                small = (size := parts.count()) <= SMALL_BATCH_ROWS
+                touched = F.broadcast(parts.select(keys)) if small else parts.select(day)
+                seen, stored = (
+                    t.versions(touched, batch_id) if t.exists() else None for t in (values, table)
+                )
+                size += seen.count() if seen else 0
+                tasks = task_count(self.store.spark, size / ROWS_PER_TASK)
+                so_far = table.newest(spread(stored, tasks, *keys)) if stored else None
+                with cached(features.additions(parts, seen, keys, measures, tasks)) as added:
+                    # The values go last, since writing them drops what was cached from them.
+                    table.upsert(features.running_measures(added, so_far, keys, measures), batch_id)
+                    values.upsert(features.unseen_values(added, measures), batch_id)
 
         return LiveTable(table, [self._start(name, rows, add_batch)])
 

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from habitmill import KeyedTable, SourceSchemaError
 from habitmill.cli import main
 from habitmill.sinks import keyed
+from habitmill.streaming import jobs
 from habitmill.streaming.jobs import SET_ASIDE_TABLE, StreamJobs
 from habitmill.streaming.sources import read_log_stream
 from tests.rows import (
@@ -223,3 +224,28 @@ def test_a_batch_reads_few_earlier_ones_and_only_its_own_days(spark, landing, st
 
     lookup = live.table.lookup(frame(spark, "playback", [play(2)]).select("user_id", "dt"))
     assert physical_plan(lookup).count(f"EqualTo(dt,{day(2)})") == 2
+
+
+def test_large_batches_meet_the_stored_days_without_a_join_to_pick_them(
+    landing, store, monkeypatch
+):
+    monkeypatch.setattr(jobs, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 1)
+    landing.deliver("playback", [play(0), play(0, BO), play(1, playback_ms=None)])
+    landing.deliver("playback", [play(0), play(0, hour=13, playback_ms=None)])
+    landing.deliver("playback", [play(0, content_id="c2", playback_ms=None), play(1)])
+    plans, upsert = [], KeyedTable.upsert
+
+    def noting_the_plan(table, changes, batch_id):
+        plans.append(physical_plan(changes))
+        upsert(table, changes, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noting_the_plan)
+    live = StreamJobs(store).daily_engagement(landing.stream("playback"))
+    assert caught_up(live, "user_id", "dt") == {
+        (ANA, day(0)): (4, 2, 2, 2.0, 0.5),
+        (ANA, day(1)): (2, 1, 1, 1.0, 0.5),
+        (BO, day(0)): (1, 1, 1, 1.0, 0.5),
+    }
+    assert live.table.changed_in(1).count() == 1
+    assert len(plans) == 6 and not any("LeftSemi" in p or "LeftAnti" in p for p in plans)

@@ -38,3 +38,9 @@ def test_days_before_the_paid_end_are_measured_in_bounded_tasks(spark, awkward_f
     rows = queries.last_n_daily_engagement(spark, awkward_folder)
     assert dealt_by(rows, tasks) == {"user_id, dt"}
     assert_same_rows(rows, run_sql(plain_sql.LAST_N_DAILY_ENGAGEMENT, awkward_folder))
+
+
+def test_days_after_signup_are_measured_in_bounded_tasks(spark, awkward_folder, tasks):
+    rows = queries.first_n_daily_engagement(spark, awkward_folder)
+    assert dealt_by(rows, tasks) == {"user_id, dt"}
+    assert_same_rows(rows, run_sql(plain_sql.FIRST_N_DAILY_ENGAGEMENT, awkward_folder))

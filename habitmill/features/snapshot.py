@@ -157,11 +157,15 @@ def snapshot_engagement_table(
     id_prefix: str | None = MEMBER_PREFIX,
     habit_weeks: int = 52,
     windows: Sequence[int] = SNAPSHOT_WEEKS,
+    lazy: bool = True,
 ) -> DataFrame:
     """One wide row per member and date: playback per window, longest streak and recency.
 
     Streak and recency look back ``habit_weeks``, whatever the horizon of the windows is. Their
     range is one more window, whose play days are gathered along with the sums.
+
+    Args:
+        lazy: As for ``summarise_trailing``. Jobs that write the table at once turn it off.
     """
     layout = _window_layout(M.names(ENGAGEMENT_MEASURES), horizon_weeks, windows)
     dates, days = as_dates(snapshot_dates), habit_days(habit_weeks)
@@ -171,7 +175,7 @@ def snapshot_engagement_table(
     horizons, for_habits = [*window_days(horizon_weeks, windows), days], F.col(HORIZON) == days
     label = F.when(for_habits, "habits").otherwise(window_label(f"{HORIZON} div {DAYS_PER_WEEK}"))
     long = (
-        summarise_trailing(members, "dt", dates, horizons, ENGAGEMENT_MEASURES, words)
+        summarise_trailing(members, "dt", dates, horizons, ENGAGEMENT_MEASURES, words, lazy)
         .withColumns({WINDOW: label, calendars.CALENDAR: calendars.from_words(words, span)})
         .withColumns({name: F.when(for_habits, value) for name, value in habits.items()})
     )

@@ -16,6 +16,9 @@ SHARDS = 1024
 # A compressed log grows some fiftyfold in a hash table with an entry for each value of each row.
 INPUT_BYTES_PER_TASK = 4 << 20
 MAX_TASKS = 16_384
+BUSY_USER_ROWS = 50_000
+_MAX_BUSY_USERS = 1000
+_SHARE_COUNTED = 0.02
 _FILES_MEASURED = 64
 
 Merge = Callable[[Column], Column]
@@ -43,6 +46,13 @@ def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def busy_users(rows: DataFrame) -> list[str]:
+    """The users whose rows would crowd a task, by an estimate that runs a job now."""
+    counts = rows.select(USER).dropna().sample(_SHARE_COUNTED, seed=0).groupBy(USER).count()
+    busy = counts.where(F.col("count") > BUSY_USER_ROWS * _SHARE_COUNTED)
+    return [user for user, _ in busy.orderBy(F.desc("count")).take(_MAX_BUSY_USERS)]
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[Merge, Column]]
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from habitmill.functions.expressions import quoted
 from habitmill.functions.measures import Measures
+from habitmill.functions.vocabulary import USER
+from habitmill.operators import skew
 
 ROUTE = "route"
 
@@ -95,6 +97,29 @@ def routed(parts: DataFrame, keep: Sequence[str], measures: Measures) -> DataFra
     )
 
 
+def per_user_value(
+    parts: DataFrame, column: str, merge: skew.Merge, measures: Measures, tasks: int | None
+) -> list[DataFrame]:
+    """One row per user and value with the merged ``column``, in frames that share no user.
+
+    A row whose values are all null only shows that its user has contributions.
+
+    Args:
+        tasks: If given, ordinary users are dealt out whole to so many tasks, and their values are
+            merged there. Only busy users, which a job finds now, are then shuffled value by value.
+    """
+    merged = merge(F.col(column)).alias(column)
+    if not tasks or len(_families(measures)) == 1:
+        return [by_value(parts, [USER], measures).agg(merged)]
+    frames = []
+    if users := skew.busy_users(parts):
+        busy = F.col(USER).isin(users)
+        frames.append(by_value(parts.where(busy), [USER], measures).agg(merged))
+        parts = parts.where(~busy | F.col(USER).isNull())
+    shown = routed(skew.spread(parts, tasks, USER), [USER, column], measures)
+    return [*frames, shown.groupBy(USER, *value_totals(measures)).agg(merged)]
+
+
 def routed_totals(parts: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """For each key, one row with its sums and one for each of its distinct values."""
     return condense(routed(parts, keys, measures), keys, measures)

@@ -19,6 +19,7 @@ from habitmill.functions.expressions import literal
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import SNAPSHOT, USER
 from habitmill.operators import totals
+from habitmill.operators.skew import tasks_for
 
 HORIZON = "horizon_days"
 _BITS = "window_bits"
@@ -37,6 +38,7 @@ def summarise_trailing(
     horizons: Sequence[int],
     measures: Measures,
     marks: Mapping[str, str] | None = None,
+    lazy: bool = False,
 ) -> DataFrame:
     """Measure each user's rows dated 1 to H days before each snapshot date, for each horizon H.
 
@@ -46,6 +48,8 @@ def summarise_trailing(
     Args:
         marks: More columns, each with SQL for bits that are OR-ed over a window's rows. They
             travel with the sums, and cost no scan of their own.
+        lazy: Run no job now. Otherwise a large log is first searched for busy users, so that the
+            values of all others can be counted in small tasks.
     """
     marks = marks or {}
     marked = (f"{bits} AS {name}" for name, bits in marks.items())
@@ -56,8 +60,9 @@ def summarise_trailing(
         if merged := [*totals.added(totals.sum_totals(measures)), *_ored(marks)]:
             routes.append(shares.groupBy(USER, _BITS).agg(*merged))
         if values := totals.value_totals(measures):
-            seen = totals.by_value(shares, [USER], measures).agg(*_ored([_BITS]))
-            routes.append(seen.groupBy(USER, _BITS).agg(*totals.counted(values)))
+            tasks = None if lazy else tasks_for(shares)
+            for seen in totals.per_user_value(shares, _BITS, F.bit_or, measures, tasks):
+                routes.append(seen.groupBy(USER, _BITS).agg(*totals.counted(values)))
         return _per_window(totals.stack(routes), windows, measures, list(marks))
 
     return totals.stack(map(one_pass, _passes(snapshot_dates, horizons)))

@@ -113,7 +113,7 @@ def snapshot_engagement(
 
     def build(logs: Logs, dates: Sequence[date]) -> DataFrame:
         return snapshot.snapshot_engagement_table(
-            logs.playback, dates, weeks, id_prefix, windows=windows
+            logs.playback, dates, weeks, id_prefix, windows=windows, lazy=False
         )
 
     days = snapshot.window_days(weeks, windows)

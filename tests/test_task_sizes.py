@@ -6,6 +6,7 @@ import pytest
 
 from habitmill.features import plain_sql, queries
 from habitmill.operators import skew
+from tests.rows import ANA
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
@@ -44,3 +45,21 @@ def test_days_after_signup_are_measured_in_bounded_tasks(spark, awkward_folder,
     rows = queries.first_n_daily_engagement(spark, awkward_folder)
     assert dealt_by(rows, tasks) == {"user_id, dt"}
     assert_same_rows(rows, run_sql(plain_sql.FIRST_N_DAILY_ENGAGEMENT, awkward_folder))
+
+
+def test_only_users_with_very_many_rows_are_busy(spark):
+    user = f"CASE id % 3 WHEN 0 THEN '{ANA}' WHEN 1 THEN string(id % 100) END AS user_id"
+    assert skew.busy_users(spark.range(6 * skew.BUSY_USER_ROWS).selectExpr(user)) == [ANA]
+
+
+@pytest.mark.parametrize(
+    "name, busy", [("snapshot_engagement", [ANA]), ("snapshot_distinct_engagement", [])]
+)
+def test_only_busy_users_are_shuffled_value_by_value(
+    spark, awkward_folder, tasks, monkeypatch, name, busy
+):
+    monkeypatch.setattr(skew, "busy_users", lambda rows: busy)
+    rows = getattr(queries, name)(spark, awkward_folder)
+    assert dealt_by(rows, tasks) == {"user_id"}
+    assert ("Expand" in physical_plan(rows)) == bool(busy)
+    assert_same_rows(rows, run_sql(getattr(plain_sql, name.upper()), awkward_folder))

@@ -29,7 +29,7 @@ from habitmill.operators import totals
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, has_days, join_spans, with_span
 from habitmill.operators.ledger import counts_in_range, day_ledger
 from habitmill.operators.reshape import Layout, melt, pack, unpack
-from habitmill.operators.skew import by_date, tasks_for
+from habitmill.operators.skew import by_date, spread, tasks_for
 from habitmill.runtime import materialise
 
 
@@ -249,7 +249,7 @@ class Cohort:
         if longest == 1:
             return days
         # One shuffle serves this sum and those of a wide table. The horizon bounds its groups.
-        return totals.add_up(days.repartition(USER, self.anchor), keys, measures)
+        return totals.add_up(spread(days, tasks, USER, self.anchor), keys, measures)
 
     def _period(self, activity: Activity, grain: Grain, farthest: int) -> Column:
         """The label under which a paired row counts at this grain, or null if it does not."""

@@ -21,7 +21,9 @@ from habitmill.operators.skew import spread
 GAP = "gap"
 
 # A value's days are kept as the bits of one integer per page of the calendar.
-_PAGE_DAYS = 63
+_MAX_PAGE_DAYS = 63
+# A user's page goes to one task. Shorter pages spread a busy user wider, but repeat more rows.
+_RANGES_PER_PAGE = 4
 
 
 def day_ledger(
@@ -41,9 +43,12 @@ def day_ledger(
         parts = totals.contributions(rows, [USER, day], measures)
         per_day = totals.total_in_one_pass(parts, [USER, day], measures)
         return per_day.withColumn(GAP, F.lit(range_days))
-    parts = totals.contributions(rows, [USER, day], measures)
-    sightings = _sightings(totals.routed(parts, [USER, day], measures), day, measures, range_days)
-    return sightings.groupBy(USER, day, GAP).agg(*totals.added(sums), *totals.counted(values))
+    return (
+        _sightings(rows, day, measures, range_days, tasks)
+        .groupBy(USER, "page_start", day, GAP)
+        .agg(*totals.added(sums), *totals.counted(values))
+        .drop("page_start")
+    )
 
 
 def counts_in_range(days_since_range_start: Column) -> Column:
@@ -51,19 +56,24 @@ def counts_in_range(days_since_range_start: Column) -> Column:
     return F.col(GAP) > days_since_range_start
 
 
-def _sightings(routed: DataFrame, day: str, measures: Measures, range_days: int) -> DataFrame:
+def _sightings(
+    rows: DataFrame, day: str, measures: Measures, range_days: int, tasks: int | None
+) -> DataFrame:
     """One row per user, value and day on which it was seen, with its gap; and each day's sums."""
     sums, values = totals.sum_totals(measures), totals.value_totals(measures)
     # A value is also shown to the later pages that its range reaches, at a slot below zero. So
     # every gap is found within one page, without sorting. Sums stay apart by day, and have no gap.
-    is_sum, slot = f"{totals.ROUTE} = 0", f"pmod(unix_date({day}), {_PAGE_DAYS})"
-    pages_reached = f"if({is_sum}, 0, int(({slot} + {range_days - 1}) div {_PAGE_DAYS}))"
+    page_days = min(_RANGES_PER_PAGE * range_days, _MAX_PAGE_DAYS)
+    is_sum, slot = f"{totals.ROUTE} = 0", f"pmod(unix_date({day}), {page_days})"
+    first, last = f"unix_date({day}) - {slot}", f"unix_date({day}) + {range_days - 1}"
+    reached = F.expr(f"explode(sequence({first}, {last}, {page_days}))")
+    paged, keys = rows.withColumn("page_start", reached), [USER, "page_start", day]
+    parts = totals.contributions(spread(paged, tasks, USER, "page_start"), keys, measures)
     pages = (
-        routed.selectExpr("*", f"explode(sequence(0, {pages_reached})) AS ahead")
+        totals.routed(parts, keys, measures)
         .selectExpr(
             "*",
-            f"unix_date({day}) - {slot} + {_PAGE_DAYS} * ahead AS page_start",
-            f"{slot} - {_PAGE_DAYS} * ahead AS slot",
+            f"unix_date({day}) - page_start AS slot",
             f"if({is_sum}, {day}, NULL) AS summed_day",
         )
         .groupBy(USER, "page_start", "summed_day", *values)
@@ -84,6 +94,7 @@ def _sightings(routed: DataFrame, day: str, measures: Measures, range_days: int)
         .selectExpr("*", "explode(sequence(1, bit_count(seen))) AS nth")
         .selectExpr(
             USER,
+            "page_start",
             f"date_from_unix_date(page_start + {slot_of('nth')}) AS {day}",
             f"least({slot_of('nth')} - {previous}, {range_days}) AS {GAP}",
             *sums,

@@ -63,3 +63,9 @@ def test_only_busy_users_are_shuffled_value_by_value(
     assert dealt_by(rows, tasks) == {"user_id"}
     assert ("Expand" in physical_plan(rows)) == bool(busy)
     assert_same_rows(rows, run_sql(getattr(plain_sql, name.upper()), awkward_folder))
+
+
+def test_weeks_after_signup_are_measured_in_bounded_tasks(spark, awkward_folder, tasks):
+    rows = queries.first_n_weekly_engagement(spark, awkward_folder)
+    assert dealt_by(rows, tasks) == {"user_id, page_start", "user_id, signup_date"}
+    assert_same_rows(rows, run_sql(plain_sql.FIRST_N_WEEKLY_ENGAGEMENT, awkward_folder))

@@ -15,6 +15,7 @@ from habitmill.functions.vocabulary import SNAPSHOT, USER
 from habitmill.operators import totals
 from habitmill.operators.ledger import GAP, day_ledger
 from habitmill.operators.reshape import widen
+from habitmill.operators.skew import spread, tasks_for
 from habitmill.operators.trailing import HORIZON, summarise_trailing
 
 # How often, how widely and how long a user plays.
@@ -72,11 +73,12 @@ def rolling_history(
 ) -> DataFrame:
     """Play days and ``measures`` over H days, for every user and every date that has any."""
     prefix = f"last{horizon_days}d_"
+    tasks = tasks_for(playback)
+    ledger = day_ledger(playback.where(has_user()), "dt", measures, horizon_days, tasks)
     # A day's totals count in each window where the day's position is below their gap. Each play
     # day has exactly one row with the full gap. A user's rows are bounded by the calendar.
     placed = (
-        day_ledger(playback.where(has_user()), "dt", measures, horizon_days)
-        .repartition(USER)
+        spread(ledger, tasks, USER)
         .selectExpr("*", f"explode(sequence(0, {GAP} - 1)) AS position")
         .withColumn(SNAPSHOT, F.expr(f"date_add(dt, {horizon_days} - position)"))
     )

@@ -69,3 +69,9 @@ def test_weeks_after_signup_are_measured_in_bounded_tasks(spark, awkward_folder,
     rows = queries.first_n_weekly_engagement(spark, awkward_folder)
     assert dealt_by(rows, tasks) == {"user_id, page_start", "user_id, signup_date"}
     assert_same_rows(rows, run_sql(plain_sql.FIRST_N_WEEKLY_ENGAGEMENT, awkward_folder))
+
+
+def test_the_rolling_history_is_measured_in_bounded_tasks(spark, awkward_folder, tasks):
+    rows = queries.rolling_feature_history(spark, awkward_folder)
+    assert dealt_by(rows, tasks) == {"user_id, page_start", "user_id"}
+    assert_same_rows(rows, run_sql(plain_sql.ROLLING_FEATURE_HISTORY, awkward_folder))

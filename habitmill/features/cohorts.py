@@ -244,7 +244,7 @@ class Cohort:
             # The ledger knows one date per row; with two, values stay until their period is known.
             dated = [USER, activity.day, activity.label_day]
             parts = totals.condense(totals.contributions(rows, dated, measures), dated, measures)
-            return totals.total(labelled(parts), keys, measures)
+            return totals.total(spread(labelled(parts), tasks, USER, self.anchor), keys, measures)
         days = labelled(day_ledger(rows, activity.day, measures, longest, tasks))
         if longest == 1:
             return days

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from habitmill import Logs
 from habitmill.features import plain_sql, queries
+from habitmill.features.cohorts import Cohort, events, plays
 from habitmill.operators import skew
 from tests.rows import ANA
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -75,3 +77,12 @@ def test_the_rolling_history_is_measured_in_bounded_tasks(spark, awkward_folder,
     rows = queries.rolling_feature_history(spark, awkward_folder)
     assert dealt_by(rows, tasks) == {"user_id, page_start", "user_id"}
     assert_same_rows(rows, run_sql(plain_sql.ROLLING_FEATURE_HISTORY, awkward_folder))
+
+
+def test_both_tables_of_a_backfill_are_added_up_in_bounded_tasks(spark, awkward_folder, tasks):
+    logs = Logs.from_folder(spark, awkward_folder)
+    cohort = Cohort.first_n(logs.subscriptions, 7)
+    for activity in (plays(logs.playback), events(logs.app_events, by_arrival=True)):
+        assert "user_id, signup_date" in dealt_by(cohort.table(activity), tasks)
+    by_arrival = queries.first_n_daily_events(spark, awkward_folder)
+    assert_same_rows(by_arrival, run_sql(plain_sql.FIRST_N_DAILY_EVENTS, awkward_folder))

@@ -14,23 +14,32 @@ from pyspark.sql import functions as F
 from habitmill.functions.measures import Measures
 from habitmill.functions.vocabulary import USER
 from habitmill.operators import totals
+from habitmill.operators.skew import spread
 
 
-def last_sightings(rows: DataFrame, day: str, measures: Measures) -> DataFrame:
+def last_sightings(
+    rows: DataFrame, day: str, measures: Measures, tasks: int | None = None
+) -> DataFrame:
     """One row per user and value of the log ``rows``, with the last ``day`` that shows it."""
     parts = totals.contributions(rows, [USER, day], measures)
-    seen = totals.by_value(parts, [USER], measures).agg(F.max(day).alias(day))
+    seen = totals.stack(totals.per_user_value(parts, day, F.max, measures, tasks))
     return seen.where(" OR ".join(f"{name} IS NOT NULL" for name in totals.value_totals(measures)))
 
 
 def day_changes(
-    rows: DataFrame, seen: DataFrame, known: DataFrame | None, day: str, measures: Measures
+    rows: DataFrame,
+    seen: DataFrame,
+    known: DataFrame | None,
+    day: str,
+    measures: Measures,
+    tasks: int | None = None,
 ) -> DataFrame:
     """What new log rows add to the totals of each user and day, or take from them.
 
     Args:
         seen: The ``last_sightings`` of the new ``rows``.
         known: Those of all earlier rows, if there were any. A value may be in it several times.
+        tasks: How many tasks add the changes up; by default Spark chooses.
     """
     sums, values = totals.sum_totals(measures), totals.value_totals(measures)
     moves = seen.withColumn("change", F.lit(1))
@@ -52,4 +61,7 @@ def day_changes(
         parts.selectExpr(USER, day, *sums, *(f"0 AS {name}" for name in values)),
         moves.selectExpr(USER, day, *(f"if({v} IS NULL, 0, change) AS {v}" for v in values)),
     ]
-    return totals.add_up(totals.stack(routes), [USER, day], measures)
+    changes = totals.stack(routes)
+    if tasks:
+        changes = spread(changes, tasks, USER, day)
+    return totals.add_up(changes, [USER, day], measures)

@@ -20,6 +20,7 @@ from habitmill.functions.expressions import one_of
 from habitmill.functions.measures import CONTENT_STARTS, names
 from habitmill.functions.vocabulary import MEMBER_PREFIX, SNAPSHOT, SNAPSHOT_WEEKS
 from habitmill.operators.sightings import day_changes, last_sightings
+from habitmill.operators.skew import tasks_for
 from habitmill.operators.trailing import summarise_day_totals
 from habitmill.plans.journal import Journal
 from habitmill.sinks.tables import Store
@@ -79,9 +80,10 @@ class IncrementalSnapshot:
 
     def _add_plays(self, playback: DataFrame, days: DateRange, run: date, is_first: bool) -> None:
         plays = playback.where(has_user(self.id_prefix) & days.covers("dt"))
+        tasks = tasks_for(plays) if is_first else None
         [start_time] = CONTENT_STARTS.values
         sightings = (
-            last_sightings(plays, "dt", ENGAGEMENT_MEASURES)
+            last_sightings(plays, "dt", ENGAGEMENT_MEASURES, tasks)
             .withColumns({_START_DAY: F.to_date(start_time), RUN: F.lit(run)})
             .sortWithinPartitions(_START_DAY)
         )
@@ -89,7 +91,7 @@ class IncrementalSnapshot:
 
         seen = self.sightings.read().where(F.col(RUN) == run)
         known = None if is_first else self._earlier_sightings(seen, run)
-        changes = day_changes(plays, seen, known, "dt", ENGAGEMENT_MEASURES)
+        changes = day_changes(plays, seen, known, "dt", ENGAGEMENT_MEASURES, tasks)
         self.day_totals.replace(changes.withColumn(RUN, F.lit(run)), RUN, [run])
         self._journal.record(_STATE, [run])
 

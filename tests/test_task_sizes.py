@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from habitmill import Logs
+from habitmill import Logs, Table
 from habitmill.features import plain_sql, queries
 from habitmill.features.cohorts import Cohort, events, plays
 from habitmill.operators import skew
+from habitmill.plans.queries import advance_snapshot
 from tests.rows import ANA
 from tests.support import assert_same_rows, physical_plan, run_sql
 
@@ -86,3 +87,19 @@ def test_both_tables_of_a_backfill_are_added_up_in_bounded_tasks(spark, awkward_
         assert "user_id, signup_date" in dealt_by(cohort.table(activity), tasks)
     by_arrival = queries.first_n_daily_events(spark, awkward_folder)
     assert_same_rows(by_arrival, run_sql(plain_sql.FIRST_N_DAILY_EVENTS, awkward_folder))
+
+
+def test_the_first_state_of_a_snapshot_is_built_in_bounded_tasks(
+    spark, awkward_folder, tasks, monkeypatch
+):
+    shuffles, replace = [], Table.replace
+
+    def noting_the_shuffles(table, rows, *arguments):
+        shuffles.append(dealt_by(rows, tasks))
+        replace(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "replace", noting_the_shuffles)
+    monkeypatch.setattr(skew, "busy_users", lambda rows: [ANA])
+    rows = advance_snapshot(spark, awkward_folder)
+    assert shuffles[:2] == [{"user_id"}, {"user_id, dt"}] and not any(shuffles[2:])
+    assert_same_rows(rows, run_sql(plain_sql.SNAPSHOT_ENGAGEMENT, awkward_folder))

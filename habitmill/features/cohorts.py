@@ -29,9 +29,12 @@ from habitmill.operators import totals
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, has_days, join_spans, with_span
 from habitmill.operators.ledger import counts_in_range, day_ledger
 from habitmill.operators.reshape import Layout, melt, pack, unpack
-from habitmill.operators.skew import by_date, spread, tasks_for
+from habitmill.operators.skew import by_date, spread, tasks_for, tasks_to_join
 from habitmill.runtime import materialise
 
+# Spark does not split the tasks of a join that was dealt out, so shorter blocks spread a busy user.
+_BLOCKS_PER_SPAN = 4
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -201,14 +204,30 @@ class Cohort:
     def _labels(self) -> dict[Grain, list[str]]:
         return {grain: grain.labels(farthest) for grain, farthest in self._reach.items()}
 
+    def _join_tasks(self, activity: Activity) -> int | None:
+        return tasks_to_join(activity.rows, self.members) if self._has_many_dates else None
+
     def _per_variant(self, activity: Activity, grain: Grain) -> DataFrame:
-        measures = activity.measures[grain]
-        periods = self._period_totals(activity, measures, {grain: self.horizon_days})
-        joined = periods.drop("variants", "copies").join(self._variants(), self._span_keys)
+        measures, reach = activity.measures[grain], {grain: self.horizon_days}
+        tasks = self._join_tasks(activity)
+        if grain.days == 1 and not activity.label_day:
+            # Every pair is already a row of the result, so the days can meet the variants directly.
+            joined = self._period_totals(activity, measures, reach, self._variants(), tasks)
+        else:
+            periods = self._period_totals(activity, measures, reach, self._spans(), tasks)
+            joined = self._join_variants(periods, tasks)
         keys = [name for name in self.members.columns if name not in (FIRST_DAY, LAST_DAY)]
         keys.append(f"period AS {grain.unit}s_{self.label_suffix}")
         return totals.finish(totals.repeat_rows(joined, "copies", measures), keys, measures)
 
+    def _join_variants(self, periods: DataFrame, tasks: int | None) -> DataFrame:
+        """A span's ``periods`` once for each of its variants, with that variant's ``copies``."""
+        periods, variants = periods.drop("variants", "copies"), self._variants()
+        if tasks:
+            periods = spread(periods, tasks, *self._span_keys)
+            variants = spread(variants, tasks, *self._span_keys).hint("merge")
+        return periods.join(variants, self._span_keys)
+
     def _per_anchor(self, activity: Activity) -> DataFrame:
         """Each user and anchor date's periods, added up over variants."""
         measures = activity.all_measures
@@ -216,7 +235,8 @@ class Cohort:
             F.expr(f"sum(({m.formula}) * {1 if m.additive else 'variants'}) AS {quoted(m.name)}")
             for m in measures
         )
-        periods = self._period_totals(activity, measures, self._reach)
+        tasks = self._join_tasks(activity)
+        periods = self._period_totals(activity, measures, self._reach, self._spans(), tasks)
         return (
             totals.repeat_rows(periods, "copies", measures)
             .groupBy(USER, self.anchor, "period")
@@ -224,25 +244,32 @@ class Cohort:
         )
 
     def _period_totals(
-        self, activity: Activity, measures: Measures, reach: Mapping[Grain, int]
+        self,
+        activity: Activity,
+        measures: Measures,
+        reach: Mapping[Grain, int],
+        spans: DataFrame,
+        join_tasks: int | None,
     ) -> DataFrame:
-        """Totals per span and ``period``, for each grain up to the distance that ``reach`` gives.
+        """Totals per row of ``spans`` and ``period``, for each grain as far as its ``reach``.
 
         Log rows are filtered by the spans once, then reduced, and only then paired with them, so
         an account with thousands of subscription rows does not multiply its log rows.
         """
-        rows, spans = self._rows_in_any_span(activity), self._spans()
+        rows = self._rows_in_any_span(activity, join_tasks)
         tasks = tasks_for(rows) if self._has_many_dates else None
         keys, longest = [*spans.columns, "period"], max(grain.days for grain in reach)
         periods = [self._period(activity, grain, farthest) for grain, farthest in reach.items()]
 
         def labelled(reduced: DataFrame) -> DataFrame:
-            paired = join_spans(reduced, spans, activity.day, self.horizon_days + 1)
+            span_days = self.horizon_days + 1
+            paired = join_spans(reduced, spans, activity.day, span_days, tasks=join_tasks)
             return paired.withColumn("period", F.explode(F.array(*periods))).dropna(subset="period")
 
         if activity.label_day:
             # The ledger knows one date per row; with two, values stay until their period is known.
             dated = [USER, activity.day, activity.label_day]
+            rows = spread(rows, join_tasks, *dated) if join_tasks else rows
             parts = totals.condense(totals.contributions(rows, dated, measures), dated, measures)
             return totals.total(spread(labelled(parts), tasks, USER, self.anchor), keys, measures)
         days = labelled(day_ledger(rows, activity.day, measures, longest, tasks))
@@ -268,14 +295,15 @@ class Cohort:
     def _distance(self, day: str) -> str:
         return f"({self.direction} * datediff({day}, {self.anchor}))"
 
-    def _rows_in_any_span(self, activity: Activity) -> DataFrame:
+    def _rows_in_any_span(self, activity: Activity, tasks: int | None) -> DataFrame:
         rows = activity.rows
         if self.anchor_dates is not None:
             reach = self.direction * self.horizon_days
             scanned = self.anchor_dates.padded(before=max(-reach, 0), after=max(reach, 0))
             rows = rows.where(scanned.covers(activity.day))
         covered = self.members.select(USER, FIRST_DAY, LAST_DAY).distinct()
-        return join_spans(rows, covered, activity.day, self.horizon_days + 1, "left_semi")
+        block_days = self.horizon_days // (_BLOCKS_PER_SPAN if tasks else 1) + 1
+        return join_spans(rows, covered, activity.day, block_days, "left_semi", tasks)
 
     @property
     def _span_keys(self) -> list[str]:

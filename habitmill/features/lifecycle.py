@@ -9,6 +9,7 @@ from habitmill.features import signals as S
 from habitmill.functions.columns import ratio_if_positive
 from habitmill.functions.vocabulary import PAID_END, SIGNUP, USER
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, join_spans
+from habitmill.operators.skew import tasks_to_join
 from habitmill.operators.totals import stack
 from habitmill.sources.logs import Logs
 
@@ -28,6 +29,7 @@ def first_vs_last_weeks(logs: Logs, days: int = 28) -> DataFrame:
     were played on both sides, and ``minutes_ratio`` is the last minutes over the first.
     """
     sides = _sides(logs.subscriptions, days)
+    tasks = tasks_to_join(logs.playback, logs.subscriptions)
     signals = {"play_days": S.PLAY_DAYS, "minutes": S.PLAYBACK_MINUTES}
     per_side = (
         F.expr(signal.total(among)).alias(f"{side}_{name}")
@@ -35,12 +37,13 @@ def first_vs_last_weeks(logs: Logs, days: int = 28) -> DataFrame:
         for name, signal in signals.items()
     )
     daily = S.daily_signals(logs, list(signals.values()))
+    paired = join_spans(daily, sides, S.DAY, days, tasks=tasks)
     # The sides themselves are added, so that a subscription without plays keeps its row.
-    usage = stack([join_spans(daily, sides, S.DAY, days), sides]).groupBy(*KEYS).agg(*per_side)
+    usage = stack([paired, sides]).groupBy(*KEYS).agg(*per_side)
     covered = sides.select(USER, FIRST_DAY, LAST_DAY).distinct()
-    plays = join_spans(logs.playback, covered, "dt", days, "left_semi")
+    plays = join_spans(logs.playback, covered, "dt", days, "left_semi", tasks)
     titles = (
-        join_spans(_title_bitmaps(plays), sides, "dt", days)
+        join_spans(_title_bitmaps(plays), sides, "dt", days, tasks=tasks)
         .groupBy(*KEYS, "word")
         .agg(*(F.expr(f"bit_or(if({rule}, bits, 0L)) AS {s}_bits") for s, rule in _SIDES.items()))
         .groupBy(*KEYS)

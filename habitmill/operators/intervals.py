@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmill.functions.vocabulary import USER
+from habitmill.operators.skew import spread
 
 FIRST_DAY = "first_day"
 LAST_DAY = "last_day"
@@ -32,15 +33,29 @@ def in_span(day: str) -> Column:
 
 
 def join_spans(
-    rows: DataFrame, spans: DataFrame, day: str, span_days: int, how: str = "inner"
+    rows: DataFrame,
+    spans: DataFrame,
+    day: str,
+    span_days: int,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join log rows to the spans of their user that hold their ``day``.
 
     The calendar is cut into blocks of ``span_days``, the usual length of a span, and the block
     joins the key. A row meets only nearby spans, and a busy user's rows are spread over many
     tasks; adaptive execution splits what is still too large. ``how="left_semi"`` just filters.
+
+    Args:
+        tasks: If given, both sides are dealt out to at least so many tasks, and neither is
+            broadcast or split further. A filter then holds only its share of the spans while the
+            rows stream by. Other joins sort their share of both sides, and can spill.
     """
     blocks = _by_block(spans.where(has_days()), span_days).withColumnRenamed(USER, "span_user")
+    if tasks:
+        method = "shuffle_hash" if how == "left_semi" else "merge"
+        rows = spread(rows, tasks, USER, F.expr(_block(day, span_days)))
+        blocks = spread(blocks, tasks, "span_user", "span_block").hint(method)
     same_block = F.expr(f"{USER} = span_user AND {_block(day, span_days)} = span_block")
     return rows.join(blocks, same_block & in_span(day), how).drop("span_user", "span_block")
 

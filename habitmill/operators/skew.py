@@ -16,6 +16,8 @@ SHARDS = 1024
 # A compressed log grows some fiftyfold in a hash table with an entry for each value of each row.
 INPUT_BYTES_PER_TASK = 4 << 20
 MAX_TASKS = 16_384
+# The spans of so many subscriptions fill about the 10 MB that Spark allows a broadcast by default.
+MAX_BROADCAST_ROWS = 30_000
 BUSY_USER_ROWS = 50_000
 _MAX_BUSY_USERS = 1000
 _SHARE_COUNTED = 0.02
@@ -29,15 +31,26 @@ def task_count(spark: SparkSession, loads: float) -> int | None:
     return min(ceil(loads), MAX_TASKS) if loads > spark.sparkContext.defaultParallelism else None
 
 
-def tasks_for(rows: DataFrame) -> int | None:
-    """The ``task_count`` for a log, estimated from the size of its files."""
-    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+def tasks_for(rows: DataFrame, *joined: DataFrame) -> int | None:
+    """The ``task_count`` for a log and what is ``joined`` to it, from the size of their files."""
+    spark = rows.sparkSession
+    files = sorted({file for table in (rows, *joined) for file in table.inputFiles()})
     measured = files[:: len(files) // _FILES_MEASURED + 1]
     size = sum(file_size(spark, unquote(file)) * len(files) / len(measured) for file in measured)
     return task_count(spark, size / INPUT_BYTES_PER_TASK)
 
 
-def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+def tasks_to_join(log: DataFrame, table: DataFrame) -> int | None:
+    """Tasks for the join of a large ``log`` with a long ``table``; ``None`` if either is small.
+
+    Spark would broadcast the table by the size of its compressed files, which its hash table can
+    exceed thirtyfold. So if the log is large, a job counts the table's rows now.
+    """
+    tasks = tasks_for(log, table)
+    return tasks if tasks and table.count() > MAX_BROADCAST_ROWS else None
+
+
+def spread(rows: DataFrame, tasks: int | None, *keys: str | Column) -> DataFrame:
     """Deal rows out by ``keys``, so that the groupings which include these need no more shuffles.
 
     Adaptive execution sizes tasks by their compressed input, and not by what grows out of it. A

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from habitmill.features.cohorts import Cohort
 from habitmill.functions.vocabulary import PAID_END, USER
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, join_spans
+from habitmill.operators.skew import tasks_to_join
 from habitmill.plans import feature_tables as T
 from habitmill.sinks.tables import Store, Table
 from habitmill.sources.ingest import DELIVERY, load_sources
@@ -49,7 +50,8 @@ def touched_dates(app_events: DataFrame, subscriptions: DataFrame, horizon_days:
     days = app_events.select(USER, "client_dt").distinct()
     ends = Cohort.last_n(subscriptions, horizon_days).members
     spans = ends.select(USER, PAID_END, FIRST_DAY, LAST_DAY).distinct()
-    return join_spans(days, spans, "client_dt", horizon_days + 1).select(PAID_END).distinct()
+    paired = join_spans(days, spans, "client_dt", horizon_days + 1, tasks=tasks_to_join(days, ends))
+    return paired.select(PAID_END).distinct()
 
 
 def last_deliveries(store: Store) -> DataFrame:

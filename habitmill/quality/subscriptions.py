@@ -10,6 +10,7 @@ from habitmill.features.subscriptions import first_days
 from habitmill.functions.columns import access_end
 from habitmill.functions.vocabulary import PAID_END, SIGNUP, SUBSCRIPTION_DATES, USER
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, attach_days, join_spans
+from habitmill.operators.skew import tasks_to_join
 from habitmill.sources.logs import Logs
 
 
@@ -67,7 +68,8 @@ def arrival_day_shift(logs: Logs, horizon_days: int = 28) -> DataFrame:
     """
     delays = logs.app_events.groupBy(USER, "client_dt", "dt").count()
     spans = first_days(logs.subscriptions, horizon_days)
-    paired = join_spans(delays, spans, "client_dt", horizon_days + 1)
+    tasks = tasks_to_join(logs.app_events, logs.subscriptions)
+    paired = join_spans(delays, spans, "client_dt", horizon_days + 1, tasks=tasks)
     in_time = f"dt <= {SIGNUP} + {horizon_days}"
     fates = {
         "event_count": "true",

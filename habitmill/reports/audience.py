@@ -12,6 +12,7 @@ from habitmill.functions.dates import DateRange
 from habitmill.functions.expressions import literal
 from habitmill.functions.vocabulary import SNAPSHOT, USER
 from habitmill.operators.intervals import FIRST_DAY, LAST_DAY, join_spans, with_span
+from habitmill.operators.skew import tasks_to_join
 from habitmill.operators.totals import stack
 
 # Spells have any length, so they are joined to play days quarter by quarter.
@@ -30,7 +31,8 @@ def daily_subscriber_activity(
     access = access_spells(subscriptions)
     first, last = F.greatest(FIRST_DAY, F.lit(days.first)), F.least(LAST_DAY, F.lit(days.last))
     plays = play_days(playback.where(days.covers("dt")))
-    played = join_spans(plays, with_span(access, first, last), "dt", SPELL_BLOCK_DAYS, "left_semi")
+    spells, tasks = with_span(access, first, last), tasks_to_join(playback, subscriptions)
+    played = join_spans(plays, spells, "dt", SPELL_BLOCK_DAYS, "left_semi", tasks)
     every_day = playback.sparkSession.range(len(days), numPartitions=1).selectExpr(
         f"date_add({literal(days.first)}, int(id)) AS calendar_date"
     )

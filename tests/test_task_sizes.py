@@ -5,11 +5,16 @@ import re
 import pytest
 
 from habitmill import Logs, Table
-from habitmill.features import plain_sql, queries
+from habitmill.features import first_n, plain_sql, queries
 from habitmill.features.cohorts import Cohort, events, plays
 from habitmill.operators import skew
+from habitmill.plans.deliveries import touched_dates
 from habitmill.plans.queries import advance_snapshot
-from tests.rows import ANA
+from habitmill.quality import plain_sql as quality_sql
+from habitmill.quality.queries import arrival_day_shift
+from habitmill.reports import plain_sql as reports_sql
+from habitmill.reports.queries import daily_subscriber_activity
+from tests.rows import ANA, frame, subscription
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
@@ -21,12 +26,26 @@ def tasks(spark, monkeypatch) -> int:
     return 5
 
 
+@pytest.fixture
+def join_tasks(tasks, monkeypatch) -> int:
+    """Treat every cohort as a large one too, which needs more tasks than the session's default."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_TASKS", 11)
+    return 11
+
+
 def dealt_by(rows, tasks: int) -> set[str]:
     """The keys of the plan's shuffles that have so many tasks."""
     plan = re.sub(r"#\d+L?", "", physical_plan(rows))
     return set(re.findall(rf"hashpartitioning\((.*), {tasks}\), REPARTITION_BY_NUM", plan))
 
 
+def span_join_sides(rows) -> list[int]:
+    """The number of tasks of each of the plan's shuffles by user and block of days."""
+    by_block = r"hashpartitioning\(.*(?:span_block| div ).*, (\d+)\), [A-Z]"
+    return list(map(int, re.findall(by_block, physical_plan(rows))))
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_files(spark, tmp_path, monkeypatch):
     folder = tmp_path / "a log, 100%"
     spark.range(1000, numPartitions=1).write.parquet(str(folder))
@@ -50,6 +69,81 @@ def test_days_after_signup_are_measured_in_bounded_tasks(spark, awkward_folder,
     assert_same_rows(rows, run_sql(plain_sql.FIRST_N_DAILY_ENGAGEMENT, awkward_folder))
 
 
+def test_a_large_cohort_in_a_small_file_is_not_broadcast(spark, awkward_folder, tmp_path, tasks):
+    logs = Logs.from_folder(spark, awkward_folder)
+    signup = frame(spark, "subscriptions", [subscription(0, trial=(0, 7))]).drop("user_id")
+    idle = spark.range(50_000).selectExpr("concat('idle', id) AS user_id").crossJoin(signup)
+    logs.subscriptions.unionByName(idle).write.parquet(path := str(tmp_path / "subscriptions"))
+    rows = first_n.daily_engagement(logs.playback, spark.read.parquet(path), 28)
+    assert "BroadcastExchange" not in physical_plan(rows)
+    assert_same_rows(rows, run_sql(plain_sql.FIRST_N_DAILY_ENGAGEMENT, awkward_folder))
+
+
+def test_a_small_cohort_still_filters_a_large_log_in_place(spark, awkward_folder, tasks):
+    rows = queries.first_n_daily_engagement(spark, awkward_folder)
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(rows)
+
+
+@pytest.mark.parametrize(
+    "name, merges",
+    [
+        ("first_n_daily_engagement", 1),
+        ("first_n_weekly_engagement", 2),
+        ("first_n_daily_events", 2),
+        ("last_n_daily_engagement", 1),
+        ("last_n_weekly_messages", 2),
+    ],
+)
+def test_a_large_cohort_is_joined_in_bounded_tasks(spark, awkward_folder, join_tasks, name, merges):
+    rows = getattr(queries, name)(spark, awkward_folder)
+    plan = physical_plan(rows)
+    assert re.findall(r"\) (\w+Join)", plan) == ["ShuffledHashJoin", *["SortMergeJoin"] * merges]
+    assert span_join_sides(rows) == [join_tasks] * 4
+    assert_same_rows(rows, run_sql(getattr(plain_sql, name.upper()), awkward_folder))
+    assert rows.rdd.getNumPartitions() == join_tasks
+
+
+@pytest.mark.parametrize(
+    "query, sql, joins",
+    [
+        (queries.first_vs_last_weeks, plain_sql.FIRST_VS_LAST_WEEKS, 3),
+        (daily_subscriber_activity, reports_sql.DAILY_SUBSCRIBER_ACTIVITY, 1),
+        (arrival_day_shift, quality_sql.ARRIVAL_DAY_SHIFT, 1),
+    ],
+    ids=["sides", "spells", "first_days"],
+)
+def test_other_spans_of_many_subscriptions_are_not_broadcast(
+    spark, awkward_folder, join_tasks, query, sql, joins
+):
+    rows = query(spark, awkward_folder)
+    assert span_join_sides(rows) == [join_tasks] * 2 * joins
+    assert "BroadcastExchange" not in physical_plan(rows)
+    assert_same_rows(rows, run_sql(sql, awkward_folder))
+
+
+def test_touched_dates_are_found_in_bounded_tasks(spark, awkward_folder, join_tasks):
+    logs = Logs.from_folder(spark, awkward_folder)
+    rows = touched_dates(logs.app_events, logs.subscriptions, 7)
+    assert span_join_sides(rows) == [join_tasks] * 2
+    sql = """
+        SELECT DISTINCT paid_subscription_end_date
+        FROM subscriptions JOIN app_events USING (user_id)
+        WHERE paid_subscription_end_date - client_dt BETWEEN 0 AND 7
+    """
+    assert_same_rows(rows, run_sql(sql, awkward_folder))
+
+
+def test_a_wide_table_does_not_depend_on_how_it_is_joined(
+    spark, awkward_folder, tasks, monkeypatch
+):
+    logs = Logs.from_folder(spark, awkward_folder)
+    broadcast = first_n.engagement_table(logs.playback, logs.subscriptions, 7)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    dealt = first_n.engagement_table(logs.playback, logs.subscriptions, 7)
+    assert "BroadcastExchange" not in physical_plan(dealt)
+    assert_same_rows(dealt, broadcast)
+
+
 def test_only_users_with_very_many_rows_are_busy(spark):
     user = f"CASE id % 3 WHEN 0 THEN '{ANA}' WHEN 1 THEN string(id % 100) END AS user_id"
     assert skew.busy_users(spark.range(6 * skew.BUSY_USER_ROWS).selectExpr(user)) == [ANA]

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from math import ceil
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitmill.functions.vocabulary import USER
